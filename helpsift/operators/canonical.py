@@ -20,6 +20,12 @@ from helpsift.operators.joins import lookup_join
 
 LABEL = "is_helpful"
 
+EXPORT_SCHEMA = (
+    "review_id bigint, asin string, parent_asin string, user_id string, rating double, title string, text string, "
+    "images array<struct<small_image_url string, large_image_url string, attachment_type string>>, "
+    "timestamp_ms bigint, helpful_vote bigint, verified_purchase boolean"
+)
+
 # Field names in the shop's export, and their canonical names.
 REVIEW_NAMES = {
     "parent_asin": "product_id",
@@ -78,6 +84,16 @@ def canonical_catalog(products: DataFrame) -> DataFrame:
     return _renamed(with_numeric_price(products), CATALOG_NAMES)
 
 
+def export_catalog(catalog: DataFrame | None, reviews: DataFrame) -> DataFrame | None:
+    """The key and the modelled fields of a canonical catalogue, under export names if the reviews use those."""
+    if catalog is None:
+        return None
+    modelled = catalog.select(*(name for name in ("product_id", *CATALOG_NUMBERS, "category") if name in catalog.columns))
+    if "product_id" in reviews.columns:
+        return modelled
+    return modelled.withColumnsRenamed({canonical: exported for exported, canonical in CATALOG_NAMES.items()})
+
+
 def with_catalog(
     reviews: DataFrame,
     catalog: DataFrame | None,

@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType
 
 from helpsift.errors import InputError
 from helpsift.functions.numbers import named
+from helpsift.operators.canonical import canonical_reviews, with_numeric_price
 from helpsift.operators.ordered import with_position
 from helpsift.sources.scratch import materialize
 
@@ -100,6 +101,14 @@ def resolve_roles(df: DataFrame, roles: Sequence[str] = tuple(ROLES)) -> DataFra
     return df.withColumns({role: value.try_cast(ROLES[role].data_type) for role, value in values.items()})
 
 
+def resolve_export(export: DataFrame) -> DataFrame:
+    """Canonical reviews from any export. Only the id is made up if it has no candidate; other roles stay absent."""
+    if "product_id" not in export.columns:
+        export = export.withColumnRenamed("parent_asin", "product_id")
+    lacking = [role for role in ROLES if role not in export.columns and (role == "review_id" or find_role(export, role))]
+    return canonical_reviews(with_numeric_price(resolve_roles(export, lacking)))
+
+
 def with_content_ids(df: DataFrame, id_column: str = "review_id") -> DataFrame:
     """Add a unique string id that is the same in every run: a digest of the row, and a number among its copies."""
     row = F.struct(*map(named, df.columns))

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpsift.operators.joins import lookup_join
@@ -14,35 +13,40 @@ from helpsift.operators.joins import lookup_join
 MAX_INLINE_WORDS = 50_000
 
 
-def with_token_values(df: DataFrame, tokens: str, dictionary: DataFrame, output: str) -> DataFrame:
-    """Add an array with the value of each token in the array column ``tokens``; null for unlisted ones.
+class Dictionary:
+    """A table of two columns, a unique word and its value, ready to be applied to any number of frames.
 
-    ``dictionary`` has two columns, a unique word and its value. A short dictionary makes this a
-    plain projection, so texts are never shuffled. A longer one is joined token by token.
+    A short dictionary is applied by a plain projection, so texts are never shuffled. A longer one is
+    joined token by token.
     """
-    dictionary = dictionary.toDF("_token", "_value").dropna()
-    entries = dictionary.withColumn("_hash", F.hash("_token")).take(MAX_INLINE_WORDS + 1)
-    if len(entries) > MAX_INLINE_WORDS:
-        return _joined_values(df, tokens, dictionary, output)
-    value_type = dictionary.schema["_value"].dataType.simpleString()
-    return df.withColumn(output, _inline_values(F.col(tokens), entries, value_type))
-
-
-def _inline_values(tokens: Column, entries: Sequence[Row], value_type: str) -> Column:
-    # Spark searches a map from end to end, so the words are dealt into many tiny maps by their hash.
-    slots: list[dict] = [{} for _ in range(len(entries) // 2 + 1)]
-    for word, value, word_hash in entries:
-        slots[word_hash % len(slots)][word] = value
-    table = F.from_json(F.lit(json.dumps(slots)), f"array<map<string,{value_type}>>")
-    return F.transform(tokens, lambda token: F.try_element_at(F.get(table, F.pmod(F.hash(token), len(slots))), token))
-
-
-def _joined_values(df: DataFrame, tokens: str, dictionary: DataFrame, output: str) -> DataFrame:
-    # Equal token lists are looked up once, and no row key is needed.
-    keyed = df.withColumn("_digest", F.unhex(F.sha2(F.to_json(tokens), 256)))
-    lists = keyed.select("_digest", tokens).distinct()
-    occurrences = lists.select("_digest", F.posexplode(tokens).alias("_index", "_token"))
-    in_order = F.sort_array(F.collect_list(F.struct("_index", "_value")))["_value"]
-    values = lookup_join(occurrences, dictionary, "_token").groupBy("_digest").agg(in_order.alias(output))
-    none = F.array().cast(values.schema[output].dataType)
-    return lookup_join(keyed, values, "_digest").withColumn(output, F.coalesce(output, none)).drop("_digest")
+
+    def __init__(self, table: DataFrame):
+        self._table = table.toDF("_token", "_value").dropna()
+        entries = self._table.withColumn("_hash", F.hash("_token")).take(MAX_INLINE_WORDS + 1)
+        self._entries = entries if len(entries) <= MAX_INLINE_WORDS else None
+
+    def look_up(self, df: DataFrame, tokens: str, output: str) -> DataFrame:
+        """Add an array with the value of each token in the array column ``tokens``; null for unlisted ones."""
+        if self._entries is None:
+            return self._joined_values(df, tokens, output)
+        return df.withColumn(output, self._inline_values(F.col(tokens)))
+
+    def _inline_values(self, tokens: Column) -> Column:
+        # Spark searches a map from end to end, so the words are dealt into many tiny maps by their hash.
+        size = len(self._entries) // 2 + 1
+        slots: list[dict] = [{} for _ in range(size)]
+        for word, value, word_hash in self._entries:
+            slots[word_hash % size][word] = value
+        value_type = self._table.schema["_value"].dataType.simpleString()
+        maps = F.from_json(F.lit(json.dumps(slots)), f"array<map<string,{value_type}>>")
+        return F.transform(tokens, lambda token: F.try_element_at(F.get(maps, F.pmod(F.hash(token), size)), token))
+
+    def _joined_values(self, df: DataFrame, tokens: str, output: str) -> DataFrame:
+        # Equal token lists are looked up once, and no row key is needed.
+        keyed = df.withColumn("_digest", F.unhex(F.sha2(F.to_json(tokens), 256)))
+        lists = keyed.select("_digest", tokens).distinct()
+        occurrences = lists.select("_digest", F.posexplode(tokens).alias("_index", "_token"))
+        in_order = F.sort_array(F.collect_list(F.struct("_index", "_value")))["_value"]
+        values = lookup_join(occurrences, self._table, "_token").groupBy("_digest").agg(in_order.alias(output))
+        none = F.array().cast(values.schema[output].dataType)
+        return lookup_join(keyed, values, "_digest").withColumn(output, F.coalesce(output, none)).drop("_digest")

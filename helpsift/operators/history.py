@@ -91,16 +91,21 @@ def with_activity_so_far(rows: DataFrame, history: DataFrame, entity: Entity, co
     return joined.withColumns(activity).drop(names[1])
 
 
+def label_counts(reviews: DataFrame) -> DataFrame:
+    """Labelled and helpful reviews of all users and products in long form, from one pass."""
+    entities = stacked({"entity": name, "entity_id": F.col(key).cast("string")} for name, key in ENTITY_KEYS.items())
+    labelled = reviews.dropna(subset=[LABEL]).select(entities, LABEL)
+    return labelled.groupBy("entity", "entity_id").agg(F.count("*").alias("review_count"), total(LABEL).alias("helpful_sum"))
+
+
 def ratio_leakage(reviews: DataFrame) -> DataFrame:
     """How strongly the naive and the leave-one-out helpful ratio follow a row's own label.
 
     Within a key a ratio takes one value per class, so all figures follow from each key's two class
     sizes and nothing is joined back to the reviews.
     """
-    entities = stacked({"entity": entity, "key": F.col(key).cast("string")} for entity, key in ENTITY_KEYS.items())
-    keys = reviews.dropna(subset=[LABEL]).select(LABEL, entities).groupBy("entity", "key")
-    size, helpful = F.col("size"), F.col("helpful")
-    cells = keys.agg(F.count("*").alias("size"), F.sum(LABEL).alias("helpful")).select(
+    size, helpful = F.col("review_count"), F.col("helpful_sum")
+    cells = label_counts(reviews).select(
         "entity",
         stacked(
             {"method": method, LABEL: label, "rows": rows, "ratio": value}

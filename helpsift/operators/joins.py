@@ -12,6 +12,7 @@ from pyspark.sql.types import AtomicType
 
 from helpsift.functions.numbers import named
 from helpsift.operators.sizing import fits_broadcast, key_probe
+from helpsift.sources.records import as_frame
 
 # Columns that tell rows apart; a hot key's rows are dealt out by them.
 ROW_KEYS = ("review_id", "line_no", "id")
@@ -46,11 +47,12 @@ def lookup_join(
 
     pieces = hot_key_pieces(key_probe(rows) if probe is None else probe, keys)
     if pieces:
-        row_keys = [F.col(key) for key in keys]
+        cuts = ({"_key_hash": key_hash, "_pieces": count} for key_hash, count in pieces.items())
+        hot_keys = as_frame(rows.sparkSession, cuts, "_key_hash bigint, _pieces int")
         lookup_keys = [F.col(aliases[key]).try_cast(rows.schema[key].dataType) for key in keys]
-        rows = rows.withColumn("_salt", F.pmod(_row_hash(rows), _piece_count(row_keys, pieces)).cast("int"))
-        every_salt = F.sequence(F.lit(0), _piece_count(lookup_keys, pieces) - 1)
-        lookup = lookup.withColumn("_lookup_salt", F.explode(every_salt))
+        count = F.coalesce("_pieces", F.lit(1))
+        rows = _salted(rows, keys, hot_keys, F.pmod(_row_hash(rows), count).cast("int").alias("_salt"))
+        lookup = _salted(lookup, lookup_keys, hot_keys, F.explode(F.sequence(F.lit(0), count - 1)).alias("_lookup_salt"))
         conditions.append(F.col("_salt") == F.col("_lookup_salt"))
     return rows.join(lookup, conditions, how).drop(*aliases.values(), "_salt", "_lookup_salt")
 
@@ -68,9 +70,9 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key_hash: math.ceil(2 * count / hot_rows) for key_hash, count in largest.items() if count > hot_rows}
 
 
-def _piece_count(keys: Sequence[Column], pieces: dict[int, int]) -> Column:
-    by_hash = F.map_from_arrays(F.lit(list(pieces)).cast("array<bigint>"), F.lit(list(pieces.values())))
-    return F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
+def _salted(df: DataFrame, keys: Sequence[Column | str], hot_keys: DataFrame, salt: Column) -> DataFrame:
+    marked = df.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+    return marked.select("*", salt).drop(*hot_keys.columns)
 
 
 def _row_hash(rows: DataFrame) -> Column:

@@ -9,6 +9,8 @@ from helpsift.functions.json_text import parse_object
 from helpsift.functions.numbers import parse_number, parse_price, parse_whole_number
 from helpsift.operators.canonical import CATALOG_FIELDS, canonical_reviews
 
+LINES_SCHEMA = "line_no bigint, line string"
+
 # Numbers are read as text first, because deliveries quote them or put words in their place.
 REVIEW_SCHEMA = (
     "asin string, parent_asin string, user_id string, text string, rating string, helpful_vote string, timestamp string"

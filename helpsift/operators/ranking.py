@@ -50,35 +50,37 @@ def roc_points(points: DataFrame, groups: Sequence[str] = (MODEL,)) -> DataFrame
     )
 
 
-def curve_metrics(points: DataFrame, groups: Sequence[str] = (MODEL,), threshold: float = THRESHOLD) -> DataFrame:
-    """All headline metrics per group of a ``curve``: areas, Brier score, and those at the threshold.
+def curve_areas(points: DataFrame, groups: Sequence[str] = (MODEL,), also: Sequence[Column] = ()) -> DataFrame:
+    """Class sizes, areas and Brier score per group of a ``curve``, and ``also`` further aggregates of it.
 
     ``auc_pr`` joins the points by straight lines, as Spark ML does; ``average_precision`` by steps,
     as scikit-learn does. The areas are null where a class is missing.
     """
     score, helpful, others = F.col("threshold"), F.col("helpful"), F.col("others")
     squared_errors = helpful * (1 - score) * (1 - score) + others * score * score
-    counted = points.groupBy(*groups).agg(
+    return points.groupBy(*groups).agg(
         total(helpful + others).alias("review_count"),
         total(helpful).alias("helpful_count"),
+        total(others).alias("not_helpful_count"),
         _roc_area().alias("auc_roc"),
         _pr_area().alias("auc_pr"),
         _per_helpful_review(_precision()).alias("average_precision"),
         ratio(F.sum(squared_errors), F.sum(helpful + others), default=None).alias("brier_score"),
-        *Confusion.of(score >= threshold, helpful, others).columns(),
+        *also,
     )
-    counts = Confusion.from_columns()
-    weighted = {f"weighted_{name.removesuffix('_score')}": value for name, value in counts.weighted_scores().items()}
-    return counted.withColumns({"accuracy": counts.accuracy(), **counts.scores(), **weighted})
 
 
 def evaluate(scored: DataFrame, groups: Sequence[str] = (MODEL,), threshold: float = THRESHOLD) -> DataFrame:
-    """The ``curve_metrics`` of scored reviews."""
-    return curve_metrics(curve(scored, groups), groups, threshold)
+    """All headline metrics of scored reviews from one pass: the ``curve_areas``, and those at the threshold."""
+    at_threshold = Confusion.of(F.col("threshold") >= threshold, F.col("helpful"), F.col("others"))
+    counted = curve_areas(curve(scored, groups), groups, at_threshold.columns())
+    counts = Confusion.from_columns()
+    weighted = {f"weighted_{name.removesuffix('_score')}": value for name, value in counts.weighted_scores().items()}
+    return counted.withColumns({"accuracy": counts.accuracy(), **counts.scores(), **weighted})
 
 
 def compare_models(metrics: DataFrame, models: Sequence[str]) -> DataFrame:
-    """Four of the ``curve_metrics`` as rows, with a column per model; 0 where a value is undefined."""
+    """Four of the metrics from ``evaluate`` as rows, with a column per model; 0 where a value is undefined."""
     # With nothing but helpful reviews, any order has perfect precision.
     all_helpful = F.when(F.col("helpful_count") == F.col("review_count"), 1.0)
     headline = metrics.withColumn("auc_pr", F.coalesce("average_precision", all_helpful))

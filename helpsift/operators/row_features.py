@@ -29,6 +29,8 @@ INTERACTION_INPUTS = {
     "deviation_x_sentiment": ("rating_deviation", "sentiment_compound"),
     "user_experience_score": ("user_review_count", "user_consistency", "user_helpful_ratio"),
 }
+INSIGHT_FLAGS = ("is_very_long_review", "is_critical_review", "is_too_positive")
+INSIGHT_MEASURES = ("sentiment_balance", "length_sentiment_interaction")
 
 Features = dict[str, Column]
 

@@ -1,4 +1,4 @@
-"""Model scores: making them from stored weights, decoding, blending and picking the best."""
+"""Model scores: decoding, labelling, blending and picking the best."""
 
 from __future__ import annotations
 
@@ -10,17 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helpsift.errors import InputError
-from helpsift.functions.arrays import array_sum
 from helpsift.functions.numbers import sigmoid
-from helpsift.functions.text import spaced_tokens
 from helpsift.operators.canonical import LABEL
-from helpsift.operators.dictionary import with_token_values
 
 MODEL = "model_name"
 PROBABILITY = "probability_helpful"
 PREDICTION = "predicted_helpful"
 
-TERM_PREFIX = "term:"
 VOTE_WEIGHT_TOLERANCE = 0.001
 
 
@@ -60,23 +56,6 @@ def best_per_product(scored: DataFrame, top: int = 3) -> DataFrame:
     return best.join(sizes, "product_id").select("product_id", "ranking", "review_id", "probability", "scored_reviews")
 
 
-def with_linear_scores(reviews: DataFrame, weights: DataFrame) -> DataFrame:
-    """Score reviews with a linear model stored as rows of ``feature`` and ``weight``; adds ``margin`` too.
-
-    Features are 'intercept', 'rating', 'review_length' and 'term:<token>'. An unlisted one weighs 0.
-    """
-    feature = F.col("feature")
-    inputs = {"intercept": F.lit(1), "rating": F.col("star_rating"), "review_length": F.col("review_length")}
-    known = dict(weights.filter(feature.isin(list(inputs))).select("feature", "weight").collect())
-    terms = weights.filter(feature.startswith(TERM_PREFIX)).select(F.substr(feature, F.lit(len(TERM_PREFIX) + 1)), "weight")
-
-    tokenised = reviews.withColumn("_tokens", spaced_tokens(F.col("review_text")))
-    parts = [known.get(name, 0.0) * F.coalesce(value, F.lit(0)) for name, value in inputs.items()]
-    margin = sum(parts) + array_sum(F.col("_term_weights"))
-    scored = with_token_values(tokenised, "_tokens", terms, "_term_weights").withColumn("margin", margin)
-    return scored.withColumn(PROBABILITY, sigmoid(F.col("margin"))).drop("_tokens", "_term_weights")
-
-
 def with_decoded_probability(
     outputs: DataFrame, probability: str = "probability", margins: str = "raw_prediction"
 ) -> DataFrame:

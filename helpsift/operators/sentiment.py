@@ -9,10 +9,17 @@ from helpsift.functions.arrays import array_sum, count_where
 from helpsift.functions.numbers import flag, ratio
 from helpsift.functions.text import letter_runs, plain_words
 from helpsift.operators.columns import require_columns
-from helpsift.operators.dictionary import with_token_values
+from helpsift.operators.dictionary import Dictionary
 
 SENTIMENT_SCORES = ("sentiment_compound", "sentiment_pos", "sentiment_neg", "sentiment_neu")
-KEYWORD_FEATURES = ("word_count", "char_count", "avg_word_len", "is_long_review", "sent_pos", "sent_neg", "sent_score")
+SENTIMENT_FEATURES = (
+    "sentiment_category",
+    "sentiment_strength",
+    "is_polarized",
+    "sentiment_rating_alignment",
+    "sentiment_rating_gap",
+)
+KEYWORD_FEATURES = ("char_count", "word_count", "avg_word_len", "is_long_review", "sent_pos", "sent_neg", "sent_score")
 
 # Praise and complaint keywords for scoring without a lexicon.
 PRAISE_WORDS = (
@@ -45,7 +52,7 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "review_text")
     """
     require_columns(df, [text], "sentiment scoring")
     units = lexicon.select("word", F.round(F.col("valence") * VALENCE_UNITS).cast("bigint"))
-    looked_up = with_token_values(df.withColumn("_tokens", letter_runs(F.col(text))), "_tokens", units, "_valences")
+    looked_up = Dictionary(units).look_up(df.withColumn("_tokens", letter_runs(F.col(text))), "_tokens", "_valences")
     tokens, hits = F.col("_token_count"), F.col("_hits")
     counted = looked_up.withColumns({"_token_count": F.size("_valences"), "_hits": F.array_compact("_valences")})
     tallies = {

@@ -17,7 +17,7 @@ from helpsift.functions.arrays import array_sum, count_where
 from helpsift.functions.numbers import ratio
 from helpsift.functions.text import LINK, TAG, occurrences, or_empty
 from helpsift.operators.columns import require_columns
-from helpsift.operators.dictionary import with_token_values
+from helpsift.operators.dictionary import Dictionary
 from helpsift.operators.sentiment import compound_score
 from helpsift.sources.records import as_frame
 
@@ -72,7 +72,7 @@ def with_rule_based_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "re
     }
     # Passing the context through a generator keeps Spark from recomputing it for every token.
     once = F.inline(F.array(F.struct(*(value.alias(name) for name, value in context.items()))))
-    steps = with_token_values(steps, "_tokens", _with_emoticons(lexicon), "_valences").select("*", once)
+    steps = Dictionary(_with_emoticons(lexicon)).look_up(steps, "_tokens", "_valences").select("*", once)
     steps = steps.withColumn("_adjusted", F.array_compact(F.transform("_valences", _in_context)))
 
     balance, emphasis = F.round(array_sum(adjusted), 9), F.col("_emphasis")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,12 @@ def stacked_aggregates(df: DataFrame, rows: Rows, groups: Sequence[str] = ()) ->
     return df.groupBy(*groups).agg(_array_of(rows).alias("_rows")).select(*groups, F.inline("_rows"))
 
 
+def by_side(**sides: DataFrame) -> DataFrame:
+    """Several frames below each other, each with its name in a leading ``side`` column."""
+    tagged = (df.select(F.lit(side).alias("side"), "*") for side, df in sides.items())
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tagged)
+
+
 def numeric_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The known values of several numeric columns in long form: ``column_name`` and ``value``."""
     cells = stacked({"column_name": name, "value": named(name).cast("double")} for name in columns)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpsift.functions.numbers import flag, ratio
 from helpsift.functions.text import clean_multilingual, content_words, occurrences, or_empty
 from helpsift.operators.columns import find_text_column
-from helpsift.operators.dictionary import with_token_values
+from helpsift.operators.dictionary import Dictionary
+from helpsift.sources.records import as_frame
 
 log = logging.getLogger("helpsift")
 
@@ -48,10 +50,18 @@ def with_style_features(df: DataFrame, text: str | None = None) -> DataFrame:
     ).drop("_original")
 
 
-def without_stop_words(df: DataFrame, tokens: Column, stop_words: DataFrame, output: str) -> DataFrame:
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """Spark ML's list of English stop words, as a table."""
+    words = StopWordsRemover.loadDefaultStopWords("english")
+    return as_frame(spark, ({"word": word} for word in sorted(set(words))), "word string")
+
+
+def without_stop_words(df: DataFrame, tokens: Column, stop_words: DataFrame | None, output: str) -> DataFrame:
     """Add the tokens, in order and with repeats, that the ``word`` column of ``stop_words`` does not list."""
-    listed = stop_words.select("word", F.lit(True))
-    marked = with_token_values(df.withColumn(output, tokens), output, listed, "_is_stop_word")
+    if stop_words is None:
+        return df.withColumn(output, tokens)
+    listed = Dictionary(stop_words.select("word", F.lit(True)))
+    marked = listed.look_up(df.withColumn(output, tokens), output, "_is_stop_word")
     kept = F.zip_with(output, "_is_stop_word", lambda token, is_stop_word: F.when(is_stop_word.isNull(), token))
     return marked.withColumn(output, F.array_compact(kept)).drop("_is_stop_word")
 

@@ -37,12 +37,13 @@ class ClassCounts(NamedTuple):
         return weight
 
 
-def count_classes(training: DataFrame) -> ClassCounts:
-    """Count both classes; fail if one is missing or a label is neither 0, 1 nor null."""
+def count_classes(df: DataFrame, is_training: Column | bool = True) -> ClassCounts:
+    """Count both classes among the training rows; fail if one is missing or any label is neither 0, 1 nor null."""
     label = F.col(LABEL)
-    helpful, others, invalid = training.agg(F.count_if(label == 1), F.count_if(label == 0), F.count_if(~label.isin(0, 1))).first()
+    sizes = (F.count_if((label == value) & is_training) for value in (1, 0))
+    helpful, others, invalid = df.agg(*sizes, F.count_if(~label.isin(0, 1))).first()
     if invalid:
-        raise InputError(f"{invalid} training labels are neither 0 nor 1")
+        raise InputError(f"{invalid} labels are neither 0 nor 1")
     if not helpful or not others:
         raise InputError(f"training needs both classes, but has {helpful} helpful and {others} other rows")
     return ClassCounts(helpful, others)
@@ -58,5 +59,5 @@ def with_weighted_validation_split(
 ) -> DataFrame:
     """Hold out a share of each class as 'validation' and weigh the classes of the remaining 'train' rows."""
     split, is_training = with_split(df, "validation", share, seed), F.col("split") == "train"
-    weight = count_classes(split.filter(is_training)).helpful_weight(weighting)
+    weight = count_classes(split, is_training).helpful_weight(weighting)
     return split.withColumn(WEIGHT, class_weight(weight, is_training))

@@ -41,10 +41,14 @@ def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     return next(search(file_system.globStatus(_path(spark, pattern)) or []), None)
 
 
-def stored_bytes(spark: SparkSession, pattern: str) -> int:
-    """The size of everything at or below the paths that match a glob pattern."""
+def version_of(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The total size and the latest change of the paths that match a glob pattern: enough to notice a new delivery."""
     file_system = _file_system(spark, pattern)
-    return sum(file_system.getContentSummary(_path(spark, path)).getLength() for path in matching(spark, pattern))
+    found = file_system.globStatus(_path(spark, pattern)) or []
+    return {
+        "bytes": sum(file_system.getContentSummary(status.getPath()).getLength() for status in found),
+        "modified": max((status.getModificationTime() for status in found), default=0),
+    }
 
 
 def read_text(spark: SparkSession, path: str) -> str:

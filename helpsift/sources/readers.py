@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from helpsift.errors import InputError
 from helpsift.operators.canonical import canonical_catalog, canonical_reviews
+from helpsift.operators.columns import require_columns, with_missing_columns
 from helpsift.operators.joins import lookup_join
 from helpsift.operators.ordered import running_totals
 from helpsift.operators.parsing import catalog_from_lines, reviews_from_lines
+from helpsift.operators.scores import MODEL, PROBABILITY
 from helpsift.operators.sizing import spread
 from helpsift.sources import files
 from helpsift.sources.scratch import materialize
@@ -25,39 +27,41 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return first_file.endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
-    """A raw delivery as ``line_no`` and ``line``.
+def read_raw(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """A Parquet table as it is, or the ``line_no`` and ``line`` of JSON-lines files, plain or compressed.
 
-    The path names JSON-lines files, plain or compressed, or a Parquet archive of numbered lines.
+    A Parquet table of just those two columns is an archive of such files, and is treated alike.
     Numbering files takes an extra pass over them; callers that do not need it switch it off.
     """
     if is_parquet(spark, path):
-        lines = spark.read.parquet(path)
-    else:
-        lines = spark.read.schema("line string").text(path)
-        lines = with_line_numbers(lines) if numbered else lines
-    return spread(lines.select("line_no", "line") if numbered else lines.select("line"))
+        table = spark.read.parquet(path)
+        return spread(table) if holds_lines(table) else table
+    lines = spark.read.schema("line string").text(path)
+    return spread(with_line_numbers(lines) if numbered else lines)
 
 
-def read_reviews(spark: SparkSession, path: str, text_heavy: bool = False) -> DataFrame:
-    """Canonical reviews from an export, from the output of an earlier job, or from raw JSON lines.
+def holds_lines(raw: DataFrame) -> bool:
+    """Whether a table has nothing but raw lines and their numbers."""
+    return set(raw.columns) == {"line_no", "line"}
 
-    Pass ``text_heavy`` when the texts will be tokenised, so that a small input uses all cores too.
-    """
-    table = _read_table(spark, path)
-    if table is None:
-        return canonical_reviews(reviews_from_lines(read_lines(spark, path)))
-    return canonical_reviews(spread(table) if text_heavy else table)
+
+def reviews_of(raw: DataFrame) -> DataFrame:
+    """Canonical reviews from raw lines, from an export or from the output of an earlier job."""
+    return canonical_reviews(reviews_from_lines(raw) if holds_lines(raw) else raw)
+
+
+def read_reviews(spark: SparkSession, path: str, text_heavy: bool = False) -> DataFrame:
+    """The ``reviews_of`` a path. Pass ``text_heavy`` before tokenising, so that a small input uses all cores too."""
+    raw = read_raw(spark, path)
+    return reviews_of(spread(raw) if text_heavy and not holds_lines(raw) else raw)
 
 
 def read_catalog(spark: SparkSession, path: str | None) -> DataFrame | None:
-    """The canonical catalogue from an export, an earlier job or raw JSON lines; None without a path."""
+    """The canonical catalogue from raw lines, an export or an earlier job; None without a path."""
     if path is None:
         return None
-    table = _read_table(spark, path)
-    if table is None:
-        return materialize(catalog_from_lines(read_lines(spark, path)), "catalog")
-    return canonical_catalog(table)
+    raw = read_raw(spark, path)
+    return materialize(catalog_from_lines(raw), "catalog") if holds_lines(raw) else canonical_catalog(raw)
 
 
 def read_optional(spark: SparkSession, path: str | None) -> DataFrame | None:
@@ -65,6 +69,14 @@ def read_optional(spark: SparkSession, path: str | None) -> DataFrame | None:
     return None if path is None else spark.read.parquet(path)
 
 
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of ``review_id``, ``model_name`` and ``probability``; a training job's predictions count as one model's."""
+    scores = spark.read.parquet(path)
+    scores = scores if "probability" in scores.columns else scores.withColumnRenamed(PROBABILITY, "probability")
+    require_columns(scores, ["review_id", "probability"], "an evaluation")
+    return with_missing_columns(scores, [MODEL], "string", "model")
+
+
 def read_submission(spark: SparkSession, path: str) -> DataFrame:
     """A submission's columns as they are, and ``line_no``, which counts the rows below the header.
 
@@ -93,9 +105,3 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
     shifts = running_totals(sizes, split, ["rows"]).select(*split, shift.alias("_shift"))
     numbered = lookup_join(located, shifts, split).withColumn("line_no", F.col("_serial") + F.col("_shift"))
     return numbered.drop(*split, "_serial", "_shift")
-
-
-def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The typed table at a path; None if the path holds raw lines."""
-    table = spark.read.parquet(path) if is_parquet(spark, path) else None
-    return None if table is None or set(table.columns) == {"line_no", "line"} else table

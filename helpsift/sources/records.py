@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from helpsift.errors import InputError
+from helpsift.session import map_concurrently
 from helpsift.sources import files
 
 log = logging.getLogger("helpsift")
@@ -25,11 +26,12 @@ Record = dict[str, Any]
 MAX_REPORT_ROWS = 100_000
 
 
-def write_record(spark: SparkSession, path: str, record: Mapping[str, Any]) -> None:
-    """Log a record and store it as one line of JSON, which ``spark.read.json`` reads too."""
+def write_record(spark: SparkSession, path: str | None, record: Mapping[str, Any]) -> None:
+    """Log a record and, given a path, store it as one line of JSON, which ``spark.read.json`` reads too."""
     text = json.dumps(record, ensure_ascii=False, default=str)
-    log.info("%s: %s", path, text)
-    files.write_text(spark, path, text + "\n")
+    log.info("%s: %s", path or "report", text)
+    if path:
+        files.write_text(spark, path, text + "\n")
 
 
 def read_record(spark: SparkSession, path: str) -> Record | None:
@@ -70,7 +72,13 @@ def as_record(one_row: DataFrame) -> Record:
     return one_row.first().asDict(recursive=True)
 
 
-def as_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+def as_report(**sections: DataFrame) -> dict[str, list[Record]]:
+    """The rows of several summaries by name, computed side by side."""
+    spark = next(iter(sections.values())).sparkSession
+    return dict(zip(sections, map_concurrently(spark, as_records, sections.values()), strict=True))
+
+
+def as_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str | StructType) -> DataFrame:
     """A few records as a frame. Going through Arrow starts no Python workers."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)

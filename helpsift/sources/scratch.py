@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,12 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in this application's scratch folder."""
-    with _lock:
-        shared = shared_folder(spark)
-        key = (spark.sparkContext.applicationId, shared)
-        if key not in _folders:
-            _folders[key] = OwnFolder(spark, shared, "helpsift")
-        return child(_folders[key].path, f"{name}-{uuid.uuid4().hex[:12]}")
+    return child(_scratch_folder(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
@@ -47,9 +44,17 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     This cuts the lineage like ``checkpoint()``. Being Parquet, the copy also has a measured size
     for join planning, and later steps read only the columns that they need.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _stored(df, scratch_path(df.sparkSession, name))
+
+
+@contextmanager
+def temporary_table(df: DataFrame, name: str = "table") -> Iterator[DataFrame]:
+    """Like ``materialize`` for a copy that is only needed within the block, and is removed after it."""
+    folder = OwnFolder(df.sparkSession, _scratch_folder(df.sparkSession), name)
+    try:
+        yield _stored(df, child(folder.path, "rows"))
+    finally:
+        folder.remove()
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -57,3 +62,17 @@ def release_scratch(spark: SparkSession) -> None:
     with _lock:
         for key in [key for key in _folders if key[0] == spark.sparkContext.applicationId]:
             _folders.pop(key).remove()
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    with _lock:
+        shared = shared_folder(spark)
+        key = (spark.sparkContext.applicationId, shared)
+        if key not in _folders:
+            _folders[key] = OwnFolder(spark, shared, "helpsift")
+        return _folders[key].path
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

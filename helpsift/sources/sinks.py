@@ -16,6 +16,8 @@ from helpsift.sources import files
 WriteMode = Literal["overwrite", "append", "error", "ignore"]
 
 MONTH_COLUMNS = ("year", "month")
+# A report that is kept inside a table's folder. Spark's readers pass over names with a leading underscore.
+REPORT_FILE = "_report.json"
 
 # RFC 4180 quoting. Padding is data: Spark's writer would trim it by default.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -45,12 +47,20 @@ def write_by_month(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path).to(df.schema.toNullable())
 
 
-def write_csv_file(df: DataFrame, path: str) -> None:
-    """Write one CSV file with a header, rows in the frame's order.
+def write_csv(df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
+    """Write CSV with a header, rows in the frame's order, and return the delivery as it reads back.
 
-    All tasks write their part in parallel, and the file system joins the parts; ``coalesce(1)``
-    would push the whole computation through one task.
+    All tasks write their part in parallel. For a ``single_file`` the file system then joins the parts;
+    ``coalesce(1)`` would push the whole computation through one task. Otherwise the path is their folder.
     """
+    if single_file:
+        _write_csv_file(df, path)
+    else:
+        df.write.mode("overwrite").options(**CSV_DIALECT).csv(path, header=True)
+    return df.sparkSession.read.schema(df.schema).options(**CSV_DIALECT).csv(path, header=True)
+
+
+def _write_csv_file(df: DataFrame, path: str) -> None:
     spark = df.sparkSession
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(df.columns)
