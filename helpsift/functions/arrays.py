@@ -56,6 +56,7 @@ def bigrams(tokens: Column) -> Column:
     """Every two neighbouring tokens, joined by a space."""
 
     def pairs(bound: Column) -> Column:
-        return F.transform(bound, lambda token, index: F.concat(token, F.lit(" "), F.get(bound, index + 1)))
+        followers = F.slice(bound, 2, F.size(bound))
+        return F.transform(followers, lambda token, index: F.concat_ws(" ", F.get(bound, index), token))
 
-    return F.array_compact(let(tokens, pairs))
+    return let(tokens, pairs)

@@ -5,22 +5,59 @@ There are three cleaning styles, because each feeds different features:
 * ``clean_ascii`` keeps ASCII words and sentence marks, for the text models;
 * ``clean_multilingual`` keeps words of any script and punctuation, for writing-style counts;
 * ``plain_words`` keeps bare words, for keyword sentiment and TF-IDF.
+
+These expressions are most of the library's CPU time. Two rules keep them cheap: a pattern is only run
+on texts that could match it, and no replacement matches at every word, which is ten times dearer
+than extracting the words.
 """
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from helpsift.functions.arrays import let
+
+
+class Clutter(NamedTuple):
+    """A pattern for something that is not prose, and ASCII marks of which each match holds at least one.
+
+    Matches of a ``closed`` pattern end with its mark. The text after the last mark is then not searched,
+    since every opening in it would be followed to the end in vain.
+    """
+
+    pattern: str
+    marks: tuple[str, ...]
+    closed: bool = False
+
+    def replaced(self, text: Column, replacement: str) -> Column:
+        """The text with every match replaced."""
+
+        def replace(bound: Column) -> Column:
+            could_match = reduce(operator.or_, map(bound.contains, self.marks))
+            if not self.closed:
+                return F.when(could_match, F.regexp_replace(bound, self.pattern, replacement)).otherwise(bound)
+            rest = F.substring_index(bound, self.marks[0], -1)
+            searched = F.left(bound, F.length(bound) - F.length(rest))
+            cleaned = F.concat(F.regexp_replace(searched, self.pattern, replacement), rest)
+            return F.when(could_match, cleaned).otherwise(bound)
+
+        return let(text, replace)
+
+
 # Markup, links and mail addresses. (?U) makes \s and \S follow Unicode; without it they are ASCII.
-# An address always starts its word, so (?<!\S) changes no match: it keeps long words from taking
-# quadratic time.
-TAG = r"<[^>]+>"
-LINK = r"(?U)http\S+|www\.\S+"
-LOOSE_LINK = r"(?U)http\S+|www\S+"
-STRICT_LINK = r"https?://\S+|www\.\S+"
-ADDRESS = r"(?U)(?<!\S)\S+@\S+"
-STRICT_ADDRESS = r"(?<!\S)\S+@\S+\.\S+"
+# The patterns for addresses match what \S+@\S+ and \S+@\S+\.\S+ match, but never go back over a word,
+# which would take quadratic time on a long one.
+TAG = Clutter(r"<[^>]+>", (">",), closed=True)
+LINK = Clutter(r"(?U)http\S+|www\.\S+", ("http", "www."))
+LOOSE_LINK = Clutter(r"(?U)http\S+|www\S+", ("http", "www"))
+STRICT_LINK = Clutter(r"https?://\S+|www\.\S+", ("://", "www."))
+ADDRESS = Clutter(r"(?U)(?<!\S)\S[^\s@]*+@\S+", ("@",))
+STRICT_ADDRESS = Clutter(r"(?<!\S)\S[^\s@]*+@\S[^\s.]*+\.\S+", ("@",))
 
 
 def or_empty(text: Column) -> Column:
@@ -28,65 +65,61 @@ def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def without(text: Column, *kinds: Clutter, replacement: str = " ") -> Column:
+    """The text with each kind of clutter replaced in turn."""
+    return reduce(lambda cleaned, kind: kind.replaced(cleaned, replacement), kinds, text)
+
+
 def length_in_words(text: Column) -> Column:
     """One more than the number of ASCII white-space runs; 1 for empty or null text."""
     return F.size(F.split(or_empty(text), r"\s+"))
 
 
-def occurrences(text: Column, character: str) -> Column:
-    """How often a single character occurs."""
-    return F.length(text) - F.length(F.replace(text, F.lit(character)))
+def occurrences(text: Column, mark: str) -> Column:
+    """How often a single ASCII character occurs."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
 
 
 def clean_ascii(text: Column) -> Column:
     """Lower-case a-z, digits and ``.,!?`` with single spaces; no markup, links or addresses."""
-    return F.trim(F.regexp_replace(_lowered_prose(text), "[^a-z0-9.,!?]+", " "))
+    return F.concat_ws(" ", punctuated_words(text))
 
 
 def clean_multilingual(text: Column) -> Column:
     """Lower-case letters and numbers of any script, ``_`` and ``.!?,-``; no markup or links."""
-    cleaned = or_empty(text)
-    for unwanted in (TAG, LOOSE_LINK, r"(?U)[^\p{L}\p{N}_\s.!?,-]"):
-        cleaned = F.regexp_replace(cleaned, unwanted, "")
-    return F.lower(F.trim(F.regexp_replace(cleaned, r"(?U)\s+", " ")))
+    prose = without(or_empty(text), TAG, LOOSE_LINK, replacement="")
+    kept = F.regexp_replace(prose, r"(?U)[^\p{L}\p{N}_\s.!?,-]+", "")
+    return F.lower(F.trim(F.regexp_replace(kept, r"(?U)\s(?:\s+|(?<! ))", " ")))
 
 
 def plain_words(text: Column) -> Column:
     """Runs of a-z, digits and underscore outside links, addresses and markup."""
-    unlinked = F.regexp_replace(F.lower(or_empty(text)), STRICT_LINK, " ")
-    prose = F.regexp_replace(_without_addresses(unlinked, STRICT_ADDRESS, text), TAG, " ")
-    return _matches(prose, "[a-z0-9_]+")
+    return _matches(without(_lowered(text), STRICT_LINK, STRICT_ADDRESS, TAG), r"\w+")
 
 
 def content_words(text: Column) -> Column:
     """Runs of two or more of a-z and digits outside markup, links and addresses."""
-    return _matches(_lowered_prose(text), "[a-z0-9]{2,}")
+    return _matches(without(_lowered(text), TAG, LINK, ADDRESS), "[a-z0-9]{2,}")
 
 
 def punctuated_words(text: Column) -> Column:
-    """The words of ``clean_ascii``, sentence marks attached."""
-    return _matches(_lowered_prose(text), "[a-z0-9.,!?]+")
+    """Runs of a-z, digits and sentence marks outside markup, links and addresses."""
+    return _matches(without(_lowered(text), TAG, LINK, ADDRESS), "[a-z0-9.,!?]+")
 
 
 def letter_runs(text: Column) -> Column:
     """Runs of a-z in the lower-cased text: the units that a sentiment lexicon lists."""
-    return _matches(F.lower(or_empty(text)), "[a-z]+")
+    return _matches(_lowered(text), "[a-z]+")
 
 
 def spaced_tokens(text: Column) -> Column:
     """The lower-cased text split at ASCII white space, punctuation attached."""
-    return _matches(F.lower(or_empty(text)), r"\S+")
+    return _matches(_lowered(text), r"\S+")
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+def _lowered(text: Column) -> Column:
+    return F.lower(or_empty(text))
 
 
-def _lowered_prose(text: Column) -> Column:
-    untagged = F.regexp_replace(F.lower(or_empty(text)), TAG, " ")
-    return _without_addresses(F.regexp_replace(untagged, LINK, " "), ADDRESS, text)
-
-
-def _without_addresses(cleaned: Column, pattern: str, original: Column) -> Column:
-    # The address pattern is by far the dearest, and few texts hold an at sign.
-    return F.when(original.contains("@"), F.regexp_replace(cleaned, pattern, " ")).otherwise(cleaned)
+def _matches(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)

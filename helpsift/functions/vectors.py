@@ -20,3 +20,10 @@ def stored_indices(sparse_vector: Column) -> Column:
 def stored_values(vector: Column) -> Column:
     """The values that a vector stores: all of a dense one, those at ``stored_indices`` of a sparse one."""
     return F.unwrap_udt(vector)["values"]
+
+
+def stored_entries(vector: Column) -> Column:
+    """What a sparse or dense vector stores, as ``array<struct<index, value>>``."""
+    values = stored_values(vector)
+    indices = F.coalesce(stored_indices(vector), F.sequence(F.lit(0), F.size(values) - 1))
+    return F.arrays_zip(indices.alias("index"), values.alias("value"))

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpsift.errors import CheckFailed
-from helpsift.models.linear import LinearModel
+from helpsift.models.linear import LinearModel, readable_weights
+from helpsift.models.loading import load_model
 from helpsift.models.model import HelpfulnessModel
 from helpsift.operators.canonical import LABEL
-from helpsift.operators.columns import drop_leaky_columns, resolve_export
 from helpsift.operators.scores import PREDICTION, PROBABILITY
 from helpsift.operators.submissions import SUBMISSION_COLUMNS, validate_delivery
 from helpsift.session import run_concurrently
 from helpsift.sources.files import child
-from helpsift.sources.readers import read_catalog, read_reviews
+from helpsift.sources.readers import read_catalog, read_reviews, read_without_leaks
 from helpsift.sources.records import as_record, recording_failure, write_record
 from helpsift.sources.scratch import temporary_table
 from helpsift.sources.sinks import write_csv, write_table
@@ -41,8 +41,8 @@ def predict(
         full_predictions: Also store probability and predicted class as the Parquet table ``predictions``.
     """
     with recording_failure(spark, output, model=model, test=test):
-        loaded = HelpfulnessModel.load(spark, model)
-        reviews = drop_leaky_columns(resolve_export(read_reviews(spark, test, text_heavy=True))).drop(LABEL)
+        loaded = load_model(spark, model)
+        reviews = read_without_leaks(spark, test).drop(LABEL)
         scored = loaded.score(reviews, read_catalog(spark, catalog), [loaded.id_column], force)
         review_id = F.col(loaded.id_column).cast("string").alias("review_id")
         with temporary_table(scored.select(review_id, PROBABILITY, PREDICTION), "scored") as predictions:
@@ -59,6 +59,17 @@ def predict(
         return delivered
 
 
+def export_weights(spark: SparkSession, model: str, reviews: str, output: str) -> DataFrame:
+    """Store a baseline model as a table with one weight per word, which can be read, joined and scored with.
+
+    Args:
+        model: A model folder that train-baseline saved.
+        reviews: The reviews whose words to list, usually the training set.
+    """
+    rows = read_reviews(spark, reviews, text_heavy=True)
+    return write_table(readable_weights(HelpfulnessModel.load(spark, model), rows), output)
+
+
 def score_with_weights(
     spark: SparkSession, reviews: str, model: str, output: str, single_file: bool = True
 ) -> DataFrame:

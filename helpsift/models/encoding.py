@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpsift.errors import InputError
+from helpsift.functions.numbers import ratio
+from helpsift.functions.vectors import stored_entries
 from helpsift.models.assembly import FEATURES, with_stated_length
 from helpsift.models.recipes import GIVEN_VECTOR, TOKENS, Recipe
 from helpsift.operators.canonical import LABEL
@@ -70,11 +70,17 @@ class Encoder:
 
 
 def telling_dimensions(training: DataFrame, vector: str, count: int) -> list[int]:
-    """The ``count`` dimensions whose class means lie furthest apart, measured in standard deviations.
+    """The ``count`` dimensions that correlate most strongly with the label, in ascending order.
 
-    This ranks like an ANOVA selector, but in one pass that reads only a sparse vector's non-zeros.
+    This ranks like Spark's ANOVA selector, but reads only what a sparse vector stores.
     """
-    class_means = (Summarizer.mean(F.col(vector), (F.col(LABEL) == label).cast("double")) for label in (0, 1))
-    others, helpful, spread = (v.toArray() for v in training.select(*class_means, Summarizer.std(F.col(vector))).first())
-    distance = np.divide(np.abs(helpful - others), spread, out=np.zeros_like(spread), where=spread > 0)
-    return sorted(np.argsort(-distance, kind="stable")[:count].tolist())
+    rows, helpful_share = training.agg(F.count("*"), F.avg(LABEL)).first()
+    cells = training.select(LABEL, F.inline(stored_entries(F.col(vector))))
+    value = F.col("value")
+    mean, covariance = F.sum(value) / rows, F.sum(value * (F.col(LABEL) - helpful_share)) / rows
+    strength = ratio(covariance * covariance, F.sum(value * value) / rows - mean * mean)
+    # Rounding keeps the order of summation from deciding between equally strong dimensions.
+    strengths = cells.groupBy("index").agg(F.round(strength, 12).alias("strength"))
+    best = [row["index"] for row in strengths.orderBy(F.desc("strength"), "index").take(count)]
+    unused = (index for index in range(count) if index not in best)
+    return sorted([*best, *unused][:count])

@@ -1,16 +1,26 @@
-"""Scoring with a linear model that is stored as a table of readable weights."""
+"""A linear model as a table of readable weights: making one from a fitted baseline, and scoring with it."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helpsift.errors import InputError
 from helpsift.functions.arrays import array_sum
 from helpsift.functions.numbers import flag, sigmoid
 from helpsift.functions.text import spaced_tokens
+from helpsift.functions.vectors import stored_values
+from helpsift.models.model import HelpfulnessModel
+from helpsift.models.recipes import BASELINE_RECIPE, TOKENS, prepare
 from helpsift.operators.columns import require_columns
 from helpsift.operators.dictionary import Dictionary
 from helpsift.operators.scores import PREDICTION, PROBABILITY
+from helpsift.sources.records import as_frame
 
 TERM_PREFIX = "term:"
 INTERCEPT = "intercept"
@@ -44,3 +54,27 @@ class LinearModel:
             .withColumns({PROBABILITY: sigmoid(F.col("_margin")), PREDICTION: flag(F.col("_margin") > 0)})
             .drop("_tokens", "_weights", "_margin")
         )
+
+
+def readable_weights(model: HelpfulnessModel, reviews: DataFrame) -> DataFrame:
+    """A baseline model as the table that ``LinearModel`` reads, with a row for each weighted word of the reviews.
+
+    A word's weight is its bucket's coefficient times that bucket's IDF. The table scores these reviews
+    exactly as the model does; a word that it does not list weighs 0 instead of sharing a bucket.
+    """
+    recipe, classifier = model.encoder.recipe, model.classifier
+    is_baseline = recipe == replace(BASELINE_RECIPE, buckets=recipe.buckets, min_doc_freq=recipe.min_doc_freq)
+    if not (is_baseline and isinstance(classifier, LogisticRegressionModel)):
+        raise InputError("only logistic regression on words, rating and length can be written as a table of weights")
+    hasher, idf, _ = model.encoder.stages
+    coefficients, width = classifier.coefficients.toArray(), len(NUMERIC_INPUTS)
+    scaler = ElementwiseProduct(scalingVec=coefficients[width:], inputCol=idf.getOutputCol(), outputCol="effect")
+
+    words = prepare(reviews, recipe, model.words).select(F.explode(TOKENS).alias("word")).distinct()
+    effects = PipelineModel([hasher, idf, scaler]).transform(words.withColumn(TOKENS, F.array("word")))
+    weight = stored_values(F.col("effect"))[0]
+    terms = effects.select(F.concat(F.lit(TERM_PREFIX), "word").alias("feature"), weight.alias("weight"))
+
+    numbers = zip([*NUMERIC_INPUTS, INTERCEPT], [*coefficients[:width], classifier.intercept], strict=True)
+    others = ({"feature": name, "weight": value} for name, value in numbers)
+    return as_frame(reviews.sparkSession, others, terms.schema).unionByName(terms.filter(F.col("weight") != 0))

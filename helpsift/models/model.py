@@ -9,9 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.ml import PipelineModel, Transformer, classification
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.util import DefaultParamsReader
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from helpsift.errors import InputError
@@ -31,7 +30,7 @@ from helpsift.sources.scratch import temporary_table
 from helpsift.sources.sinks import write_table
 
 RECORD_FILE = "record.json"
-_RECIPE_FILE = "recipe.json"
+RECIPE_FILE = "recipe.json"
 
 
 @dataclass(frozen=True)
@@ -64,7 +63,7 @@ class HelpfulnessModel:
         """Fit a model on a training set, and measure it on the validation rows if the learner holds any out."""
         classifier = data.fit(learner)
         record = {"id_column": "review_id", **data.description(), "settings": asdict(learner)}
-        if isinstance(classifier, classification.GBTClassificationModel):
+        if isinstance(classifier, GBTClassificationModel):
             record["rounds_used"] = classifier.getNumTrees
         if learner.validation_share:
             record["validation"] = measure(with_predictions(data.side("validation"), classifier))
@@ -104,29 +103,21 @@ class HelpfulnessModel:
         return scored.select(*keep, *{LABEL}.intersection(prepared.columns), PROBABILITY, PREDICTION)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in place of an earlier one. The recipe comes last: without it, nothing is loaded."""
+        """Store the model in place of an earlier one. The recipe comes last and marks the folder as complete."""
         PipelineModel([*self.encoder.stages, self.classifier]).write().overwrite().save(path)
         history = {f"{entity}_history": table for entity, table in self.encoder.history.items()}
         tables = {"lexicon": self.words.lexicon, "stop_words": self.words.stop_words, **history}
         given = [name for name, table in tables.items() if table is not None]
         map_concurrently(spark, lambda name: write_table(tables[name], child(path, name)), given)
         write_record(spark, child(path, RECORD_FILE), self.record)
-        write_record(spark, child(path, _RECIPE_FILE), asdict(self.encoder.recipe))
+        write_record(spark, child(path, RECIPE_FILE), asdict(self.encoder.recipe))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> HelpfulnessModel:
-        """Load a saved model, or a bare Spark ML classifier that reads a feature table's vector."""
-        if not holds_model(spark, path):
-            raise InputError(f"there is no model at {path}")
-        record = read_record(spark, child(path, RECORD_FILE)) or {}
-        if not exists(spark, child(path, "stages")):
-            classifier = _load_classifier(spark, path)
-            passing = VectorAssembler(inputCols=[GIVEN_VECTOR], outputCol=FEATURES)
-            return cls(Encoder(Recipe(given_length=classifier.numFeatures), {}, [passing]), classifier, record=record)
-
-        stored = read_record(spark, child(path, _RECIPE_FILE))
+        """Load a model from the folder that ``save`` made."""
+        stored = read_record(spark, child(path, RECIPE_FILE))
         if stored is None:
-            raise InputError(f"the pipeline at {path} has no {_RECIPE_FILE}; was it saved to the end?")
+            raise InputError(f"there is no model at {path}, or it was not saved to the end")
         recipe = Recipe(**{name: tuple(value) if isinstance(value, list) else value for name, value in stored.items()})
 
         def table(name: str) -> DataFrame | None:
@@ -134,16 +125,5 @@ class HelpfulnessModel:
 
         *stages, classifier = PipelineModel.load(path).stages
         encoder = Encoder(recipe, {entity: table(f"{entity}_history") for entity in recipe.activity}, stages)
-        return cls(encoder, classifier, Lookups(lexicon=table("lexicon"), stop_words=table("stop_words")), record)
-
-
-def holds_model(spark: SparkSession, path: str) -> bool:
-    """Whether Spark ML has saved something at a path."""
-    return exists(spark, child(path, "metadata"))
-
-
-def _load_classifier(spark: SparkSession, path: str) -> Transformer:
-    kind = DefaultParamsReader.loadMetadata(path, spark)["class"].rpartition(".")[2]
-    if not hasattr(classification, kind):
-        raise InputError(f"{path} holds a {kind}, which is no classifier")
-    return getattr(classification, kind).load(path)
+        words = Lookups(lexicon=table("lexicon"), stop_words=table("stop_words"))
+        return cls(encoder, classifier, words, read_record(spark, child(path, RECORD_FILE)) or {})

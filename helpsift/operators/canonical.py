@@ -42,7 +42,8 @@ CATALOG_NAMES = {
     "rating_number": "product_total_ratings",
 }
 CATALOG_NUMBERS = ("price", "product_avg_rating_meta", "product_total_ratings")
-CATALOG_FIELDS = ("product_title", "brand", "category", *CATALOG_NUMBERS)
+MODELLED_FIELDS = ("category", *CATALOG_NUMBERS)
+CATALOG_FIELDS = ("product_title", "brand", *MODELLED_FIELDS)
 
 
 def helpful_label(votes: Column, threshold: int = 0) -> Column:
@@ -88,7 +89,7 @@ def export_catalog(catalog: DataFrame | None, reviews: DataFrame) -> DataFrame |
     """The key and the modelled fields of a canonical catalogue, under export names if the reviews use those."""
     if catalog is None:
         return None
-    modelled = catalog.select(*(name for name in ("product_id", *CATALOG_NUMBERS, "category") if name in catalog.columns))
+    modelled = catalog.select(*(name for name in ("product_id", *MODELLED_FIELDS) if name in catalog.columns))
     if "product_id" in reviews.columns:
         return modelled
     return modelled.withColumnsRenamed({canonical: exported for exported, canonical in CATALOG_NAMES.items()})

@@ -7,6 +7,8 @@ and star rating.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +16,14 @@ from helpsift.functions.numbers import flag, ratio
 from helpsift.operators.canonical import lacking_catalog_fields, tally_by_product
 from helpsift.operators.joins import lookup_join
 from helpsift.operators.ordered import distribution, lower_median
+from helpsift.operators.sizing import fits_broadcast
 from helpsift.operators.summaries import stacked
+from helpsift.sources.scratch import materialize
 
 POPULAR_CATEGORY_REVIEWS = 1_000
 UNPRICED_RANK = 0.5
 
+CATEGORY_INPUTS = ("category", "price", "star_rating")
 MEDIAN_FEATURES = ("category_median_price", "is_expensive")
 RANK_FEATURES = (
     "category_review_count",
@@ -30,41 +35,52 @@ RANK_FEATURES = (
 
 def category_population(reviews: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Rows of ``category``, ``price`` and ``star_rating``, each standing for ``review_count`` reviews."""
-    cell = ("category", "price", "star_rating")
-    lacking = lacking_catalog_fields(reviews, catalog, cell)
+    lacking = lacking_catalog_fields(reviews, catalog, CATEGORY_INPUTS)
     if not lacking:
-        return reviews.select(*cell, F.lit(1).alias("review_count"))
-    return tally_by_product(reviews, catalog.select("product_id", *lacking), *(name for name in cell if name not in lacking))
+        return reviews.select(*CATEGORY_INPUTS, F.lit(1).alias("review_count"))
+    own = [name for name in CATEGORY_INPUTS if name not in lacking]
+    return tally_by_product(reviews, catalog.select("product_id", *lacking), *own)
+
+
+def category_distributions(population: DataFrame) -> DataFrame:
+    """The cumulative ``distribution`` of each ``measure``, price and star rating, within each category."""
+    measures = stacked({"measure": name, "value": F.col(name).cast("double")} for name in ("price", "star_rating"))
+    cells = population.select("category", "review_count", measures)
+    return distribution(cells, "value", ["measure", "category"], "review_count")
 
 
-def with_category_median(reviews: DataFrame, population: DataFrame) -> DataFrame:
+def with_category_median(reviews: DataFrame, distributions: DataFrame) -> DataFrame:
     """Add the exact lower median price over the category's reviews, and whether the row's price is above it."""
-    prices = distribution(population.dropna(subset=["price"]), "price", ["category"], "review_count")
-    medians = prices.groupBy("category").agg(lower_median().alias("category_median_price"))
-    joined = lookup_join(reviews.drop(*MEDIAN_FEATURES), medians, "category", nulls_match=True)
+    prices = distributions.filter(F.col("measure") == "price").groupBy("category")
+    medians = prices.agg(lower_median().alias("category_median_price"), F.sum("row_count").alias("row_count"))
+    joined = _with_statistics(reviews.drop(*MEDIAN_FEATURES), medians, ["category"])
     return joined.withColumn("is_expensive", flag(F.col("price") > F.col("category_median_price")))
 
 
-def with_category_ranks(reviews: DataFrame, population: DataFrame) -> DataFrame:
+def with_category_ranks(reviews: DataFrame, distributions: DataFrame) -> DataFrame:
     """Add the category's size and the row's relative rank in it by price and by rating, as ``percent_rank`` would."""
-    measures = stacked({"measure": name, "value": F.col(name).cast("double")} for name in ("price", "star_rating"))
-    cells = population.select("category", "review_count", measures)
-    ranks = distribution(cells, "value", ["measure", "category"], "review_count").withColumn(
-        "rank", ratio(F.col("cumulative_count") - F.col("row_count"), F.col("total_count") - 1)
-    )
-
-    def join_ranks(rows: DataFrame, measure: str, **outputs: str) -> DataFrame:
-        columns = [F.col(source).alias(name) for name, source in {measure: "value", **outputs}.items()]
-        lookup = ranks.filter(F.col("measure") == measure).select("category", *columns)
-        return lookup_join(rows, lookup, ["category", measure], nulls_match=True)
-
-    ranked = join_ranks(
-        reviews.drop(*RANK_FEATURES), "price", category_review_count="total_count", category_price_percentile="rank"
-    )
-    price_rank = F.when(F.col("price").isNull(), UNPRICED_RANK).otherwise(F.col("category_price_percentile"))
-    return join_ranks(ranked, "star_rating", category_rating_percentile="rank").withColumns(
-        {
-            "category_price_percentile": price_rank,
-            "is_popular_category": flag(F.col("category_review_count") > POPULAR_CATEGORY_REVIEWS),
-        }
-    )
+    size = F.col("total_count")
+    rank = ratio(F.col("cumulative_count") - F.col("row_count"), size - 1)
+    features = {
+        "price": {"category_price_percentile": F.when(F.col("value").isNull(), UNPRICED_RANK).otherwise(rank)},
+        "star_rating": {
+            "category_rating_percentile": rank,
+            "category_review_count": size,
+            "is_popular_category": flag(size > POPULAR_CATEGORY_REVIEWS),
+        },
+    }
+    rows = reviews.drop(*RANK_FEATURES)
+    for measure, columns in features.items():
+        steps = distributions.filter(F.col("measure") == measure).withColumns(columns)
+        ranks = steps.select("category", F.col("value").alias(measure), "row_count", *columns)
+        rows = _with_statistics(rows, ranks, ["category", measure])
+    return rows
+
+
+def _with_statistics(reviews: DataFrame, statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join statistics whose ``row_count`` says how many reviews each will meet, which shows the hot keys."""
+    if not fits_broadcast(statistics):
+        # They are usually far smaller than their source, and only their stored size can prove that.
+        statistics = materialize(statistics, "category-statistics")
+    lookup = statistics.drop("row_count")
+    return lookup_join(reviews, lookup, keys, nulls_match=True, probe=statistics, probe_weight="row_count")

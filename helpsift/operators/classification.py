@@ -88,7 +88,12 @@ def confusion_cells(scored: DataFrame, threshold: float = THRESHOLD) -> DataFram
     """All four cells of each model's confusion matrix, with percentages per true class."""
     counts = Confusion.from_columns()
     cells = (
-        {"actual": actual, "predicted": predicted, "review_count": size, "row_percentage": percentage(size, side.support())}
+        {
+            "actual": actual,
+            "predicted": predicted,
+            "review_count": size,
+            "row_percentage": percentage(size, side.support()),
+        }
         for actual, side in ((0, counts.flipped()), (1, counts))
         for predicted, size in ((actual, side.tp), (1 - actual, side.fn))
     )
@@ -140,7 +145,8 @@ def slice_errors(scored: DataFrame, training: DataFrame, threshold: float = THRE
     """
     rows = scored
     for key in ("user_id", "product_id"):
-        rows = lookup_join(rows, training.groupBy(key).agg(F.count("*").alias(f"{key}_reviews")), key, probe=key_probe(scored))
+        past = training.groupBy(key).agg(F.count("*").alias(f"{key}_reviews"))
+        rows = lookup_join(rows, past, key, probe=key_probe(scored))
     rating, verified = F.col("star_rating"), F.col("verified_purchase")
     dimensions = {
         "rating": F.when(rating < 4, "low").when(rating >= 4, "high").otherwise("unknown"),
@@ -149,7 +155,8 @@ def slice_errors(scored: DataFrame, training: DataFrame, threshold: float = THRE
         "product": F.when(F.col("product_id_reviews") >= FEW_PRODUCT_REVIEWS, "many").otherwise("few"),
     }
     segments = stacked({"dimension": name, "segment": segment} for name, segment in dimensions.items())
-    counts = confusion_counts(rows.select(MODEL, "probability", LABEL, segments), [MODEL, "dimension", "segment"], threshold)
+    sliced = rows.select(MODEL, "probability", LABEL, segments)
+    counts = confusion_counts(sliced, [MODEL, "dimension", "segment"], threshold)
     return counts.withColumns(Confusion.from_columns().scores())
 
 
@@ -166,5 +173,8 @@ def constant_baselines(training: DataFrame, test: DataFrame) -> DataFrame:
         "random_stratified": (F.avg("train"), None),
         "uniform_random": (0.5, None),
     }
-    rows = ({"strategy": name, "score": score, "accuracy": right, **shared} for name, (score, right) in strategies.items())
+    rows = (
+        {"strategy": name, "score": score, "accuracy": accuracy, **shared}
+        for name, (score, accuracy) in strategies.items()
+    )
     return stacked_aggregates(sides, rows)

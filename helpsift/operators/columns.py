@@ -105,7 +105,8 @@ def resolve_export(export: DataFrame) -> DataFrame:
     """Canonical reviews from any export. Only the id is made up if it has no candidate; other roles stay absent."""
     if "product_id" not in export.columns:
         export = export.withColumnRenamed("parent_asin", "product_id")
-    lacking = [role for role in ROLES if role not in export.columns and (role == "review_id" or find_role(export, role))]
+    offered = [role for role in ROLES if role == "review_id" or find_role(export, role)]
+    lacking = [role for role in offered if role not in export.columns]
     return canonical_reviews(with_numeric_price(resolve_roles(export, lacking)))
 
 

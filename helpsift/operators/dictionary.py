@@ -29,9 +29,16 @@ class Dictionary:
         """Add an array with the value of each token in the array column ``tokens``; null for unlisted ones."""
         if self._entries is None:
             return self._joined_values(df, tokens, output)
-        return df.withColumn(output, self._inline_values(F.col(tokens)))
+        return df.withColumn(output, F.transform(tokens, self._inline_value))
 
-    def _inline_values(self, tokens: Column) -> Column:
+    def remove_listed(self, df: DataFrame, tokens: str) -> DataFrame:
+        """Take the listed words out of the array column ``tokens``; the others keep their order."""
+        if self._entries is not None:
+            return df.withColumn(tokens, F.filter(tokens, lambda token: self._inline_value(token).isNull()))
+        unlisted = F.zip_with(tokens, "_values", lambda token, value: F.when(value.isNull(), token))
+        return self._joined_values(df, tokens, "_values").withColumn(tokens, F.array_compact(unlisted)).drop("_values")
+
+    def _inline_value(self, token: Column) -> Column:
         # Spark searches a map from end to end, so the words are dealt into many tiny maps by their hash.
         size = len(self._entries) // 2 + 1
         slots: list[dict] = [{} for _ in range(size)]
@@ -39,7 +46,7 @@ class Dictionary:
             slots[word_hash % size][word] = value
         value_type = self._table.schema["_value"].dataType.simpleString()
         maps = F.from_json(F.lit(json.dumps(slots)), f"array<map<string,{value_type}>>")
-        return F.transform(tokens, lambda token: F.try_element_at(F.get(maps, F.pmod(F.hash(token), size)), token))
+        return F.try_element_at(F.get(maps, F.pmod(F.hash(token), size)), token)
 
     def _joined_values(self, df: DataFrame, tokens: str, output: str) -> DataFrame:
         # Equal token lists are looked up once, and no row key is needed.

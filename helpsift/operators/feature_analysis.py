@@ -16,6 +16,10 @@ from helpsift.operators.summaries import numeric_cells, row_weight, stacked, sta
 REVIEW_NUMBERS = ("star_rating", "rating_deviation", "review_length", "review_length_log")
 ANALYSED_FEATURES = (*REVIEW_NUMBERS, *SENTIMENT_SCORES, *CATALOG_NUMBERS)
 
+# Upper bounds, each with the name of the band below it.
+RATING_BANDS = {2: "1-2", 3: "2-3", 4: "3-4", 4.5: "4-4.5"}
+PRICE_BANDS = {10: "0-10", 20: "10-20", 50: "20-50", 100: "50-100"}
+
 # The quartiles' rank error is at most the number of values divided by this.
 QUARTILE_ACCURACY = 2_000
 
@@ -28,7 +32,8 @@ def label_correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
         value, label = F.when(known, F.col(name).cast("double")), F.when(known, F.col(LABEL))
         # corr() raises in ANSI mode when a side is constant.
         spread = F.when(F.min(value) < F.max(value), F.stddev_pop(value) * F.stddev_pop(label))
-        return {"feature": name, "pair_count": F.count(value), "correlation": F.try_divide(F.covar_pop(value, label), spread)}
+        pearson = F.try_divide(F.covar_pop(value, label), spread)
+        return {"feature": name, "pair_count": F.count(value), "correlation": pearson}
 
     best_first = [F.col("correlation").isNull(), -F.col("correlation"), F.col("feature")]
     return with_ranking(stacked_aggregates(df, map(correlation, features)), best_first)
@@ -47,7 +52,8 @@ def class_distributions(df: DataFrame, features: Sequence[str]) -> DataFrame:
         *(quartiles[index].alias(name) for index, name in enumerate(("q25", "median", "q75"))),
     )
     other_mean, helpful_mean = (
-        F.max(F.when(F.col(LABEL) == label, F.col("mean_value"))).over(Window.partitionBy("feature")) for label in (0, 1)
+        F.max(F.when(F.col(LABEL) == label, F.col("mean_value"))).over(Window.partitionBy("feature"))
+        for label in (0, 1)
     )
     return summary.withColumn("mean_ratio", F.when(helpful_mean > 0, F.try_divide(other_mean, helpful_mean)))
 
@@ -68,8 +74,8 @@ def metadata_segments() -> dict[str, Column]:
     return {
         "star_rating": F.when(rating.isNull(), "none").otherwise(F.format_string("%.1f", rating.cast("double"))),
         "length": F.when(F.col("is_long_review") == 1, "long").otherwise("short"),
-        "product_rating": _band(F.col("product_avg_rating_meta"), {2: "1-2", 3: "2-3", 4: "3-4", 4.5: "4-4.5"}, "4.5-5"),
-        "price": F.when(price > 0, _band(price, {10: "0-10", 20: "10-20", 50: "20-50", 100: "50-100"}, "100+")),
+        "product_rating": _band(F.col("product_avg_rating_meta"), RATING_BANDS, "4.5-5"),
+        "price": F.when(price > 0, _band(price, PRICE_BANDS, "100+")),
     }
 
 

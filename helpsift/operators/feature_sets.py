@@ -51,15 +51,17 @@ FULL = (
 )
 FEATURE_SETS: dict[FeatureSet, tuple[str, ...]] = {"baseline": BASELINE, "v1": V1, "v2": V2, "v3": V3, "full": FULL}
 
-_HISTORY_STATISTICS = ("review_count", "avg_rating", "avg_review_length", "rating_stddev", "consistency", "helpful_ratio")
+_HISTORY = ("review_count", "avg_rating", "avg_review_length", "rating_stddev", "consistency", "helpful_ratio")
 FEATURE_GROUPS: dict[FeatureGroup, tuple[str, ...]] = {
-    "user": tuple(f"user_{name}" for name in _HISTORY_STATISTICS),
-    "product": (*(f"product_{name}" for name in _HISTORY_STATISTICS), "meta_review_rating_gap"),
+    "user": tuple(f"user_{name}" for name in _HISTORY),
+    "product": (*(f"product_{name}" for name in _HISTORY), "meta_review_rating_gap"),
     "temporal": row_features.CALENDAR_FEATURES,
     "category": categories.RANK_FEATURES,
     "interactions": tuple(row_features.INTERACTION_INPUTS),
 }
 
+_CATEGORY_FEATURES = {*categories.MEDIAN_FEATURES, *categories.RANK_FEATURES}
+
 # What a feature is computed from, where that is more than the user's or product's history.
 _INPUTS = {
     "clean_text": ("review_text",),
@@ -72,17 +74,17 @@ _INPUTS = {
     "has_metadata": CATALOG_NUMBERS,
     "meta_review_rating_gap": ("product_avg_rating_meta", "product_avg_rating"),
     **dict.fromkeys(row_features.CALENDAR_FEATURES, ("ts",)),
-    **dict.fromkeys(categories.MEDIAN_FEATURES + categories.RANK_FEATURES, ("category", "price", "star_rating")),
+    **dict.fromkeys(_CATEGORY_FEATURES, categories.CATEGORY_INPUTS),
     **row_features.INTERACTION_INPUTS,
 }
 
 
 @dataclass(frozen=True)
 class History:
-    """A ``history_table`` per entity, and whether its label counts include the reviews that it is joined to."""
+    """A ``history_table`` per entity, and whether a review's own label is to be taken out of its counts."""
 
     tables: Mapping[Entity, DataFrame]
-    includes_own_labels: bool
+    leave_own_out: bool
 
     @classmethod
     def of(cls, reviews: DataFrame, wanted: Iterable[str]) -> History:
@@ -92,14 +94,14 @@ class History:
             for entity, key in ENTITY_KEYS.items()
             if {key, "star_rating"} <= set(reviews.columns)
         }
-        return cls(tables, includes_own_labels=True)
+        return cls(tables, leave_own_out=True)
 
     @classmethod
     def of_unseen(cls, reviews: DataFrame, wanted: Iterable[str], training: Mapping[Entity, DataFrame]) -> History:
         """Test mode: activity is counted over the reviews, helpfulness comes from training alone."""
         own = cls.of(reviews.drop(LABEL), wanted).tables
         tables = {entity: with_training_labels(table, training[entity], entity) for entity, table in own.items()}
-        return cls(tables, includes_own_labels=False)
+        return cls(tables, leave_own_out=False)
 
 
 def feature_names(feature_set: FeatureSet = "v2", without: Iterable[FeatureGroup] = ()) -> list[str]:
@@ -134,11 +136,12 @@ def with_features(
         rows = with_sentiment(rows, lexicon)
 
     rows = _with_lookups(rows, reviews, needed, catalog, history)
-    if {"category", "price", "star_rating"} <= set(rows.columns):
+    if needed & _CATEGORY_FEATURES and set(categories.CATEGORY_INPUTS) <= set(rows.columns):
+        distributions = categories.category_distributions(categories.category_population(reviews, catalog))
         if needed & set(categories.MEDIAN_FEATURES):
-            rows = categories.with_category_median(rows, categories.category_population(reviews, catalog))
+            rows = categories.with_category_median(rows, distributions)
         if needed & set(categories.RANK_FEATURES):
-            rows = categories.with_category_ranks(rows, categories.category_population(reviews, catalog))
+            rows = categories.with_category_ranks(rows, distributions)
 
     combined = row_features.listing_features() | row_features.interactions()
     rows = _derive(rows, needed, combined | {"meta_review_rating_gap": catalog_rating_gap()})
@@ -163,7 +166,7 @@ def _with_lookups(
         table, key = history.tables[entity], ENTITY_KEYS[entity]
         features = history_features(entity)
         if f"{entity}_helpful_sum" in table.columns:
-            features[f"{entity}_helpful_ratio"] = helpful_ratio(entity, history.includes_own_labels)
+            features[f"{entity}_helpful_ratio"] = helpful_ratio(entity, history.leave_own_out)
         if entity == "product" and fields:
             table = table.join(catalog.select(key, *fields), key, "left")
         stale = set(table.columns) - {key}

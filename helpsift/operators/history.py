@@ -15,7 +15,7 @@ from helpsift.functions.numbers import flag, ratio, total
 from helpsift.operators.canonical import LABEL
 from helpsift.operators.joins import lookup_join
 from helpsift.operators.row_features import NEUTRAL_RATING, Features
-from helpsift.operators.summaries import stacked
+from helpsift.operators.summaries import stacked, stacked_aggregates
 
 Entity = Literal["user", "product"]
 
@@ -39,7 +39,8 @@ def history_table(reviews: DataFrame, entity: Entity, with_length: bool = False)
         statistics["avg_review_length"] = F.avg("review_length")
     if LABEL in reviews.columns:
         statistics |= {"labelled_count": F.count(LABEL), "helpful_sum": total(LABEL)}
-    return reviews.groupBy(ENTITY_KEYS[entity]).agg(*(value.alias(f"{entity}_{name}") for name, value in statistics.items()))
+    prefixed = (value.alias(f"{entity}_{name}") for name, value in statistics.items())
+    return reviews.groupBy(ENTITY_KEYS[entity]).agg(*prefixed)
 
 
 def with_training_labels(history: DataFrame, training_history: DataFrame, entity: Entity) -> DataFrame:
@@ -94,8 +95,8 @@ def with_activity_so_far(rows: DataFrame, history: DataFrame, entity: Entity, co
 def label_counts(reviews: DataFrame) -> DataFrame:
     """Labelled and helpful reviews of all users and products in long form, from one pass."""
     entities = stacked({"entity": name, "entity_id": F.col(key).cast("string")} for name, key in ENTITY_KEYS.items())
-    labelled = reviews.dropna(subset=[LABEL]).select(entities, LABEL)
-    return labelled.groupBy("entity", "entity_id").agg(F.count("*").alias("review_count"), total(LABEL).alias("helpful_sum"))
+    keys = reviews.dropna(subset=[LABEL]).select(entities, LABEL).groupBy("entity", "entity_id")
+    return keys.agg(F.count("*").alias("review_count"), total(LABEL).alias("helpful_sum"))
 
 
 def ratio_leakage(reviews: DataFrame) -> DataFrame:
@@ -105,28 +106,30 @@ def ratio_leakage(reviews: DataFrame) -> DataFrame:
     sizes and nothing is joined back to the reviews.
     """
     size, helpful = F.col("review_count"), F.col("helpful_sum")
-    cells = label_counts(reviews).select(
-        "entity",
-        stacked(
-            {"method": method, LABEL: label, "rows": rows, "ratio": value}
-            for label, rows in ((1, helpful), (0, size - helpful))
-            for method, value in (("naive", ratio(helpful, size)), ("leave_one_out", ratio(helpful - label, size - 1)))
-        ),
-    )
-
-    def average(value: Column) -> Column:
-        return F.try_divide(F.sum(F.col("rows") * value), F.sum(F.when(value.isNotNull(), F.col("rows"))))
-
-    value, label = F.col("ratio"), F.col(LABEL)
-    if_helpful, if_not = average(F.when(label == 1, value)), average(F.when(label == 0, value))
-    label_variance = average(label) * (1 - average(label))
-    ratio_variance = F.when(F.min(value) < F.max(value), average(value * value) - average(value) * average(value))
-    return (
-        cells.filter(F.col("rows") > 0)
-        .groupBy("entity", "method")
-        .agg(
-            if_helpful.alias("mean_if_helpful"),
-            if_not.alias("mean_if_not_helpful"),
-            ((if_helpful - if_not) * F.sqrt(F.try_divide(label_variance, ratio_variance))).alias("correlation"),
-        )
+    methods = {
+        "naive": (ratio(helpful, size), ratio(helpful, size)),
+        "leave_one_out": (ratio(helpful - 1, size - 1), ratio(helpful, size - 1)),
+    }
+    figures = (
+        {"entity": entity, "method": method, **_leakage(F.col("entity") == entity, *values)}
+        for entity in ENTITY_KEYS
+        for method, values in methods.items()
     )
+    return stacked_aggregates(label_counts(reviews), figures)
+
+
+def _leakage(chosen: Column, if_helpful: Column, if_not: Column) -> Features:
+    """Aggregates over the chosen ``label_counts``, given the ratio that a key's helpful and other reviews get."""
+    helpful = F.when(chosen, F.col("helpful_sum"))
+    others = F.col("review_count") - helpful
+    rows = F.sum(helpful + others)
+    helpful_mean = F.try_divide(F.sum(helpful * if_helpful), F.sum(helpful))
+    other_mean = F.try_divide(F.sum(others * if_not), F.sum(others))
+    share = F.try_divide(F.sum(helpful), rows)
+    mean = share * helpful_mean + (1 - share) * other_mean
+    mean_square = F.try_divide(F.sum(helpful * if_helpful * if_helpful + others * if_not * if_not), rows)
+
+    taken = F.when(helpful > 0, if_helpful), F.when(others > 0, if_not)
+    variance = F.when(F.min(F.least(*taken)) < F.max(F.greatest(*taken)), mean_square - mean * mean)
+    correlation = (helpful_mean - other_mean) * F.sqrt(F.try_divide(share * (1 - share), variance))
+    return {"mean_if_helpful": helpful_mean, "mean_if_not_helpful": other_mean, "correlation": correlation}

@@ -29,6 +29,7 @@ def lookup_join(
     *,
     nulls_match: bool = False,
     probe: DataFrame | None = None,
+    probe_weight: str | None = None,
 ) -> DataFrame:
     """Add the other columns of ``lookup``, which has at most one row per key, to ``rows``.
 
@@ -36,6 +37,7 @@ def lookup_join(
     with each hot key's rows salted over several tasks and its one lookup row copied to each of them.
 
     ``probe`` stands in for ``rows`` in the search for hot keys, when ``rows`` is costly to compute.
+    ``probe_weight`` names a column that says how many rows each of its rows stands for.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_lookup_{key}" for key in keys}
@@ -45,26 +47,31 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), conditions, how).drop(*aliases.values())
 
-    pieces = hot_key_pieces(key_probe(rows) if probe is None else probe, keys)
+    # Equal keys only have equal hashes if they have the same type.
+    key_types = {key: rows.schema[key].dataType for key in keys}
+    probe = key_probe(rows) if probe is None else probe
+    pieces = hot_key_pieces(probe, [F.col(key).try_cast(key_types[key]) for key in keys], probe_weight)
     if pieces:
         cuts = ({"_key_hash": key_hash, "_pieces": count} for key_hash, count in pieces.items())
         hot_keys = as_frame(rows.sparkSession, cuts, "_key_hash bigint, _pieces int")
-        lookup_keys = [F.col(aliases[key]).try_cast(rows.schema[key].dataType) for key in keys]
+        lookup_keys = [F.col(aliases[key]).try_cast(key_types[key]) for key in keys]
         count = F.coalesce("_pieces", F.lit(1))
-        rows = _salted(rows, keys, hot_keys, F.pmod(_row_hash(rows), count).cast("int").alias("_salt"))
-        lookup = _salted(lookup, lookup_keys, hot_keys, F.explode(F.sequence(F.lit(0), count - 1)).alias("_lookup_salt"))
+        one_salt, every_salt = F.pmod(_row_hash(rows), count).cast("int"), F.explode(F.sequence(F.lit(0), count - 1))
+        rows = _salted(rows, keys, hot_keys, one_salt.alias("_salt"))
+        lookup = _salted(lookup, lookup_keys, hot_keys, every_salt.alias("_lookup_salt"))
         conditions.append(F.col("_salt") == F.col("_lookup_salt"))
     return rows.join(lookup, conditions, how).drop(*aliases.values(), "_salt", "_lookup_salt")
 
 
-def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_key_pieces(rows: DataFrame, keys: Sequence[Column], weight: str | None = None) -> dict[int, int]:
     """The hash of each hot key, with the number of pieces to cut it into.
 
     Shares add up to one, so there are never more hot keys than twice the shuffle partitions.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most_hot_keys = math.ceil(tasks / HOT_PART_OF_TASK)
-    counts = rows.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
+    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
+    counts = hashed.rollup("key_hash").agg((F.sum(weight) if weight else F.count("*")).alias("count"))
     largest = dict(counts.orderBy(F.desc("count"), "key_hash").take(most_hot_keys + 1))
     hot_rows = max(largest.pop(None, 0) / most_hot_keys, 1)
     return {key_hash: math.ceil(2 * count / hot_rows) for key_hash, count in largest.items() if count > hot_rows}

@@ -30,19 +30,27 @@ def running_totals(
         df, groups = df.withColumn(_EVERYTHING, F.lit(0)), [_EVERYTHING]
     # Range bounds are sampled, so they are frozen in storage before the rows are read twice.
     ranged = materialize(df.repartitionByRange(*groups, *order).withColumn(_RANGE, F.spark_partition_id()), "ranges")
+    range_count = len(ranged.inputFiles())
 
     keys = [_RANGE, *groups]
-    same_range = [F.col(key).eqNullSafe(F.col(f"_carry_{key}")) for key in keys]
-    carries = _carries(ranged, sums, groups)
     within = Window.partitionBy(*keys).orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {}
+    frames = {
+        "running": within.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    totals = {f"{kind}_{name}": F.sum(name).over(frame) for name in sums for kind, frame in frames.items()}
+    if range_count <= 1:
+        return ranged.withColumns(totals).drop(_RANGE, _EVERYTHING)
+
+    # Each range gets a task of its own; hashing them would put several into some tasks and none into others.
+    summed = ranged.repartitionById(range_count, _RANGE).withColumns(totals)
+    carries = _carries(ranged, sums, groups)
+    joined = summed.join(F.broadcast(carries), [F.col(key).eqNullSafe(F.col(f"_carry_{key}")) for key in keys], "left")
+    carried = {}
     for name in sums:
-        totals[f"running_{name}"] = F.coalesce(f"_carry_before_{name}", F.lit(0)) + F.sum(name).over(so_far)
-        totals[f"total_{name}"] = F.coalesce(f"_carry_total_{name}", F.sum(name).over(whole))
-    joined = ranged.join(F.broadcast(carries), same_range, "left")
-    return joined.withColumns(totals).drop(_RANGE, _EVERYTHING, *carries.columns)
+        carried[f"running_{name}"] = F.coalesce(f"_carry_before_{name}", F.lit(0)) + F.col(f"running_{name}")
+        carried[f"total_{name}"] = F.coalesce(f"_carry_total_{name}", f"total_{name}")
+    return joined.withColumns(carried).drop(_RANGE, _EVERYTHING, *carries.columns)
 
 
 def _carries(ranged: DataFrame, sums: Sequence[str], groups: Sequence[str]) -> DataFrame:
@@ -71,44 +79,49 @@ def with_position(df: DataFrame, order: Sequence[Column | str], groups: Sequence
 def distribution(df: DataFrame, value: str, groups: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The cumulative distribution of a column; null counts as the lowest value.
 
-    One row per group and distinct ``value``, with ``row_count``, ``cumulative_count``, and the
-    group's ``total_count`` and ``total_sum``. ``weight`` names a column that says how many rows each
-    input row stands for. Group the result again to apply the aggregates below.
+    One row per group and distinct ``value``, with ``row_count``, ``cumulative_count``, and the group's
+    ``total_count``, ``total_nulls`` and ``total_sum``. ``weight`` names a column that says how many rows
+    each input row stands for. Group the result again to apply the aggregates below, which skip nulls.
     """
-    counts = df.groupBy(*groups, F.col(value).alias("value")).agg(
-        (F.sum(weight) if weight else F.count("*")).alias("count")
+    count, number = F.col("count"), F.col("value").cast("double")
+    steps = df.groupBy(*groups, F.col(value).alias("value"))
+    counts = steps.agg((F.sum(weight) if weight else F.count("*")).alias("count")).withColumns(
+        {"nulls": F.when(number.isNull(), count).otherwise(0), "sum": F.coalesce(number * count, F.lit(0.0))}
     )
-    counts = counts.withColumn("sum", F.coalesce(F.col("value").cast("double"), F.lit(0.0)) * F.col("count"))
-    totals = running_totals(counts, ["value"], ["count", "sum"], groups)
+    totals = running_totals(counts, ["value"], ["count", "nulls", "sum"], groups)
     renamed = totals.withColumnsRenamed({"count": "row_count", "running_count": "cumulative_count"})
-    return renamed.drop("sum", "running_sum")
+    return renamed.drop("nulls", "running_nulls", "sum", "running_sum")
 
 
 def lower_median() -> Column:
     """Aggregate over a ``distribution``: the value at rank ceil(n/2)."""
-    return _value_at(F.ceil(F.col("total_count") / 2))
+    return _value_at(F.ceil(_known_count() / 2))
 
 
 def quantile(share: float) -> Column:
     """Aggregate over a ``distribution``: the value interpolated at position share * (n-1), counted from 0."""
-    position = share * (F.col("total_count") - 1)
+    position = share * (_known_count() - 1)
     below, above = _value_at(F.floor(position) + 1), _value_at(F.ceil(position) + 1)
     return below + (above - below) * F.max(position - F.floor(position))
 
 
 def mean() -> Column:
-    """Aggregate over a ``distribution`` without nulls: the mean."""
-    return F.max(F.col("total_sum") / F.col("total_count"))
+    """Aggregate over a ``distribution``: the mean."""
+    return F.max(F.try_divide("total_sum", _known_count()))
 
 
 def sample_stddev() -> Column:
-    """Aggregate over a ``distribution`` without nulls: the sample standard deviation; null under two values."""
-    deviation = F.col("value") - F.col("total_sum") / F.col("total_count")
-    return F.sqrt(F.try_divide(F.sum(F.col("row_count") * deviation * deviation), F.max("total_count") - 1))
+    """Aggregate over a ``distribution``: the sample standard deviation; null under two values."""
+    deviation = F.col("value") - F.try_divide("total_sum", _known_count())
+    return F.sqrt(F.try_divide(F.sum(F.col("row_count") * deviation * deviation), F.max(_known_count()) - 1))
+
+
+def _known_count() -> Column:
+    return F.col("total_count") - F.col("total_nulls")
 
 
 def _value_at(rank: Column) -> Column:
-    return F.min(F.when(F.col("cumulative_count") >= rank, F.col("value")))
+    return F.min(F.when(F.col("cumulative_count") - F.col("total_nulls") >= rank, F.col("value")))
 
 
 def with_ranking(short_list: DataFrame, order: Sequence[Column]) -> DataFrame:

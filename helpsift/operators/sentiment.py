@@ -94,7 +94,8 @@ def with_sentiment_features(scored: DataFrame, rating: str | None = "star_rating
 def with_keyword_sentiment(df: DataFrame, text: str = "review_text") -> DataFrame:
     """Add ``cleaned_text``, its ``words``, and the ``KEYWORD_FEATURES``: sizes and distinct keywords."""
     words, word_count = F.col("words"), F.size("words")
-    praise, complaints = (F.size(F.array_intersect(words, F.lit(keywords))) for keywords in (PRAISE_WORDS, COMPLAINT_WORDS))
+    praise = F.size(F.array_intersect(words, F.lit(PRAISE_WORDS)))
+    complaints = F.size(F.array_intersect(words, F.lit(COMPLAINT_WORDS)))
     cleaned = F.when(F.col(text).isNotNull(), F.array_join(words, " "))
     return df.withColumn("words", plain_words(F.col(text))).withColumns(
         {

@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from helpsift.functions.arrays import array_sum, count_where
 from helpsift.functions.numbers import ratio
-from helpsift.functions.text import LINK, TAG, occurrences, or_empty
+from helpsift.functions.text import LINK, TAG, occurrences, or_empty, without
 from helpsift.operators.columns import require_columns
 from helpsift.operators.dictionary import Dictionary
-from helpsift.operators.sentiment import compound_score
+from helpsift.operators.sentiment import SENTIMENT_SCORES, compound_score
+from helpsift.operators.summaries import stacked
 from helpsift.sources.records import as_frame
 
 # Words that modify a sentiment word after them. Any word that ends in n't negates too.
-NEGATIONS = "not no never none nothing nowhere neither nor without cannot rarely seldom dont doesnt didnt isnt wasnt".split()
+NEGATIONS = (
+    "not no never none nothing nowhere neither nor without cannot rarely seldom dont doesnt didnt isnt wasnt"
+).split()
 INTENSIFIERS = (
     "absolutely completely deeply entirely especially exceptionally extremely highly hugely incredibly "
     "particularly quite really remarkably so thoroughly too totally truly utterly very"
@@ -48,7 +51,7 @@ QUESTION_STEP, MANY_QUESTIONS = 0.18, 0.96
 
 _CLAUSE_ENDS = list(".!?;,")
 _EMOTICON = "|".join(re.escape(face) + (r"(?!\w)" if face.isascii() else "") for face in EMOTICONS)
-TOKEN = rf"(?i){_EMOTICON}|\p{{L}}+(?:'\p{{L}}+)?|[.!?;,]"
+TOKEN = rf"\p{{L}}++(?:'\p{{L}}++)?|(?=\S)(?i:{_EMOTICON}|[.!?;,])"
 
 
 def with_rule_based_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "review_text") -> DataFrame:
@@ -57,37 +60,47 @@ def with_rule_based_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "re
     The three shares weigh a sentiment token by its strength plus one and any other word by one.
     """
     require_columns(df, [text], "sentiment scoring")
-    prose = F.regexp_replace(F.regexp_replace(F.translate(or_empty(F.col(text)), "’", "'"), TAG, " "), LINK, " ")
+    prose = without(F.replace(or_empty(F.col(text)), F.lit("’"), F.lit("'")), TAG, LINK)
     steps = (
         df.withColumn("_prose", prose)
         .withColumn("_written", F.regexp_extract_all("_prose", F.lit(TOKEN), 0))
         .withColumn("_tokens", F.transform("_written", lambda token: F.lower(token)))
     )
-    tokens, adjusted = F.col("_tokens"), F.col("_adjusted")
+    tokens = F.col("_tokens")
     context = {
         "_contrast_at": F.least(*(F.nullifzero(F.array_position(tokens, word)) for word in CONTRAST_WORDS)) - 1,
         "_mixed_case": F.col("_prose").rlike(r"\p{Ll}"),
         "_words": count_where(tokens, lambda token: ~token.isin(_CLAUSE_ENDS)),
         "_emphasis": _emphasis(F.col("_prose")),
     }
+    steps = Dictionary(_with_emoticons(lexicon)).look_up(steps, "_tokens", "_valences")
     # Passing the context through a generator keeps Spark from recomputing it for every token.
-    once = F.inline(F.array(F.struct(*(value.alias(name) for name, value in context.items()))))
-    steps = Dictionary(_with_emoticons(lexicon)).look_up(steps, "_tokens", "_valences").select("*", once)
-    steps = steps.withColumn("_adjusted", F.array_compact(F.transform("_valences", _in_context)))
-
-    balance, emphasis = F.round(array_sum(adjusted), 9), F.col("_emphasis")
-    positive = array_sum(F.transform(adjusted, lambda v: F.when(v > 0, v + 1))) + F.when(balance > 0, emphasis).otherwise(0)
-    negative = array_sum(F.transform(adjusted, lambda v: F.when(v < 0, 1 - v))) + F.when(balance < 0, emphasis).otherwise(0)
-    neutral = F.col("_words") - count_where(adjusted, lambda v: v != 0)
-    masses = steps.withColumns({"_balance": balance, "_positive": positive, "_negative": negative, "_neutral": neutral})
-    mass = F.col("_positive") + F.col("_negative") + F.col("_neutral")
+    steps = steps.select("*", stacked([context]))
+    scored = _with_scores(steps.withColumn("_adjusted", F.array_compact(F.transform("_valences", _in_context))))
+    return scored.drop(*(set(scored.columns) - {*df.columns, *SENTIMENT_SCORES}))
+
+
+def _with_scores(steps: DataFrame) -> DataFrame:
+    """Sum up the adjusted valences. Emphasis goes to whichever side is ahead."""
+    adjusted, balance, emphasis = F.col("_adjusted"), F.col("_balance"), F.col("_emphasis")
+
+    def mass(sign: int) -> Column:
+        strengths = F.transform(adjusted, lambda valence: F.when(F.signum(valence) == sign, F.abs(valence) + 1))
+        return array_sum(strengths) + F.when(F.signum(balance) == sign, emphasis).otherwise(0)
+
+    neutral = F.col("_words") - count_where(adjusted, lambda valence: valence != 0)
+    whole = F.col("_positive") + F.col("_negative") + F.col("_neutral")
     scores = {
-        "sentiment_compound": compound_score(F.col("_balance") + F.signum("_balance") * emphasis),
-        "sentiment_pos": ratio("_positive", mass),
-        "sentiment_neg": ratio("_negative", mass),
-        "sentiment_neu": ratio("_neutral", mass, default=1.0),
+        "sentiment_compound": compound_score(balance + F.signum(balance) * emphasis),
+        "sentiment_pos": ratio("_positive", whole),
+        "sentiment_neg": ratio("_negative", whole),
+        "sentiment_neu": ratio("_neutral", whole, default=1.0),
     }
-    return masses.withColumns(scores).drop(*(set(masses.columns) - set(df.columns)))
+    return (
+        steps.withColumn("_balance", F.round(array_sum(adjusted), 9))
+        .withColumns({"_positive": mass(1), "_negative": mass(-1), "_neutral": neutral})
+        .withColumns(scores)
+    )
 
 
 def _with_emoticons(lexicon: DataFrame) -> DataFrame:

@@ -60,10 +60,7 @@ def without_stop_words(df: DataFrame, tokens: Column, stop_words: DataFrame | No
     """Add the tokens, in order and with repeats, that the ``word`` column of ``stop_words`` does not list."""
     if stop_words is None:
         return df.withColumn(output, tokens)
-    listed = Dictionary(stop_words.select("word", F.lit(True)))
-    marked = listed.look_up(df.withColumn(output, tokens), output, "_is_stop_word")
-    kept = F.zip_with(output, "_is_stop_word", lambda token, is_stop_word: F.when(is_stop_word.isNull(), token))
-    return marked.withColumn(output, F.array_compact(kept)).drop("_is_stop_word")
+    return Dictionary(stop_words.select("word", F.lit(True))).remove_listed(df.withColumn(output, tokens), output)
 
 
 def with_content_words(df: DataFrame, stop_words: DataFrame, text: str = "review_text") -> DataFrame:

@@ -20,12 +20,16 @@ BUCKETS = 20_000
 MIN_DOC_FREQ = 5
 
 
-def fit_term_weights(documents: DataFrame, tokens: str, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
-    """Per ``term`` in enough documents: ``doc_freq``, ``total_count`` and the smoothed ``idf``."""
+def fit_term_weights(
+    documents: DataFrame, tokens: str, min_doc_freq: int = MIN_DOC_FREQ, with_total_count: bool = False
+) -> DataFrame:
+    """Per ``term`` in enough documents: ``doc_freq``, on request ``total_count``, and the smoothed ``idf``."""
+    counted = {"doc_freq": F.array_distinct(tokens), **({"total_count": F.col(tokens)} if with_total_count else {})}
     frequencies = (
-        documents.select(F.inline(term_counts(F.col(tokens))))
+        documents.select(F.posexplode(F.array(*counted.values())).alias("count_no", "terms"))
+        .select("count_no", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.count("*").alias("doc_freq"), F.sum("term_count").alias("total_count"))
+        .agg(*(F.count_if(F.col("count_no") == number).alias(name) for number, name in enumerate(counted)))
         .filter(F.col("doc_freq") >= min_doc_freq)
     )
     document_count = documents.agg(F.count("*")).scalar()
@@ -34,18 +38,19 @@ def fit_term_weights(documents: DataFrame, tokens: str, min_doc_freq: int = MIN_
 
 def apply_term_weights(documents: DataFrame, tokens: str, weights: DataFrame, key: str = "review_id") -> DataFrame:
     """One row per document and weighted term in it, with ``term_count``, ``doc_freq`` and ``tfidf``."""
-    terms = lookup_join(documents.select(key, F.inline(term_counts(F.col(tokens)))), weights, "term", "inner")
-    return terms.select(key, "term", "term_count", "doc_freq", (F.col("term_count") * F.col("idf")).alias("tfidf"))
+    terms = documents.select(key, F.inline(term_counts(F.col(tokens))))
+    known = lookup_join(terms, weights, "term", "inner", probe=weights, probe_weight="doc_freq")
+    return known.select(key, "term", "term_count", "doc_freq", (F.col("term_count") * F.col("idf")).alias("tfidf"))
 
 
 def diagnose_tfidf(reviews: DataFrame, tokens: str, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
     """Per class: tokens per review, the length and the non-zeros of its TF-IDF vector, and the vocabulary's size."""
     documents = materialize(reviews.select("review_id", LABEL, tokens), "tokens")
-    weights = materialize(fit_term_weights(documents, tokens, min_doc_freq).select("term", "idf"), "term-weights")
+    weights = materialize(fit_term_weights(documents, tokens, min_doc_freq), "term-weights")
     terms = documents.select("review_id", LABEL, F.inline_outer(term_counts(F.col(tokens))))
     weight = F.col("term_count") * F.col("idf")
     vectors = (
-        lookup_join(terms, weights, "term")
+        lookup_join(terms, weights, "term", probe=weights, probe_weight="doc_freq")
         .groupBy("review_id", LABEL)
         .agg(
             total("term_count").alias("tokens"),

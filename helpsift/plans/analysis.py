@@ -79,7 +79,8 @@ WITH features AS (
         price, average_rating AS product_avg_rating_meta, rating_number AS product_total_ratings
     FROM {sql.with_sentiment(sql.joined())}
 ), pairs AS (
-    UNPIVOT (SELECT count(COLUMNS(* EXCLUDE (is_helpful))) FROM features) ON COLUMNS(*) INTO NAME feature VALUE pair_count
+    UNPIVOT (SELECT count(COLUMNS(* EXCLUDE (is_helpful))) FROM features)
+    ON COLUMNS(*) INTO NAME feature VALUE pair_count
 ), correlations AS (
     UNPIVOT (SELECT nullif(corr(COLUMNS(* EXCLUDE (is_helpful)), is_helpful), 'nan') FROM features)
     ON COLUMNS(*) INTO NAME feature VALUE correlation

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helpsift.jobs.evaluation import evaluate_ensemble, trace_pr_curves
+from helpsift.jobs.evaluation import evaluate_ensemble, evaluate_scores, trace_pr_curves
 from helpsift.operators import classification, ranking
 from helpsift.operators.canonical import LABEL
 from helpsift.operators.scores import labelled_scores, valid_scores, with_review_columns
@@ -32,10 +32,13 @@ def _evaluation(scored: str = sql.SCORED) -> str:
               FROM scored GROUP BY ALL)
         WINDOW model AS (PARTITION BY model_name), best AS (PARTITION BY model_name ORDER BY threshold DESC)
     ), areas AS (
-        SELECT model_name, sum((fpr - fpr0) * (tpr + tpr0) / 2) AS auc_roc, sum((tpr - tpr0) * (ppv + ppv0) / 2) AS auc_pr,
-            sum((tpr - tpr0) * ppv) AS average_precision
-        FROM (SELECT *, lag(tpr, 1, 0) OVER best AS tpr0, lag(fpr, 1, 0) OVER best AS fpr0, lag(ppv, 1, ppv) OVER best AS ppv0
-              FROM curve WINDOW best AS (PARTITION BY model_name ORDER BY threshold DESC))
+        SELECT model_name, sum((fpr - fpr0) * (tpr + tpr0) / 2) AS auc_roc,
+            sum((tpr - tpr0) * (ppv + ppv0) / 2) AS auc_pr, sum((tpr - tpr0) * ppv) AS average_precision
+        FROM (
+            SELECT *, lag(tpr, 1, 0) OVER best AS tpr0, lag(fpr, 1, 0) OVER best AS fpr0,
+                lag(ppv, 1, ppv) OVER best AS ppv0
+            FROM curve WINDOW best AS (PARTITION BY model_name ORDER BY threshold DESC)
+        )
         GROUP BY model_name
     ), confusion AS (SELECT model_name, {_CONFUSION} FROM scored GROUP BY model_name),
     classes AS (
@@ -66,6 +69,19 @@ FROM areas JOIN (
 """
 
 
+def model_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's full evaluation as one JSON report; the result has its counts and scores at the threshold 0.5."""
+    tables = Tables(spark, data_dir)
+    metrics = evaluate_scores(spark, *tables.paths("model_scores", "test_reviews"), tables.output("evaluation.json"))
+    counts = classification.Confusion._fields
+    return metrics.select("model_name", *counts, "precision", "recall", "f1_score", "accuracy", "auc_roc")
+
+
+MODEL_EVALUATION_REPORT_SQL = f"""{_evaluation()}
+SELECT classes.* EXCLUDE (actual, support), auc_roc FROM classes JOIN areas USING (model_name) WHERE actual = 1
+"""
+
+
 def approx_ranking_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC and PR area to within 0.005, without sorting its scores."""
     return ranking.approximate_areas(_scored(Tables(spark, data_dir)))
@@ -78,7 +94,8 @@ def pr_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PR_CURVE_JOB_SQL = f"""{_evaluation()}
-SELECT model_name, threshold, tp AS true_positives, fp AS false_positives, ppv AS "precision", coalesce(tpr, 0) AS recall
+SELECT model_name, threshold, tp AS true_positives, fp AS false_positives,
+    ppv AS "precision", coalesce(tpr, 0) AS recall
 FROM curve
 """
 
@@ -126,7 +143,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLASSIFICATION_REPORT_SQL = f"""{_evaluation()}
-SELECT model_name, if(actual = 1, 'Helpful', 'Not Helpful') AS report_line, "precision", recall, f1_score, support, accuracy
+SELECT model_name, if(actual = 1, 'Helpful', 'Not Helpful') AS report_line,
+    "precision", recall, f1_score, support, accuracy
 FROM classes
 UNION ALL
 SELECT model_name, 'macro avg', avg("precision"), avg(recall), avg(f1_score), sum(support)::BIGINT, max(accuracy)
@@ -168,7 +186,8 @@ SELECT model_name, count(*) AS review_count, count(*) FILTER (taken) AS top_coun
     min(probability) FILTER (taken) AS cutoff_score, count(*) FILTER (taken AND is_helpful = 1) AS helpful_in_top,
     helpful_in_top / top_count AS precision_at_top, {sql.quotient("helpful_in_top", "sum(is_helpful)")} AS recall_at_top
 FROM (
-    SELECT *, row_number() OVER (model ORDER BY probability DESC, review_id) <= (count(*) OVER model + 19) // 20 AS taken
+    SELECT *, (count(*) OVER model + 19) // 20 AS quota,
+        row_number() OVER (model ORDER BY probability DESC, review_id) <= quota AS taken
     FROM {sql.SCORED} WINDOW model AS (PARTITION BY model_name)
 ) GROUP BY model_name
 """

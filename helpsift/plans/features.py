@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from helpsift.models.assembly import FEATURES
 from helpsift.models.feature_table import TABLE_NUMBERS
 from helpsift.operators import categories, row_features
 from helpsift.operators.canonical import LABEL
-from helpsift.operators.feature_sets import with_features
+from helpsift.operators.feature_sets import History, with_features
 from helpsift.operators.summaries import by_side
 from helpsift.plans import sql
 from helpsift.plans.tables import Tables
@@ -67,6 +68,22 @@ FROM {sql.joined()} {_BY_ENTITY}
 """
 
 
+def naive_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each review, the helpful share of all its author's and its product's reviews, its own included.
+
+    These suit a report. As model inputs they give the label away, as ``target_ratio_leakage`` shows.
+    """
+    reviews, names = Tables(spark, data_dir).reviews(), ["user_helpful_ratio", "product_helpful_ratio"]
+    naive = replace(History.of(reviews, names), leave_own_out=False)
+    return with_features(reviews, names, history=naive).select("review_id", *names)
+
+
+NAIVE_RATIO_FEATURES_SQL = f"""
+SELECT review_id, avg(is_helpful) OVER u AS user_helpful_ratio, avg(is_helpful) OVER p AS product_helpful_ratio
+FROM {sql.joined()} {_BY_ENTITY}
+"""
+
+
 def metadata_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each review, whether its product's listing is complete and whether it is dear for its category."""
     names = ["has_price", "has_product_rating", "has_metadata", *categories.MEDIAN_FEATURES]
@@ -110,7 +127,8 @@ def _ratio_of_others(window: str) -> str:
 INTERACTION_FEATURES_SQL = f"""
 SELECT review_id, rating * review_length AS rating_x_length,
     (count(*) OVER u) * (count(*) OVER p) AS user_product_activity,
-    if(price IS NULL, 0, price * rating) AS price_x_rating, abs(rating - 3) * sentiment_compound AS deviation_x_sentiment,
+    if(price IS NULL, 0, price * rating) AS price_x_rating,
+    abs(rating - 3) * sentiment_compound AS deviation_x_sentiment,
     0.04 * (count(*) OVER u) + 0.3 / (1 + coalesce(stddev_samp(rating) OVER u, 0)) + 0.3 * {_ratio_of_others("u")}
         AS user_experience_score
 FROM {sql.with_sentiment(sql.joined())} {_BY_ENTITY}
@@ -161,7 +179,7 @@ def _training_ratio(key: str) -> str:
     return f"coalesce((SELECT avg((helpful_vote > 0)::INT) FROM reviews WHERE {key} = own.{key}), 0)"
 
 
-METADATA_FEATURES_TEST_SQL = _default_features("test_reviews", _training_ratio("user_id"), _training_ratio("parent_asin"))
+METADATA_FEATURES_TEST_SQL = _default_features("test_reviews", *map(_training_ratio, ["user_id", "parent_asin"]))
 
 
 def full_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,6 +254,7 @@ def numeric_vector_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NUMERIC_VECTOR_ASSEMBLY_SQL = """
-SELECT id, [stars, item_price, photo_count]::DOUBLE[] AS features, ['stars', 'item_price', 'photo_count'] AS feature_names
+SELECT id, [stars, item_price, photo_count]::DOUBLE[] AS features,
+    ['stars', 'item_price', 'photo_count'] AS feature_names
 FROM shop_reviews WHERE stars IS NOT NULL AND item_price IS NOT NULL AND photo_count IS NOT NULL
 """

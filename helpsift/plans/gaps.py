@@ -22,8 +22,8 @@ _SIDES = f"""(
 def null_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every column of the reviews joined to the catalogue, and in all of them together."""
     tables = Tables(spark, data_dir)
-    profile = profiling.profile_nulls(spark, tables.path("reviews"), tables.output("nulls.csv"), tables.path("products"))
-    return profile.drop("data_type")
+    reviews, catalog = tables.paths("reviews", "products")
+    return profiling.profile_nulls(spark, reviews, tables.output("nulls.csv"), catalog).drop("data_type")
 
 
 NULL_PROFILE_REPORT_SQL = f"""
@@ -87,10 +87,11 @@ numbers AS (
     GROUP BY column_name
 ), majorities AS (
     SELECT column_name, v AS majority
-    FROM (UNPIVOT (SELECT title, subtitle, main_category, store FROM products) ON COLUMNS(*) INTO NAME column_name VALUE v)
+    FROM (UNPIVOT products ON title, subtitle, main_category, store INTO NAME column_name VALUE v)
     GROUP BY ALL HAVING 2 * count(*) > (SELECT count(*) FROM products)
 ), facts AS (
-    SELECT *, (SELECT count(*) FROM products) AS size, column_name IN ('price', 'average_rating', 'rating_number') AS is_number
+    SELECT *, (SELECT count(*) FROM products) AS size,
+        column_name IN ('price', 'average_rating', 'rating_number') AS is_number
     FROM known LEFT JOIN numbers USING (column_name) LEFT JOIN majorities USING (column_name)
 )
 SELECT column_name, {sql.quotient("100 * (size - n)", "size")} AS null_percentage,

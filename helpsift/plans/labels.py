@@ -72,9 +72,10 @@ def pseudo_label_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PSEUDO_LABEL_SELECTION_SQL = f"""
+WITH balance AS (SELECT count_if(helpful_vote <= 0) / count_if(helpful_vote > 0) AS ratio FROM reviews)
 SELECT 'train' AS origin, review_id, (helpful_vote > 0)::INT AS is_helpful,
-    if(helpful_vote > 0, least(greatest(count_if(helpful_vote <= 0) OVER () / count_if(helpful_vote > 0) OVER (), 0.1), 10), 1)
-        AS weight, NULL::DOUBLE AS probability
+    if(helpful_vote > 0, (SELECT least(greatest(ratio, 0.1), 10) FROM balance), 1) AS weight,
+    NULL::DOUBLE AS probability
 FROM reviews
 UNION ALL
 SELECT 'pseudo', review_id, (probability > 0.5)::INT, 0.3, probability FROM {sql.SCORED}

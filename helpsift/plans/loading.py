@@ -34,7 +34,8 @@ _PARSED_PRODUCTS = f"""(
 )"""
 
 _IMPUTED = f"""(
-    SELECT product_id, category, coalesce(product_title, 'Unknown') AS product_title, coalesce(brand, 'Unknown') AS brand,
+    SELECT product_id, category,
+        coalesce(product_title, 'Unknown') AS product_title, coalesce(brand, 'Unknown') AS brand,
         coalesce(price, median_price, (SELECT {sql.lower_median("price")} FROM listed), 0) AS price,
         coalesce(average_rating, mean_rating, (SELECT avg(average_rating) FROM listed), 3) AS product_avg_rating_meta,
         coalesce(rating_number, 0) AS product_total_ratings
@@ -117,8 +118,8 @@ def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _VALUE_TYPES = """array_to_string(list_sort(list(DISTINCT
-    CASE type WHEN 'NULL' THEN 'NoneType' WHEN 'BOOLEAN' THEN 'bool' WHEN 'OBJECT' THEN 'dict' WHEN 'DOUBLE' THEN 'float'
-        WHEN 'ARRAY' THEN 'list' WHEN 'VARCHAR' THEN 'str' ELSE 'int' END)), ',')"""
+    CASE type WHEN 'NULL' THEN 'NoneType' WHEN 'BOOLEAN' THEN 'bool' WHEN 'OBJECT' THEN 'dict'
+        WHEN 'DOUBLE' THEN 'float' WHEN 'ARRAY' THEN 'list' WHEN 'VARCHAR' THEN 'str' ELSE 'int' END)), ',')"""
 
 JSON_FIELD_PROFILE_SQL = f"""
 WITH objects AS (

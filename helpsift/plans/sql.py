@@ -53,7 +53,8 @@ def with_sentiment(reviews: str = "reviews", text: str = "text") -> str:
 def without_stop_words(pattern: str) -> str:
     """The training reviews with ``tokens``: the matches of a pattern in their prose that are no stop words."""
     return f"""(
-        SELECT r.*, list_filter(regexp_extract_all({PROSE}, '{pattern}'), lambda w: NOT list_contains(stops, w)) AS tokens
+        SELECT r.*, regexp_extract_all({PROSE}, '{pattern}') AS words,
+            list_filter(words, lambda word: NOT list_contains(stops, word)) AS tokens
         FROM (SELECT *, (SELECT coalesce(list(word), []) FROM stop_words) AS stops FROM reviews) r
     )"""
 

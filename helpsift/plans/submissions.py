@@ -81,7 +81,8 @@ def duplicate_id_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DUPLICATE_ID_PROFILE_SQL = """
 SELECT copies, count(*) AS id_count, (copies - 1) * count(*) AS surplus_rows,
-    100 * surplus_rows / (SELECT count(review_id) FROM submission_rows) AS surplus_percentage, min(review_id) AS example_id
+    100 * surplus_rows / (SELECT count(review_id) FROM submission_rows) AS surplus_percentage,
+    min(review_id) AS example_id
 FROM (SELECT review_id, count(*) AS copies FROM submission_rows WHERE review_id IS NOT NULL GROUP BY review_id)
 GROUP BY copies
 """
@@ -114,7 +115,8 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCORE_HISTOGRAM_SQL = f"""
 WITH scores AS (
-    SELECT p, if(min(p) OVER () = max(p) OVER (), 0.5, 0) AS room, min(p) OVER () - room AS lo, max(p) OVER () + room AS hi
+    SELECT p, if(min(p) OVER () = max(p) OVER (), 0.5, 0) AS room,
+        min(p) OVER () - room AS lo, max(p) OVER () + room AS hi
     FROM {_ROWS} WHERE p IS NOT NULL
 ), bins AS (SELECT lo, hi, unnest(range(50))::INT AS bin_no FROM (SELECT DISTINCT lo, hi FROM scores))
 SELECT bin_no, b.lo + (b.hi - b.lo) * bin_no / 50 AS lower_edge, b.lo + (b.hi - b.lo) * (bin_no + 1) / 50 AS upper_edge,

@@ -120,14 +120,16 @@ def bigram_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     tokenised = with_content_words(tables.texts(), tables.read("stop_words"))
     pairs = tokenised.withColumn("pairs", bigrams(F.col("clean_tokens")))
-    return tfidf.fit_term_weights(pairs, "pairs").withColumnRenamed("term", "bigram")
+    return tfidf.fit_term_weights(pairs, "pairs", with_total_count=True).withColumnRenamed("term", "bigram")
 
 
 BIGRAM_IDF_SQL = f"""
 SELECT bigram, count(DISTINCT review_id) AS doc_freq, count(*) AS total_count,
     ln(((SELECT count(*) FROM reviews) + 1) / (doc_freq + 1)) AS idf
-FROM (SELECT review_id, unnest(list_transform(range(1, len(tokens)), lambda i: tokens[i] || ' ' || tokens[i + 1])) AS bigram
-      FROM {_CONTENT_WORDS})
+FROM (
+    SELECT review_id, unnest(list_transform(tokens[2:], lambda word, i: tokens[i] || ' ' || word)) AS bigram
+    FROM {_CONTENT_WORDS}
+)
 GROUP BY bigram HAVING doc_freq >= 5
 """
 
@@ -174,8 +176,9 @@ def tfidf_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TFIDF_DIAGNOSTICS_SQL = f"""
 WITH documents AS {sql.without_stop_words("[a-z0-9.,!?]+")},
-counts AS (SELECT review_id, term, count(*) AS n FROM (SELECT review_id, unnest(tokens) AS term FROM documents) GROUP BY ALL),
-vocabulary AS (
+counts AS (
+    SELECT review_id, term, count(*) AS n FROM (SELECT review_id, unnest(tokens) AS term FROM documents) GROUP BY ALL
+), vocabulary AS (
     SELECT term, ln(((SELECT count(*) FROM reviews) + 1) / (count(*) + 1)) AS idf
     FROM counts GROUP BY term HAVING count(*) >= 5
 ), vectors AS (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpsift.jobs import evaluation, training
+from helpsift.jobs.features import build_feature_table
 from helpsift.models.importance import ranked_coefficients, ranked_split_gains
 from helpsift.models.learners import Boosting, Logistic
 from helpsift.models.model import HelpfulnessModel
@@ -31,18 +32,21 @@ def _lookups(tables: Tables) -> Lookups:
 def dummy_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What constant scores achieve on the test set."""
     tables = Tables(spark, data_dir)
-    return evaluation.measure_baselines(spark, *tables.paths("reviews", "test_reviews"), tables.output("baselines.json"))
+    train, test = tables.paths("reviews", "test_reviews")
+    return evaluation.measure_baselines(spark, train, test, tables.output("baselines.json"))
 
 
 DUMMY_BASELINES_SQL = """
-WITH train AS (SELECT (helpful_vote > 0)::INT AS y FROM reviews), test AS (SELECT (helpful_vote > 0)::INT AS y FROM test_reviews),
+WITH train AS (SELECT (helpful_vote > 0)::INT AS y FROM reviews),
+test AS (SELECT (helpful_vote > 0)::INT AS y FROM test_reviews),
 strategies AS (
     SELECT 'most_frequent' AS strategy, if(avg(y) < 0.5, 0, 1)::DOUBLE AS score FROM train
     UNION ALL SELECT 'random_stratified', avg(y) FROM train
     UNION ALL SELECT 'uniform_random', 0.5
 )
 SELECT *, if(strategy = 'most_frequent', (SELECT avg((y = score)::INT) FROM test), NULL) AS accuracy,
-    (SELECT avg(y) FROM test) AS auc_pr, (SELECT count(*) FROM train) AS train_rows, (SELECT count(*) FROM test) AS test_rows
+    (SELECT avg(y) FROM test) AS auc_pr,
+    (SELECT count(*) FROM train) AS train_rows, (SELECT count(*) FROM test) AS test_rows
 FROM strategies
 """
 
@@ -61,7 +65,8 @@ def logreg_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated PR areas of eight logistic-regression settings, and the refitted winner's on the test set."""
     trials = training.tune_logistic(spark, **_paths(Tables(spark, data_dir), "catalog", "lexicon", "stop_words"))
     settings = (F.col("buckets").alias("num_features"), "min_doc_freq", "reg_param")
-    return trials.select(*settings, "fold_auc_pr", "mean_auc_pr", (F.col("ranking") == 1).alias("is_best"), "test_auc_pr")
+    is_best = (F.col("ranking") == 1).alias("is_best")
+    return trials.select(*settings, "fold_auc_pr", "mean_auc_pr", is_best, "test_auc_pr")
 
 
 def boosted_trees_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +82,15 @@ def boosted_trees_early_stopping(spark: SparkSession, data_dir: str) -> DataFram
     return predictions.withColumn("rounds_used", F.lit(report["rounds_used"]))
 
 
+def feature_table_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test set as scored by the production model when it is trained on stored feature tables, TF-IDF included."""
+    tables = Tables(spark, data_dir)
+    train, test, catalog = tables.output("train"), tables.output("test"), tables.path("products")
+    build_feature_table(spark, tables.path("reviews"), train, catalog)
+    build_feature_table(spark, tables.path("test_reviews"), test, catalog, weights_from=train)
+    return training.train_production_model(spark, train, test, tables.output("training"))
+
+
 def boosted_trees_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated PR areas of nine boosting settings, and the refitted winner's on the test set."""
     return training.tune_trees(spark, **_paths(Tables(spark, data_dir), "catalog", "lexicon"))

@@ -25,13 +25,26 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine with little data, time goes into setting up tasks rather than into running them.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "2m",
+    "spark.broadcast.blockSize": "512k",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings. Master and sizing are left to ``spark-submit``."""
+    return SparkSession.builder.appName("helpsift").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
 
-def build_session(
-    app_name: str = "helpsift", master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Return a session with the recommended settings. Cluster sizing is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, for development, tests and data of a few gigabytes."""
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**LOCAL_SETTINGS, **sizing, **(settings or {})})
 
 
 def map_concurrently(

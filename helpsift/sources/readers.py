@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpsift.errors import InputError
 from helpsift.operators.canonical import canonical_catalog, canonical_reviews
-from helpsift.operators.columns import require_columns, with_missing_columns
+from helpsift.operators.columns import drop_leaky_columns, require_columns, resolve_export
 from helpsift.operators.joins import lookup_join
 from helpsift.operators.ordered import running_totals
 from helpsift.operators.parsing import catalog_from_lines, reviews_from_lines
@@ -56,6 +56,11 @@ def read_reviews(spark: SparkSession, path: str, text_heavy: bool = False) -> Da
     return reviews_of(spread(raw) if text_heavy and not holds_lines(raw) else raw)
 
 
+def read_without_leaks(spark: SparkSession, path: str) -> DataFrame:
+    """Reviews for a model, from any export, less the columns that are known to give the label away."""
+    return drop_leaky_columns(resolve_export(read_reviews(spark, path, text_heavy=True)))
+
+
 def read_catalog(spark: SparkSession, path: str | None) -> DataFrame | None:
     """The canonical catalogue from raw lines, an export or an earlier job; None without a path."""
     if path is None:
@@ -70,11 +75,17 @@ def read_optional(spark: SparkSession, path: str | None) -> DataFrame | None:
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of ``review_id``, ``model_name`` and ``probability``; a training job's predictions count as one model's."""
+    """Rows of ``review_id``, ``model_name`` and ``probability``.
+
+    The predictions of training jobs will do as well, such as ``runs/*/predictions``; each model is then
+    named after its job's output folder.
+    """
     scores = spark.read.parquet(path)
+    if MODEL not in scores.columns:
+        scores = scores.withColumn(MODEL, F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3)))
     scores = scores if "probability" in scores.columns else scores.withColumnRenamed(PROBABILITY, "probability")
     require_columns(scores, ["review_id", "probability"], "an evaluation")
-    return with_missing_columns(scores, [MODEL], "string", "model")
+    return scores
 
 
 def read_submission(spark: SparkSession, path: str) -> DataFrame:

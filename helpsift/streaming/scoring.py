@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from helpsift.models.linear import LinearModel
-from helpsift.models.model import HelpfulnessModel, holds_model
+from helpsift.models.loading import holds_model, load_model
 from helpsift.operators.scores import PROBABILITY
 from helpsift.sources.files import child, exists
 from helpsift.sources.readers import read_catalog
@@ -35,11 +35,13 @@ def score_arrivals(
         write_table(score(batch).select(*_KEYS, PROBABILITY), child(table, f"batch={batch_id}"))
 
     run_streams({"scores": arriving_reviews(spark, inbox, pace).writeStream.foreachBatch(add_batch)}, output, pace)
-    return spark.read.schema(_SCHEMA).parquet(table).drop("batch") if exists(spark, table) else as_frame(spark, [], _SCHEMA)
+    if not exists(spark, table):
+        return as_frame(spark, [], _SCHEMA)
+    return spark.read.schema(_SCHEMA).parquet(table).drop("batch")
 
 
 def _scorer(spark: SparkSession, model: str, catalog: str | None) -> Callable[[DataFrame], DataFrame]:
     if not holds_model(spark, model):
         return LinearModel(spark.read.parquet(model)).score
-    fitted, products = HelpfulnessModel.load(spark, model), read_catalog(spark, catalog)
+    fitted, products = load_model(spark, model), read_catalog(spark, catalog)
     return lambda reviews: fitted.score(reviews, products, _KEYS)
