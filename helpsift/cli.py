@@ -31,7 +31,6 @@ from helpsift.jobs import (
 )
 from helpsift.plans import all_plans
 from helpsift.session import build_session, local_session
-from helpsift.sources.scratch import release_scratch
 from helpsift.sources.sinks import write_table
 from helpsift.streaming.entity_stats import track_entity_stats
 from helpsift.streaming.ingest import ingest_reviews
@@ -179,8 +178,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (HelpsiftError, AnalysisException) as error:
         print(f"helpsift: {str(error).splitlines()[0]}", file=sys.stderr)
         return EXIT_CHECK_FAILED if isinstance(error, CheckFailed) else EXIT_BAD_INPUT
-    finally:
-        release_scratch(spark)
     return 0
 
 

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,16 +9,6 @@ from pyspark.sql import functions as F
 NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 
 
-def named(column_name: str) -> Column:
-    """The top-level column with exactly this name, even if it holds dots or back quotes."""
-    return F.col("`" + column_name.replace("`", "``") + "`")
-
-
-def any_null(columns: Sequence[str]) -> Column:
-    """Whether any of the columns is null."""
-    return reduce(operator.or_, (named(name).isNull() for name in columns), F.lit(False))
-
-
 def flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it is false or unknown."""
     return F.when(condition, 1).otherwise(0)

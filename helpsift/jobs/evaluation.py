@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from helpsift.functions.names import present_in
 from helpsift.models.learners import Logistic
 from helpsift.models.model import HelpfulnessModel
 from helpsift.models.recipes import Lookups, Recipe
@@ -121,7 +122,7 @@ def compare_feature_sets(
         train=with_features(known, wanted, products, history=history),
         test=with_features(unseen, wanted, products, history=History.of_unseen(unseen, wanted, history.tables)),
     )
-    columns = [name for name in ("side", "review_id", LABEL, *wanted) if name in both.columns]
+    columns = present_in(both, ["side", "review_id", LABEL, *wanted])
 
     with temporary_table(both.select(*columns), "feature-sets") as rows:
 

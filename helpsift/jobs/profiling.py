@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helpsift.functions.names import present_in
 from helpsift.operators import feature_analysis as analysis
 from helpsift.operators import nulls, profiling
 from helpsift.operators.canonical import CATALOG_FIELDS, LABEL, export_catalog
@@ -52,8 +53,7 @@ def profile_nulls(spark: SparkSession, table: str, output: str, catalog: str | N
     rows, products = spark.read.parquet(table), read_catalog(spark, catalog)
     if products is not None:
         key = first_present(rows, ["parent_asin"]) or "product_id"
-        fields = [name for name in CATALOG_FIELDS if name in products.columns]
-        products = products.select(F.col("product_id").alias(key), *fields)
+        products = products.select(F.col("product_id").alias(key), *present_in(products, CATALOG_FIELDS))
     profile = nulls.null_profile(nulls.joined_null_counts(rows, products))
     lines = sorted(as_records(profile), key=lambda line: (-line["null_count"], line["column_name"]))
     per_column = (line for line in lines if line["data_type"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helpsift.errors import CheckFailed, InputError
-from helpsift.functions.numbers import any_null, named
+from helpsift.functions.names import any_null, named, present_in
 from helpsift.functions.vectors import vector_length
 from helpsift.operators.columns import with_missing_columns
 
@@ -41,7 +41,7 @@ def assemble_numbers(df: DataFrame, columns: Sequence[str], on_null: NullPolicy
 
 def count_incomplete(df: DataFrame, columns: Sequence[str]) -> int:
     """The number of rows with a null in any of those of the columns that the frame has."""
-    return df.filter(any_null([name for name in columns if name in df.columns])).count()
+    return df.filter(any_null(present_in(df, columns))).count()
 
 
 def with_stated_length(df: DataFrame, vector: str, length: int) -> DataFrame:

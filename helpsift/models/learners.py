@@ -60,6 +60,7 @@ class Boosting:
         feature_share: The share of the features drawn for each split.
         validation_share: The share of each class held out of the fit to measure it.
         early_stopping: Stop as soon as a tree no longer lowers the loss on the validation rows.
+        min_improvement: The share by which a tree must lower that loss to count as lowering it.
         seed: Fixes the validation rows and the draws.
     """
 
@@ -72,6 +73,7 @@ class Boosting:
     feature_share: float = 0.8
     validation_share: float = 0.0
     early_stopping: bool = False
+    min_improvement: float = 1e-4
     seed: int = SEED
 
     rows_per_task: ClassVar[int] = 10_000
@@ -84,10 +86,10 @@ class Boosting:
 
     def estimator(self) -> GBTClassifier:
         """The estimator with these settings."""
-        stopping = {"validationIndicatorCol": IS_VALIDATION, "validationTol": 0.0} if self.early_stopping else {}
         return GBTClassifier(
             **_COLUMNS,
-            **stopping,
+            validationIndicatorCol=IS_VALIDATION if self.early_stopping else "",
+            validationTol=self.min_improvement,
             maxDepth=round(math.log2(self.num_leaves)),
             stepSize=self.learning_rate,
             maxIter=self.rounds,

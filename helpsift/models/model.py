@@ -14,6 +14,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from helpsift.errors import InputError
+from helpsift.functions.names import present_in
 from helpsift.models.assembly import FEATURES, check_feature_count
 from helpsift.models.encoding import Encoder
 from helpsift.models.learners import Learner
@@ -100,7 +101,7 @@ class HelpfulnessModel:
         expected = self.record.get("feature_count", recipe.feature_count)
         check_feature_count(recipe.available_in(prepared).feature_count, expected, force)
         scored = with_predictions(self.encoder.encode(prepared), self.classifier)
-        return scored.select(*keep, *{LABEL}.intersection(prepared.columns), PROBABILITY, PREDICTION)
+        return scored.select(*present_in(scored, [*keep, LABEL]), PROBABILITY, PREDICTION)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in place of an earlier one. The recipe comes last and marks the folder as complete."""

@@ -9,6 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helpsift.functions.names import present_in
 from helpsift.functions.text import content_words, punctuated_words, spaced_tokens
 from helpsift.models.assembly import FEATURES, stored_length
 from helpsift.operators.canonical import CATALOG_NUMBERS, LABEL
@@ -109,4 +110,4 @@ def prepare(reviews: DataFrame, recipe: Recipe, lookups: Lookups, keep: Sequence
     if recipe.activity:
         read += ["star_rating", *(ENTITY_KEYS[entity] for entity in recipe.activity)]
     rows = with_features(rows, recipe.numbers, lookups.catalog, lookups.lexicon)
-    return rows.select(*(name for name in dict.fromkeys([*keep, LABEL, *read]) if name in rows.columns))
+    return rows.select(*present_in(rows, [*keep, LABEL, *read]))

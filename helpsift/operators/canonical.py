@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from helpsift.functions.dates import timestamp_from_millis, utc_date
+from helpsift.functions.names import present_in
 from helpsift.functions.numbers import parse_price
 from helpsift.functions.text import length_in_words
 from helpsift.operators.joins import lookup_join
@@ -89,7 +90,7 @@ def export_catalog(catalog: DataFrame | None, reviews: DataFrame) -> DataFrame |
     """The key and the modelled fields of a canonical catalogue, under export names if the reviews use those."""
     if catalog is None:
         return None
-    modelled = catalog.select(*(name for name in ("product_id", *MODELLED_FIELDS) if name in catalog.columns))
+    modelled = catalog.select(*present_in(catalog, ["product_id", *MODELLED_FIELDS]))
     if "product_id" in reviews.columns:
         return modelled
     return modelled.withColumnsRenamed({canonical: exported for exported, canonical in CATALOG_NAMES.items()})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from helpsift.errors import InputError
-from helpsift.functions.numbers import named
+from helpsift.functions.names import named, present_in
 from helpsift.operators.canonical import canonical_reviews, with_numeric_price
 from helpsift.operators.ordered import with_position
 from helpsift.sources.scratch import materialize
@@ -59,8 +59,7 @@ NON_FEATURE_MARKS = ("_id", "text", "cleaned")
 
 def first_present(df: DataFrame, candidates: Iterable[str | None]) -> str | None:
     """The first of the names that is a column."""
-    present = set(df.columns)
-    return next((name for name in candidates if name in present), None)
+    return next(iter(present_in(df, candidates)), None)
 
 
 def find_role(df: DataFrame, role: str) -> str | None:

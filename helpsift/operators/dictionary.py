@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpsift.operators.joins import lookup_join
+from helpsift.sources.scratch import materialize
 
 # A dictionary of up to this many words travels inside the query plan.
 MAX_INLINE_WORDS = 50_000
@@ -51,9 +52,10 @@ class Dictionary:
     def _joined_values(self, df: DataFrame, tokens: str, output: str) -> DataFrame:
         # Equal token lists are looked up once, and no row key is needed.
         keyed = df.withColumn("_digest", F.unhex(F.sha2(F.to_json(tokens), 256)))
-        lists = keyed.select("_digest", tokens).distinct()
+        lists = materialize(keyed.groupBy("_digest", tokens).count(), "token-lists")
         occurrences = lists.select("_digest", F.posexplode(tokens).alias("_index", "_token"))
         in_order = F.sort_array(F.collect_list(F.struct("_index", "_value")))["_value"]
         values = lookup_join(occurrences, self._table, "_token").groupBy("_digest").agg(in_order.alias(output))
+        joined = lookup_join(keyed, values, "_digest", probe=lists, probe_weight="count")
         none = F.array().cast(values.schema[output].dataType)
-        return lookup_join(keyed, values, "_digest").withColumn(output, F.coalesce(output, none)).drop("_digest")
+        return joined.withColumn(output, F.coalesce(output, none)).drop("_digest")

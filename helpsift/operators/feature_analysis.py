@@ -11,7 +11,8 @@ from helpsift.functions.numbers import ratio, total
 from helpsift.operators.canonical import CATALOG_NUMBERS, LABEL
 from helpsift.operators.ordered import with_ranking
 from helpsift.operators.sentiment import SENTIMENT_SCORES
-from helpsift.operators.summaries import numeric_cells, row_weight, stacked, stacked_aggregates
+from helpsift.operators.summaries import numeric_cells, row_weight, stacked
+from helpsift.sources.records import as_frame
 
 REVIEW_NUMBERS = ("star_rating", "rating_deviation", "review_length", "review_length_log")
 ANALYSED_FEATURES = (*REVIEW_NUMBERS, *SENTIMENT_SCORES, *CATALOG_NUMBERS)
@@ -26,17 +27,17 @@ QUARTILE_ACCURACY = 2_000
 
 def label_correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Rank features by Pearson correlation with the label, each over the rows where it is known."""
-
-    def correlation(name: str) -> dict:
-        known = F.col(name).isNotNull() & F.col(LABEL).isNotNull()
-        value, label = F.when(known, F.col(name).cast("double")), F.when(known, F.col(LABEL))
-        # corr() raises in ANSI mode when a side is constant.
-        spread = F.when(F.min(value) < F.max(value), F.stddev_pop(value) * F.stddev_pop(label))
-        pearson = F.try_divide(F.covar_pop(value, label), spread)
-        return {"feature": name, "pair_count": F.count(value), "correlation": pearson}
-
-    best_first = [F.col("correlation").isNull(), -F.col("correlation"), F.col("feature")]
-    return with_ranking(stacked_aggregates(df, map(correlation, features)), best_first)
+    pairs = df.select(LABEL, stacked({"feature": name, "value": F.col(name).cast("double")} for name in features))
+    known = F.col("value").isNotNull() & F.col(LABEL).isNotNull()
+    value, label = F.when(known, F.col("value")), F.when(known, F.col(LABEL))
+    # corr() raises in ANSI mode when a side is constant.
+    spread = F.when(F.min(value) < F.max(value), F.stddev_pop(value) * F.stddev_pop(label))
+    correlations = pairs.groupBy("feature").agg(
+        F.count(value).alias("pair_count"), F.try_divide(F.covar_pop(value, label), spread).alias("correlation")
+    )
+    listed = as_frame(df.sparkSession, ({"feature": name} for name in features), "feature string")
+    complete = listed.join(correlations, "feature", "left").fillna({"pair_count": 0})
+    return with_ranking(complete, [F.col("correlation").isNull(), -F.col("correlation"), F.col("feature")])
 
 
 def class_distributions(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from helpsift.functions.numbers import named
+from helpsift.functions.names import named
 from helpsift.operators.sizing import fits_broadcast, key_probe
 from helpsift.sources.records import as_frame
 

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpsift.functions.numbers import named
+from helpsift.functions.names import named
 from helpsift.operators import ordered
 
 Rows = Iterable[Mapping[str, Any]]

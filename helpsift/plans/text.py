@@ -81,7 +81,8 @@ FROM {sql.with_sentiment()}
 def keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review as plain words, scored by the distinct praise and complaint keywords in it."""
     scored = sentiment.with_keyword_sentiment(Tables(spark, data_dir).texts())
-    return scored.select("review_id", "cleaned_text", *sentiment.KEYWORD_FEATURES)
+    sizes = ("char_count", "word_count", "avg_word_len", "is_long_review")
+    return scored.select("review_id", "cleaned_text", *sizes, "sent_pos", "sent_neg", "sent_score")
 
 
 KEYWORD_SENTIMENT_SQL = f"""

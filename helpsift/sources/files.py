@@ -102,6 +102,10 @@ class OwnFolder:
         self._file_system, self._folder = _file_system(spark, self.path), _path(spark, self.path)
         self._file_system.mkdirs(self._folder)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._file_system.deleteOnExit(self._folder)
+
     def remove(self) -> None:
         """Remove the folder with all that was put into it."""
         self._file_system.delete(self._folder, True)

@@ -80,7 +80,7 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
     The predictions of training jobs will do as well, such as ``runs/*/predictions``; each model is then
     named after its job's output folder.
     """
-    scores = spark.read.parquet(path)
+    scores = spark.read.parquet(*(files.matching(spark, path) or [path]))
     if MODEL not in scores.columns:
         scores = scores.withColumn(MODEL, F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3)))
     scores = scores if "probability" in scores.columns else scores.withColumnRenamed(PROBABILITY, "probability")
@@ -113,6 +113,7 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
     )
     sizes = located.groupBy(*split).agg(F.count("*").alias("rows"), F.min("_serial").alias("first_serial"))
     shift = F.col("running_rows") - F.col("rows") - F.col("first_serial") + 1
-    shifts = running_totals(sizes, split, ["rows"]).select(*split, shift.alias("_shift"))
-    numbered = lookup_join(located, shifts, split).withColumn("line_no", F.col("_serial") + F.col("_shift"))
-    return numbered.drop(*split, "_serial", "_shift")
+    splits = running_totals(sizes, split, ["rows"])
+    shifts = splits.select(*split, shift.alias("_shift"))
+    shifted = lookup_join(located, shifts, split, probe=splits, probe_weight="rows")
+    return shifted.withColumn("line_no", F.col("_serial") + F.col("_shift")).drop(*split, "_serial", "_shift")

@@ -58,7 +58,7 @@ def temporary_table(df: DataFrame, name: str = "table") -> Iterator[DataFrame]:
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this application made. Frames that read them become unusable."""
+    """Remove this application's scratch folders now instead of at its end. Frames that read them become unusable."""
     with _lock:
         for key in [key for key in _folders if key[0] == spark.sparkContext.applicationId]:
             _folders.pop(key).remove()
@@ -70,6 +70,7 @@ def _scratch_folder(spark: SparkSession) -> str:
         key = (spark.sparkContext.applicationId, shared)
         if key not in _folders:
             _folders[key] = OwnFolder(spark, shared, "helpsift")
+            _folders[key].remove_at_exit()
         return _folders[key].path
 
 

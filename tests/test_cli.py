@@ -9,9 +9,8 @@ from helpsift.plans import all_plans
 
 @pytest.fixture
 def run(spark, monkeypatch):
-    """Run a command in the tests' session, whose scratch tables other tests still need."""
+    """Run a command in the tests' session."""
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    monkeypatch.setattr(cli, "release_scratch", lambda session: None)
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
