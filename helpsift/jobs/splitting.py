@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helpsift.operators.canonical import LABEL
+from helpsift.operators.columns import require_columns
 from helpsift.operators.profiling import class_balance, value_counts
-from helpsift.operators.quality import null_checks, report_failures
+from helpsift.operators.quality import null_checks, report_failures, with_overall_checks
 from helpsift.operators.splits import SEED, is_held_out, sample_of_size, with_folds
 from helpsift.operators.summaries import by_side, exact_summary
 from helpsift.session import map_concurrently
 from helpsift.sources.files import child
 from helpsift.sources.readers import read_reviews
 from helpsift.sources.records import as_report, write_record
-from helpsift.sources.sinks import write_by_month, write_table
+from helpsift.sources.sinks import MONTH_COLUMNS, write_by_month, write_table
 
 
 def split_reviews(
@@ -27,12 +29,13 @@ def split_reviews(
         test_share: Each review's chance of going to the test set.
     """
     rows, is_test = read_reviews(spark, reviews), is_held_out("test", test_share, seed)
+    require_columns(rows, ["review_id", LABEL, "review_length", "star_rating", *MONTH_COLUMNS], "the split")
     parts = {"train": rows.filter(~is_test), "test": rows.filter(is_test)}
     train, test = map_concurrently(spark, lambda side: write_by_month(parts[side], child(output, side)), parts)
 
     both = by_side(train=train, test=test)
     report = as_report(
-        null_checks=by_side(input=null_checks(rows), train=null_checks(train), test=null_checks(test)),
+        null_checks=with_overall_checks(by_side(train=null_checks(train), test=null_checks(test)), "input"),
         classes=class_balance(both, ["side"]),
         train_lengths=exact_summary(train, ["review_length"]),
         train_ratings=value_counts(train, "star_rating"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from helpsift.models.recipes import GIVEN_VECTOR, TOKENS, Recipe
 from helpsift.operators.canonical import LABEL
 from helpsift.operators.columns import fill_constants, with_missing_columns
 from helpsift.operators.history import ENTITY_KEYS, Entity, history_table, with_activity_so_far
-from helpsift.operators.tfidf import hashed_tfidf_stages
+from helpsift.operators.tfidf import TFIDF, fit_hashed_tfidf
 from helpsift.sources.scratch import materialize
 
 
@@ -41,8 +41,7 @@ class Encoder:
         }
         stages, wide = [], [GIVEN_VECTOR] if recipe.given_length else []
         if recipe.tokenizer:
-            weighting = hashed_tfidf_stages(TOKENS, "bucket_counts", "tfidf", recipe.buckets, recipe.min_doc_freq)
-            stages, wide = Pipeline(stages=weighting).fit(training).stages, ["tfidf"]
+            stages, wide = fit_hashed_tfidf(training, TOKENS, recipe.buckets, recipe.min_doc_freq).stages, [TFIDF]
         if recipe.kept_dimensions and recipe.kept_dimensions < recipe.wide_length:
             kept = telling_dimensions(PipelineModel(stages).transform(training), wide[0], recipe.kept_dimensions)
             stages, wide = [*stages, VectorSlicer(inputCol=wide[0], outputCol="kept", indices=kept)], ["kept"]

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +72,12 @@ class Recipe:
         """The number of values that the model is given for each review."""
         return len(self.columns) + self.wide_length
 
+    def suited_to(self, table: DataFrame) -> Recipe:
+        """This recipe for a table of reviews; for a feature table, one that reads its ready-made vector."""
+        if FEATURES not in table.columns or not isinstance(table.schema[FEATURES].dataType, VectorUDT):
+            return self
+        return Recipe(given_length=stored_length(table), kept_dimensions=self.kept_dimensions)
+
     def available_in(self, prepared: DataFrame) -> Recipe:
         """The part of the recipe that a table could supply when it was prepared."""
         present = set(prepared.columns)
@@ -85,7 +92,8 @@ class Recipe:
 
 BASELINE_RECIPE = Recipe(("star_rating", "review_length"), tokenizer="spaced")
 TEXT_RECIPE = Recipe(METADATA_FEATURES, tokenizer="punctuated")
-ACTIVITY_RECIPE = Recipe((*REVIEW_FEATURES, "price"), activity=("user", "product"))
+ACTIVITY_RECIPE = Recipe((*REVIEW_FEATURES, "price"), activity=("user", "product"), kept_dimensions=TREE_DIMENSIONS)
+METADATA_RECIPE = Recipe(METADATA_FEATURES, kept_dimensions=TREE_DIMENSIONS)
 
 
 @dataclass(frozen=True)

@@ -6,19 +6,25 @@ so the commonest word sends one row per task, and no step groups term occurrence
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import IDF, HashingTF, IDFModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helpsift.functions.arrays import term_counts
 from helpsift.functions.numbers import total
+from helpsift.functions.vectors import stored_indices, stored_values
 from helpsift.operators.canonical import LABEL
 from helpsift.operators.joins import lookup_join
+from helpsift.sources.records import as_frame
 from helpsift.sources.scratch import materialize
 
 BUCKETS = 20_000
 MIN_DOC_FREQ = 5
 
+TFIDF = "tfidf"
+_COUNTS = "bucket_counts"
+
 
 def fit_term_weights(
     documents: DataFrame, tokens: str, min_doc_freq: int = MIN_DOC_FREQ, with_total_count: bool = False
@@ -69,11 +75,37 @@ def diagnose_tfidf(reviews: DataFrame, tokens: str, min_doc_freq: int = MIN_DOC_
     return per_class.withColumn("vocabulary_size", weights.agg(F.count("*")).scalar())
 
 
-def hashed_tfidf_stages(
-    tokens: str, counts: str, output: str, buckets: int = BUCKETS, min_doc_freq: int = MIN_DOC_FREQ
-) -> list[HashingTF | IDF]:
-    """Spark ML stages from tokens to bucket ``counts`` and on to weights. Their state is one number per bucket."""
-    return [
-        HashingTF(inputCol=tokens, outputCol=counts, numFeatures=buckets),
-        IDF(inputCol=counts, outputCol=output, minDocFreq=min_doc_freq),
-    ]
+def fit_hashed_tfidf(
+    documents: DataFrame, tokens: str, buckets: int = BUCKETS, min_doc_freq: int = MIN_DOC_FREQ
+) -> PipelineModel:
+    """Spark ML stages from tokens to ``bucket_counts`` and on to ``tfidf``. Their state is one number per bucket."""
+    hasher = _hasher(tokens, buckets)
+    return PipelineModel([hasher, _fit_idf(hasher.transform(documents), buckets, min_doc_freq)])
+
+
+def spell_out_hashed_tfidf(
+    documents: DataFrame, tokens: str, buckets: int = BUCKETS, min_doc_freq: int = MIN_DOC_FREQ
+) -> DataFrame:
+    """Each document's ``token_count``, and its occupied ``buckets`` with their ``bucket_counts`` and ``weights``."""
+    hashed = _hasher(tokens, buckets).transform(documents)
+    counted = materialize(hashed.select("review_id", F.size(tokens).alias("token_count"), _COUNTS), "bucket-counts")
+    weighted = _fit_idf(counted, buckets, min_doc_freq).transform(counted)
+    return weighted.select(
+        "review_id",
+        "token_count",
+        stored_indices(F.col(_COUNTS)).alias("buckets"),
+        stored_values(F.col(_COUNTS)).cast("array<int>").alias("bucket_counts"),
+        stored_values(F.col(TFIDF)).alias("weights"),
+    )
+
+
+def _hasher(tokens: str, buckets: int) -> HashingTF:
+    return HashingTF(inputCol=tokens, outputCol=_COUNTS, numFeatures=buckets)
+
+
+def _fit_idf(counted: DataFrame, buckets: int, min_doc_freq: int) -> IDFModel:
+    if counted.isEmpty():
+        # IDF refuses to fit on nothing; one empty document gives the same weights of zero.
+        blank = as_frame(counted.sparkSession, [{"tokens": []}], "tokens array<string>")
+        counted = _hasher("tokens", buckets).transform(blank)
+    return IDF(inputCol=_COUNTS, outputCol=TFIDF, minDocFreq=min_doc_freq).fit(counted)

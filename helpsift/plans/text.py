@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from helpsift.functions.arrays import bigrams
 from helpsift.functions.text import plain_words, punctuated_words
-from helpsift.functions.vectors import stored_indices, stored_values
 from helpsift.jobs import text as jobs
-from helpsift.models.feature_table import fit_text_weights
 from helpsift.operators import sentiment, tfidf
 from helpsift.operators.sentiment_rules import with_rule_based_sentiment
 from helpsift.operators.text_features import STYLE_FEATURES, with_content_words, without_stop_words
@@ -157,15 +155,8 @@ GROUP BY review_id, term, doc_freq
 
 def hashed_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review as a sparse TF-IDF vector of fixed width, spelled out as buckets, counts and weights."""
-    reviews = Tables(spark, data_dir).texts()
-    encoded = fit_text_weights(reviews).transform(reviews.withColumn("words", plain_words(F.col("review_text"))))
-    return encoded.select(
-        "review_id",
-        F.size("words").alias("token_count"),
-        stored_indices(F.col("bucket_counts")).alias("buckets"),
-        stored_values(F.col("bucket_counts")).cast("array<int>").alias("bucket_counts"),
-        stored_values(F.col("text_tfidf")).alias("weights"),
-    )
+    documents = Tables(spark, data_dir).texts().withColumn("words", plain_words(F.col("review_text")))
+    return tfidf.spell_out_hashed_tfidf(documents, "words")
 
 
 def tfidf_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 import traceback
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow as pa
@@ -41,22 +41,26 @@ def read_record(spark: SparkSession, path: str) -> Record | None:
 
 @contextmanager
 def recording_failure(spark: SparkSession, folder: str, **context: Any) -> Iterator[None]:
-    """Leave ``error.json`` in the folder if the block raises, then let the error pass."""
+    """Leave ``error.json`` in the folder if the block raises; if it succeeds, mark an earlier one as resolved."""
+    path = files.child(folder, "error.json")
     try:
         yield
     except Exception as error:
         record = {
-            "failed_at": datetime.now(timezone.utc).isoformat(),
+            "failed_at": datetime.now(UTC).isoformat(),
             "error": type(error).__name__,
             "message": str(error),
             "traceback": traceback.format_exc(),
             **context,
         }
         try:
-            write_record(spark, files.child(folder, "error.json"), record)
+            write_record(spark, path, record)
         except Exception:
             log.exception("could not leave an error record in %s", folder)
         raise
+    earlier = read_record(spark, path)
+    if earlier and "resolved_at" not in earlier:
+        write_record(spark, path, {"resolved_at": datetime.now(UTC).isoformat(), **earlier})
 
 
 def as_records(summary: DataFrame) -> list[Record]:

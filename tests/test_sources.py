@@ -72,11 +72,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_temporary_ones_go(spark):
     assert not location.parent.exists()
 
 
-def test_a_failure_is_recorded_and_raised(spark, tmp_path):
+def test_a_failure_is_recorded_and_later_marked_as_resolved(spark, tmp_path):
     with pytest.raises(ZeroDivisionError), record_files.recording_failure(spark, str(tmp_path), step="dividing"):
         raise ZeroDivisionError("by zero")
     record = read_json(tmp_path / "error.json")
     assert (record["error"], record["message"], record["step"]) == ("ZeroDivisionError", "by zero", "dividing")
+    with record_files.recording_failure(spark, str(tmp_path)):
+        assert "resolved_at" not in record
+    assert "resolved_at" in read_json(tmp_path / "error.json")
 
 
 def test_an_overlong_summary_is_refused_rather_than_cut(spark, monkeypatch):

@@ -1,10 +1,16 @@
 """The streaming jobs give the batch answer, however the stream is cut, stopped and replayed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from helpsift.jobs.features import build_metadata_features
+from helpsift.models.learners import Logistic
 from helpsift.models.linear import LinearModel
+from helpsift.models.model import HelpfulnessModel
+from helpsift.models.recipes import ACTIVITY_RECIPE, Lookups
 from helpsift.operators.history import label_counts
 from helpsift.plans import features, sql
 from helpsift.streaming import counters, entity_stats, ingest, monitor, scoring
@@ -23,7 +29,10 @@ def deliver(tmp_path):
 
     def put(name, *parts):
         for part in parts:
-            made_up.write_rows(tmp_path / "inbox" / f"{part}.parquet", tables[name][part::3], made_up.SCHEMAS[name])
+            # A file must appear in one step, so it is written under a name that Spark passes over.
+            hidden = tmp_path / "inbox" / f"_{part}.parquet"
+            made_up.write_rows(hidden, tables[name][part::3], made_up.SCHEMAS[name])
+            hidden.rename(hidden.with_name(f"{part}.parquet"))
         return str(tmp_path / "inbox")
 
     return put
@@ -101,6 +110,36 @@ def test_a_replayed_batch_is_scored_once(spark, awkward, deliver, output):
     assert_same_rows(streamed.collect(), at_once.select(*streamed.columns).collect())
 
 
+def test_a_fitted_model_scores_a_stream_as_it_scores_a_table(spark, awkward, deliver, output, tmp_path):
+    model = HelpfulnessModel.fit(awkward.reviews(), ACTIVITY_RECIPE, Lookups(awkward.catalog()), Logistic(iterations=3))
+    model.save(spark, str(tmp_path / "model"))
+    inbox, catalog = deliver("test_reviews", 0, 1, 2), awkward.path("products")
+    streamed = scoring.score_arrivals(spark, inbox, str(tmp_path / "model"), output, catalog, Pace(files_per_batch=2))
+    at_once = model.score(awkward.reviews("test_reviews"), awkward.catalog(), ["review_id", "product_id"])
+    assert_same_rows(streamed.collect(), at_once.select(*streamed.columns).collect())
+
+
+def test_a_job_that_keeps_running_picks_up_later_files(spark, awkward, deliver, output):
+    def await_reviews(count):
+        deadline = time.monotonic() + 120
+        while table(monitor.read_missing_rates(spark, output)).review_count.sum() != count:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    arguments = (spark, deliver("reviews", 0), awkward.path("products"), output, Pace(every="200 milliseconds"))
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        job = pool.submit(monitor.monitor_missing_rates, *arguments)
+        try:
+            await_reviews(120)
+            deliver("reviews", 1)
+            await_reviews(240)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert table(job.result()).review_count.sum() == 240
+
+
 def test_the_monitor_is_current_after_each_batch_and_counts_late_reviews(spark, awkward, deliver, output):
     def run(inbox):
         return monitor.monitor_missing_rates(spark, inbox, awkward.path("products"), output, ONE_BY_ONE)
