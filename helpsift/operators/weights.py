@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpsift.errors import InputError
+from helpsift.functions.numbers import ratio
 from helpsift.operators.canonical import LABEL
 from helpsift.operators.splits import SEED, with_split
 
@@ -49,7 +50,13 @@ def count_classes(df: DataFrame, is_training: Column | bool = True) -> ClassCoun
     return ClassCounts(helpful, others)
 
 
-def class_weight(helpful_weight: float, is_training: Column | bool = True) -> Column:
+def clamped_weight(helpful: Column, others: Column) -> Column:
+    """The 'auto' weighting as an expression on two class sizes; 1 without helpful rows."""
+    lowest, highest = map(F.lit, WEIGHT_RANGE)
+    return F.least(F.greatest(ratio(others, helpful, default=1.0), lowest), highest)
+
+
+def class_weight(helpful_weight: Column | float, is_training: Column | bool = True) -> Column:
     """``helpful_weight`` for helpful training rows, 1 for all other rows."""
     return F.when((F.col(LABEL) == 1) & is_training, helpful_weight).otherwise(1.0)
 

@@ -12,9 +12,8 @@ from helpsift.jobs.splitting import split_reviews
 from helpsift.operators.canonical import LABEL
 from helpsift.operators.scores import MODEL, valid_scores, with_review_columns
 from helpsift.operators.splits import sample_of_size, with_folds
-from helpsift.operators.stand_in_labels import PseudoLabelling, confident_rows
-from helpsift.operators.summaries import by_side
-from helpsift.operators.weights import WEIGHT, class_weight, count_classes, with_weighted_validation_split
+from helpsift.operators.stand_in_labels import PseudoLabelling, with_pseudo_labels
+from helpsift.operators.weights import WEIGHT, with_weighted_validation_split
 from helpsift.plans import sql
 from helpsift.plans.tables import Tables
 
@@ -62,13 +61,9 @@ def cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_label_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted training set, extended at a low weight by the test reviews that the boosted model is surest of."""
     tables = Tables(spark, data_dir)
-    training = tables.reviews().select("review_id", LABEL)
-    weighted = training.withColumn(WEIGHT, class_weight(count_classes(training).helpful_weight()))
     scores = valid_scores(tables.read("model_scores").filter(F.col(MODEL) == "boosted"))
     candidates = with_review_columns(scores, tables.reviews("test_reviews"), columns=())
-    chosen = confident_rows(candidates, PseudoLabelling()).filter("is_selected")
-    extended = by_side(train=weighted, pseudo=chosen.select("review_id", LABEL, WEIGHT, "probability"))
-    return extended.withColumnRenamed("side", "origin")
+    return with_pseudo_labels(tables.reviews().select("review_id", LABEL), candidates, PseudoLabelling())
 
 
 PSEUDO_LABEL_SELECTION_SQL = f"""

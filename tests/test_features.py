@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from helpsift.errors import InputError
 from helpsift.jobs import features as jobs
 from helpsift.models.feature_table import VECTOR_NUMBERS
+from helpsift.operators.canonical import with_catalog
 from helpsift.operators.feature_sets import FEATURE_SETS, feature_names, with_features
 from helpsift.plans import sql
-from tests.compare import assert_matches_sql, connect
+from helpsift.plans.features import insight_feature_job
+from tests.compare import assert_matches_sql, assert_same_rows, connect
 from tests.support import frame, read_json, stored, table
 
 
@@ -44,6 +46,13 @@ def test_flipping_a_label_does_not_change_its_own_features(awkward):
     assert features_of_first(0) == features_of_first(1)
 
 
+def test_features_are_the_same_if_the_catalogue_is_already_joined(awkward):
+    names = ["review_id", *feature_names("full")]
+    separate = with_features(awkward.reviews(), names, awkward.catalog())
+    joined = with_features(with_catalog(awkward.reviews(), awkward.catalog()), names)
+    assert_same_rows(joined.select(*names).collect(), separate.select(*names).collect())
+
+
 def test_test_mode_needs_statistics_but_no_labels(spark, awkward, tmp_path):
     statistics = [str(tmp_path / "users"), str(tmp_path / "products")]
 
@@ -101,4 +110,6 @@ def test_insight_features_use_price_cuts_from_training(spark, awkward, tmp_path)
     """
     test_side = both.filter("side = 'test'").drop("cut_low", "cut_high")
     assert_matches_sql(test_side.select("review_id", *test_side.columns[-6:]), expected, awkward.folder)
+    by_plan = insight_feature_job(spark, awkward.folder)
+    assert_same_rows(by_plan.collect(), both.select(*by_plan.columns).collect())
     assert sum(tier["review_count"] for tier in read_json(tmp_path / "train" / "_report.json")["price_tiers"]) == 360

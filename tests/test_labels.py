@@ -63,6 +63,12 @@ def test_the_split_job_stores_both_sides_and_reports_on_them(spark, awkward, tmp
     assert "null_star_rating" in caplog.text
 
 
+def test_the_split_draws_evenly_from_every_part(spark, sample):
+    sides = table(plans.train_test_split(spark, sample.folder), "review_id").split
+    for part in parts_of(table(sample.reviews(), "review_id")):
+        assert_about(sides[part] == "test", 0.2)
+
+
 def test_folds_are_even_within_each_class_and_no_id_ranges(spark, sample):
     rows = table(plans.stratified_folds(spark, sample.folder), "review_id")
     sizes = pd.crosstab(rows.is_helpful, rows.fold)
@@ -136,3 +142,9 @@ def test_clusters_are_a_k_means_solution_and_are_reported(spark, awkward, tmp_pa
     report = read_json(tmp_path / "_report.json")
     assert report["centres"] == [pytest.approx(centre) for centre in means.to_dict("records")]
     assert [size["review_count"] for size in report["sizes"]] == list(rows.cluster_label.value_counts().sort_index())
+
+
+def test_points_that_do_not_differ_form_one_cluster(spark, empty, tmp_path):
+    alike = stored(frame(spark, "id int, stars int", [(1, None), (2, 0)]), tmp_path / "in")
+    assert list(table(labelling.label_by_clustering(spark, alike, str(tmp_path / "out"))).cluster_label) == [0, 0]
+    assert plans.cluster_labels(spark, empty.folder).isEmpty()

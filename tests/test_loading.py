@@ -38,6 +38,14 @@ def test_without_a_catalogue_all_products_are_unlisted_and_repeats_can_stop_the_
     assert list(map(tuple, fields.collect())) == [("Unknown", 0, 3, 0)] * 2
 
 
+def test_the_vote_threshold_sets_the_label_and_the_stored_table_passes_the_gate_alike(spark, awkward, tmp_path):
+    reviews, catalog = awkward.paths("reviews", "products")
+    rows = table(etl.load_reviews_plain(spark, reviews, str(tmp_path), vote_threshold=2))
+    assert (rows.is_helpful == (rows.helpful_votes > 2)).all()
+    checks = table(profiling.check_quality(spark, str(tmp_path / "reviews"), reviews, catalog), "side", "check_name")
+    assert checks.violations["train", "null_category"] == checks.violations["test", "null_main_category"] > 0
+
+
 def test_further_columns_are_imputed_by_type_and_keys_never(spark):
     schema = "product_id string, asin string, category string, minutes int, studio string, tags array<int>, price float"
     known = [(f"P{n}", "A", kind, n, "S", [], None) for kind, n in [("a", 10), ("a", 30), ("b", 50), ("b", 70)]]
@@ -91,10 +99,11 @@ def test_class_distributions_have_exact_moments_and_close_quartiles(spark, awkwa
 
 def test_the_feature_report_holds_what_the_single_analyses_find(spark, awkward, tmp_path):
     lookups = awkward.paths("products", "sentiment_lexicon")
-    figures = profiling.analyse_features(spark, awkward.path("reviews"), str(tmp_path / "report.json"), *lookups)
+    profiling.analyse_features(spark, awkward.path("reviews"), str(tmp_path / "report.json"), *lookups)
     report = read_json(tmp_path / "report.json")
     assert report["totals"][0]["review_count"] == 360 and len(report["distributions"]) == 22
     assert {line["dimension"] for line in report["segments"]} >= {"price", "length", "compound"}
+    figures = analysis.feature_analysis_report(spark, awkward.folder)
     correlations = figures.filter("metric = 'correlation'").select(F.substring_index("subject", "=", -1), "value")
     expected = f"SELECT feature, correlation FROM ({analysis.FEATURE_LABEL_CORRELATION_SQL})"
     assert_matches_sql(correlations.toDF("feature", "correlation"), expected, awkward.folder)

@@ -61,6 +61,12 @@ def test_the_winner_of_a_search_beats_a_constant_score(rows, helpful_share, size
     assert winner.mean_auc_pr == rows.mean_auc_pr.max() > helpful_share + lead
 
 
+@pytest.mark.parametrize("plan", ["raw_to_submission_run"])
+def test_the_run_from_raw_lines_scores_its_test_side_well(rows):
+    test = rows[rows.split == "test"]
+    assert rows.line_no.is_unique and roc_area(test.is_helpful, test.probability_helpful) >= 0.6
+
+
 @pytest.mark.parametrize("plan", ["self_training_rounds"])
 def test_self_training_refits_and_beats_a_constant_score(rows, helpful_share):
     assert len(rows) > 1 and rows.validation_auc_pr[rows.is_best].item() >= helpful_share + 0.05

@@ -18,7 +18,7 @@ from helpsift.models.importance import ranked_coefficients
 from helpsift.models.learners import Boosting, Logistic
 from helpsift.models.model import HelpfulnessModel
 from helpsift.models.recipes import TEXT_RECIPE, Lookups, Recipe, prepare
-from helpsift.models.self_training import SelfTraining
+from helpsift.models.self_training import SelfTraining, self_train
 from helpsift.models.training import training_set
 from helpsift.sources.readers import read_scores
 from tests.support import read_csv, read_json, roc_area, stored, table
@@ -197,6 +197,15 @@ def test_self_training_adds_its_quota_and_keeps_the_best_fit(spark, awkward, tmp
     assert record["pseudo_labelling"]["top_share"] == 0.5
 
 
+@pytest.mark.parametrize(
+    ("settings", "fits"), [(SelfTraining(confidence=1.0), 1), (SelfTraining(0.8, target_low=0, target_high=1), 2)]
+)
+def test_self_training_stops_without_pseudo_labels_or_within_its_target(awkward, settings, fits):
+    train, unlabelled = (prepare(awkward.reviews(name), NUMBERS, Lookups()) for name in ("reviews", "test_reviews"))
+    with training_set(train, NUMBERS, FEW_TREES) as data:
+        assert len(self_train(data, unlabelled, Lookups(), FEW_TREES, settings)) == fits
+
+
 def test_self_training_is_skipped_for_reviews_with_other_features(spark, awkward, tmp_path, caplog):
     unrated = stored(awkward.read("test_reviews").drop("rating"), tmp_path / "unrated")
     arguments = (spark, awkward.path("reviews"), unrated, str(tmp_path / "out"))

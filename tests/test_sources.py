@@ -2,13 +2,14 @@
 
 import gzip
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from helpsift.errors import InputError
-from helpsift.sources import readers, scratch, sinks
+from helpsift.sources import files, readers, scratch, sinks
 from helpsift.sources import records as record_files
 from tests.support import frame, read_csv, read_json, session_settings
 
@@ -28,7 +29,9 @@ def test_a_path_without_data_is_reported(spark, tmp_path):
         readers.read_reviews(spark, str(tmp_path / "absent"))
 
 
-def test_csv_is_one_ordered_file_that_reads_back_and_leaves_nothing_else(spark, tmp_path):
+@pytest.mark.parametrize("can_concatenate", [True, False])
+def test_csv_is_one_ordered_file_that_reads_back_and_leaves_nothing_else(spark, tmp_path, monkeypatch, can_concatenate):
+    monkeypatch.setattr(files, "_can_concatenate", lambda file_system, path: can_concatenate)
     rows = list(enumerate([" padded ", 'say "hi", twice', "back\\slash", "é", None] * 60))
     path = tmp_path / "out.csv"
     path.write_text("an earlier run")
@@ -64,6 +67,26 @@ def test_a_monthly_table_replaces_all_earlier_months(spark, tmp_path):
     assert (path / "year=2020" / "month=2").is_dir() and not (path / "year=2019").exists()
 
 
+def test_a_crowded_month_of_a_large_table_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "is_small", lambda df: False)
+    month = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 11 + 2)
+    rows = spark.range(0, 60_000, 1, 12).select(F.xxhash64("id"), F.lit(2020), month).toDF("noise", "year", "month")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "60k"}):
+        assert sinks.write_by_month(rows, str(tmp_path)).count() == 60_000
+    assert len(list(tmp_path.glob("year=2020/month=1/*.parquet"))) >= 4
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    def session_on(master):
+        context = Mock(master=master, **{"getCheckpointDir.return_value": None})
+        return Mock(conf={}, sparkContext=context)
+
+    with pytest.raises(InputError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(session_on("yarn"))
+    scratch.shared_folder(local := session_on("local[2]"))
+    local.sparkContext.setCheckpointDir.assert_called_once()
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_temporary_ones_go(spark):
     shared = scratch.shared_folder(spark).removeprefix("file:")
     with scratch.temporary_table(spark.range(0, 3, 1, 1)) as copy:

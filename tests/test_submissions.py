@@ -7,7 +7,7 @@ import pytest
 from helpsift.errors import CheckFailed, InputError
 from helpsift.jobs import scoring
 from helpsift.jobs import submissions as jobs
-from helpsift.operators.submissions import validate_delivery
+from helpsift.operators.submissions import histogram, validate_delivery
 from tests.support import frame, read_csv, read_json, stored, table
 
 REPEATS = "review_id,probability_helpful\nb,0.25\na,\nb,0.75\n b,1.5\na,0.5\nb,0.5\n"
@@ -90,3 +90,14 @@ def test_a_class_submission_with_a_null_id_fails_its_check(spark, awkward, tmp_p
     arguments = (stored(rows, tmp_path / "in"), awkward.path("model_weights"), str(tmp_path / "out.csv"))
     with pytest.raises(CheckFailed, match="'null_ids': 1"):
         scoring.classify_with_weights(spark, *arguments)
+
+
+def test_a_histogram_of_equal_scores_is_one_unit_wide(spark):
+    bins = table(histogram(frame(spark, "probability_helpful double", [(0.25,), (0.25,), (None,)])), "bin_no")
+    assert (bins.lower_edge[0], bins.upper_edge[49]) == (-0.25, 0.75)
+    assert bins.row_count[bins.row_count > 0].to_dict() == {25: 2}
+
+
+def test_a_delivery_with_other_columns_or_a_numeric_id_is_refused(spark):
+    with pytest.raises(CheckFailed, match="the columns are .* review_id is not text"):
+        validate_delivery(frame(spark, "review_id int, probability_helpful double, note string", []))
