@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from helpsift.functions.names import present_in
 from helpsift.models.learners import Logistic
 from helpsift.models.model import HelpfulnessModel
 from helpsift.models.recipes import Lookups, Recipe
-from helpsift.models.training import measure
 from helpsift.operators import classification, ranking
 from helpsift.operators.canonical import LABEL
 from helpsift.operators.feature_sets import FeatureSet, History, feature_names, with_features
-from helpsift.operators.scores import blend, labelled_scores, with_review_columns
+from helpsift.operators.scores import PROBABILITY, blend, labelled_scores, with_review_columns
 from helpsift.operators.summaries import by_side
 from helpsift.session import map_concurrently, run_concurrently
 from helpsift.sources.files import child
 from helpsift.sources.readers import read_catalog, read_reviews, read_scores
-from helpsift.sources.records import Record, as_frame, as_records, as_report, write_record
+from helpsift.sources.records import as_frame, as_records, as_report, write_record
 from helpsift.sources.scratch import temporary_table
 from helpsift.sources.sinks import write_table
 
@@ -126,13 +128,16 @@ def compare_feature_sets(
 
     with temporary_table(both.select(*columns), "feature-sets") as rows:
 
-        def try_set(feature_set: FeatureSet) -> Record:
+        def score_with(feature_set: FeatureSet) -> DataFrame:
             recipe = Recipe(tuple(feature_names(feature_set)))
             model = HelpfulnessModel.fit_prepared(rows.filter("side = 'train'"), recipe, Lookups(), learner)
-            metrics = measure(model.score_prepared(rows.filter("side = 'test'")))
-            return {"feature_set": feature_set, **model.record, **metrics, "test_rows": metrics["review_count"]}
-
-        results = map_concurrently(spark, try_set, feature_sets)
-    write_record(spark, output, {"feature_sets": results})
-    schema = "feature_set string, feature_count int, test_rows bigint, auc_pr double, auc_roc double"
-    return as_frame(spark, results, schema)
+            described = {"feature_set": F.lit(feature_set), "feature_count": F.lit(model.record["feature_count"])}
+            return model.score_prepared(rows.filter("side = 'test'")).withColumns(described)
+
+        scored = reduce(DataFrame.unionByName, map_concurrently(spark, score_with, feature_sets))
+        groups = ["feature_set", "feature_count"]
+        areas = ranking.curve_areas(ranking.curve(scored.withColumnRenamed(PROBABILITY, "probability"), groups), groups)
+        comparison = areas.select(*groups, F.col("review_count").alias("test_rows"), "auc_pr", "auc_roc")
+        results = as_records(comparison.orderBy("feature_count"))
+    write_record(spark, output, {"settings": asdict(learner), "feature_sets": results})
+    return as_frame(spark, results, comparison.schema)

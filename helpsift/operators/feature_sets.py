@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helpsift.errors import InputError
-from helpsift.functions.text import clean_ascii
 from helpsift.operators import categories, row_features
-from helpsift.operators.canonical import CATALOG_NUMBERS, LABEL, lacking_catalog_fields, with_catalog
+from helpsift.operators.canonical import LABEL, lacking_catalog_fields, with_catalog
 from helpsift.operators.history import (
     ENTITY_KEYS,
     Entity,
-    catalog_rating_gap,
     helpful_ratio,
     history_features,
     history_table,
@@ -55,27 +53,18 @@ _HISTORY = ("review_count", "avg_rating", "avg_review_length", "rating_stddev",
 FEATURE_GROUPS: dict[FeatureGroup, tuple[str, ...]] = {
     "user": tuple(f"user_{name}" for name in _HISTORY),
     "product": (*(f"product_{name}" for name in _HISTORY), "meta_review_rating_gap"),
-    "temporal": row_features.CALENDAR_FEATURES,
+    "temporal": tuple(row_features.CALENDAR),
     "category": categories.RANK_FEATURES,
-    "interactions": tuple(row_features.INTERACTION_INPUTS),
+    "interactions": tuple(row_features.INTERACTIONS),
 }
 
 _CATEGORY_FEATURES = {*categories.MEDIAN_FEATURES, *categories.RANK_FEATURES}
 
 # What a feature is computed from, where that is more than the user's or product's history.
 _INPUTS = {
-    "clean_text": ("review_text",),
-    "review_length_log": ("review_length",),
-    "is_long_review": ("review_length",),
-    "rating_deviation": ("star_rating",),
-    "price_log": ("price",),
-    "has_price": ("price",),
-    "has_product_rating": CATALOG_NUMBERS,
-    "has_metadata": CATALOG_NUMBERS,
-    "meta_review_rating_gap": ("product_avg_rating_meta", "product_avg_rating"),
-    **dict.fromkeys(row_features.CALENDAR_FEATURES, ("ts",)),
+    **{name: row_features.inputs_of(formula) for name, formula in row_features.REVIEW_FORMULAS.items()},
+    **{name: row_features.inputs_of(formula) for name, formula in row_features.JOINED_FORMULAS.items()},
     **dict.fromkeys(_CATEGORY_FEATURES, categories.CATEGORY_INPUTS),
-    **row_features.INTERACTION_INPUTS,
 }
 
 
@@ -129,9 +118,7 @@ def with_features(
     missing = [name for name in wanted if name not in present]
     needed = {source for name in missing for source in (name, *_INPUTS.get(name, ()))} - present
 
-    rows = _derive(reviews, needed, {"clean_text": clean_ascii(F.col("review_text"))} | row_features.basic_features())
-    if needed & set(FEATURE_GROUPS["temporal"]):
-        rows = _derive(rows, needed, row_features.calendar_features())
+    rows = _derive(reviews, needed, row_features.REVIEW_FORMULAS)
     if needed & set(SENTIMENT_SCORES) and lexicon is not None and "review_text" in present:
         rows = with_sentiment(rows, lexicon)
 
@@ -143,15 +130,14 @@ def with_features(
         if needed & set(categories.RANK_FEATURES):
             rows = categories.with_category_ranks(rows, distributions)
 
-    combined = row_features.listing_features() | row_features.interactions()
-    rows = _derive(rows, needed, combined | {"meta_review_rating_gap": catalog_rating_gap()})
+    rows = _derive(rows, needed, row_features.JOINED_FORMULAS)
     return rows.drop(*(set(rows.columns) - present - set(missing)))
 
 
-def _derive(rows: DataFrame, needed: set[str], features: row_features.Features) -> DataFrame:
+def _derive(rows: DataFrame, needed: set[str], formulas: Mapping[str, row_features.Formula]) -> DataFrame:
     present = set(rows.columns)
-    chosen = {name: value for name, value in features.items() if name in needed and set(_INPUTS[name]) <= present}
-    return rows.withColumns(chosen) if chosen else rows
+    chosen = [name for name in formulas if name in needed and set(_INPUTS[name]) <= present]
+    return rows.withColumns({name: formulas[name](*map(F.col, _INPUTS[name])) for name in chosen}) if chosen else rows
 
 
 def _with_lookups(

@@ -72,11 +72,6 @@ def helpful_ratio(entity: Entity, leave_own_out: bool) -> Column:
     return ratio(helpful, labelled)
 
 
-def catalog_rating_gap() -> Column:
-    """How far the catalogue's rating is from the mean rating in the reviews; 0 if the catalogue has none."""
-    return F.coalesce(F.abs(F.col("product_avg_rating_meta") - F.col("product_avg_rating")), F.lit(0.0))
-
-
 def with_activity_so_far(rows: DataFrame, history: DataFrame, entity: Entity, counted: Column) -> DataFrame:
     """Add review count and mean rating over a stored history plus the row itself.
 

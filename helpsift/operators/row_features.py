@@ -1,85 +1,84 @@
-"""Features that a review's own row determines. Each group is a mapping of column names to expressions."""
+"""Features that one row determines.
+
+Each is a formula whose parameters are named after the columns that it reads. That is how
+``with_features`` knows which lookups a feature needs, and whether a table can supply it.
+"""
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpsift.functions.dates import utc_date, utc_day_number, utc_hour
 from helpsift.functions.numbers import flag, positive_log1p
+from helpsift.functions.text import clean_ascii
+
+Features = dict[str, Column]
+Formula = Callable[..., Column]
 
 NEUTRAL_RATING = 3.0
 LONG_REVIEW_WORDS = 100
 VERY_LONG_REVIEW_WORDS = 200
 PRICE_TIER_QUANTILES = (0.33, 0.67)
 
-CALENDAR_FEATURES = (
-    "day_of_week",
-    "hour_of_day",
-    "quarter",
-    "days_since_epoch",
-    "is_weekend",
-    "is_peak_hour",
-    "is_holiday_season",
-)
-INTERACTION_INPUTS = {
-    "rating_x_length": ("star_rating", "review_length"),
-    "user_product_activity": ("user_review_count", "product_review_count"),
-    "price_x_rating": ("price", "star_rating"),
-    "deviation_x_sentiment": ("rating_deviation", "sentiment_compound"),
-    "user_experience_score": ("user_review_count", "user_consistency", "user_helpful_ratio"),
+BASIC: dict[str, Formula] = {
+    "clean_text": lambda review_text: clean_ascii(review_text),
+    "review_length_log": lambda review_length: F.log1p(review_length),
+    "is_long_review": lambda review_length: flag(review_length > LONG_REVIEW_WORDS),
+    "rating_deviation": lambda star_rating: F.abs(star_rating - NEUTRAL_RATING),
 }
-INSIGHT_FLAGS = ("is_very_long_review", "is_critical_review", "is_too_positive")
-INSIGHT_MEASURES = ("sentiment_balance", "length_sentiment_interaction")
 
-Features = dict[str, Column]
-
-
-def basic_features() -> Features:
-    """From length and rating."""
-    return {
-        "review_length_log": F.log1p("review_length"),
-        "is_long_review": flag(F.col("review_length") > LONG_REVIEW_WORDS),
-        "rating_deviation": F.abs(F.col("star_rating") - NEUTRAL_RATING),
-    }
+# In UTC. Days of the week run from 1 for Sunday to 7.
+CALENDAR: dict[str, Formula] = {
+    "day_of_week": lambda ts: F.dayofweek(utc_date(ts)),
+    "hour_of_day": lambda ts: utc_hour(ts),
+    "quarter": lambda ts: F.quarter(utc_date(ts)),
+    "days_since_epoch": lambda ts: utc_day_number(ts),
+    "is_weekend": lambda ts: flag(F.dayofweek(utc_date(ts)).isin(1, 7)),
+    "is_peak_hour": lambda ts: flag(utc_hour(ts).between(9, 17)),
+    "is_holiday_season": lambda ts: flag(F.month(utc_date(ts)) >= 11),
+}
 
+LISTING: dict[str, Formula] = {
+    "price_log": lambda price: positive_log1p(price),
+    "has_price": lambda price: flag(price > 0),
+    "has_product_rating": lambda product_avg_rating_meta, product_total_ratings: flag(
+        product_avg_rating_meta.isNotNull() & (product_total_ratings > 0)
+    ),
+    "has_metadata": lambda price, product_avg_rating_meta, product_total_ratings: flag(
+        (price > 0) & product_avg_rating_meta.isNotNull() & (product_total_ratings > 0)
+    ),
+    "meta_review_rating_gap": lambda product_avg_rating_meta, product_avg_rating: F.coalesce(
+        F.abs(product_avg_rating_meta - product_avg_rating), F.lit(0.0)
+    ),
+}
 
-def listing_features() -> Features:
-    """From the catalogue fields: whether the product's listing is complete."""
-    has_price = F.col("price") > 0
-    has_rating = F.col("product_avg_rating_meta").isNotNull() & (F.col("product_total_ratings") > 0)
-    return {
-        "price_log": positive_log1p(F.col("price")),
-        "has_price": flag(has_price),
-        "has_product_rating": flag(has_rating),
-        "has_metadata": flag(has_price & has_rating),
-    }
+INTERACTIONS: dict[str, Formula] = {
+    "rating_x_length": lambda star_rating, review_length: star_rating * review_length,
+    "user_product_activity": lambda user_review_count, product_review_count: F.try_multiply(
+        user_review_count, product_review_count
+    ),
+    "price_x_rating": lambda price, star_rating: F.when(price.isNull(), 0.0).otherwise(price * star_rating),
+    "deviation_x_sentiment": lambda rating_deviation, sentiment_compound: rating_deviation * sentiment_compound,
+    "user_experience_score": lambda user_review_count, user_consistency, user_helpful_ratio: (
+        0.04 * user_review_count + 0.3 * user_consistency + 0.3 * user_helpful_ratio
+    ),
+}
 
+# The formulas on a review's own columns, and those that also read what is joined to it.
+REVIEW_FORMULAS = BASIC | CALENDAR
+JOINED_FORMULAS = LISTING | INTERACTIONS
 
-def calendar_features() -> Features:
-    """From the time of writing, in UTC. Days of the week run from 1 for Sunday to 7."""
-    date, hour = utc_date(F.col("ts")), utc_hour(F.col("ts"))
-    return {
-        "day_of_week": F.dayofweek(date),
-        "hour_of_day": hour,
-        "quarter": F.quarter(date),
-        "days_since_epoch": utc_day_number(F.col("ts")),
-        "is_weekend": flag(F.dayofweek(date).isin(1, 7)),
-        "is_peak_hour": flag(hour.between(9, 17)),
-        "is_holiday_season": flag(F.month(date) >= 11),
-    }
+INSIGHT_FLAGS = ("is_very_long_review", "is_critical_review", "is_too_positive")
+INSIGHT_MEASURES = ("sentiment_balance", "length_sentiment_interaction")
 
 
-def interactions() -> Features:
-    """Products of rating, length, price, sentiment and history; ``INTERACTION_INPUTS`` says what each needs."""
-    rating, activity = F.col("star_rating"), F.col("user_review_count")
-    return {
-        "rating_x_length": rating * F.col("review_length"),
-        "user_product_activity": F.try_multiply(activity, F.col("product_review_count")),
-        "price_x_rating": F.when(F.col("price").isNull(), 0.0).otherwise(F.col("price") * rating),
-        "deviation_x_sentiment": F.col("rating_deviation") * F.col("sentiment_compound"),
-        "user_experience_score": 0.04 * activity + 0.3 * F.col("user_consistency") + 0.3 * F.col("user_helpful_ratio"),
-    }
+def inputs_of(formula: Formula) -> tuple[str, ...]:
+    """The columns that a formula reads, in the order in which it takes them."""
+    return tuple(inspect.signature(formula).parameters)
 
 
 def fit_price_cuts(training: DataFrame) -> tuple[float | None, float | None]:

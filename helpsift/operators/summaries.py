@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,20 @@ from helpsift.operators import ordered
 
 Rows = Iterable[Mapping[str, Any]]
 
+# Aggregates over a cumulative distribution. The quantiles are interpolated; the lower median is one of the values.
+EXACT_STATISTICS = {
+    "value_count": partial(F.sum, "row_count"),
+    "mean_value": ordered.mean,
+    "std_value": ordered.sample_stddev,
+    "min_value": partial(F.min, "value"),
+    "q25": partial(ordered.quantile, 0.25),
+    "median": partial(ordered.quantile, 0.5),
+    "q75": partial(ordered.quantile, 0.75),
+    "q90": partial(ordered.quantile, 0.9),
+    "max_value": partial(F.max, "value"),
+    "lower_median": ordered.lower_median,
+}
+
 
 def stacked(rows: Rows) -> Column:
     """A generator with one output row per mapping of column names to expressions or constants."""
@@ -55,30 +69,17 @@ def describe(df: DataFrame, columns: Sequence[str], groups: Sequence[str] = ())
 
 
 def exact_summary(
-    df: DataFrame, columns: Sequence[str], groups: Sequence[str] = (), weight: str | None = None
+    df: DataFrame,
+    columns: Sequence[str],
+    groups: Sequence[str] = (),
+    weight: str | None = None,
+    statistics: Iterable[str] = tuple(EXACT_STATISTICS),
 ) -> DataFrame:
-    """What ``describe`` gives, plus exact quantiles. A group's column without values has no row.
-
-    ``q25``, ``median``, ``q75`` and ``q90`` are interpolated; ``lower_median`` is one of the values.
-    """
+    """The chosen ``EXACT_STATISTICS`` of each column. A group's column without values has no row."""
     keys = [*groups, "column_name"]
     cells = numeric_cells(df, columns, [*groups, weight] if weight else groups)
-    return (
-        ordered.distribution(cells, "value", keys, weight)
-        .groupBy(*keys)
-        .agg(
-            F.sum("row_count").alias("value_count"),
-            ordered.mean().alias("mean_value"),
-            ordered.sample_stddev().alias("std_value"),
-            F.min("value").alias("min_value"),
-            ordered.quantile(0.25).alias("q25"),
-            ordered.quantile(0.5).alias("median"),
-            ordered.quantile(0.75).alias("q75"),
-            ordered.quantile(0.9).alias("q90"),
-            F.max("value").alias("max_value"),
-            ordered.lower_median().alias("lower_median"),
-        )
-    )
+    steps = ordered.distribution(cells, "value", keys, weight)
+    return steps.groupBy(*keys).agg(*(EXACT_STATISTICS[name]().alias(name) for name in statistics))
 
 
 def pick(column: str, **where: Any) -> Column:

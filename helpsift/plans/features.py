@@ -29,7 +29,7 @@ def _features(tables: Tables, names: Sequence[str]) -> DataFrame:
 
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar features of the time at which each review was written."""
-    return _features(Tables(spark, data_dir), row_features.CALENDAR_FEATURES)
+    return _features(Tables(spark, data_dir), list(row_features.CALENDAR))
 
 
 TEMPORAL_FEATURES_SQL = """
@@ -116,7 +116,7 @@ FROM {sql.joined()} WINDOW c AS (PARTITION BY main_category)
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating, length, price, sentiment and history combined into interaction features."""
-    tables, names = Tables(spark, data_dir), list(row_features.INTERACTION_INPUTS)
+    tables, names = Tables(spark, data_dir), list(row_features.INTERACTIONS)
     return with_features(tables.texts(), names, tables.catalog(), tables.lexicon()).select("review_id", *names)
 
 
