@@ -37,7 +37,7 @@ class Logistic:
     early_stopping: ClassVar[bool] = False
     seed: ClassVar[int] = SEED
     # With fewer rows than this, starting a task takes longer than one iteration's work in it.
-    rows_per_task: ClassVar[int] = 200_000
+    rows_per_task: ClassVar[int] = 100_000
 
     def estimator(self) -> LogisticRegression:
         """The estimator with these settings."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel
@@ -110,7 +111,7 @@ class HelpfulnessModel:
         tables = {"lexicon": self.words.lexicon, "stop_words": self.words.stop_words, **history}
         given = [name for name, table in tables.items() if table is not None]
         map_concurrently(spark, lambda name: write_table(tables[name], child(path, name)), given)
-        write_record(spark, child(path, RECORD_FILE), self.record)
+        write_record(spark, child(path, RECORD_FILE), self.record | {"saved_at": datetime.now(UTC).isoformat()})
         write_record(spark, child(path, RECIPE_FILE), asdict(self.encoder.recipe))
 
     @classmethod

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from helpsift.functions.names import named
+from helpsift.functions.names import named, present_in
 from helpsift.operators.sizing import fits_broadcast, key_probe
 from helpsift.sources.records import as_frame
 
@@ -83,7 +83,7 @@ def _salted(df: DataFrame, keys: Sequence[Column | str], hot_keys: DataFrame, sa
 
 
 def _row_hash(rows: DataFrame) -> Column:
-    # The salt comes from the row's content, so a retried task sends every row where it went before.
-    identifying = [name for name in ROW_KEYS if name in rows.columns]
+    # Content and input partition are the same on a retry, so every row goes where it went before.
+    # The partition is what spreads exact copies.
     scalar = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return F.xxhash64(*map(named, identifying or scalar))
+    return F.xxhash64(*map(named, present_in(rows, ROW_KEYS) or scalar), F.spark_partition_id())

@@ -25,14 +25,17 @@ def ingest_reviews(
     Both are file sinks, whose log of committed files hides whatever a stopped batch left behind.
 
     Args:
-        file_format: 'parquet' for files of ``line_no`` and ``line``; 'text' for plain JSON-lines files,
-            whose lines have no number, so that a broken one is traced by its ``source_file`` alone.
+        file_format: 'parquet' for files of ``line_no`` and ``line``; 'text' for plain JSON-lines files.
+            Their lines have no number, so they get a ``review_id`` that is a hash of file name and line.
     """
-    lines = read_arrivals(spark, inbox, LINES_SCHEMA if file_format == "parquet" else "line string", pace, file_format)
-    line_no = F.col("line_no") if file_format == "parquet" else F.lit(None).cast("bigint")
-    traced = lines.select(line_no.alias("line_no"), "line", F.col("_metadata.file_path").alias("source_file"))
+    source_file = F.col("_metadata.file_path").alias("source_file")
+    if file_format == "parquet":
+        schema, key = LINES_SCHEMA, F.col("line_no")
+    else:
+        schema, key = "line string", F.xxhash64(source_file, "line").alias("review_id")
+    traced = read_arrivals(spark, inbox, schema, pace, file_format).select(key, "line", source_file)
     parsed = parse_review_lines(traced)
-    reviews = parsed.filter("is_parsed").select("line_no", *PARSED_REVIEW_COLUMNS)
+    reviews = parsed.filter("is_parsed").select(traced.columns[0], *PARSED_REVIEW_COLUMNS)
     broken = parsed.filter(~F.col("is_parsed")).select(*traced.columns)
 
     # Nearly all of a live batch belongs to the present month, so rows are written by the task that read them.

@@ -8,23 +8,29 @@ from pyspark.sql import functions as F
 from helpsift.functions.dates import utc_month_label
 from helpsift.functions.numbers import ratio, total
 from helpsift.operators.canonical import tally_by_product
+from helpsift.sources.files import child
 from helpsift.sources.readers import read_catalog
-from helpsift.sources.records import as_frame
+from helpsift.sources.records import as_frame, as_records, write_record
 from helpsift.streaming.arrivals import Pace, arriving_reviews, run_streams
 from helpsift.streaming.counters import read_counts, upsert_counts
 
 GAPS = ("unmatched", "text_null", "rating_null", "price_null", "category_null")
 
+_COUNTS_SCHEMA = "review_month string, review_count bigint, " + ", ".join(f"{gap} bigint" for gap in GAPS)
+
 
 def monitor_missing_rates(spark: SparkSession, inbox: str, catalog: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Keep, for every month, the shares of its reviews without product, text, rating, price or category.
 
-    A late review counts in the month in which it was written, however long ago.
+    A late review counts in the month in which it was written, however long ago. After every batch,
+    ``rates.json`` in the output folder has the figures so far.
     """
     products = read_catalog(spark, catalog)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_counts(monthly_gaps(batch, products), ["review_month"], output, batch_id)
+        months = sorted(as_records(read_missing_rates(spark, output)), key=lambda month: month["review_month"])
+        write_record(spark, child(output, "rates.json"), {"batch_id": batch_id, "months": months})
 
     run_streams({"monitor": arriving_reviews(spark, inbox, pace).writeStream.foreachBatch(add_batch)}, output, pace)
     return read_missing_rates(spark, output)
@@ -34,7 +40,7 @@ def read_missing_rates(spark: SparkSession, path: str) -> DataFrame:
     """A monitor's figures as of its last batch. They can be read while it runs."""
     counts = read_counts(spark, path)
     if counts is None:
-        counts = as_frame(spark, [], "review_month string" + "".join(f", {n} bigint" for n in ("review_count", *GAPS)))
+        counts = as_frame(spark, [], _COUNTS_SCHEMA)
     rates = (ratio(gap, "review_count").alias(f"{gap}_rate") for gap in GAPS)
     return counts.select("review_month", "review_count", *rates)
 

@@ -49,6 +49,13 @@ def test_a_shuffled_lookup_spreads_hot_keys_and_loses_nothing(spark, many_tasks,
     assert largest_task_share(joined) < 0.2
 
 
+def test_a_shuffled_lookup_spreads_exact_copies_too(spark, many_tasks):
+    copied = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 30_000, 1, 60).select(copied.alias("id"), copied.alias("key"))
+    joined = lookup_join(rows, spark.range(30_000).toDF("key"), "key", "inner")
+    assert joined.count() == 30_000 and largest_task_share(joined) < 0.2
+
+
 def test_a_lookup_is_only_broadcast_within_the_threshold(spark, skewed):
     lookup = spark.range(1_000).toDF("key")
     assert "SortMergeJoin" not in physical_plan(lookup_join(skewed, lookup, "key"))
@@ -108,6 +115,11 @@ def test_scans_read_only_the_needed_columns(spark, awkward, plan, columns):
     assert set(re.findall(r"(\w+):", ",".join(schemas))) == columns
 
 
+def test_salting_does_not_keep_unneeded_columns(spark, awkward, as_if_large):
+    steps = physical_plan(features.naive_ratio_features(spark, awkward.folder))
+    assert "_salt" in steps and not re.search(r"ReadSchema: .*\b(text|images):", steps)
+
+
 def test_top_reviews_are_filtered_at_the_scan_and_thinned_before_the_shuffle(spark, awkward):
     steps = physical_plan(scoring.top_reviews_per_product(spark, awkward.folder))
     assert re.search(r"PushedFilters: .*EqualTo\(model_name,boosted\)", steps)

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from helpsift.streaming import counters, entity_stats, ingest, monitor, scoring
 from helpsift.streaming.arrivals import Pace
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.support import frame, table
+from tests.support import frame, read_json, table
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 
@@ -76,6 +77,7 @@ def test_ingest_reads_plain_json_lines_files(spark, output, tmp_path):
     (review,) = ingest.ingest_reviews(spark, str(tmp_path / "inbox"), output, "text").collect()
     (broken,) = spark.read.parquet(f"{output}/quarantine").collect()
     assert (review.asin, review.is_helpful) == ("A", 1) and broken.source_file.endswith("monday.jsonl")
+    assert review.review_id not in (None, broken.review_id)
 
 
 def test_a_replayed_batch_is_counted_once_and_the_statistics_serve_test_mode(spark, awkward, deliver, output, tmp_path):
@@ -149,6 +151,7 @@ def test_the_monitor_is_current_after_each_batch_and_counts_late_reviews(spark,
     rates = table(run(deliver("reviews", 2)), "review_month")
     counts = table(monitor.monthly_gaps(awkward.reviews(), awkward.catalog()), "review_month")
     assert {"1969-12", "unknown"} < set(rates.index) and rates.review_count.sum() == 360
+    assert read_json(Path(output) / "rates.json")["months"] == rates.reset_index().to_dict("records")
     for gap in monitor.GAPS:
         assert (rates[f"{gap}_rate"] == counts[gap] / counts.review_count).all()
 
