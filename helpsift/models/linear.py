@@ -70,7 +70,8 @@ def readable_weights(model: HelpfulnessModel, reviews: DataFrame) -> DataFrame:
     coefficients, width = classifier.coefficients.toArray(), len(NUMERIC_INPUTS)
     scaler = ElementwiseProduct(scalingVec=coefficients[width:], inputCol=idf.getOutputCol(), outputCol="effect")
 
-    words = prepare(reviews, recipe, model.words).select(F.explode(TOKENS).alias("word")).distinct()
+    # A plain explode would add a filter on the tokens, for which Spark would tokenise every text twice more.
+    words = prepare(reviews, recipe, model.words).select(F.explode_outer(TOKENS).alias("word")).dropna().distinct()
     effects = PipelineModel([hasher, idf, scaler]).transform(words.withColumn(TOKENS, F.array("word")))
     weight = stored_values(F.col("effect"))[0]
     terms = effects.select(F.concat(F.lit(TERM_PREFIX), "word").alias("feature"), weight.alias("weight"))

@@ -107,7 +107,8 @@ class Lookups:
 
 def prepare(reviews: DataFrame, recipe: Recipe, lookups: Lookups, keep: Sequence[str] = ("review_id",)) -> DataFrame:
     """Reduce canonical reviews to the ``keep`` columns, the label, and what they offer of a recipe."""
-    rows, read = reviews, [*recipe.numbers]
+    # The catalogue is joined before the text is split: a text is smaller to shuffle than its tokens.
+    rows, read = with_features(reviews, recipe.numbers, lookups.catalog, lookups.lexicon), [*recipe.numbers]
     if recipe.tokenizer and "review_text" in reviews.columns:
         tokens = TOKENIZERS[recipe.tokenizer](F.col("review_text"))
         rows = without_stop_words(rows, tokens, lookups.stop_words, TOKENS)
@@ -117,5 +118,4 @@ def prepare(reviews: DataFrame, recipe: Recipe, lookups: Lookups, keep: Sequence
         read.append(GIVEN_VECTOR)
     if recipe.activity:
         read += ["star_rating", *(ENTITY_KEYS[entity] for entity in recipe.activity)]
-    rows = with_features(rows, recipe.numbers, lookups.catalog, lookups.lexicon)
     return rows.select(*present_in(rows, [*keep, LABEL, *read]))

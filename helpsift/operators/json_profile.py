@@ -53,8 +53,9 @@ def nested_fields(lines: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 def _outlined_objects(lines: DataFrame, groups: Sequence[str]) -> DataFrame:
-    objects = lines.filter(parse_object(F.col("line")).isNotNull())
-    return objects.select(*groups, outline(F.col("line")).alias("value"))
+    """The outline of each line as ``value``; null, and so without members, where the line is no object."""
+    line = F.col("line")
+    return lines.select(*groups, F.when(parse_object(line).isNotNull(), outline(line)).alias("value"))
 
 
 def _nameless(value: Column) -> Column:
