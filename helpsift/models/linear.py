@@ -21,6 +21,7 @@ from helpsift.operators.columns import require_columns
 from helpsift.operators.dictionary import Dictionary
 from helpsift.operators.scores import PREDICTION, PROBABILITY
 from helpsift.sources.records import as_frame
+from helpsift.sources.scratch import materialize
 
 TERM_PREFIX = "term:"
 INTERCEPT = "intercept"
@@ -70,8 +71,9 @@ def readable_weights(model: HelpfulnessModel, reviews: DataFrame) -> DataFrame:
     coefficients, width = classifier.coefficients.toArray(), len(NUMERIC_INPUTS)
     scaler = ElementwiseProduct(scalingVec=coefficients[width:], inputCol=idf.getOutputCol(), outputCol="effect")
 
-    # A plain explode would add a filter on the tokens, for which Spark would tokenise every text twice more.
-    words = prepare(reviews, recipe, model.words).select(F.explode_outer(TOKENS).alias("word")).dropna().distinct()
+    occurrences = prepare(reviews, recipe, model.words).select(F.explode_outer(TOKENS).alias("word")).dropna()
+    # Unless the words are stored, Spark moves the filter on their weight down to every single occurrence.
+    words = materialize(occurrences.distinct(), "words")
     effects = PipelineModel([hasher, idf, scaler]).transform(words.withColumn(TOKENS, F.array("word")))
     weight = stored_values(F.col("effect"))[0]
     terms = effects.select(F.concat(F.lit(TERM_PREFIX), "word").alias("feature"), weight.alias("weight"))
