@@ -31,6 +31,11 @@ def count_where(array: Column, condition: Callable[[Column], Column]) -> Column:
     return F.size(F.filter(array, condition))
 
 
+def where_matched(array: Column, values: Column) -> Column:
+    """The elements whose counterpart in ``values``, an array of the same length, is not null."""
+    return F.array_compact(F.zip_with(array, values, lambda element, value: F.when(value.isNotNull(), element)))
+
+
 def term_counts(tokens: Column) -> Column:
     """The distinct tokens with their frequencies, as ``array<struct<term, term_count>>``."""
 

@@ -10,10 +10,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from helpsift.plans.tables import Tables
-from helpsift.session import local_session
+from helpsift.session import local_session, session_settings
 from helpsift.sources.scratch import release_scratch
 from tests import made_up
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -26,9 +25,17 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample(spark: SparkSession) -> Tables:
+def samples_folder() -> Path:
+    """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(spark: SparkSession, samples_folder: Path) -> Tables:
     """The sample data set of 5,000 training reviews."""
-    return Tables(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
+    return Tables(spark, str(samples_folder / "sf0.01"))
 
 
 @pytest.fixture(scope="session")

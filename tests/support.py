@@ -5,8 +5,8 @@ from __future__ import annotations
 import csv
 import io
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -66,19 +66,6 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a block."""
-    earlier = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
-
-
 def roc_area(labels: Iterable[int], scores: Iterable[float]) -> float:
     """The chance that a helpful review outscores another, by comparing every such pair."""
     labels, scores = np.asarray(labels), np.asarray(scores)

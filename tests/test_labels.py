@@ -12,8 +12,9 @@ from helpsift.jobs import labelling, splitting
 from helpsift.operators import splits, weights
 from helpsift.plans import labels as plans
 from helpsift.plans import sql
+from helpsift.session import session_settings
 from tests.compare import assert_matches_sql
-from tests.support import frame, read_json, session_settings, stored, table
+from tests.support import frame, read_json, stored, table
 
 
 def assert_about(chosen, share):

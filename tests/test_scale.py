@@ -14,8 +14,9 @@ from helpsift.operators.sentiment import with_sentiment
 from helpsift.operators.summaries import exact_summary
 from helpsift.operators.text_features import without_stop_words
 from helpsift.plans import analysis, evaluation, features, scoring
+from helpsift.session import session_settings
 from tests.compare import assert_same_rows
-from tests.support import frame, physical_plan, session_settings, table
+from tests.support import frame, physical_plan, table
 
 TASKS = 12
 

@@ -9,9 +9,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from helpsift.errors import InputError
+from helpsift.session import session_settings
 from helpsift.sources import files, readers, scratch, sinks
 from helpsift.sources import records as record_files
-from tests.support import frame, read_csv, read_json, session_settings
+from tests.support import frame, read_csv, read_json
 
 
 def test_lines_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path):
