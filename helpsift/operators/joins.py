@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import lru_cache
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from helpsift.functions.names import named, present_in
-from helpsift.operators.sizing import fits_broadcast, key_probe
+from helpsift.operators.sizing import fits_broadcast, key_probe, source_bytes
 from helpsift.sources.records import as_frame
 
 # Columns that tell rows apart; a hot key's rows are dealt out by them.
-ROW_KEYS = ("review_id", "line_no", "id")
+ROW_KEYS = ("review_id", "line_no")
 
 # A key is hot above this part of one task's fair share of the rows, and is cut into pieces half that size.
 HOT_PART_OF_TASK = 0.5
@@ -66,24 +67,46 @@ def lookup_join(
 def hot_key_pieces(rows: DataFrame, keys: Sequence[Column], weight: str | None = None) -> dict[int, int]:
     """The hash of each hot key, with the number of pieces to cut it into.
 
-    Shares add up to one, so there are never more hot keys than twice the shuffle partitions.
+    Shares add up to one, so there are never more hot keys than twice the shuffle partitions. The answer
+    is remembered for further joins on the same table and key; it only steers how work is divided.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most_hot_keys = math.ceil(tasks / HOT_PART_OF_TASK)
     hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
     counts = hashed.rollup("key_hash").agg((F.sum(weight) if weight else F.count("*")).alias("count"))
-    largest = dict(counts.orderBy(F.desc("count"), "key_hash").take(most_hot_keys + 1))
+    largest = dict(_remembered(_Query(counts.orderBy(F.desc("count"), "key_hash").limit(most_hot_keys + 1))))
     hot_rows = max(largest.pop(None, 0) / most_hot_keys, 1)
     return {key_hash: math.ceil(2 * count / hot_rows) for key_hash, count in largest.items() if count > hot_rows}
 
 
+class _Query:
+    """A frame that equals any other with the same plan over sources of the same size."""
+
+    def __init__(self, frame: DataFrame):
+        self.frame = frame
+        self._identity = frame.semanticHash(), source_bytes(frame)
+
+    def __hash__(self) -> int:
+        return hash(self._identity)
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, _Query) and self._identity == other._identity and self.frame.sameSemantics(other.frame)
+
+
+@lru_cache(maxsize=32)
+def _remembered(query: _Query) -> list[Row]:
+    return query.frame.collect()
+
+
 def _salted(df: DataFrame, keys: Sequence[Column | str], hot_keys: DataFrame, salt: Column) -> DataFrame:
     marked = df.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_key_hash"), "left")
     return marked.select("*", salt).drop(*hot_keys.columns)
 
 
 def _row_hash(rows: DataFrame) -> Column:
-    # Content and input partition are the same on a retry, so every row goes where it went before.
-    # The partition is what spreads exact copies.
+    """The same on a retry, so that every row goes where it went before."""
+    if keys := present_in(rows, ROW_KEYS):
+        return F.xxhash64(*keys)
+    # Only the input partition can spread exact copies. The price is that Spark pushes no filter through it.
     scalar = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return F.xxhash64(*map(named, present_in(rows, ROW_KEYS) or scalar), F.spark_partition_id())
+    return F.xxhash64(*map(named, present_in(rows, ["id"]) or scalar), F.spark_partition_id())

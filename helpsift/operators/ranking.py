@@ -21,6 +21,8 @@ from helpsift.operators.scores import MODEL
 from helpsift.operators.summaries import pick, stacked_aggregates
 from helpsift.sources.scratch import materialize
 
+BINS = 16_384
+
 _CURVE_NAMES = {"running_helpful": "true_positives", "running_others": "false_positives"}
 
 
@@ -91,11 +93,10 @@ def compare_models(metrics: DataFrame, models: Sequence[str]) -> DataFrame:
     return stacked_aggregates(headline, rows)
 
 
-def approximate_areas(scored: DataFrame, tolerance: float = 0.005, bins: int = 16_384) -> DataFrame:
-    """Each model's ROC and PR area within ``tolerance``, from a histogram instead of a sort.
+def binned_areas(scored: DataFrame, bins: int = BINS) -> DataFrame:
+    """Each model's ROC and PR area from a histogram instead of a sort, and their ``largest_error``.
 
-    A histogram hides only the order inside each bin, which bounds the error. A model whose scores
-    crowd into so few bins that the bound exceeds the tolerance is evaluated exactly instead.
+    A histogram hides only the order inside each bin, which bounds the error.
     """
     histogram = scored.groupBy(MODEL, F.floor(F.col("probability") * bins).alias("bin")).agg(
         *_class_sizes(), (F.min("probability") < F.max("probability")).alias("hides_order")
@@ -109,14 +110,18 @@ def approximate_areas(scored: DataFrame, tolerance: float = 0.005, bins: int = 1
             "total_others": F.sum("others").over(whole),
         }
     )
-    estimates = points.groupBy(MODEL).agg(
+    return points.groupBy(MODEL).agg(
         F.sum(F.col("helpful") + F.col("others")).alias("review_count"),
         _roc_area().alias("auc_roc"),
         _pr_area().alias("auc_pr"),
-        F.coalesce(_binning_error() > tolerance, F.lit(False)).alias("too_coarse"),
+        F.coalesce(_binning_error(), F.lit(0.0)).alias("largest_error"),
     )
-    estimates = materialize(estimates, "areas")
-    accepted, rejected = estimates.filter(~F.col("too_coarse")).drop("too_coarse"), estimates.filter("too_coarse")
+
+
+def approximate_areas(scored: DataFrame, tolerance: float = 0.005, bins: int = BINS) -> DataFrame:
+    """The ``binned_areas``, but exact ones for a model whose scores crowd into too few bins for the tolerance."""
+    estimates, is_close = materialize(binned_areas(scored, bins), "areas"), F.col("largest_error") <= tolerance
+    accepted, rejected = estimates.filter(is_close).drop("largest_error"), estimates.filter(~is_close)
     if rejected.isEmpty():
         return accepted
     exact = evaluate(lookup_join(scored, rejected.select(MODEL), MODEL, "inner"))
@@ -124,17 +129,33 @@ def approximate_areas(scored: DataFrame, tolerance: float = 0.005, bins: int = 1
 
 
 def top_share_metrics(scored: DataFrame, share: float = 0.05) -> DataFrame:
-    """Precision and recall among each model's best-scored share of reviews, rounded up; ties go to the lower id."""
-    ranked = with_position(scored, [F.desc("probability"), "review_id"], [MODEL])
-    in_top = F.col("position") <= F.ceil(F.col("group_size") * F.lit(Decimal(str(share))))
-    taken, hits = F.count_if(in_top), total(F.when(in_top, F.col(LABEL)))
-    return ranked.groupBy(MODEL).agg(
-        F.count("*").alias("review_count"),
+    """Precision and recall among each model's best-scored share of reviews, rounded up; ties go to the lower id.
+
+    A histogram tells in which bin the share ends. Only the reviews in that bin are ranked.
+    """
+    binned = scored.withColumn("bin", F.floor(F.col("probability") * BINS))
+    tally = F.count("*").alias("rows"), total(LABEL).alias("helpful"), F.min("probability").alias("lowest")
+    best_first = Window.partitionBy(MODEL).orderBy(F.desc("bin"))
+    quota = F.ceil(F.sum("rows").over(Window.partitionBy(MODEL)) * F.lit(Decimal(str(share))))
+    room = quota - F.sum("rows").over(best_first) + F.col("rows")
+    histogram = materialize(binned.groupBy(MODEL, "bin").agg(*tally).withColumn("room", room), "score-bins")
+
+    is_split = F.col("room").between(1, F.col("rows") - 1)
+    borders = materialize(histogram.filter(is_split).select(MODEL, "bin", "rows", "room"), "border-bins")
+    tied = lookup_join(binned, borders, [MODEL, "bin"], "inner", probe=histogram, probe_weight="rows")
+    singles = with_position(tied, [F.desc("probability"), "review_id"], [MODEL]).select(
+        MODEL, F.lit(1), LABEL, "probability", F.col("position") <= F.col("room")
+    )
+    in_top = (F.col("room") > 0).alias("in_top")
+    whole_bins = histogram.filter(~is_split).select(MODEL, "rows", "helpful", "lowest", in_top)
+    taken, hits = (total(F.when(F.col("in_top"), F.col(name))) for name in ("rows", "helpful"))
+    return whole_bins.union(singles).groupBy(MODEL).agg(
+        total("rows").alias("review_count"),
         taken.alias("top_count"),
-        F.min(F.when(in_top, F.col("probability"))).alias("cutoff_score"),
+        F.min(F.when(F.col("in_top"), F.col("lowest"))).alias("cutoff_score"),
         hits.alias("helpful_in_top"),
         ratio(hits, taken).alias("precision_at_top"),
-        ratio(hits, F.sum(LABEL)).alias("recall_at_top"),
+        ratio(hits, F.sum("helpful")).alias("recall_at_top"),
     )
 
 

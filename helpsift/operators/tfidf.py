@@ -16,6 +16,7 @@ from helpsift.functions.numbers import total
 from helpsift.functions.vectors import stored_indices, stored_values
 from helpsift.operators.canonical import LABEL
 from helpsift.operators.joins import lookup_join
+from helpsift.operators.sizing import key_probe
 from helpsift.sources.records import as_frame
 from helpsift.sources.scratch import materialize
 
@@ -45,7 +46,9 @@ def fit_term_weights(
 def apply_term_weights(documents: DataFrame, tokens: str, weights: DataFrame, key: str = "review_id") -> DataFrame:
     """One row per document and weighted term in it, with ``term_count``, ``doc_freq`` and ``tfidf``."""
     terms = documents.select(key, F.inline(term_counts(F.col(tokens))))
-    known = lookup_join(terms, weights, "term", "inner", probe=weights, probe_weight="doc_freq")
+    # A word can be frequent in these documents without being so in those that the weights were learned from.
+    probe = key_probe(documents).select(F.explode(F.array_distinct(tokens)).alias("term"))
+    known = lookup_join(terms, weights, "term", "inner", probe=probe)
     return known.select(key, "term", "term_count", "doc_freq", (F.col("term_count") * F.col("idf")).alias("tfidf"))
 
 
@@ -53,10 +56,13 @@ def diagnose_tfidf(reviews: DataFrame, tokens: str, min_doc_freq: int = MIN_DOC_
     """Per class: tokens per review, the length and the non-zeros of its TF-IDF vector, and the vocabulary's size."""
     documents = materialize(reviews.select("review_id", LABEL, tokens), "tokens")
     weights = materialize(fit_term_weights(documents, tokens, min_doc_freq), "term-weights")
-    terms = documents.select("review_id", LABEL, F.inline_outer(term_counts(F.col(tokens))))
+    terms = documents.select("review_id", LABEL, F.inline(term_counts(F.col(tokens))))
+    weighted = lookup_join(terms, weights, "term", probe=weights, probe_weight="doc_freq")
+    # Empty texts stay out of the join, where they would all share the null term.
+    empty = documents.filter(F.coalesce(F.array_size(tokens), F.lit(0)) == 0).select("review_id", LABEL)
     weight = F.col("term_count") * F.col("idf")
     vectors = (
-        lookup_join(terms, weights, "term", probe=weights, probe_weight="doc_freq")
+        weighted.unionByName(empty, allowMissingColumns=True)
         .groupBy("review_id", LABEL)
         .agg(
             total("term_count").alias("tokens"),

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpsift.functions.text import letter_runs
-from helpsift.operators import dictionary, ordered, sizing
+from helpsift.operators import dictionary, ordered, ranking, sizing, tfidf
+from helpsift.operators.canonical import with_catalog
 from helpsift.operators.joins import lookup_join
 from helpsift.operators.sentiment import with_sentiment
 from helpsift.operators.summaries import exact_summary
@@ -57,6 +58,38 @@ def test_a_shuffled_lookup_spreads_exact_copies_too(spark, many_tasks):
     assert joined.count() == 30_000 and largest_task_share(joined) < 0.2
 
 
+def test_a_filter_reaches_the_scan_through_a_salted_join(awkward, as_if_large):
+    steps = physical_plan(with_catalog(awkward.reviews(), awkward.catalog()).filter("star_rating = 5"))
+    assert "_salt" in steps and re.search(r"PushedFilters: .*EqualTo\(rating,5.0\)", steps)
+
+
+@pytest.mark.parametrize("crowded", [[], ["unseen"]])
+def test_term_joins_spread_empty_texts_and_a_word_that_training_lacks(spark, many_tasks, monkeypatch, crowded):
+    def measured_join(rows, weights, on, how="left", **options):
+        shares.append(largest_task_share(lookup_join(rows, weights, on, **options)))
+        return lookup_join(rows, weights, on, how, **options)
+
+    shares, word = [], F.array(F.concat(F.lit("w"), F.col("id") % 500))
+    tokens = F.when(F.col("id") % 3 == 0, F.lit(crowded).cast("array<string>")).otherwise(word)
+    reviews = spark.range(9_000).select(F.col("id").alias("review_id"), F.lit(1).alias("is_helpful"), tokens.alias("t"))
+    monkeypatch.setattr(tfidf, "lookup_join", measured_join)
+    assert tfidf.diagnose_tfidf(reviews, "t").first().review_count == 9_000
+    tfidf.apply_term_weights(reviews, "t", tfidf.fit_term_weights(reviews.filter("review_id % 3 > 0"), "t"))
+    assert len(shares) == 2 and max(shares) < 0.2
+
+
+def test_the_top_share_ranks_only_the_reviews_at_its_border(spark, monkeypatch):
+    def counted_ranking(rows, *arguments):
+        ranked.append(rows.count())
+        return ordered.with_position(rows, *arguments)
+
+    ranked, columns = [], ["review_id", "model_name", "probability", "is_helpful"]
+    scored = spark.range(1_000).selectExpr("id", "'m'", "id % 25 / 25", "int(id < 100)").toDF(*columns)
+    monkeypatch.setattr(ranking, "with_position", counted_ranking)
+    found = ranking.top_share_metrics(scored).first()
+    assert (found.top_count, found.cutoff_score, found.helpful_in_top, ranked) == (50, 23 / 25, 8, [40])
+
+
 def test_a_lookup_is_only_broadcast_within_the_threshold(spark, skewed):
     lookup = spark.range(1_000).toDF("key")
     assert "SortMergeJoin" not in physical_plan(lookup_join(skewed, lookup, "key"))
