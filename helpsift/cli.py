@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from helpsift.errors import CheckFailed, HelpsiftError, InputError
 from helpsift.jobs import (
+    ensembles,
     etl,
     evaluation,
     features,
     full_run,
     labelling,
+    production,
     profiling,
     scoring,
     splitting,
@@ -30,7 +32,8 @@ from helpsift.jobs import (
     training,
 )
 from helpsift.plans import all_plans
-from helpsift.session import build_session, local_session
+from helpsift.plans.tables import OUTPUT_SETTING
+from helpsift.session import build_session, local_session, session_settings
 from helpsift.sources.sinks import write_table
 from helpsift.streaming.entity_stats import track_entity_stats
 from helpsift.streaming.ingest import ingest_reviews
@@ -43,28 +46,32 @@ EXIT_CHECK_FAILED = 1
 EXIT_BAD_INPUT = 2
 
 
-def run_plan(spark: SparkSession, name: str, data: str) -> DataFrame:
+def run_plan(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
     """Run one of the ready-made plans on a data folder in the standard layout.
 
     Args:
         name: The plan; they are listed below.
         data: The folder that holds the tables.
+        output: A folder in which to keep the models, files and reports that the plan makes on its way.
     """
     plans = all_plans()
     if name not in plans:
         raise InputError(f"there is no plan {name!r}; 'helpsift run-plan --help' lists them")
-    return plans[name](spark, data)
+    with session_settings(spark, {OUTPUT_SETTING: output} if output else {}):
+        return plans[name](spark, data)
 
 
 JOBS: tuple[Job, ...] = (
     full_run.run_end_to_end,
     etl.load_reviews,
     etl.load_reviews_plain,
+    etl.parse_catalog,
     etl.fill_catalog_gaps,
     profiling.profile_json_fields,
     profiling.profile_nulls,
     profiling.check_quality,
     profiling.detect_drift,
+    text.detect_text_drift,
     profiling.explore_reviews,
     profiling.analyse_features,
     splitting.split_reviews,
@@ -89,12 +96,19 @@ JOBS: tuple[Job, ...] = (
     training.train_with_pseudo_labels,
     training.tune_logistic,
     training.tune_trees,
+    production.run_production_training,
+    production.train_on_export,
+    production.train_text_pipeline,
+    ensembles.train_stack,
     evaluation.measure_baselines,
     evaluation.evaluate_scores,
     evaluation.evaluate_ensemble,
     evaluation.trace_pr_curves,
     evaluation.compare_feature_sets,
     scoring.predict,
+    scoring.classify,
+    ensembles.blend_saved_models,
+    scoring.explain_scores,
     scoring.export_weights,
     scoring.score_with_weights,
     scoring.classify_with_weights,
@@ -132,9 +146,9 @@ SHARED_HELP = {
     "parallelism": "How many fits run at the same time.",
     "buckets": "The number of hash buckets for TF-IDF.",
     "min_doc_freq": "Terms in fewer reviews than this get no weight.",
-    "kept_dimensions": "How many dimensions of a wide vector the trees see: those that best tell the classes apart.",
+    "id_column": "The column that identifies a review, if it has none of the usual names.",
     "force": "Go on even if the input has another number of features than expected.",
-    "single_file": "Join the CSV into one file. Switch this off for a very large one, to get a folder of parts.",
+    "single_file": "Join the CSV into one file instead of leaving a folder of ordered parts; slow if very large.",
 }
 
 

@@ -26,6 +26,21 @@ def array_sum(array: Column, data_type: str = "double") -> Column:
     return F.aggregate(F.array_compact(array), F.lit(0).cast(data_type), lambda so_far, value: so_far + value)
 
 
+def running(numbers: Column, combine: Callable[[Column, Column], Column], data_type: str = "int") -> Column:
+    """The running sums or maxima of an array in n log n steps, by doubling how far back each element reaches."""
+
+    def widen(so_far: Column, reach: Column) -> Column:
+        return F.transform(
+            so_far, lambda value, at: F.when(at >= reach, combine(F.get(so_far, at - reach), value)).otherwise(value)
+        )
+
+    def scan(bound: Column) -> Column:
+        reaches = F.filter(F.lit([1 << power for power in range(31)]), lambda reach: reach < F.size(bound))
+        return F.aggregate(reaches, bound.cast(f"array<{data_type}>"), widen)
+
+    return let(numbers, scan)
+
+
 def count_where(array: Column, condition: Callable[[Column], Column]) -> Column:
     """The number of elements for which the condition holds."""
     return F.size(F.filter(array, condition))

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpsift.errors import CheckFailed
+from helpsift.models import explanations
 from helpsift.models.linear import LinearModel, readable_weights
 from helpsift.models.loading import load_model
 from helpsift.models.model import HelpfulnessModel
 from helpsift.operators.canonical import LABEL
+from helpsift.operators.columns import ColumnNames
 from helpsift.operators.scores import PREDICTION, PROBABILITY
 from helpsift.operators.submissions import SUBMISSION_COLUMNS, validate_delivery
 from helpsift.session import run_concurrently
 from helpsift.sources.files import child
 from helpsift.sources.readers import read_catalog, read_reviews, read_without_leaks
 from helpsift.sources.records import as_record, recording_failure, write_record
-from helpsift.sources.scratch import temporary_table
+from helpsift.sources.scratch import materialize, temporary_table
 from helpsift.sources.sinks import write_csv, write_table
 
 
@@ -30,6 +32,8 @@ def predict(
     debug_rows: int = 100,
     full_predictions: bool = False,
     single_file: bool = True,
+    id_column: str | None = None,
+    features_column: str | None = None,
 ) -> DataFrame:
     """Score reviews with a saved model, and deliver ``submission.csv`` once it has passed the delivery rules.
 
@@ -39,12 +43,12 @@ def predict(
         model: A model folder that a training job saved.
         debug_rows: How many rows, those with the lowest ids, to copy to ``debug.csv``.
         full_predictions: Also store probability and predicted class as the Parquet table ``predictions``.
+        id_column: The column that identifies a review. By default, the one that the model's record names.
+        features_column: The column with the feature vector. By default, the one that the model's record names.
     """
     with recording_failure(spark, output, model=model, test=test):
-        loaded = load_model(spark, model)
-        reviews = read_without_leaks(spark, test).drop(LABEL)
-        scored = loaded.score(reviews, read_catalog(spark, catalog), [loaded.id_column], force)
-        review_id = F.col(loaded.id_column).cast("string").alias("review_id")
+        _, scored = _score_saved(spark, model, test, catalog, force, ColumnNames(id_column, None, features_column))
+        review_id = F.col("review_id").cast("string")
         with temporary_table(scored.select(review_id, PROBABILITY, PREDICTION), "scored") as predictions:
             submission, debug = predictions.select(*SUBMISSION_COLUMNS), predictions.orderBy("review_id")
             statistics = validate_delivery(submission)
@@ -93,7 +97,61 @@ def classify_with_weights(
         output: The CSV file to write.
     """
     reviews = read_reviews(spark, test, text_heavy=True)
-    calls = LinearModel(spark.read.parquet(model)).score(reviews).select("review_id", PREDICTION)
+    return _deliver_calls(reviews, LinearModel(spark.read.parquet(model)).score(reviews), output, single_file)
+
+
+def classify(
+    spark: SparkSession, test: str, model: str, output: str, catalog: str | None = None, single_file: bool = True
+) -> DataFrame:
+    """Deliver a yes or no for each review from a saved model, and check the delivered file.
+
+    The result also has the probabilities.
+
+    Args:
+        model: A model folder that a training job saved.
+        output: The CSV file to write.
+    """
+    reviews, scored = _score_saved(spark, model, test, catalog)
+    predictions = materialize(scored.select("review_id", PROBABILITY, PREDICTION), "scored")
+    _deliver_calls(reviews, predictions, output, single_file)
+    return predictions
+
+
+def explain_scores(spark: SparkSession, reviews: str, train: str, model: str, output: str) -> DataFrame:
+    """Explain a linear model's scores by how far rating, length and each word move a review from the average one.
+
+    The output folder gets the tables ``contributions``, per review and feature, and ``feature_impact``.
+
+    Args:
+        train: The reviews that make up the average.
+        model: The table of features and weights.
+    """
+    training = read_reviews(spark, train, text_heavy=True)
+    with temporary_table(explanations.weights_with_means(spark.read.parquet(model), training), "features") as features:
+        explained = explanations.contributions(read_reviews(spark, reviews, text_heavy=True), features)
+        table = write_table(explained, child(output, "contributions"))
+        write_table(explanations.mean_absolute_contributions(table, features), child(output, "feature_impact"))
+    return table
+
+
+def _score_saved(
+    spark: SparkSession,
+    model: str,
+    test: str,
+    catalog: str | None,
+    force: bool = False,
+    columns: ColumnNames = ColumnNames(),
+) -> tuple[DataFrame, DataFrame]:
+    """The reviews at a path, and their scores. Column names that are not given come from the model's record."""
+    loaded = load_model(spark, model)
+    recorded = {role: loaded.record.get(role) for role in ("id_column", "features_column")}
+    reviews = read_without_leaks(spark, test, ColumnNames(**recorded | columns.given())).drop(LABEL)
+    return reviews, loaded.score(reviews, read_catalog(spark, catalog), force=force)
+
+
+def _deliver_calls(reviews: DataFrame, scored: DataFrame, output: str, single_file: bool) -> DataFrame:
+    """Write the predicted classes, report their shares, and fail unless the file has one for every review."""
+    spark, calls = reviews.sparkSession, scored.select("review_id", PREDICTION)
     delivered, expected = run_concurrently(spark, lambda: write_csv(calls, output, single_file), reviews.count)
     call = F.col(PREDICTION)
     report = as_record(

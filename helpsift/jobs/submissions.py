@@ -35,7 +35,7 @@ def clean_submission(
     submission: str,
     output: str,
     strategy: submissions.Strategy = "first",
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> DataFrame:
     """Rewrite a submission with one row per id, in the input's order. Remaining problems warn.
 
@@ -43,7 +43,7 @@ def clean_submission(
     copies and the score that each strategy would keep.
 
     Args:
-        output: The CSV file to write.
+        output: The folder of ordered CSV parts to write, or the one file.
         strategy: Keep an id's first score, its last, or their average.
     """
     merged = submissions.merge_repeats(submissions.typed_submission(read_submission(spark, submission)))

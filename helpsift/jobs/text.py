@@ -14,6 +14,7 @@ from helpsift.operators.sentiment import SENTIMENT_SCORES, with_sentiment, with_
 from helpsift.operators.sentiment_rules import with_rule_based_sentiment
 from helpsift.operators.sizing import spread
 from helpsift.operators.summaries import describe
+from helpsift.operators.text_drift import wording_drift, wording_profile
 from helpsift.operators.text_features import with_style_features
 from helpsift.sources.files import child
 from helpsift.sources.readers import read_reviews
@@ -79,5 +80,23 @@ def weigh_terms(spark: SparkSession, reviews: str, weights: str, output: str | N
     return write_table(terms, output) if output else terms
 
 
+def detect_text_drift(
+    spark: SparkSession, reviews: str, output: str, train: str | None = None, profile: str | None = None
+) -> DataFrame:
+    """Store as ``report``, month by month, how far the reviews' wording lies from that of the training set.
+
+    Args:
+        train: The training reviews. Their term weights and mean vector are stored as ``profile`` for later checks.
+        profile: A profile that an earlier run stored, in place of the training reviews.
+    """
+    if bool(train) == bool(profile):
+        raise InputError("give either the training reviews or a stored profile")
+    if train:
+        known = write_table(wording_profile(_documents(spark, train), "words"), child(output, "profile"))
+    else:
+        known = spark.read.parquet(profile)
+    return write_table(wording_drift(_documents(spark, reviews), "words", known), child(output, "report"))
+
+
 def _documents(spark: SparkSession, path: str) -> DataFrame:
     return read_reviews(spark, path, text_heavy=True).withColumn("words", plain_words(F.col("review_text")))

@@ -57,7 +57,7 @@ def stored_length(df: DataFrame, vector: str = FEATURES) -> int:
     stated = df.schema[vector].metadata.get("ml_attr", {}).get("num_attrs")
     if stated:
         return stated
-    first = df.select(vector_length(F.col(vector))).dropna().first()
+    first = df.select(vector_length(F.col(vector)).alias("length")).dropna().first()
     return first[0] if first else 0
 
 

@@ -6,18 +6,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler, VectorSlicer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpsift.errors import InputError
-from helpsift.functions.numbers import ratio
-from helpsift.functions.vectors import stored_entries
 from helpsift.models.assembly import FEATURES, with_stated_length
 from helpsift.models.recipes import GIVEN_VECTOR, TOKENS, Recipe
 from helpsift.operators.canonical import LABEL
 from helpsift.operators.columns import fill_constants, with_missing_columns
 from helpsift.operators.history import ENTITY_KEYS, Entity, history_table, with_activity_so_far
+from helpsift.operators.sizing import key_probe
 from helpsift.operators.tfidf import TFIDF, fit_hashed_tfidf
 from helpsift.sources.scratch import materialize
 
@@ -32,7 +31,7 @@ class Encoder:
 
     @classmethod
     def fit(cls, training: DataFrame, recipe: Recipe) -> Encoder:
-        """Learn history, term weights and the dimensions worth keeping from prepared, labelled rows."""
+        """Learn history and term weights from prepared, labelled rows."""
         if not recipe.feature_count:
             raise InputError("the training table offers none of the model's features")
         history = {
@@ -42,44 +41,20 @@ class Encoder:
         stages, wide = [], [GIVEN_VECTOR] if recipe.given_length else []
         if recipe.tokenizer:
             stages, wide = fit_hashed_tfidf(training, TOKENS, recipe.buckets, recipe.min_doc_freq).stages, [TFIDF]
-        if recipe.kept_dimensions and recipe.kept_dimensions < recipe.wide_length:
-            kept = telling_dimensions(PipelineModel(stages).transform(training), wide[0], recipe.kept_dimensions)
-            stages, wide = [*stages, VectorSlicer(inputCol=wide[0], outputCol="kept", indices=kept)], ["kept"]
         return cls(recipe, history, [*stages, VectorAssembler(inputCols=[*recipe.columns, *wide], outputCol=FEATURES)])
 
-    @property
-    def vector_length(self) -> int:
-        """The number of dimensions that the classifier sees."""
-        wide = self.recipe.wide_length
-        return len(self.recipe.columns) + min(wide, self.recipe.kept_dimensions or wide)
-
     def encode(self, prepared: DataFrame, was_fitted_on: Column | None = None) -> DataFrame:
         """Add ``features``. Missing numbers count as 0 and missing text as empty, so no row is lost."""
         rows, counted = prepared, F.lit(False) if was_fitted_on is None else was_fitted_on
         for entity, table in self.history.items():
             if {ENTITY_KEYS[entity], "star_rating"} <= set(prepared.columns):
-                rows = with_activity_so_far(rows, table, entity, counted)
+                probe = key_probe(prepared.select(ENTITY_KEYS[entity])) if was_fitted_on is None else None
+                rows = with_activity_so_far(rows, table, entity, counted, probe)
         rows = with_missing_columns(rows, self.recipe.columns, "double")
         rows = fill_constants(rows, dict.fromkeys(self.recipe.columns, 0))
         if self.recipe.tokenizer:
             rows = with_missing_columns(rows, [TOKENS], "array<string>", [])
         elif self.recipe.given_length:
             rows = with_stated_length(rows, GIVEN_VECTOR, self.recipe.given_length)
-        return with_stated_length(PipelineModel(list(self.stages)).transform(rows), FEATURES, self.vector_length)
-
-
-def telling_dimensions(training: DataFrame, vector: str, count: int) -> list[int]:
-    """The ``count`` dimensions that correlate most strongly with the label, in ascending order.
-
-    This ranks like Spark's ANOVA selector, but reads only what a sparse vector stores.
-    """
-    rows, helpful_share = training.agg(F.count("*"), F.avg(LABEL)).first()
-    cells = training.select(LABEL, F.inline(stored_entries(F.col(vector))))
-    value = F.col("value")
-    mean, covariance = F.sum(value) / rows, F.sum(value * (F.col(LABEL) - helpful_share)) / rows
-    strength = ratio(covariance * covariance, F.sum(value * value) / rows - mean * mean)
-    # Rounding keeps the order of summation from deciding between equally strong dimensions.
-    strengths = cells.groupBy("index").agg(F.round(strength, 12).alias("strength"))
-    best = [row["index"] for row in strengths.orderBy(F.desc("strength"), "index").take(count)]
-    unused = (index for index in range(count) if index not in best)
-    return sorted([*best, *unused][:count])
+        assembled = PipelineModel(list(self.stages)).transform(rows)
+        return with_stated_length(assembled, FEATURES, self.recipe.feature_count)

@@ -14,8 +14,6 @@ from helpsift.operators.canonical import LABEL
 from helpsift.operators.splits import SEED
 from helpsift.operators.weights import WEIGHT
 
-IS_VALIDATION = "is_validation"
-
 _COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "weightCol": WEIGHT}
 
 
@@ -36,8 +34,6 @@ class Logistic:
     validation_share: ClassVar[float] = 0.0
     early_stopping: ClassVar[bool] = False
     seed: ClassVar[int] = SEED
-    # With fewer rows than this, starting a task takes longer than one iteration's work in it.
-    rows_per_task: ClassVar[int] = 100_000
 
     def estimator(self) -> LogisticRegression:
         """The estimator with these settings."""
@@ -59,8 +55,8 @@ class Boosting:
         row_share: The share of the rows drawn for each tree.
         feature_share: The share of the features drawn for each split.
         validation_share: The share of each class held out of the fit to measure it.
-        early_stopping: Stop as soon as a tree no longer lowers the loss on the validation rows.
-        min_improvement: The share by which a tree must lower that loss to count as lowering it.
+        early_stopping: Keep only the trees up to the best PR area on the validation rows.
+        patience: With early stopping, how many rounds in a row may bring no gain before the fit ends.
         seed: Fixes the validation rows and the draws.
     """
 
@@ -73,23 +69,21 @@ class Boosting:
     feature_share: float = 0.8
     validation_share: float = 0.0
     early_stopping: bool = False
-    min_improvement: float = 1e-4
+    patience: int = 50
     seed: int = SEED
 
-    rows_per_task: ClassVar[int] = 10_000
-
     def __post_init__(self) -> None:
         if self.num_leaves < 2:
             raise InputError(f"a tree needs at least two leaves, not {self.num_leaves}")
         if self.early_stopping and not self.validation_share:
             raise InputError("early stopping needs a validation share above 0")
+        if self.patience < 1:
+            raise InputError(f"the patience must be at least one round, not {self.patience}")
 
     def estimator(self) -> GBTClassifier:
         """The estimator with these settings."""
         return GBTClassifier(
             **_COLUMNS,
-            validationIndicatorCol=IS_VALIDATION if self.early_stopping else "",
-            validationTol=self.min_improvement,
             maxDepth=round(math.log2(self.num_leaves)),
             stepSize=self.learning_rate,
             maxIter=self.rounds,
@@ -105,3 +99,6 @@ Learner = Logistic | Boosting
 
 # The penalty zeroes the many buckets that carry only noise, so the model holds up on small inputs too.
 ELASTIC_NET = Logistic(reg_param=0.02, l1_share=0.5, iterations=30)
+PRODUCTION_TREES = Boosting(
+    num_leaves=50, learning_rate=0.05, rounds=500, min_leaf_rows=50, validation_share=0.1, early_stopping=True
+)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from helpsift.errors import InputError
 from helpsift.models.assembly import check_feature_count, stored_length
 from helpsift.models.model import RECIPE_FILE, RECORD_FILE, HelpfulnessModel
+from helpsift.models.stacking import STACK_FILE, StackedModel
 from helpsift.models.training import with_predictions
-from helpsift.operators.canonical import with_catalog
+from helpsift.operators.canonical import with_catalog, with_export_names
 from helpsift.operators.columns import require_columns
 from helpsift.operators.scores import PREDICTION, PROBABILITY
 from helpsift.sources.files import child, exists
@@ -21,16 +22,11 @@ from helpsift.sources.records import Record, read_record
 
 @dataclass(frozen=True)
 class PlainSparkModel:
-    """A Spark ML pipeline or classifier that was saved elsewhere, and reads the input's columns as they are."""
+    """A Spark ML pipeline or classifier that was saved elsewhere, and reads canonical or export columns by name."""
 
     stages: Sequence[Transformer]
     record: Record
 
-    @property
-    def id_column(self) -> str:
-        """The column that identifies a scored row."""
-        return self.record.get("id_column", "review_id")
-
     def score(
         self,
         reviews: DataFrame,
@@ -40,7 +36,7 @@ class PlainSparkModel:
     ) -> DataFrame:
         """Score reviews, with null text read as empty and null numbers as 0."""
         *preparation, classifier = self.stages
-        rows = with_catalog(reviews, catalog)
+        rows = with_export_names(with_catalog(reviews, catalog))
         inputs = [name for name in rows.columns if name not in keep]
         encoded = PipelineModel(preparation).transform(rows.fillna(0, inputs).fillna("", inputs))
         vector = classifier.getFeaturesCol()
@@ -51,12 +47,14 @@ class PlainSparkModel:
 
 
 def holds_model(spark: SparkSession, path: str) -> bool:
-    """Whether Spark ML has saved something at a path."""
-    return exists(spark, child(path, "metadata"))
+    """Whether a path holds something that Spark ML has saved, or a stack of such models."""
+    return exists(spark, child(path, "metadata")) or exists(spark, child(path, STACK_FILE))
 
 
-def load_model(spark: SparkSession, path: str) -> HelpfulnessModel | PlainSparkModel:
+def load_model(spark: SparkSession, path: str) -> HelpfulnessModel | StackedModel | PlainSparkModel:
     """The model that a training job saved, or any Spark ML classifier or pipeline that ends in one."""
+    if exists(spark, child(path, STACK_FILE)):
+        return StackedModel.load(spark, path)
     if exists(spark, child(path, RECIPE_FILE)) or not holds_model(spark, path):
         return HelpfulnessModel.load(spark, path)
     kind = spark.read.schema("class string").json(child(path, "metadata")).first()[0].rpartition(".")[2]

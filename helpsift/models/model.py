@@ -20,9 +20,10 @@ from helpsift.models.assembly import FEATURES, check_feature_count
 from helpsift.models.encoding import Encoder
 from helpsift.models.learners import Learner
 from helpsift.models.recipes import GIVEN_VECTOR, Lookups, Recipe, prepare
+from helpsift.models.stopping import rounds_run
 from helpsift.models.training import TrainingSet, measure, training_set, with_predictions
 from helpsift.operators.canonical import LABEL
-from helpsift.operators.columns import require_columns
+from helpsift.operators.columns import CANONICAL_NAMES, require_columns
 from helpsift.operators.scores import PREDICTION, PROBABILITY
 from helpsift.operators.weights import Weighting
 from helpsift.session import map_concurrently
@@ -64,18 +65,13 @@ class HelpfulnessModel:
     def fit_encoded(cls, data: TrainingSet, lookups: Lookups, learner: Learner) -> HelpfulnessModel:
         """Fit a model on a training set, and measure it on the validation rows if the learner holds any out."""
         classifier = data.fit(learner)
-        record = {"id_column": "review_id", **data.description(), "settings": asdict(learner)}
+        record = {**asdict(CANONICAL_NAMES), **data.description(), "settings": asdict(learner)}
         if isinstance(classifier, GBTClassificationModel):
-            record["rounds_used"] = classifier.getNumTrees
+            record |= {"rounds_used": classifier.getNumTrees, "rounds_run": rounds_run(classifier.getNumTrees, learner)}
         if learner.validation_share:
             record["validation"] = measure(with_predictions(data.side("validation"), classifier))
         return cls(data.encoder, classifier, replace(lookups, catalog=None), record)
 
-    @property
-    def id_column(self) -> str:
-        """The column that identifies a scored row."""
-        return self.record.get("id_column", "review_id")
-
     def noting(self, **entries: object) -> HelpfulnessModel:
         """The same model with more entries in its record."""
         return replace(self, record=self.record | entries)
@@ -88,21 +84,31 @@ class HelpfulnessModel:
         force: bool = False,
     ) -> DataFrame:
         """Score canonical reviews. Fails if they offer other features than the model had, unless forced."""
-        prepared = prepare(reviews, self.encoder.recipe, replace(self.words, catalog=catalog), keep)
-        return self.score_prepared(prepared, keep, force)
+        return self._classified(self.encode(reviews, catalog, keep, force), keep)
 
     def score_prepared(
         self, prepared: DataFrame, keep: Sequence[str] = ("review_id",), force: bool = False
     ) -> DataFrame:
         """The ``keep`` columns, the label if there is one, ``probability_helpful`` and ``predicted_helpful``."""
+        return self._classified(self._encode_prepared(prepared, keep, force), keep)
+
+    def encode(self, reviews: DataFrame, catalog: DataFrame | None, keep: Sequence[str], force: bool) -> DataFrame:
+        """Canonical reviews with the ``features`` that the classifier reads."""
+        prepared = prepare(reviews, self.encoder.recipe, replace(self.words, catalog=catalog), keep)
+        return self._encode_prepared(prepared, keep, force)
+
+    def _classified(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
+        scored = with_predictions(encoded, self.classifier)
+        return scored.select(*present_in(scored, [*keep, LABEL]), PROBABILITY, PREDICTION)
+
+    def _encode_prepared(self, prepared: DataFrame, keep: Sequence[str], force: bool) -> DataFrame:
         recipe = self.encoder.recipe
         require_columns(prepared, keep, "scoring")
         if recipe.given_length and GIVEN_VECTOR not in prepared.columns:
             raise InputError(f"the model was fitted on a feature table; the input has no column {FEATURES!r}")
         expected = self.record.get("feature_count", recipe.feature_count)
         check_feature_count(recipe.available_in(prepared).feature_count, expected, force)
-        scored = with_predictions(self.encoder.encode(prepared), self.classifier)
-        return scored.select(*present_in(scored, [*keep, LABEL]), PROBABILITY, PREDICTION)
+        return self.encoder.encode(prepared)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in place of an earlier one. The recipe comes last and marks the folder as complete."""

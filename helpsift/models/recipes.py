@@ -29,8 +29,8 @@ TOKENIZERS = {"spaced": spaced_tokens, "punctuated": punctuated_words, "content"
 REVIEW_FEATURES = ("star_rating", "review_length_log", *SENTIMENT_SCORES, "rating_deviation", "is_long_review")
 METADATA_FEATURES = (*REVIEW_FEATURES, *CATALOG_NUMBERS)
 
-# Spark's trees hold every training row dense, at four bytes per dimension.
-TREE_DIMENSIONS = 128
+# Spark's trees hold every training row dense, at four bytes per dimension, so all words share fewer buckets.
+TREE_BUCKETS = 1_024
 
 
 @dataclass(frozen=True)
@@ -44,8 +44,6 @@ class Recipe:
         buckets: The number of hash buckets of the TF-IDF vector.
         min_doc_freq: Buckets that fewer training reviews use get the weight 0.
         given_length: The length of a ready-made ``features`` vector that is read instead of the text.
-        kept_dimensions: How many dimensions of the wide vector the classifier sees, those that best
-            tell the classes apart; None for all.
     """
 
     numbers: tuple[str, ...] = ()
@@ -54,7 +52,6 @@ class Recipe:
     buckets: int = BUCKETS
     min_doc_freq: int = MIN_DOC_FREQ
     given_length: int = 0
-    kept_dimensions: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -76,7 +73,7 @@ class Recipe:
         """This recipe for a table of reviews; for a feature table, one that reads its ready-made vector."""
         if FEATURES not in table.columns or not isinstance(table.schema[FEATURES].dataType, VectorUDT):
             return self
-        return Recipe(given_length=stored_length(table), kept_dimensions=self.kept_dimensions)
+        return Recipe(given_length=stored_length(table))
 
     def available_in(self, prepared: DataFrame) -> Recipe:
         """The part of the recipe that a table could supply when it was prepared."""
@@ -92,8 +89,8 @@ class Recipe:
 
 BASELINE_RECIPE = Recipe(("star_rating", "review_length"), tokenizer="spaced")
 TEXT_RECIPE = Recipe(METADATA_FEATURES, tokenizer="punctuated")
-ACTIVITY_RECIPE = Recipe((*REVIEW_FEATURES, "price"), activity=("user", "product"), kept_dimensions=TREE_DIMENSIONS)
-METADATA_RECIPE = Recipe(METADATA_FEATURES, kept_dimensions=TREE_DIMENSIONS)
+ACTIVITY_RECIPE = Recipe((*REVIEW_FEATURES, "price"), activity=("user", "product"))
+METADATA_RECIPE = Recipe(METADATA_FEATURES)
 
 
 @dataclass(frozen=True)

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from helpsift.functions.numbers import flag
 from helpsift.models.assembly import FEATURES
 from helpsift.models.encoding import Encoder
-from helpsift.models.learners import IS_VALIDATION, Learner
+from helpsift.models.learners import Learner
 from helpsift.models.recipes import Recipe
+from helpsift.models.stopping import fit_with_patience
 from helpsift.operators.canonical import LABEL
 from helpsift.operators.columns import require_columns
 from helpsift.operators.ranking import evaluate
 from helpsift.operators.scores import PREDICTION, PROBABILITY, with_decoded_probability
+from helpsift.operators.sizing import SMALL_BYTES, source_bytes
 from helpsift.operators.splits import is_held_out
 from helpsift.operators.weights import WEIGHT, ClassCounts, Weighting, class_weight, count_classes
 from helpsift.sources.records import Record, as_record
@@ -44,11 +46,17 @@ class TrainingSet:
         added = more.select(LABEL, WEIGHT, FEATURES, F.lit("train").alias("split"))
         return replace(self, rows=self.rows.unionByName(added, allowMissingColumns=True))
 
-    def fit(self, learner: Learner) -> Model:
-        """Fit a classifier. Validation rows can only tell boosting when to stop."""
-        split, shown = F.col("split"), ["train", "validation"] if learner.early_stopping else ["train"]
-        rows = self.rows.filter(split.isin(shown)).withColumn(IS_VALIDATION, split == "validation")
-        return learner.estimator().fit(rows.coalesce(math.ceil(sum(self.classes) / learner.rows_per_task)))
+    def sharing_cores(self, fits: int) -> TrainingSet:
+        """The same set for one of so many simultaneous fits: a task per core among them, more if the size needs it."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = math.ceil(max(cores / fits, source_bytes(self.rows) / SMALL_BYTES))
+        return replace(self, rows=self.rows.coalesce(tasks))
+
+    def fit(self, learner: Learner, stop_by: str = "validation") -> Model:
+        """Fit a classifier on the 'train' rows. Those of the split ``stop_by`` can only tell boosting when to stop."""
+        if learner.early_stopping:
+            return fit_with_patience(self.side("train"), self.side(stop_by), learner)
+        return learner.estimator().fit(self.side("train"))
 
     def description(self) -> Record:
         """What was learned from, for a training report."""

@@ -74,6 +74,12 @@ def canonical_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
+def with_export_names(reviews: DataFrame) -> DataFrame:
+    """Offer the renamed columns of canonical reviews under their export names as well."""
+    absent = {exported: name for exported, name in REVIEW_NAMES.items() if exported not in reviews.columns}
+    return reviews.withColumns({exported: F.col(name) for exported, name in absent.items() if name in reviews.columns})
+
+
 def with_numeric_price(products: DataFrame) -> DataFrame:
     """Turn a crawled price text into a number."""
     if "price" in products.columns and isinstance(products.schema["price"].dataType, StringType):

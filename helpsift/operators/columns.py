@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, DataType, NumericType
 
 from helpsift.errors import InputError
 from helpsift.functions.names import named, present_in
-from helpsift.operators.canonical import canonical_reviews, with_numeric_price
+from helpsift.operators.canonical import LABEL, canonical_reviews, with_numeric_price
 from helpsift.operators.ordered import with_position
 from helpsift.sources.scratch import materialize
 
@@ -29,7 +31,7 @@ class Role(NamedTuple):
 
 # Column names met in review exports, best first.
 ROLES = {
-    "review_id": Role("string", ("review_id", "id", "asin", "reviewerID", "item_id")),
+    "review_id": Role("string", ("review_id", "id", "asin", "reviewerID", "item_id", "_id")),
     "review_text": Role("string", ("review_text", "review_body", "reviewText", "text", "body", "content"), ""),
     "user_id": Role("string", ("user_id", "reviewerID", "reviewer_id", "customer_id")),
     "product_id": Role("string", ("product_id", "asin", "item_id")),
@@ -37,6 +39,8 @@ ROLES = {
     "price": Role("double", ("price", "product_price", "item_price")),
 }
 TEXT_COLUMNS = ("review_text", "review_body", "reviewText", "text")
+# Those of the id candidates that name one review. The others are product and user codes, which repeat.
+ROW_KEYS = ("review_id", "id", "_id", "line_no")
 
 # Columns that are computed from the votes, and so give the label away.
 LEAKY_COLUMNS = (
@@ -57,6 +61,47 @@ LEAKY_COLUMNS = (
 NON_FEATURE_MARKS = ("_id", "text", "cleaned")
 
 
+@dataclass(frozen=True)
+class ColumnNames:
+    """What an input calls the columns that a model job needs, where that is not the usual name.
+
+    Attributes:
+        id_column: The column that identifies a review. Without any, ids are derived from the rows' content.
+        label_column: The column with the label, 0 or 1.
+        features_column: A column with a ready-made feature vector or array of numbers.
+    """
+
+    id_column: str | None = None
+    label_column: str | None = None
+    features_column: str | None = None
+
+    def given(self) -> dict[str, str]:
+        """The names that were stated."""
+        return {role: name for role, name in asdict(self).items() if name}
+
+    def found_in(self, df: DataFrame) -> ColumnNames:
+        """The names that apply to a table, stated or not."""
+        usual = asdict(CANONICAL_NAMES) | {"id_column": first_present(df, ROW_KEYS) or CANONICAL_NAMES.id_column}
+        return ColumnNames(**usual | self.given())
+
+    def applied_to(self, df: DataFrame) -> DataFrame:
+        """The table with a row key, and with label and vector under their canonical names. The label may be absent."""
+        rows, vector = with_row_key(df, self.id_column), CANONICAL_NAMES.features_column
+        if self.label_column in df.columns:
+            is_number = isinstance(df.schema[self.label_column].dataType, NumericType)
+            label = named(self.label_column)
+            rows = rows.withColumn(LABEL, label if is_number else label.cast("int"))
+        if self.features_column not in (None, vector):
+            require_columns(df, [self.features_column], "the model")
+            rows = rows.withColumn(vector, named(self.features_column))
+        if vector in rows.columns and _is_number_array(rows.schema[vector].dataType):
+            rows = rows.withColumn(vector, array_to_vector(vector))
+        return rows
+
+
+CANONICAL_NAMES = ColumnNames("review_id", LABEL, "features")
+
+
 def first_present(df: DataFrame, candidates: Iterable[str | None]) -> str | None:
     """The first of the names that is a column."""
     return next(iter(present_in(df, candidates)), None)
@@ -104,9 +149,29 @@ def resolve_export(export: DataFrame) -> DataFrame:
     """Canonical reviews from any export. Only the id is made up if it has no candidate; other roles stay absent."""
     if "product_id" not in export.columns:
         export = export.withColumnRenamed("parent_asin", "product_id")
-    offered = [role for role in ROLES if role == "review_id" or find_role(export, role)]
-    lacking = [role for role in offered if role not in export.columns]
-    return canonical_reviews(with_numeric_price(resolve_roles(export, lacking)))
+    keyed = with_row_key(export)
+    if "review_id" not in export.columns:
+        keyed = keyed.withColumn("review_id", F.col("review_id").cast(ROLES["review_id"].data_type))
+    lacking = [role for role in ROLES if find_role(keyed, role) and role not in keyed.columns]
+    return canonical_reviews(with_numeric_price(resolve_roles(keyed, lacking)))
+
+
+def with_row_key(df: DataFrame, id_column: str | None = None) -> DataFrame:
+    """Let ``review_id`` name one review: the stated column, else the first of the ``ROW_KEYS``, else a content id."""
+    if id_column not in (None, "review_id"):
+        require_columns(df, [id_column], "telling reviews apart")
+    source = first_present(df, [id_column, *ROW_KEYS])
+    if source is None:
+        log.warning("none of %s identifies a review; review ids are derived from the rows' content", df.columns)
+        return with_content_ids(df)
+    return df if source == "review_id" else df.withColumn("review_id", named(source))
+
+
+def distinct_reviews(df: DataFrame, id_column: str | None = None) -> DataFrame:
+    """Each review once, under the id that ``with_row_key`` gives the first of its copies."""
+    keyed = with_row_key(df, id_column)
+    has_ids = first_present(df, [id_column, *ROW_KEYS])
+    return keyed.dropDuplicates(["review_id"]) if has_ids else keyed.filter(F.col("review_id").endswith("-1"))
 
 
 def with_content_ids(df: DataFrame, id_column: str = "review_id") -> DataFrame:
@@ -128,7 +193,7 @@ def drop_leaky_columns(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     return df.drop(*leaks)
 
 
-def usable_numeric_columns(df: DataFrame, exclude: Iterable[str | None] = ()) -> list[str]:
+def usable_numeric_columns(df: DataFrame, exclude: Iterable[str | None] = (), required: bool = True) -> list[str]:
     """The numeric columns, in table order, that are no id, no text, no label and no known leak."""
     ruled_out = {"is_helpful", "line_no", find_role(df, "review_id"), *exclude, *LEAKY_COLUMNS}
     lowered = {name.lower() for name in ruled_out if name}
@@ -139,6 +204,10 @@ def usable_numeric_columns(df: DataFrame, exclude: Iterable[str | None] = ()) ->
         and field.name.lower() not in lowered
         and not any(mark in field.name.lower() for mark in NON_FEATURE_MARKS)
     ]
-    if not chosen:
+    if required and not chosen:
         raise InputError(f"none of the columns {df.columns} is a usable numeric feature")
     return chosen
+
+
+def _is_number_array(data_type: DataType) -> bool:
+    return isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType)

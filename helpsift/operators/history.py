@@ -72,17 +72,22 @@ def helpful_ratio(entity: Entity, leave_own_out: bool) -> Column:
     return ratio(helpful, labelled)
 
 
-def with_activity_so_far(rows: DataFrame, history: DataFrame, entity: Entity, counted: Column) -> DataFrame:
+def with_activity_so_far(
+    rows: DataFrame, history: DataFrame, entity: Entity, counted: Column, probe: DataFrame | None = None
+) -> DataFrame:
     """Add review count and mean rating over a stored history plus the row itself.
 
     ``counted`` is true for rows that the history already includes. Training rows and new rows then
     mean the same by these features, and no new review's features depend on the others scored with it.
+    Hot keys are sought in ``probe``, or by default read from the history's own counts.
     """
     names = [f"{entity}_{name}" for name in ("review_count", "rated_count", "avg_rating")]
     reviews, rated, mean = (F.coalesce(name, F.lit(0)) for name in names)
     own_rating = F.when(~counted, F.col("star_rating"))
     rating_sum, ratings = mean * rated + F.coalesce(own_rating, F.lit(0)), rated + flag(own_rating.isNotNull())
-    joined = lookup_join(rows, history.select(ENTITY_KEYS[entity], *names), ENTITY_KEYS[entity], nulls_match=True)
+    hot_keys = {"probe": history, "probe_weight": names[0]} if probe is None else {"probe": probe}
+    key = ENTITY_KEYS[entity]
+    joined = lookup_join(rows, history.select(key, *names), key, nulls_match=True, **hot_keys)
     activity = {names[0]: reviews + flag(~counted), names[2]: ratio(rating_sum, ratings, NEUTRAL_RATING)}
     return joined.withColumns(activity).drop(names[1])
 

@@ -35,10 +35,15 @@ def labelled_scores(scores: DataFrame, reviews: DataFrame) -> DataFrame:
     return with_review_columns(valid_scores(scores), reviews.dropna(subset=[LABEL]))
 
 
+def check_vote_weights(weights: Mapping[str, float]) -> None:
+    """Fail unless the models' parts in a vote add up to 1."""
+    if not abs(sum(weights.values()) - 1) <= VOTE_WEIGHT_TOLERANCE:
+        raise InputError(f"the models' weights must add up to 1: {dict(weights)}")
+
+
 def blend(scores: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """The weighted vote of the named models, for the reviews that all of them scored."""
-    if abs(sum(weights.values()) - 1) > VOTE_WEIGHT_TOLERANCE:
-        raise InputError(f"the models' weights must add up to 1: {dict(weights)}")
+    check_vote_weights(weights)
     votes = [weight * F.max(F.when(F.col(MODEL) == name, F.col("probability"))) for name, weight in weights.items()]
     voters = scores.filter(F.col(MODEL).isin(list(weights)) & F.col("probability").between(0, 1))
     return voters.groupBy("review_id").agg(sum(votes).alias("probability")).dropna()

@@ -1,7 +1,7 @@
 """Ready-made runs over a data folder in the standard layout, which ``tables`` describes.
 
 A plan is a function of a session and that folder, and returns its result as a DataFrame. Whatever
-it stores on the way goes to scratch space; run the job behind it to choose the places yourself.
+it stores on the way goes to scratch space, unless ``run-plan --output`` names a folder to keep it in.
 
 Where SQL can state a plan's result, a constant beside it does so in DuckDB's dialect. It is the
 plan's definition in the plainest terms, and the tests hold the plan to it.

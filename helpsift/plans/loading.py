@@ -8,8 +8,7 @@ from helpsift.jobs import etl
 from helpsift.jobs.profiling import profile_json_fields
 from helpsift.operators.canonical import CATALOG_FIELDS, CATALOG_NUMBERS, LABEL
 from helpsift.operators.columns import ROLES, resolve_roles
-from helpsift.operators.parsing import PARSED_REVIEW_COLUMNS, parse_product_lines
-from helpsift.operators.sizing import spread
+from helpsift.operators.parsing import PARSED_REVIEW_COLUMNS
 from helpsift.plans import sql
 from helpsift.plans.tables import Tables
 
@@ -77,7 +76,7 @@ FROM {sql.joined()}
 
 def product_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven typed fields of every raw catalogue line; a broken line gives a blank row."""
-    return parse_product_lines(spread(Tables(spark, data_dir).read("product_lines")))
+    return etl.parse_catalog(spark, Tables(spark, data_dir).path("product_lines"))
 
 
 PRODUCT_JSON_PARSE_SQL = f"SELECT * EXCLUDE (j) FROM {_PARSED_PRODUCTS}"

@@ -12,6 +12,9 @@ from helpsift.operators.sizing import spread
 from helpsift.sources.files import child
 from helpsift.sources.scratch import scratch_path
 
+# A session setting: the folder in which plans keep their models, files and reports.
+OUTPUT_SETTING = "spark.helpsift.plans.output"
+
 SCHEMAS = {
     "reviews": EXPORT_SCHEMA,
     "test_reviews": EXPORT_SCHEMA,
@@ -70,5 +73,5 @@ class Tables:
         return self.read("sentiment_lexicon")
 
     def output(self, name: str) -> str:
-        """An unused path in scratch space that ends in ``name``."""
-        return child(scratch_path(self.spark, "output"), name)
+        """A path that ends in ``name``: in the folder of the ``OUTPUT_SETTING``, or else unused in scratch space."""
+        return child(self.spark.conf.get(OUTPUT_SETTING, None) or scratch_path(self.spark, "output"), name)

@@ -183,3 +183,31 @@ SELECT (helpful_vote > 0)::INT AS is_helpful, count(*) AS review_count,
     avg(coalesce(nonzero, 0)) AS avg_nonzero, (SELECT count(*) FROM vocabulary) AS vocabulary_size
 FROM documents LEFT JOIN vectors USING (review_id) GROUP BY is_helpful
 """
+
+
+def text_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how many of the test reviews' words are unknown and how close their wording is to training."""
+    tables = Tables(spark, data_dir)
+    return jobs.detect_text_drift(spark, tables.path("test_reviews"), tables.output("drift"), tables.path("reviews"))
+
+
+TEXT_DRIFT_REPORT_SQL = f"""
+WITH known AS (
+    SELECT term, ln(((SELECT count(*) FROM reviews) + 1) / (count(DISTINCT review_id) + 1)) AS idf, count(*) AS seen
+    FROM (SELECT review_id, unnest({sql.PLAIN_WORDS}) AS term FROM reviews)
+    GROUP BY term HAVING count(DISTINCT review_id) >= 5
+), grouped AS (
+    SELECT unnest([coalesce(strftime(epoch_ms(timestamp_ms), '%Y-%m'), 'unknown'), 'all']) AS review_month,
+        {sql.PLAIN_WORDS} AS words
+    FROM test_reviews
+), counts AS (
+    SELECT review_month, term, count(*) AS n FROM (SELECT review_month, unnest(words) AS term FROM grouped) GROUP BY ALL
+), drift AS (
+    SELECT review_month, coalesce(sum(n) FILTER (idf IS NULL), 0) / sum(n) AS unknown_share,
+        sum(n * idf * seen * idf) / nullif(sqrt(sum((n * idf) ** 2) * (SELECT sum((seen * idf) ** 2) FROM known)), 0)
+            AS centroid_similarity
+    FROM counts LEFT JOIN known USING (term) GROUP BY review_month
+)
+SELECT * FROM (SELECT review_month, count(*) AS review_count, sum(len(words))::BIGINT AS token_count
+               FROM grouped GROUP BY review_month) LEFT JOIN drift USING (review_month)
+"""

@@ -7,13 +7,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helpsift.jobs import evaluation, training
+from helpsift.jobs import ensembles, evaluation, production, scoring, training
 from helpsift.jobs.features import build_feature_table
 from helpsift.models.importance import ranked_coefficients, ranked_split_gains
 from helpsift.models.learners import Boosting, Logistic
 from helpsift.models.model import HelpfulnessModel
-from helpsift.models.recipes import TEXT_RECIPE, TREE_DIMENSIONS, Lookups
+from helpsift.models.recipes import TEXT_RECIPE, TREE_BUCKETS, Lookups
+from helpsift.operators.canonical import LABEL
+from helpsift.operators.scores import PROBABILITY
 from helpsift.plans.tables import Tables
+from helpsift.session import run_concurrently
 from helpsift.sources.files import child
 from helpsift.sources.records import as_frame, read_record
 
@@ -86,7 +89,7 @@ def feature_table_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test set as scored by the production model when it is trained on stored feature tables, TF-IDF included."""
     tables = Tables(spark, data_dir)
     train, test, catalog = tables.output("train"), tables.output("test"), tables.path("products")
-    build_feature_table(spark, tables.path("reviews"), train, catalog)
+    build_feature_table(spark, tables.path("reviews"), train, catalog, buckets=TREE_BUCKETS)
     build_feature_table(spark, tables.path("test_reviews"), test, catalog, weights_from=train)
     return training.train_production_model(spark, train, test, tables.output("training"))
 
@@ -102,6 +105,50 @@ def self_training_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_with_pseudo_labels(spark, unlabelled=paths.pop("test"), **paths)
 
 
+def tuned_production_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reviews as scored by the best fit of a run that tunes, boosts with patience and adds pseudo-labels."""
+    return production.run_production_training(spark, **_paths(Tables(spark, data_dir), "catalog", "lexicon"))
+
+
+def unlabelled_export_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Another shop's reviews with their stand-in labels, as scored by a model that was trained on those and saved."""
+    tables = Tables(spark, data_dir)
+    export, folder, delivery = tables.path("shop_reviews"), tables.output("training"), tables.output("scores")
+    fitted = production.train_on_export(spark, export, folder, tables.path("sentiment_lexicon"))
+    scores = scoring.predict(spark, child(folder, "model"), export, delivery, single_file=False)
+    labels = spark.read.parquet(child(folder, "labels"))
+    splits = fitted.select(F.col("review_id").cast("string"), "split")
+    joined = labels.join(splits, "review_id").join(scores.distinct(), "review_id")
+    return joined.select(F.col("review_id").cast("bigint").alias("id"), "helpful_score", LABEL, "split", PROBABILITY)
+
+
+def raw_text_model_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A checked yes or no for every test review, from a saved pipeline that starts at the raw text."""
+    tables = Tables(spark, data_dir)
+    model = tables.output("model")
+    production.train_text_pipeline(spark, tables.path("reviews"), model, tables.path("stop_words"))
+    return scoring.classify(spark, tables.path("test_reviews"), model, tables.output("submission.csv"))
+
+
+def saved_model_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test set as scored by a saved linear model, a saved boosted model and their weighted vote."""
+    tables, tree_recipe = Tables(spark, data_dir), replace(TEXT_RECIPE, buckets=TREE_BUCKETS)
+    linear, boosted = tables.output("logreg"), tables.output("boosted")
+    run_concurrently(
+        spark,
+        lambda: HelpfulnessModel.fit(tables.texts(), TEXT_RECIPE, _lookups(tables), Logistic()).save(spark, linear),
+        lambda: HelpfulnessModel.fit(tables.texts(), tree_recipe, _lookups(tables), Boosting()).save(spark, boosted),
+    )
+    test, catalog = tables.paths("test_reviews", "products")
+    return ensembles.blend_saved_models(spark, test, linear, boosted, tables.output("ensemble"), catalog)
+
+
+def stacked_ensemble_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold and test scores of a linear and a boosted model, and of the regression that combines them."""
+    scored = ensembles.train_stack(spark, **_paths(Tables(spark, data_dir), "catalog", "lexicon"))
+    return scored.select("side", "review_id", LABEL, "fold", ensembles.LINEAR, ensembles.BOOSTED, PROBABILITY)
+
+
 def logreg_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's eleven metadata features by the size of their coefficients."""
     tables = Tables(spark, data_dir)
@@ -111,7 +158,7 @@ def logreg_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metadata feature's share of the boosted model's split gain, beside that of the text as a whole."""
-    tables, recipe = Tables(spark, data_dir), replace(TEXT_RECIPE, kept_dimensions=TREE_DIMENSIONS)
+    tables, recipe = Tables(spark, data_dir), replace(TEXT_RECIPE, buckets=TREE_BUCKETS)
     model = HelpfulnessModel.fit(tables.texts(), recipe, _lookups(tables), Boosting())
     return as_frame(spark, ranked_split_gains(model), "feature string, importance double, ranking int")
 

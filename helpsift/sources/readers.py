@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpsift.errors import InputError
 from helpsift.operators.canonical import canonical_catalog, canonical_reviews
-from helpsift.operators.columns import drop_leaky_columns, require_columns, resolve_export
+from helpsift.operators.columns import ColumnNames, drop_leaky_columns, require_columns, resolve_export
 from helpsift.operators.joins import lookup_join
 from helpsift.operators.ordered import running_totals
 from helpsift.operators.parsing import catalog_from_lines, reviews_from_lines
@@ -16,6 +16,8 @@ from helpsift.operators.sizing import spread
 from helpsift.sources import files
 from helpsift.sources.scratch import materialize
 
+LINES_PER_STORED_FILE = 200_000
+
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a path names a Parquet file or a folder of them."""
@@ -31,7 +33,7 @@ def read_raw(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame
     """A Parquet table as it is, or the ``line_no`` and ``line`` of JSON-lines files, plain or compressed.
 
     A Parquet table of just those two columns is an archive of such files, and is treated alike.
-    Numbering files takes an extra pass over them; callers that do not need it switch it off.
+    Numbering stores a copy of the lines; callers that do not need it switch it off.
     """
     if is_parquet(spark, path):
         table = spark.read.parquet(path)
@@ -56,9 +58,11 @@ def read_reviews(spark: SparkSession, path: str, text_heavy: bool = False) -> Da
     return reviews_of(spread(raw) if text_heavy and not holds_lines(raw) else raw)
 
 
-def read_without_leaks(spark: SparkSession, path: str) -> DataFrame:
-    """Reviews for a model, from any export, less the columns that are known to give the label away."""
-    return drop_leaky_columns(resolve_export(read_reviews(spark, path, text_heavy=True)))
+def read_without_leaks(spark: SparkSession, path: str, columns: ColumnNames = ColumnNames()) -> DataFrame:
+    """Reviews for a model, from any export, with a true row key and less the columns that give the label away."""
+    raw = read_raw(spark, path)
+    named = columns.applied_to(reviews_from_lines(raw)) if holds_lines(raw) else spread(columns.applied_to(raw))
+    return drop_leaky_columns(resolve_export(canonical_reviews(named)))
 
 
 def read_catalog(spark: SparkSession, path: str | None) -> DataFrame | None:
@@ -100,20 +104,25 @@ def read_submission(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_line_numbers(scan: DataFrame) -> DataFrame:
-    """Number the rows of a file scan from 1, by file name and then by position in the file.
+    """Number the rows of a file scan from 1, by file name and then by position in the file."""
+    return number_located(with_location(scan)).drop("_file")
+
+
+def with_location(scan: DataFrame) -> DataFrame:
+    """Add the ``_file`` that each row of a batch or streaming scan comes from, and the ``_offset`` of its split."""
+    return scan.withColumns({"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")})
+
+
+def number_located(located: DataFrame, per_file: bool = False) -> DataFrame:
+    """Add ``line_no`` to rows ``with_location``, counting through all files or anew in each.
 
-    Each split counts its own rows. Only the splits' sizes are put in order; the rows do not move.
+    The rows are stored as they are read, because a second scan could cut the files at other places. That also
+    spreads a compressed file, which one task must read, over many. Only the splits' sizes are put in order.
     """
     split = ["_file", "_offset"]
-    located = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_offset"),
-        F.monotonically_increasing_id().alias("_serial"),
-    )
-    sizes = located.groupBy(*split).agg(F.count("*").alias("rows"), F.min("_serial").alias("first_serial"))
+    rows = materialize(located.withColumn("_serial", F.monotonically_increasing_id()), "lines", LINES_PER_STORED_FILE)
+    sizes = rows.groupBy(*split).agg(F.count("*").alias("rows"), F.min("_serial").alias("first_serial"))
+    splits = running_totals(sizes, split, ["rows"], ["_file"] if per_file else [])
     shift = F.col("running_rows") - F.col("rows") - F.col("first_serial") + 1
-    splits = running_totals(sizes, split, ["rows"])
-    shifts = splits.select(*split, shift.alias("_shift"))
-    shifted = lookup_join(located, shifts, split, probe=splits, probe_weight="rows")
-    return shifted.withColumn("line_no", F.col("_serial") + F.col("_shift")).drop(*split, "_serial", "_shift")
+    shifted = lookup_join(rows, splits.select(*split, shift.alias("_shift")), split, probe=splits, probe_weight="rows")
+    return shifted.withColumn("line_no", F.col("_serial") + F.col("_shift")).drop("_offset", "_serial", "_shift")

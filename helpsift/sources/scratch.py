@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _folders: dict[tuple[str, str], OwnFolder] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,13 +40,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return child(_scratch_folder(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+def materialize(df: DataFrame, name: str = "table", rows_per_file: int = 0) -> DataFrame:
     """Compute a frame once and continue from the stored copy.
 
     This cuts the lineage like ``checkpoint()``. Being Parquet, the copy also has a measured size
-    for join planning, and later steps read only the columns that they need.
+    for join planning, and later steps read only the columns that they need. ``rows_per_file``
+    lets many tasks read what a single one wrote.
     """
-    return _stored(df, scratch_path(df.sparkSession, name))
+    return _stored(df, scratch_path(df.sparkSession, name), rows_per_file)
 
 
 @contextmanager
@@ -57,6 +60,18 @@ def temporary_table(df: DataFrame, name: str = "table") -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, after the block, all scratch tables that this thread makes in it. Meant for one batch of a stream."""
+    folder = OwnFolder(spark, _scratch_folder(spark), "scope")
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove this application's scratch folders now instead of at its end. Frames that read them become unusable."""
     with _lock:
@@ -65,6 +80,8 @@ def release_scratch(spark: SparkSession) -> None:
 
 
 def _scratch_folder(spark: SparkSession) -> str:
+    if scope := _scope.get():
+        return scope
     with _lock:
         shared = shared_folder(spark)
         key = (spark.sparkContext.applicationId, shared)
@@ -74,6 +91,6 @@ def _scratch_folder(spark: SparkSession) -> str:
         return _folders[key].path
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+def _stored(df: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

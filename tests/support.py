@@ -54,7 +54,10 @@ def read_json(path: Path) -> dict[str, Any]:
 
 
 def read_csv(path: Path) -> list[list[str]]:
-    """The lines of a CSV file, header included."""
+    """The lines of a CSV file, or of a folder's parts in the order of their names, with the header once."""
+    if path.is_dir():
+        parts = [read_csv(part) for part in sorted(path.glob("part-*.csv"))]
+        return [parts[0][0], *(line for part in parts for line in part[1:])]
     with path.open(newline="") as lines:
         return list(csv.reader(lines))
 

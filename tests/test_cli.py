@@ -36,6 +36,11 @@ def test_a_plan_can_be_shown_and_stored(spark, awkward, run, tmp_path, capsys):
     assert "Medium-High" in capsys.readouterr().out and spark.read.parquet(str(tmp_path)).count() == 6
 
 
+def test_a_plan_can_keep_what_it_makes(spark, awkward, run, tmp_path):
+    assert run("run-plan", "--name", "submission_statistics", "--data", awkward.folder, "--output", tmp_path) == 0
+    assert len(list(tmp_path.rglob("statistics.json"))) == 1 and not awkward.output("next").startswith(str(tmp_path))
+
+
 def test_samples_and_folds_can_be_chained(spark, awkward, run, tmp_path):
     assert run("sample-reviews", "--reviews", awkward.path("reviews"), "--output", tmp_path / "few", "--size", 50) == 0
     assert run("assign-folds", "--reviews", tmp_path / "few", "--output", tmp_path / "folds", "--folds", 5) == 0

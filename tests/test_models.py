@@ -23,7 +23,7 @@ from helpsift.models.training import training_set
 from helpsift.sources.readers import read_scores
 from tests.support import read_csv, read_json, roc_area, stored, table
 
-EVERYTHING = replace(TEXT_RECIPE, activity=("user", "product"), buckets=512, kept_dimensions=4)
+EVERYTHING = replace(TEXT_RECIPE, activity=("user", "product"), buckets=512)
 NUMBERS = Recipe(("star_rating", "review_length"))
 FEW_TREES = Boosting(num_leaves=4, learning_rate=0.5, rounds=3, min_leaf_rows=5, validation_share=0.2)
 
@@ -70,8 +70,10 @@ def test_every_odd_review_gets_a_useful_score(scores):
     assert roc_area(scores.is_helpful, scores.probability_helpful) > 0.85
 
 
-def test_the_telling_word_is_among_the_kept_dimensions(model):
-    assert HashingTF(numFeatures=512).indexOf("transfer") in model.encoder.stages[-2].getIndices()
+def test_trees_see_every_number_and_every_bucket(awkward, lookups):
+    trees = HelpfulnessModel.fit(awkward.reviews(), EVERYTHING, lookups, FEW_TREES)
+    assert trees.record["feature_count"] == trees.classifier.numFeatures == 15 + 512
+    assert trees.classifier.featureImportances[15 + HashingTF(numFeatures=512).indexOf("transfer")] > 0
 
 
 def test_a_score_depends_neither_on_votes_nor_on_the_reviews_scored_with_it(awkward, model, scores):

@@ -17,6 +17,7 @@ from helpsift.operators.submissions import choose_scores
     [
         (lambda rows: Boosting(num_leaves=1), "two leaves"),
         (lambda rows: Boosting(early_stopping=True), "validation share"),
+        (lambda rows: Boosting(patience=0), "patience"),
         (lambda rows: PseudoLabelling(confidence=0.5), "confidence"),
         (lambda rows: sample_of_size(rows, -1), "size"),
         (lambda rows: with_split(rows, share=1.5), "between 0 and 1"),

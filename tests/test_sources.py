@@ -25,6 +25,23 @@ def test_lines_are_numbered_in_file_order_across_files_and_splits(spark, tmp_pat
     assert sorted(map(tuple, numbered)) == list(enumerate(lines, start=1))
 
 
+@pytest.mark.parametrize("read", [readers.read_raw, readers.read_submission])
+def test_line_numbers_hold_when_the_scan_parallelism_changes(spark, tmp_path, read):
+    header = "line\n" if read is readers.read_submission else ""
+    (tmp_path / "rows.txt").write_text(header + "".join(f"{number}\n" for number in range(1, 5_001)))
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "4"}):
+        numbered = read(spark, str(tmp_path))
+        spark.conf.set("spark.sql.files.minPartitionNum", "3")
+        assert numbered.filter(F.col("line_no") == F.col("line").cast("int")).count() == 5_000
+
+
+def test_one_large_gzip_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(readers, "spread", lambda rows: rows)
+    monkeypatch.setattr(readers, "LINES_PER_STORED_FILE", 100)
+    (tmp_path / "all.jsonl.gz").write_bytes(gzip.compress(b"{}\n" * 1_600))
+    assert readers.read_raw(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() >= 4
+
+
 def test_a_path_without_data_is_reported(spark, tmp_path):
     with pytest.raises(InputError, match="no data"):
         readers.read_reviews(spark, str(tmp_path / "absent"))

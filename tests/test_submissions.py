@@ -40,9 +40,9 @@ def test_cleaning_keeps_the_order_and_warns_of_what_remains(spark, tmp_path, fil
 
 def test_cleaning_a_cleaned_file_in_place_changes_nothing(spark, tmp_path, file_with):
     path = file_with(REPEATS)
-    jobs.clean_submission(spark, path, path)
+    jobs.clean_submission(spark, path, path, single_file=True)
     once = (tmp_path / "in.csv").read_text()
-    jobs.clean_submission(spark, path, path)
+    jobs.clean_submission(spark, path, path, single_file=True)
     assert (tmp_path / "in.csv").read_text() == once
 
 
