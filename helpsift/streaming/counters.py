@@ -1,8 +1,8 @@
 """Counts per key in Parquet, into which the batches of a stream are upserted exactly once.
 
 Plain Parquet has no MERGE, so the table is never changed in place. A batch is written to a folder that
-the table does not use at present, and takes effect when the small file ``_current.json`` is replaced.
-That file also holds the batch's number, by which a replayed batch is recognised.
+the table does not use at present, and takes effect when its marker appears in ``_batches``. A marker lists
+the table's parts and is never replaced, so nothing depends on the file system renaming atomically.
 """
 
 from __future__ import annotations
@@ -13,22 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpsift.operators.sizing import is_small
-from helpsift.sources.files import child
+from helpsift.errors import InputError
+from helpsift.sources.files import child, exists, matching
 from helpsift.sources.records import Record, read_record, write_record
 from helpsift.sources.sinks import write_table
 
 # A large table is rewritten only once in this many batches; in between, their counts lie beside it.
 BATCHES_PER_REWRITE = 16
 
-_CURRENT = "_current.json"
+_MARKERS = "_batches"
 
 
 def upsert_counts(counts: DataFrame, keys: Sequence[str], path: str, batch_id: int) -> None:
-    """Add a batch's counts, one row per key, to the table: known keys are updated and new ones inserted."""
+    """Add a batch's counts, one row per key, to the table: known keys are updated and new ones inserted.
+
+    Batches are numbered from 0. One that was added before is passed over, and one whose predecessor is missing fails.
+    """
     spark = counts.sparkSession
-    current = read_record(spark, child(path, _CURRENT)) or {"batch_id": -1, "generation": 0, "parts": []}
-    if batch_id <= current["batch_id"]:
+    if exists(spark, _marker(path, batch_id)):
         return
+    current = read_record(spark, _marker(path, batch_id - 1)) if batch_id else {"generation": 0, "parts": []}
+    if current is None:
+        raise InputError(f"{path} has lost the marker of batch {batch_id - 1}; going on would discard its counts")
     generation, parts = current["generation"], current["parts"]
     if parts:
         table = _read_parts(spark, path, current)
@@ -39,18 +45,25 @@ def upsert_counts(counts: DataFrame, keys: Sequence[str], path: str, batch_id: i
     part = child("ab"[generation % 2], str(len(parts)))
     write_table(counts, child(path, part))
     state = {"batch_id": batch_id, "generation": generation, "parts": [*parts, part], "keys": list(keys)}
-    write_record(spark, child(path, _CURRENT), state | {"schema": counts.schema.toDDL()})
+    write_record(spark, _marker(path, batch_id), state | {"schema": counts.schema.toDDL()})
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame | None:
     """The table as of its last complete batch, one row per key; None if it has had none."""
-    current = read_record(spark, child(path, _CURRENT))
-    if current is None:
+    newest_first = reversed(matching(spark, child(path, _MARKERS, "*")))
+    markers = next(filter(None, (matching(spark, child(folder, "*.json")) for folder in newest_first)), None)
+    if markers is None:
         return None
+    current = read_record(spark, markers[-1])
     parts = _read_parts(spark, path, current)
     return parts if len(current["parts"]) == 1 else _summed(parts, current["keys"])
 
 
+def _marker(path: str, batch_id: int) -> str:
+    """Markers are filed by thousands, so that the last one is found without listing them all."""
+    return child(path, _MARKERS, f"{batch_id // 1000:09d}", f"{batch_id:012d}.json")
+
+
 def _read_parts(spark: SparkSession, path: str, current: Record) -> DataFrame:
     return spark.read.schema(current["schema"]).parquet(*(child(path, part) for part in current["parts"]))
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpsift.operators.parsing import LINES_SCHEMA, PARSED_REVIEW_COLUMNS, parse_review_lines
-from helpsift.sources.files import child
+from helpsift.sources.files import child, exists
+from helpsift.sources.readers import number_located, with_location
+from helpsift.sources.records import as_frame
+from helpsift.sources.scratch import scratch_scope
 from helpsift.sources.sinks import MONTH_COLUMNS
 from helpsift.streaming.arrivals import Pace, read_arrivals, run_streams
 
@@ -22,27 +26,44 @@ def ingest_reviews(
 ) -> DataFrame:
     """Add each arriving review line once to the table ``reviews``, and set broken lines aside in ``quarantine``.
 
-    Both are file sinks, whose log of committed files hides whatever a stopped batch left behind.
-
     Args:
         file_format: 'parquet' for files of ``line_no`` and ``line``; 'text' for plain JSON-lines files.
-            Their lines have no number, so they get a ``review_id`` that is a hash of file name and line.
+            Their lines are numbered from 1 in each file, and file and number make up a ``review_id``.
     """
-    source_file = F.col("_metadata.file_path").alias("source_file")
+    table, quarantine = child(output, "reviews"), child(output, "quarantine")
     if file_format == "parquet":
-        schema, key = LINES_SCHEMA, F.col("line_no")
+        lines = with_location(read_arrivals(spark, inbox, LINES_SCHEMA, pace))
+        reviews, broken = _sorted_out(lines, ["line_no"])
+        # A file sink's log of committed files hides whatever a stopped batch left behind.
+        writers = {
+            "reviews": reviews.writeStream.format("parquet").partitionBy(*MONTH_COLUMNS).option("path", table),
+            "quarantine": broken.writeStream.format("parquet").option("path", quarantine),
+        }
     else:
-        schema, key = "line string", F.xxhash64(source_file, "line").alias("review_id")
-    traced = read_arrivals(spark, inbox, schema, pace, file_format).select(key, "line", source_file)
-    parsed = parse_review_lines(traced)
-    reviews = parsed.filter("is_parsed").select(traced.columns[0], *PARSED_REVIEW_COLUMNS)
-    broken = parsed.filter(~F.col("is_parsed")).select(*traced.columns)
-
-    # Nearly all of a live batch belongs to the present month, so rows are written by the task that read them.
-    table = child(output, "reviews")
-    writers = {
-        "reviews": reviews.writeStream.format("parquet").partitionBy(*MONTH_COLUMNS).option("path", table),
-        "quarantine": broken.writeStream.format("parquet").option("path", child(output, "quarantine")),
-    }
+        lines = with_location(read_arrivals(spark, inbox, "line string", pace, "text"))
+        reviews, _ = _keyed_by_file(lines.withColumn("line_no", F.lit(None).cast("bigint")))
+        writers = {"lines": lines.writeStream.foreachBatch(partial(_add_text_batch, table, quarantine))}
     run_streams(writers, output, pace)
+    if not exists(spark, table):
+        return as_frame(spark, [], reviews.schema)
     return spark.read.schema(reviews.schema).parquet(table).select(*reviews.columns)
+
+
+def _add_text_batch(table: str, quarantine: str, batch: DataFrame, batch_id: int) -> None:
+    """Number and store whole files. A batch has partitions of its own, so a replay after a stop replaces itself."""
+    with scratch_scope(batch.sparkSession):
+        reviews, broken = _keyed_by_file(number_located(batch, per_file=True))
+        for rows, path, partitions in ((reviews, table, MONTH_COLUMNS), (broken, quarantine, ())):
+            writer = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy(*partitions, "batch")
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def _keyed_by_file(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return _sorted_out(lines.withColumn("review_id", F.concat_ws(":", "_file", "line_no")), ["review_id", "line_no"])
+
+
+def _sorted_out(lines: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The reviews and the broken lines. Nearly all of a live batch is of one month, so neither is shuffled."""
+    parsed = parse_review_lines(lines.select(*keys, "line", F.col("_file").alias("source_file")))
+    reviews = parsed.filter("is_parsed").select(*keys, *PARSED_REVIEW_COLUMNS)
+    return reviews, parsed.filter(~F.col("is_parsed")).select(*keys, "line", "source_file")

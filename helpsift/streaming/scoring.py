@@ -12,6 +12,7 @@ from helpsift.operators.scores import PROBABILITY
 from helpsift.sources.files import child, exists
 from helpsift.sources.readers import read_catalog
 from helpsift.sources.records import as_frame
+from helpsift.sources.scratch import scratch_scope
 from helpsift.sources.sinks import write_table
 from helpsift.streaming.arrivals import Pace, arriving_reviews, run_streams
 
@@ -32,7 +33,8 @@ def score_arrivals(
     score, table = _scorer(spark, model, catalog), child(output, "scores")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        write_table(score(batch).select(*_KEYS, PROBABILITY), child(table, f"batch={batch_id}"))
+        with scratch_scope(spark):
+            write_table(score(batch).select(*_KEYS, PROBABILITY), child(table, f"batch={batch_id}"))
 
     run_streams({"scores": arriving_reviews(spark, inbox, pace).writeStream.foreachBatch(add_batch)}, output, pace)
     if not exists(spark, table):

@@ -7,13 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from helpsift.errors import InputError
 from helpsift.jobs.features import build_metadata_features
 from helpsift.models.learners import Logistic
 from helpsift.models.linear import LinearModel
 from helpsift.models.model import HelpfulnessModel
 from helpsift.models.recipes import ACTIVITY_RECIPE, Lookups
+from helpsift.operators import dictionary
 from helpsift.operators.history import label_counts
 from helpsift.plans import features, sql
+from helpsift.sources.scratch import shared_folder
 from helpsift.streaming import counters, entity_stats, ingest, monitor, scoring
 from helpsift.streaming.arrivals import Pace
 from tests import made_up
@@ -70,14 +73,21 @@ def test_ingest_neither_loses_nor_doubles_a_line(spark, awkward, deliver, output
     assert (tmp_path / "out" / "reviews" / "year=2023" / "month=1").is_dir()
 
 
-def test_ingest_reads_plain_json_lines_files(spark, output, tmp_path):
-    (tmp_path / "inbox").mkdir()
+def test_ingest_numbers_the_lines_of_plain_files_and_keeps_each_once(spark, output, tmp_path):
+    inbox, review = tmp_path / "inbox", '{"asin": "A", "helpful_vote": "3"}\n'
+    inbox.mkdir()
     # The second line is cut off on purpose.
-    (tmp_path / "inbox" / "monday.jsonl").write_text('{"asin": "A", "helpful_vote": "3"}\n{"asin": \n')
-    (review,) = ingest.ingest_reviews(spark, str(tmp_path / "inbox"), output, "text").collect()
+    (inbox / "monday.jsonl").write_text(review + '{"asin": \n' + review)
+    stop_after_first_write(ingest, "_add_text_batch", lambda: ingest.ingest_reviews(spark, str(inbox), output, "text"))
+    (inbox / "tuesday.jsonl").write_text(review)
+    reviews = ingest.ingest_reviews(spark, str(inbox), output, "text").collect()
+    assert sorted((Path(row.review_id).name, row.line_no, row.asin, row.is_helpful) for row in reviews) == [
+        ("monday.jsonl:1", 1, "A", 1),
+        ("monday.jsonl:3", 3, "A", 1),
+        ("tuesday.jsonl:1", 1, "A", 1),
+    ]
     (broken,) = spark.read.parquet(f"{output}/quarantine").collect()
-    assert (review.asin, review.is_helpful) == ("A", 1) and broken.source_file.endswith("monday.jsonl")
-    assert review.review_id not in (None, broken.review_id)
+    assert broken.line_no == 2 and broken.source_file.endswith("monday.jsonl")
 
 
 def test_a_replayed_batch_is_counted_once_and_the_statistics_serve_test_mode(spark, awkward, deliver, output, tmp_path):
@@ -99,7 +109,29 @@ def test_a_large_counter_table_is_rewritten_rarely_and_stays_exact(spark, tmp_pa
         counters.upsert_counts(batch, ["key"], str(tmp_path), batch_id)
     counts = dict(counters.read_counts(spark, str(tmp_path)).collect())
     assert counts == {None: 6, **{f"only in {batch_id}": 1 for batch_id in range(6)}}
-    assert len(list(tmp_path.glob("*/*/"))) == 4
+    assert len(list(tmp_path.glob("[ab]/*/"))) == 4
+
+
+def test_a_counter_table_that_lost_its_marker_refuses_to_start_anew(spark, tmp_path):
+    batch = frame(spark, "key string, n bigint", [("k", 1)])
+    for batch_id in range(2):
+        counters.upsert_counts(batch, ["key"], str(tmp_path), batch_id)
+    max(tmp_path.glob("_batches/*/*.json")).unlink()
+    with pytest.raises(InputError, match="marker of batch 1"):
+        counters.upsert_counts(batch, ["key"], str(tmp_path), 2)
+    counters.upsert_counts(batch, ["key"], str(tmp_path), 1)
+    assert counters.read_counts(spark, str(tmp_path)).collect() == [("k", 2)]
+
+
+def test_scoring_with_a_long_model_leaves_no_scratch_tables(spark, awkward, deliver, output, monkeypatch):
+    def scratch_tables():
+        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("token-lists-*"))
+
+    monkeypatch.setattr(dictionary, "MAX_INLINE_WORDS", 1)
+    before = scratch_tables()
+    scored = scoring.score_arrivals(spark, deliver("test_reviews", 0), awkward.path("model_weights"), output)
+    assert scored.count() == 50
+    assert scratch_tables() == before
 
 
 def test_a_replayed_batch_is_scored_once(spark, awkward, deliver, output):
