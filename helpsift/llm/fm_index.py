@@ -46,7 +46,7 @@ class FMIndex:
 
 
 class WaveletTree:
-    """A wavelet tree stored as one bit vector per level. It splits by the lowest bit first, so its leaves are sorted."""
+    """A wavelet tree stored as one bit vector per level. It splits by the lowest bit first, which sorts its leaves."""
 
     def __init__(self, symbols: np.ndarray):
         self._levels = []

@@ -70,8 +70,10 @@ class ScoredPage:
             # A form or an oddly named element may well be wrapped around the whole article.
             wraps_article = self._headlined[element] and 2 * prose[element] > prose[self._elements[0]]
             is_page_header = traits.is_header and parent not in in_article and not traits.looks_like_article
-            is_suspect = traits.looks_like_furniture or is_page_header or linked[element] > MENU_LINK_SHARE * sizes[element]
-            if parent in furniture or traits.is_furniture or (is_suspect and (element.tag == "header" or not wraps_article)):
+            is_menu = linked[element] > MENU_LINK_SHARE * sizes[element]
+            is_suspect = traits.looks_like_furniture or is_page_header or is_menu
+            is_excused = wraps_article and element.tag != "header"
+            if parent in furniture or traits.is_furniture or (is_suspect and not is_excused):
                 furniture.add(element)
             elif parent in headers or (traits.is_header and not wraps_article):
                 headers.add(element)
@@ -83,13 +85,15 @@ class ScoredPage:
         scores = Counter()
         for block in self._blocks:
             element, weight = block.element, len(block.text) - block.linked
-            for share in (1.0, *(BARE_TEXT_SHARES if block.tag in CONTAINERS else ANCESTOR_SHARES))[: element.depth + 1]:
+            shares = BARE_TEXT_SHARES if block.tag in CONTAINERS else ANCESTOR_SHARES
+            for share in (1.0, *shares[: element.depth]):
                 scores[element] += share * weight
                 element = element.parent
 
         def score(element: Element) -> float:
             is_headlined = element.parent and self._headlined[element]
-            return scores[element] * HEADLINE_FACTOR ** bool(is_headlined) * ARTICLE_NAME_FACTOR**element.traits.looks_like_article
+            by_name = ARTICLE_NAME_FACTOR if element.traits.looks_like_article else 1
+            return scores[element] * by_name * (HEADLINE_FACTOR if is_headlined else 1)
 
         return self._widened(max(scores, key=score)) if any(scores.values()) else None
 

@@ -63,7 +63,8 @@ def extract_articles(pages: DataFrame, winners: DataFrame | None = None) -> Data
     guided = lookup_join(spread(_hosted(pages)), winners, "host", probe=_hosted(pages))
     article = F.arrow_udf(articles, "struct<text:string,path:string>")("html", "winning_paths")
     by_consensus = F.coalesce(F.array_contains("winning_paths", F.col("article.path")), F.lit(False))
-    return guided.withColumn("article", article).select("page_id", "url", "article.*", by_consensus.alias("by_consensus"))
+    extracted = guided.withColumn("article", article)
+    return extracted.select("page_id", "url", "article.*", by_consensus.alias("by_consensus"))
 
 
 def _hosted(pages: DataFrame) -> DataFrame:

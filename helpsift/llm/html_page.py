@@ -11,14 +11,17 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that can hold an article, or a menu.
 CONTAINERS = frozenset("div section article main td ul ol table center form header footer nav aside".split())
 BLOCKS = CONTAINERS | HEADINGS | frozenset(
-    "p li dl dt dd tr th caption blockquote pre figure figcaption address details summary fieldset hgroup menu dialog".split()
+    """p li dl dt dd tr th caption blockquote pre figure figcaption address details summary fieldset hgroup
+    menu dialog""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is neither markup nor shown as text.
 UNPARSED = ("script", "style", "title", "textarea", "noscript", "iframe", "noembed", "noframes")
 
 # Furniture is whatever surrounds an article. It is known by its tag, or by a word in its class, id or role.
-FURNITURE_TAGS = frozenset("nav aside footer menu dialog button select label svg template object video audio canvas".split())
+FURNITURE_TAGS = frozenset(
+    "nav aside footer menu dialog button select label svg template object video audio canvas".split()
+)
 FURNITURE_WORDS = frozenset(
     """ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner
     nav navbar navigation menu menubar topbar toolbar breadcrumb breadcrumbs crumbs pagination pager search skip
@@ -30,12 +33,21 @@ HEADER_WORDS = frozenset({"header", "head"})
 ARTICLE_WORDS = frozenset("article articlebody main content post entry story".split())
 
 # The open elements that a start tag ends, if they are the innermost.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 # Containers nested deeper than this keep their text but are not named by a path.
 _MAX_PATH_DEPTH = 40
 
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*+>?)""",
+    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
+    r"|!--(?:-?>|.*?(?:-->|\Z))"
+    r"|[!?/][^>]*+>?)",
     re.DOTALL,
 )
 _UNPARSED_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in UNPARSED}

@@ -11,7 +11,6 @@ Two documents that share a long enough passage pick the same excerpts from it, a
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,7 +106,8 @@ def _paragraph_links(texts: DataFrame, units: DataFrame, settings: DedupSettings
     paragraphs = stored(first_places.select("id", "first.*"), "paragraphs")
     entries = paragraphs.select("id", F.explode("bands").alias("bucket"))
     buckets = stored(entries.groupBy("bucket").count().filter(F.col("count") > 1), "buckets")
-    colliding = stored(lookup_join(entries, buckets, "bucket", "inner", probe=buckets, probe_weight="count"), "colliding")
+    colliding = lookup_join(entries, buckets, "bucket", "inner", probe=buckets, probe_weight="count")
+    colliding = stored(colliding, "colliding")
 
     is_crowded = F.col("count") > settings.crowd_size
     candidates = paragraphs.join(colliding.groupBy("id").agg(F.max(is_crowded).alias("is_crowded")), "id")

@@ -50,7 +50,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOST_RULE_VERDICTS_SQL = """
 WITH rules(verdict, host, path) AS (
-    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'),
+           ('allow', 'org', '/fr/')
 ), urls AS (
     SELECT row_number() OVER () AS position, page_id,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),

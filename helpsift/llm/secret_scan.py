@@ -16,9 +16,9 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpsift.functions.arrays import let
+from helpsift.functions.arrays import let, running
 from helpsift.llm.corpus import keyed_rows, stored, whole_text
-from helpsift.llm.spans import rewritten_rows, running
+from helpsift.llm.spans import rewritten_rows
 from helpsift.llm.trigram_query import ANY_TEXT, TrigramQuery, trigram_query
 from helpsift.operators.joins import lookup_join
 
@@ -106,10 +106,8 @@ def _scanned(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | No
 
     def verified(number: int, text: Column) -> Column:
         is_candidate = F.array_contains("rules", number) if number in queries else F.lit(True)
-        return F.when(F.coalesce(is_candidate, F.lit(False)) & text.rlike(rules[number].pattern), matches(number, text))
-
-    def matches(number: int, text: Column) -> Column:
-        return _matches(text, rules[number], number)
+        is_matched = F.coalesce(is_candidate, F.lit(False)) & text.rlike(rules[number].pattern)
+        return F.when(is_matched, _matches(text, rules[number], number))
 
     found = let(whole_text("row.text"), lambda text: F.array(*(verified(number, text) for number in derived)))
     ordered = F.sort_array(F.flatten(F.array_compact(found)))

@@ -10,7 +10,7 @@ from helpsift.operators.joins import lookup_join
 
 
 def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The distinct rows of ``pairs`` whose sets ``id`` and ``other`` have a Jaccard similarity of the threshold or more."""
+    """The distinct rows of ``pairs`` whose sets ``id`` and ``other`` have at least this Jaccard similarity."""
     pairs = stored(pairs.distinct(), "pairs")
     others = sets.select(F.col("id").alias("other"), F.col("shingles").alias("other_shingles"))
     both = lookup_join(lookup_join(pairs, sets.select("id", "shingles"), "id"), others, "other", probe=pairs)
@@ -73,7 +73,8 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     in_set = Window.partitionBy("id")
     rest = F.col("size") + 1 - F.row_number().over(in_set.orderBy("count", "shingle"))
     typicality = F.pow(F.sum("count").over(in_set), 2) / F.col("size")
-    ranked = counted.select("id", "shingle", F.struct("size", rest.alias("rest")).alias("shape"), typicality.alias("typicality"))
+    shape = F.struct("size", rest.alias("rest"))
+    ranked = counted.select("id", "shingle", shape.alias("shape"), typicality.alias("typicality"))
     return stored(ranked.filter(F.col("shape.rest") / F.col("shape.size") >= threshold), "prefixes")
 
 

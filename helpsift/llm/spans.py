@@ -5,12 +5,10 @@ All of this is built from Spark's own functions and takes at most n log n steps
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpsift.functions.arrays import let, positions
+from helpsift.functions.arrays import let, positions, running
 from helpsift.llm.corpus import keyed_rows, stored, whole_text
 from helpsift.operators.joins import lookup_join
 
@@ -25,19 +23,6 @@ def span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
 
-def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sums or maxima of an array of integers that are not negative, by doubling the reach in each step."""
-
-    def widen(so_far: Column, reach: Column) -> Column:
-        return F.transform(so_far, lambda value, at: combine(value, F.coalesce(F.get(so_far, at - reach), F.lit(0))))
-
-    def scan(bound: Column) -> Column:
-        reaches = F.filter(F.lit([1 << power for power in range(31)]), lambda reach: reach < F.size(bound))
-        return F.aggregate(reaches, bound.cast("array<int>"), widen)
-
-    return let(numbers, scan)
-
-
 def merged(spans: Column) -> Column:
     """The spans in order, with those that overlap or touch joined into one."""
 

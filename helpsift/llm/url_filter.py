@@ -102,7 +102,8 @@ def judge_urls(pages: DataFrame, host_rules: Sequence[HostRule], mined_rules: Da
     stay, other columns are ignored, and an empty table gives an empty result.
     """
     url = whole_text("url")
-    urls = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), url_tokens(url).alias("tokens"))
+    parts = host_of(url).alias("host"), path_of(url).alias("path"), url_tokens(url).alias("tokens")
+    urls = pages.select("page_id", *parts)
     token_sets = stored(urls.groupBy("tokens").count(), "token-sets")
     strongest = F.max(F.struct("rule.confidence", "rule.support", "rule.items")).alias("mined")
     blocked = stored(_matches(token_sets, mined_rules).groupBy("tokens").agg(strongest), "blocked-token-sets")

@@ -48,7 +48,8 @@ def odd_rows(text: str, first_id: int = 9000) -> list[tuple[int | None, str | No
 
 def stored_rows(folder: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a table of a data folder, read without Spark."""
-    return [tuple(row.values()) for row in pq.read_table(Path(folder, f"{name}.parquet"), columns=list(columns)).to_pylist()]
+    rows = pq.read_table(Path(folder, f"{name}.parquet"), columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def tuples(df: DataFrame, *columns: str) -> Counter:

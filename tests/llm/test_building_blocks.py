@@ -58,7 +58,10 @@ def test_the_fm_index_locates_every_occurrence(text, phrases, sample_step):
     rows = np.array([[PADDING] * (4 - len(phrase)) + phrase for phrase in phrases])
     found = zip(*FMIndex(np.array(text), sample_step).find(rows), strict=True)
     assert sorted(found) == [
-        (row, at) for row, phrase in enumerate(phrases) for at in range(len(text)) if text[at : at + len(phrase)] == phrase
+        (row, at)
+        for row, phrase in enumerate(phrases)
+        for at in range(len(text))
+        if text[at : at + len(phrase)] == phrase
     ]
 
 
@@ -70,7 +73,7 @@ def test_the_trie_finds_every_key_within_its_limit(data):
     limits = np.minimum(np.arange(len(text)) // 5 * 5 + 5, len(text))
     matches = DoubleArrayTrie({key: value for value, key in enumerate(keys)}).matches(np.array(list(text)), limits)
     assert sorted(pair for starts, values in matches for pair in zip(starts, values, strict=True)) == [
-        (at, value) for at in range(len(text)) for value, key in enumerate(keys) if text[at : limits[at]].startswith(key)
+        (at, value) for at in range(len(text)) for value, key in enumerate(keys) if text.startswith(key, at, limits[at])
     ]
 
 

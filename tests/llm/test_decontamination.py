@@ -46,7 +46,8 @@ def test_odd_documents_and_items_in_one_block_or_many(spark, block_bytes):
     items += [(4, None), (5, "..."), (6, "la " * 12), (6, "la " * 12)]
     texts = [" ".join(long[:9]), " ".join(long[9:14]), "Ü " + "\n- ".join(long + other) + " end", "la " * 50_000]
     rows = [*enumerate(texts), *odd_rows(" ".join(prose(3, 20) + long[3:15]))]
-    docs, benchmark, expected = documents(spark, rows).coalesce(1), frame(spark, ITEMS, items), list(plain_overlaps(rows, items))
+    docs, benchmark = documents(spark, rows).coalesce(1), frame(spark, ITEMS, items)
+    expected = list(plain_overlaps(rows, items))
 
     found = find_overlaps(docs, benchmark, block_bytes=block_bytes).collect()
     assert Counter((row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids)) for row in found) == Counter(expected)
@@ -56,7 +57,8 @@ def test_odd_documents_and_items_in_one_block_or_many(spark, block_bytes):
 
 
 def test_overlaps_are_cut_out(spark):
-    docs = frame(spark, "doc_id bigint, text string, n_chars bigint", [(1, "Où? The answer, is 42. Fin", 26), (2, None, None)])
+    rows = [(1, "Où? The answer, is 42. Fin", 26), (2, None, None)]
+    docs = frame(spark, "doc_id bigint, text string, n_chars bigint", rows)
     cut = remove_overlaps(docs, frame(spark, ITEMS, [(1, "the answer is 42")]))
     assert sorted(cut.collect()) == [(1, "Où? Fin", 7, [(4, 23)]), (2, None, None, [])]
 

@@ -19,22 +19,28 @@ ONE, TWO = "The first paragraph tells, at some length, what has happened here.",
 BODY, ARTICLE = f"<p>{ONE}</p><p>{TWO}</p>", f"Title {ONE} {TWO}"
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(5))
 CHATTER = "<p>A reader has a great deal to say about all of this, and says it here.</p>"
+SOUP = '<div> </div> <p> </p> <h1> <ul> <li> <td> <nav> </nav> <article> <a/href> <!-- <script> < > = " text &#'.split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><p>Motto</p></header><nav>{LINKS}</nav><main><article><header><h1>Title</h1>"
     f"<p>By someone</p></header>{BODY}<footer>Tags</footer></article><section id=comments><article>{CHATTER * 9}"
     f"</article></section></main><aside>{CHATTER}</aside><footer>Imprint</footer>",
-    "named divisions": f'<div class="cookieBanner">{CHATTER}</div><div class="page has-sidebar"><div class="post post-12">'
+    "named divisions": f'<div class="cookieBanner">{CHATTER}</div><div class="page has-sidebar">'
+    '<div class="post post-12">'
     f'<h1>Title</h1><div class="text"><p>{ONE}</p><div class="ad-slot">Buy now</div><p>{TWO}</p></div>'
     f'<div class="comment-list">{CHATTER * 5}</div></div><div id="sidebar">{CHATTER}</div></div>',
-    "meaningless names": f'<div class="c1"><ul>{LINKS}</ul></div><div class="c2"><h1>Title</h1>{BODY}<ul>{LINKS}</ul></div>'
+    "meaningless names": f'<div class="c1"><ul>{LINKS}</ul></div>'
+    f'<div class="c2"><h1>Title</h1>{BODY}<ul>{LINKS}</ul></div>'
     f'<div class="c3">{f"<div class=c4>{CHATTER}</div>" * 4}</div><div class="c5">All rights reserved.</div>',
-    "bare divisions": f"<div>We use cookies.</div><div><h1>Title</h1><div>{ONE}</div><div>{TWO}</div></div><div>Imprint</div>",
+    "bare divisions": f"<div>We use cookies.</div><div><h1>Title</h1><div>{ONE}</div><div>{TWO}</div></div>"
+    "<div>Imprint</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h2>Title</h2>{ONE}<br><br>{TWO}<tr><td>Imprint</table>",
-    "inside a form": f'<form><div class="menu">{LINKS}</div><div><h1>Title</h1>{BODY}</div></form><form>{CHATTER}</form>',
+    "inside a form": f'<form><div class="menu">{LINKS}</div><div><h1>Title</h1>{BODY}</div></form>'
+    f"<form>{CHATTER}</form>",
     "sections": f"<div><h2>Title</h2><section><p>{ONE}</section><section><p>{TWO}</section></div><div>Imprint</div>",
     "no container": f"<nav>{LINKS}</nav><h1>Title</h1>{BODY}<p hidden>Unseen</p><footer>Imprint",
-    "misleading wrapper": f'<div class="layout-sidebar"><div><h1><a href=/>Title</a></h1>{BODY}</div><aside>Beside</aside></div>',
+    "misleading wrapper": f'<div class="layout-sidebar"><div><h1><a href=/>Title</a></h1>{BODY}</div>'
+    "<aside>Beside</aside></div>",
 }
 
 
@@ -60,7 +66,7 @@ def test_markup_becomes_text(html, text):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<div> </div> <p> </p> <h1> <ul> <li> <td> <nav> </nav> <article> <a\thref> <!-- <script> < > = \" text &#".split(" "))))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_parses(parts):
     text, _ = ScoredPage("".join(parts)).article()
     assert text == " ".join(text.split())
@@ -72,7 +78,8 @@ def test_the_host_outvotes_a_misleading_page(spark, as_if_large):
 
     misleading = page(99, "<p>Brief.</p>", 9)
     rows = [(number, f"http://Big.test/{number}", page(number, BODY, 1)) for number in range(30)]
-    rows += [(30, "https://big.test/", misleading), (31, "http://big.test/", LAYOUTS["semantic"]), (32, "http://lone.test/", misleading)]
+    rows += [(30, "https://big.test/", misleading), (31, "http://big.test/", LAYOUTS["semantic"])]
+    rows += [(32, "http://lone.test/", misleading)]
     found = {row.page_id: row for row in extract_articles(frame(spark, PAGES, rows)).collect()}
     assert (found[30].text, found[30].by_consensus) == ("Brief.", True)
     assert (found[31].text, found[31].by_consensus) == (ARTICLE, False)

@@ -43,7 +43,8 @@ def test_likeness_falls_as_texts_drift_apart(spark, lexicon):
 
     texts = [" ".join(text) for number in range(20) for text in variants(CORPUS[number], CORPUS[number + 20])]
     prints = fingerprints(spark, lexicon, texts)
-    pairs = frame(spark, "step int, one string, other string", [(at % 5, prints[at - at % 5], prints[at]) for at in range(100)])
+    compared = [(at % 5, prints[at - at % 5], prints[at]) for at in range(100)]
+    pairs = frame(spark, "step int, one string, other string", compared)
     means = pairs.groupBy("step").agg(F.avg(likeness(F.col("one"), F.col("other")))).orderBy("step").collect()
     same, noisy, touched, rewritten, unrelated = (mean for _, mean in means)
     assert same == noisy == 1 > touched > 0.5 > rewritten > 0.05 > unrelated

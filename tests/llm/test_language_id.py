@@ -29,7 +29,8 @@ def plain_profile(text, size):
 
 @pytest.fixture(scope="module")
 def lessons(spark):
-    rows = [(1, text, lang) for lang, text in LESSONS.items()] + [(2, "unlabelled", None), (None, None, "xx"), (3, "1", "yy")]
+    rows = [(1, text, lang) for lang, text in LESSONS.items()]
+    rows += [(2, "unlabelled", None), (None, None, "xx"), (3, "1", "yy")]
     return with_clashing_columns(frame(spark, LABELLED, rows))
 
 
@@ -43,7 +44,8 @@ def test_held_out_documents_are_identified(spark, sample):
 
 def test_held_out_labels_teach_nothing(spark, tmp_path):
     held_out = {number for number in range(20) if zlib.crc32(str(number).encode()) % 4 == 2}
-    rows = [(number, LESSONS["de" if number in held_out else "en"], "de" if number in held_out else "en") for number in range(20)]
+    languages = {number: "de" if number in held_out else "en" for number in range(20)}
+    rows = [(number, LESSONS[lang], lang) for number, lang in languages.items()]
     stored(frame(spark, LABELLED, rows), tmp_path / "documents.parquet")
     assert held_out and tuples(queries.language_predictions(spark, str(tmp_path)), "lang_pred") == {("en",): 20}
 
@@ -62,11 +64,13 @@ def test_the_score_is_the_out_of_place_distance(spark, lessons):
     texts = ["THEN the brother", "Über die Wälder", "холодный лес", "x", "東京", "the " * 50_000]
     identifier = LanguageIdentifier(learn_profiles(lessons, 60), text_profile_size=20)
     assert applied(spark, identifier.identify(F.col("value")), texts) == list(map(nearest, texts))
-    assert applied(spark, identifier.identify(F.col("value")), [None, "", "12 ?", "\u0301"]) == [{"lang": "und", "score": 0}] * 4
+    letterless = [None, "", "12 ?", "́"]
+    assert applied(spark, identifier.identify(F.col("value")), letterless) == [{"lang": "und", "score": 0}] * 4
 
 
 def test_only_texts_that_fit_no_language_are_rejected(spark, lessons):
-    docs = documents(spark, [(1, "東京都"), (2, "лес"), (3, "12345"), *odd_rows("Another winter")[:4], (4, "one"), (4, "one")])
+    rows = [(1, "東京都"), (2, "лес"), (3, "12345"), *odd_rows("Another winter")[:4], (4, "one"), (4, "one")]
+    docs = documents(spark, rows)
     kept = LanguageIdentifier(learn_profiles(lessons)).keep_identified(docs)
     assert kept.dtypes == docs.dtypes and tuples(kept, "doc_id") == {(2,): 1, (4,): 2}
 

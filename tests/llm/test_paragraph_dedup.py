@@ -10,12 +10,24 @@ import pytest
 from helpsift.llm import queries
 from helpsift.llm.paragraph_dedup import DedupSettings, remove_repeated_text, tune_bands
 from helpsift.llm.set_join import crowd_links
-from tests.llm.support import WORD, documents, fold_case, odd_rows, prose, smallest_reachable, stored_rows, tuples, windows, words
+from tests.llm.support import (
+    WORD,
+    documents,
+    fold_case,
+    odd_rows,
+    prose,
+    smallest_reachable,
+    stored_rows,
+    tuples,
+    windows,
+    words,
+)
 from tests.support import frame
 
 
 def similar_pairs(sets):
-    return [(one, other) for one, other in combinations(sets, 2) if len(sets[one] & sets[other]) / len(sets[one] | sets[other]) >= 0.8]
+    pairs = combinations(sets.items(), 2)
+    return [(one, other) for (one, left), (other, right) in pairs if len(left & right) / len(left | right) >= 0.8]
 
 
 def edited(tokens, draw, edits):
@@ -48,7 +60,8 @@ def test_near_copied_paragraphs_go_as_by_all_pairs(spark, as_if_large, crowd_siz
 def test_a_crowd_without_its_original_loses_no_link(spark):
     draw = random.Random(3)
     sets = {number: set(draw.sample(range(40), draw.randint(30, 37))) | {100 + number % 70} for number in range(150)}
-    links = crowd_links(frame(spark, "id long, shingles array<long>", [(key, list(value)) for key, value in sets.items()]), 0.8)
+    rows = [(key, list(value)) for key, value in sets.items()]
+    links = crowd_links(frame(spark, "id long, shingles array<long>", rows), 0.8)
     expected = smallest_reachable(sets, similar_pairs(sets))
     assert smallest_reachable(sets, links.collect()) == expected and 1 < len(set(expected.values())) < 100
 
@@ -60,7 +73,11 @@ def test_the_sample_loses_its_repeated_passages_and_nothing_of_its_own(spark, sa
     for doc_id, text in rows:
         result, tokens, starts = found[doc_id], words(text), [match.start() for match in WORD.finditer(fold_case(text))]
         repeats = {
-            length: [at for at, run in enumerate(windows(tokens, length)) if first_with[length].setdefault(hash(run), doc_id) != doc_id]
+            length: [
+                at
+                for at, run in enumerate(windows(tokens, length))
+                if first_with[length].setdefault(hash(run), doc_id) != doc_id
+            ]
             for length in (12, 50)
         }
         gone = {at for cut in result.removed_spans for at in range(cut.start, cut.end)}
@@ -74,7 +91,7 @@ def test_the_sample_loses_its_repeated_passages_and_nothing_of_its_own(spark, sa
 
 def test_a_passage_inside_other_paragraphs_and_odd_rows(spark):
     passage, twice = " ".join(prose(1, 50)), " ".join(prose(2, 60))
-    hosts = [(number, f"{' '.join(prose(number, 80))} {passage} {' '.join(prose(-number * 7, 80))}") for number in range(10, 14)]
+    hosts = [(number, " ".join([*prose(number, 80), passage, *prose(number * 7, 80)])) for number in range(10, 14)]
     rows = [*hosts, (20, f"{twice}\n{twice}"), (21, "la " * 20_000), *odd_rows(" ".join(prose(3, 45)))]
     docs = documents(spark, rows)
     cleaned = remove_repeated_text(docs)
@@ -83,7 +100,8 @@ def test_a_passage_inside_other_paragraphs_and_odd_rows(spark):
     found = cleaned.collect()
     changed = {row.doc_id: row for row in found if row.removed_spans}
     assert set(changed) == {11, 12, 13, None} and changed[None].text == ""
-    assert Counter((row.doc_id, row.text) for row in found if not row.removed_spans) == Counter(row for row in rows if row[0] not in changed)
+    untouched = Counter((row.doc_id, row.text) for row in found if not row.removed_spans)
+    assert untouched == Counter(row for row in rows if row[0] not in changed)
     for number, text in hosts[1:]:
         (cut,) = changed[number].removed_spans
         assert text[cut.start : cut.end].strip() in passage and len(re.findall(" ", text[cut.start : cut.end])) >= 40

@@ -9,12 +9,27 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from helpsift.llm import queries
-from helpsift.llm.pieces import DEFAULT_MODEL, FALLBACK_PENALTY, Piece, PieceCodec, encode_documents, load_codec, read_pieces
+from helpsift.llm.pieces import (
+    DEFAULT_MODEL,
+    FALLBACK_PENALTY,
+    Piece,
+    PieceCodec,
+    encode_documents,
+    load_codec,
+    read_pieces,
+)
 from tests.llm.support import ODD_TEXTS, documents, odd_rows, stored_rows
 from tests.support import applied, physical_plan
 
 BYTE_PIECES = [Piece(f"<0x{byte:02X}>", kind="byte") for byte in range(256)]
-TEXTS = ["Hello world", "  two  spaces   ", "tab\tand\nline", "naïve 東京 𓀀 👩‍🔬", "<s> <0x41> </s>", "internationalisation" * 9]
+TEXTS = [
+    "Hello world",
+    "  two  spaces   ",
+    "tab\tand\nline",
+    "naïve 東京 𓀀 👩‍🔬",
+    "<s> <0x41> </s>",
+    "internationalisation" * 9,
+]
 
 
 @pytest.fixture(scope="module")
@@ -65,12 +80,14 @@ def test_odd_ids_decode(spark, model, codec):
 def test_the_search_is_not_greedy_and_pieces_may_span_words(spark):
     pieces = [Piece("abc", -9), Piece("ab", -1), Piece("cd", -1), Piece("d", -1), Piece("cd▁ab", -1), Piece("▁", -1)]
     small = PieceCodec(pieces + BYTE_PIECES, leading_space=False)
-    assert applied(spark, small.encode(F.col("value")), ["abcd", "abcd ab", "dé"]) == [[1, 2], [1, 4], [3, 6 + 0xC3, 6 + 0xA9]]
+    encoded = applied(spark, small.encode(F.col("value")), ["abcd", "abcd ab", "dé"])
+    assert encoded == [[1, 2], [1, 4], [3, 6 + 0xC3, 6 + 0xA9]]
 
 
 def test_every_row_is_encoded_without_a_shuffle(spark, codec):
     rows = odd_rows("Hello world")
     encoded = encode_documents(documents(spark, rows), codec)
-    assert [(row.doc_id, row.n_tokens > 0) for row in encoded.collect()] == [(doc_id, bool(text)) for doc_id, text in rows]
+    has_tokens = [(row.doc_id, row.n_tokens > 0) for row in encoded.collect()]
+    assert has_tokens == [(doc_id, bool(text)) for doc_id, text in rows]
     assert "Exchange" not in physical_plan(encoded)
     assert encode_documents(documents(spark, []), codec).count() == 0

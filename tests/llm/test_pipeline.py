@@ -25,7 +25,8 @@ def write_corpus(spark, folder, texts, question):
 def test_each_stage_makes_its_own_decision(spark, tmp_path):
     clean, other, question = (" ".join(prose(seed, length)) for seed, length in enumerate([3000, 40, 15]))
     # The password is made up for the test.
-    texts = [(1, clean), (1, clean), (2, clean), (3, f"{clean} more"), (4, f"{other} {question}"), (5, "w é password = made-up")]
+    texts = [(1, clean), (1, clean), (2, clean), (3, f"{clean} more"), (4, f"{other} {question}")]
+    texts += [(5, "w é password = made-up")]
     folder = write_corpus(spark, tmp_path, [*texts, (6, None), (7, "123 456"), (8, "東京都"), (9, other[:90])], question)
 
     docs, kept = spark.read.parquet(f"{folder}/documents.parquet"), []

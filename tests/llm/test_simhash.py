@@ -41,7 +41,8 @@ def test_meeting_in_the_middle_loses_and_invents_no_link(spark, distance):
         for _ in range(6):
             values.add(value := value ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 5))))
     signed = {value - (value >> 63 << 64): value for value in values}
-    close = [(one, other) for one, other in combinations(signed, 2) if (signed[one] ^ signed[other]).bit_count() <= distance]
+    pairs = combinations(signed, 2)
+    close = [(one, other) for one, other in pairs if (signed[one] ^ signed[other]).bit_count() <= distance]
     links = link_fingerprints(frame(spark, "fingerprint long", zip(signed)), distance).collect()
     assert smallest_reachable(signed, links) == smallest_reachable(signed, close)
 

@@ -37,14 +37,15 @@ def assert_host_rules_match_sql(spark, folder):
     verdicts = queries.url_verdicts(spark, folder)
     assert set(tuples(verdicts, "verdict")) <= {("allow",), ("block",)}
     listed = F.when(F.col("rule").isNotNull(), F.col("verdict")).alias("verdict")
-    assert_matches_sql(verdicts.select("page_id", "host", "path", "rule", listed), queries.HOST_RULE_VERDICTS_SQL, folder)
+    by_host_rules = verdicts.select("page_id", "host", "path", "rule", listed)
+    assert_matches_sql(by_host_rules, queries.HOST_RULE_VERDICTS_SQL, folder)
 
 
 def test_host_rules_on_the_sample(spark, sample):
     assert_host_rules_match_sql(spark, sample.folder)
 
 
-@pytest.mark.parametrize("rows", [[], [*enumerate(ODD_URLS), (3, ODD_URLS[3]), (None, ODD_URLS[3])]], ids=["empty", "odd"])
+@pytest.mark.parametrize("rows", [[], [*enumerate(ODD_URLS), (3, ODD_URLS[3]), (None, ODD_URLS[3])]], ids=len)
 def test_host_rules_on_odd_tables(spark, tmp_path, rows):
     stored(with_clashing_columns(frame(spark, PAGES, rows)).drop("host", "path"), tmp_path / "pages.parquet")
     labels = [(page_id, None, page_id and page_id % 2) for page_id, _ in rows]
@@ -72,8 +73,14 @@ def test_mined_rules_are_the_minimal_strong_combinations(spark, as_if_large):
 
     urls = ["http://new.test/B/z/A", "http://a.test/b", "http://safe.test/a/b", None]
     pages = with_clashing_columns(frame(spark, PAGES, enumerate(urls)))
-    assert tuples(judge_urls(pages, [HostRule("allow", "safe.test")], rules), "page_id", "rule", "verdict", "mined_rule") == Counter(
-        [(0, None, "block", "path:a path:b"), (1, None, "allow", None), (2, "safe.test/", "allow", "path:a path:b"), (3, None, "allow", None)]
+    judged = judge_urls(pages, [HostRule("allow", "safe.test")], rules)
+    assert tuples(judged, "page_id", "rule", "verdict", "mined_rule") == Counter(
+        [
+            (0, None, "block", "path:a path:b"),
+            (1, None, "allow", None),
+            (2, "safe.test/", "allow", "path:a path:b"),
+            (3, None, "allow", None),
+        ]
     )
 
 
