@@ -13,16 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpsift.functions.arrays import count_where, let, where_matched
+from helpsift.errors import InputError
+from helpsift.functions.arrays import count_where, let
+from helpsift.functions.numbers import flag
 from helpsift.llm.corpus import stored, whole_text
 from helpsift.operators.dictionary import Dictionary
 from helpsift.operators.sizing import spread
 
 # Terms in at most about a fifth of the documents and in at least one in 400.
 IDF_BAND = (1.5, 6.0)
-SUBSETS = 24
-# Each subset holds this share of what the one before it holds; the last of 24 has one term in 212.
-THINNING = 0.8
+SUBSETS = 48
+# Each subset holds this share of what the one before it holds; the last of 48 has one term in 269.
+THINNING = 0.89
 MIN_TERMS = 5
 
 _SEPARATOR = ":"
@@ -45,7 +47,7 @@ class Fingerprinter:
 
     Args:
         lexicon: The result of ``learn_lexicon``.
-        subsets: The number of random subsets.
+        subsets: The number of random subsets, at most 63.
         thinning: The share of the lexicon in the first subset; the k-th has that share to the power k.
         min_terms: A text with fewer lexicon terms is signed by all its terms, lest all such texts look alike.
         seed: Fixes the subsets.
@@ -59,10 +61,12 @@ class Fingerprinter:
         min_terms: int = MIN_TERMS,
         seed: int = 0,
     ):
-        self._lexicon = Dictionary(lexicon.select("term", F.lit(True)))
+        if not (0 < subsets < 64 and 0 < thinning < 1):
+            raise InputError("there must be 1 to 63 subsets, and their thinning must lie between 0 and 1")
         # A term is in a subset if its hash, a signed long, lies below the subset's limit.
         self._limits = [int((thinning**power - 0.5) * 2**64) for power in range(1, subsets + 1)]
         self._min_terms, self._seed = min_terms, seed
+        self._lexicon = Dictionary(lexicon.select("term", self._subsets_of(F.col("term"))))
 
     def with_fingerprint(self, docs: DataFrame, text: str = "text", output: str = "fingerprint") -> DataFrame:
         """Add, or replace, a column with the signature of the whole lexicon and of each subset, joined by colons.
@@ -70,20 +74,29 @@ class Fingerprinter:
         A subset that holds no term of the text has an empty signature. Every row is kept. A fingerprint depends
         only on the set of terms, so equal texts have equal ones, as have null texts and texts without a term.
         """
-        rows = docs.select(F.struct("*").alias("row"), _distinct_terms(whole_text(text)).alias("terms"))
-        marked = self._lexicon.look_up(rows, "terms", "listed")
-        listed = where_matched(F.col("terms"), F.col("listed"))
-        chosen = let(listed, lambda kept: F.when(F.size(kept) >= self._min_terms, kept).otherwise(F.col("terms")))
-        signed = marked.select("row", let(F.sort_array(chosen), self._signatures).alias("signatures"))
+        rows = docs.select(F.struct("*").alias("row"), F.sort_array(_distinct_terms(whole_text(text))).alias("terms"))
+        marked = self._lexicon.look_up(rows, "terms", "subsets")
+        listed = F.filter(F.arrays_zip("terms", "subsets"), lambda entry: entry["subsets"].isNotNull())
+        every = F.arrays_zip("terms", F.transform("terms", lambda term: self._subsets_of(term)).alias("subsets"))
+        chosen = let(listed, lambda kept: F.when(F.size(kept) >= self._min_terms, kept).otherwise(every))
+        signed = marked.select("row", let(chosen, self._signatures).alias("signatures"))
         return signed.select(F.col("row").withField(output, F.col("signatures")).alias("row")).select("row.*")
 
-    def _signatures(self, terms: Column) -> Column:
-        def of_subset(limit: Column, number: Column) -> Column:
-            members = F.filter(terms, lambda term: F.xxhash64(number + self._seed * len(self._limits), term) < limit)
-            return let(F.array_join(members, " "), lambda line: F.when(line != "", F.hex(F.xxhash64(line))))
-
-        of_subsets = F.array_join(F.transform(F.lit(self._limits).cast("array<long>"), of_subset), _SEPARATOR, "")
-        return F.concat_ws(_SEPARATOR, F.sha2(F.array_join(terms, " "), 256), F.lower(of_subsets))
+    def _subsets_of(self, term: Column) -> Column:
+        """The subsets that hold a term, as the bits of a long; the first subset has the highest."""
+        holds = F.transform(
+            F.lit(self._limits), lambda limit, number: F.xxhash64(F.lit(self._seed), number, term) < limit
+        )
+        return F.aggregate(holds, F.lit(0).cast("long"), lambda bits, is_held: 2 * bits + flag(is_held))
+
+    def _signatures(self, entries: Column) -> Column:
+        def of_subset(bit: Column) -> Column:
+            members = F.filter(entries, lambda entry: entry["subsets"].bitwiseAND(bit) > 0)
+            return let(F.array_join(members["terms"], " "), lambda line: F.when(line != "", F.hex(F.xxhash64(line))))
+
+        bits = F.lit([1 << number for number in reversed(range(len(self._limits)))]).cast("array<long>")
+        of_subsets = F.array_join(F.transform(bits, of_subset), _SEPARATOR, "")
+        return F.concat_ws(_SEPARATOR, F.sha2(F.array_join(entries["terms"], " "), 256), F.lower(of_subsets))
 
 
 def likeness(one: Column, other: Column) -> Column:
