@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 from helpsift.llm.html_page import CONTAINERS, HEADINGS, Block, Element, Page
 
@@ -17,19 +19,41 @@ HEADLINE_FACTOR = 3.0
 ARTICLE_NAME_FACTOR = 2.0
 
 
+@dataclass
+class _Contents:
+    """The characters in an element, those of them in links and in running text, and its first-level headings."""
+
+    size: int = 0
+    linked: int = 0
+    prose: int = 0
+    headlines: int = 0
+
+    def add_block(self, block: Block) -> None:
+        """Count a block. A headline that links to its own page does not make a menu."""
+        self.size += len(block.text)
+        self.linked += 0 if block.tag == "h1" else block.linked
+        self.prose += 0 if block.tag in HEADINGS else len(block.text) - block.linked
+        self.headlines += block.tag == "h1"
+
+    def add(self, inner: _Contents) -> None:
+        """Count what an inner element holds."""
+        for name, amount in vars(inner).items():
+            vars(self)[name] += amount
+
+
 class ScoredPage:
     """A page whose furniture has been told from the text that may be its article."""
 
     def __init__(self, html: str):
         page = Page(html)
         self._elements = page.elements
-        self._headlined = self._totals({block.element: 1 for block in page.blocks if block.tag == "h1"})
         self._furniture, headers = self._find_furniture(page.blocks)
         self._blocks = [
             block
             for block in page.blocks
             if block.element not in self._furniture and (block.tag in HEADINGS or block.element not in headers)
         ]
+        self._headlined = self._totals({block.element: 1 for block in self._blocks if block.tag == "h1"})
 
     def best_path(self) -> str | None:
         """The path of the container that this page alone suggests; None if the page is all furniture."""
@@ -42,10 +66,7 @@ class ScoredPage:
         container = next((by_path[path] for path in winning_paths if path in by_path), None) or self._best_container()
         if not container:
             return "", None
-        inside = {container}
-        for element in self._elements:
-            if element.parent in inside:
-                inside.add(element)
+        inside = self._with_descendants({container})
         return " ".join(block.text for block in self._blocks if block.element in inside), container.path
 
     def _totals(self, own: dict[Element, int]) -> Counter[Element]:
@@ -55,31 +76,38 @@ class ScoredPage:
             totals[element.parent] += totals[element]
         return totals
 
+    def _with_descendants(self, elements: Iterable[Element]) -> set[Element]:
+        found = set(elements)
+        for element in self._elements:
+            if element.parent in found:
+                found.add(element)
+        return found
+
     def _find_furniture(self, blocks: list[Block]) -> tuple[set[Element], set[Element]]:
-        """The elements of which no text is kept, and the article's own headers, of which the headings are."""
-        sizes, linked, prose = Counter(), Counter(), Counter()
+        """The elements of which no text is kept, and the article's own headers, of which the headings are.
+
+        Elements are judged from the inside out, each by the text that is left in it. A form or an oddly
+        named element may be wrapped around the article: it is spared if it holds most of the page's prose.
+        """
+        in_article = self._with_descendants(each for each in self._elements if each.traits.looks_like_article)
+        held = defaultdict(_Contents)
         for block in blocks:
-            sizes[block.element] += len(block.text)
-            linked[block.element] += 0 if block.tag == "h1" else block.linked
-            prose[block.element] += 0 if block.tag in HEADINGS else len(block.text) - block.linked
-        sizes, linked, prose = self._totals(sizes), self._totals(linked), self._totals(prose)
-
-        furniture, headers, in_article = set(), set(), set()
-        for element in self._elements[1:]:
-            traits, parent = element.traits, element.parent
-            # A form or an oddly named element may well be wrapped around the whole article.
-            wraps_article = self._headlined[element] and 2 * prose[element] > prose[self._elements[0]]
-            is_page_header = traits.is_header and parent not in in_article and not traits.looks_like_article
-            is_menu = linked[element] > MENU_LINK_SHARE * sizes[element]
-            is_suspect = traits.looks_like_furniture or is_page_header or is_menu
-            is_excused = wraps_article and element.tag != "header"
-            if parent in furniture or traits.is_furniture or (is_suspect and not is_excused):
+            held[block.element].add_block(block)
+
+        furniture, doubtful = set(), set()
+        for element in reversed(self._elements[1:]):
+            traits, contents = element.traits, held[element]
+            is_page_header = traits.is_header and element not in in_article
+            if traits.is_furniture or (is_page_header and element.tag == "header"):
                 furniture.add(element)
-            elif parent in headers or (traits.is_header and not wraps_article):
-                headers.add(element)
-            if parent in in_article or traits.looks_like_article:
-                in_article.add(element)
-        return furniture, headers
+            elif traits.looks_like_furniture or is_page_header or contents.linked > MENU_LINK_SHARE * contents.size:
+                (doubtful if contents.headlines or traits.has_article_name else furniture).add(element)
+            if element not in furniture:
+                held[element.parent].add(contents)
+
+        minor = [each for each in self._elements[1:] if 2 * held[each].prose <= held[self._elements[0]].prose]
+        headers = self._with_descendants(each for each in minor if each.traits.is_header)
+        return self._with_descendants(furniture | doubtful.intersection(minor)), headers
 
     def _best_container(self) -> Element | None:
         scores = Counter()
@@ -112,7 +140,7 @@ class ScoredPage:
             alike[element.parent, element.traits.step] += prose[element]
 
         widest = core
-        for inner, outer in zip(ancestors, ancestors[1:], strict=False):
+        for inner, outer in pairwise(ancestors):
             sections = prose[inner] if inner.traits.step in ("div", "td") else alike[outer, inner.traits.step]
             is_part = not inner.path or (inner is widest and inner.tag in ("ul", "ol"))
             gains_headline = outer.traits.looks_like_article and self._headlined[outer] and not self._headlined[inner]

@@ -61,13 +61,23 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Traits(NamedTuple):
-    """What a start tag tells of its element. ``step`` is its tag and classes, generalised for use in a path."""
+    """What a start tag tells of its element.
+
+    Attributes:
+        step: Its tag and classes, generalised for use in a path.
+        is_furniture: Its tag, or its being hidden, rules it out.
+        looks_like_furniture: It is a form, or one of its names suggests furniture.
+        is_header: It heads the page or the article.
+        looks_like_article: Its tag or one of its names mentions the article.
+        has_article_name: One of its names does so without suggesting furniture, unlike 'article-footer'.
+    """
 
     step: str
     is_furniture: bool = False
     looks_like_furniture: bool = False
     is_header: bool = False
     looks_like_article: bool = False
+    has_article_name: bool = False
 
 
 class Element:
@@ -172,7 +182,8 @@ def _traits(tag: str, attributes: str) -> Traits:
     classes = [name for name in values.get("class", "").split() if not _INCIDENTAL_NAME.match(name)]
     # The id of a heading or paragraph is an anchor, named after the text's topic.
     names = [*classes, *(values[key] for key in ("id", "role", "itemprop") if key in values and tag in CONTAINERS)]
-    words = {word.lower() for name in names if not _GENERATED_NAME.search(name) for word in _NAME_WORD.findall(name)}
+    worded = [set(map(str.lower, _NAME_WORD.findall(name))) for name in names if not _GENERATED_NAME.search(name)]
+    words = set().union(*worded)
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     return Traits(
         step=".".join([tag, *sorted({_SERIAL_NUMBER.sub("#", name.lower()) for name in classes or names})]),
@@ -180,4 +191,5 @@ def _traits(tag: str, attributes: str) -> Traits:
         looks_like_furniture=tag == "form" or not words.isdisjoint(FURNITURE_WORDS),
         is_header=tag == "header" or not words.isdisjoint(HEADER_WORDS),
         looks_like_article=tag in ARTICLE_WORDS or not words.isdisjoint(ARTICLE_WORDS),
+        has_article_name=any(name & ARTICLE_WORDS and not name & FURNITURE_WORDS for name in worded),
     )

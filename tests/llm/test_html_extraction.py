@@ -39,6 +39,9 @@ LAYOUTS = {
     f"<form>{CHATTER}</form>",
     "sections": f"<div><h2>Title</h2><section><p>{ONE}</section><section><p>{TWO}</section></div><div>Imprint</div>",
     "no container": f"<nav>{LINKS}</nav><h1>Title</h1>{BODY}<p hidden>Unseen</p><footer>Imprint",
+    "long menu in the same wrapper": f"<div><ul>{LINKS * 20}</ul><div><h2>Title</h2>{BODY}</div></div>",
+    "article with a furniture word": f'<main><h1>Title</h1><div class="entry-content social-on">{BODY}</div></main>'
+    f"<footer>{CHATTER * 5}</footer>",
     "misleading wrapper": f'<div class="layout-sidebar"><div><h1><a href=/>Title</a></h1>{BODY}</div>'
     "<aside>Beside</aside></div>",
 }
