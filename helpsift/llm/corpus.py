@@ -36,6 +36,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
 
 
+def join_by_document(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join at most one narrow row per ``doc`` to wide ones.
+
+    Findings grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    """
+    return rows.join(findings.hint("shuffle_hash"), "doc", how)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a step's result to the shared scratch folder, and let Spark free that step's shuffle files at once."""
     with session_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from helpsift.errors import InputError
 from helpsift.llm.batches import slices, text_function
-from helpsift.llm.corpus import whole_text
+from helpsift.llm.corpus import stored, whole_text
 from helpsift.operators.sizing import spread
+from helpsift.session import session_settings
 
 UNDETERMINED = "und"
 LANGUAGE_PROFILE_SIZE = 2000
@@ -31,7 +32,7 @@ _GUESS = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
 
 def learn_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> DataFrame:
-    """The profile of each ``lang`` over all its texts: ``lang``, ``gram`` and ``rank`` from 0.
+    """The stored profile of each ``lang`` over all its texts: ``lang``, ``gram`` and ``rank`` from 0.
 
     A gram is its code points packed into a long; equally frequent ones are ranked by that number. Rows
     without a language or without a letter teach nothing, and repeated rows count each time.
@@ -40,10 +41,11 @@ def learn_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> DataFr
     letters = spread(labelled).select("lang", _letters(whole_text()).alias("text"))
     partial_counts = letters.mapInArrow(_count_grams, "lang string, gram long, count long")
     counts = partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    # Spark applies a limit on a row number before the shuffle too, so no language's counts meet whole in one task.
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
     ranked = counts.withColumn("place", place).filter(F.col("place") <= size)
-    return ranked.select("lang", "gram", (F.col("place") - 1).alias("rank"))
+    # Up to this threshold Spark applies the limit before the shuffle too, so no language's counts meet in one task.
+    with session_settings(docs.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(size)}):
+        return stored(ranked.select("lang", "gram", (F.col("place") - 1).alias("rank")), "profiles")
 
 
 class LanguageIdentifier:

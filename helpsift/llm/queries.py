@@ -14,6 +14,7 @@ from helpsift.llm.backoff import score_documents
 from helpsift.llm.corpus import read_table, whole_text
 from helpsift.llm.decontamination import find_overlaps
 from helpsift.llm.html_extraction import extract_articles
+from helpsift.llm.imatch import Fingerprinter, learn_lexicon
 from helpsift.llm.language_id import LanguageIdentifier, learn_profiles
 from helpsift.llm.paragraph_dedup import remove_repeated_text
 from helpsift.llm.pieces import load_codec
@@ -94,6 +95,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's I-Match fingerprint, by a lexicon learned from all of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return Fingerprinter(learn_lexicon(docs)).with_fingerprint(spread(docs)).drop("text")
+
+
 def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, taken where the pages of its host agree that the article stands."""
     articles = extract_articles(read_table(spark, data_dir, "pages"))

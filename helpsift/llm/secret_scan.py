@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpsift.functions.arrays import let, running
-from helpsift.llm.corpus import keyed_rows, stored, whole_text
+from helpsift.llm.corpus import join_by_document, keyed_rows, whole_text
 from helpsift.llm.spans import rewritten_rows
 from helpsift.llm.trigram_query import ANY_TEXT, TrigramQuery, trigram_query
-from helpsift.operators.joins import lookup_join
 
 MASK = "[SECRET]"
 
@@ -102,7 +101,7 @@ def _scanned(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | No
     queries = {number: query for number, query in derived.items() if query != ANY_TEXT}
     rows = keyed_rows(docs)
     if queries:
-        rows = lookup_join(rows, stored(_candidates(docs, queries, index), "candidates"), "doc")
+        rows = join_by_document(rows, _candidates(docs, queries, index))
 
     def verified(number: int, text: Column) -> Column:
         is_candidate = F.array_contains("rules", number) if number in queries else F.lit(True)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from helpsift.errors import InputError
 from helpsift.llm.batches import text_function
 from helpsift.llm.components import LINKS_SCHEMA, connected_components, spanning_stars
-from helpsift.llm.corpus import document_key, keyed_rows, stored, whole_text
+from helpsift.llm.corpus import document_key, join_by_document, keyed_rows, stored, whole_text
 from helpsift.operators.joins import lookup_join
 from helpsift.operators.sizing import spread
 
@@ -109,8 +109,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns: that with the smallest id."""
     _, classes = _grouped(docs, shingle_words, max_distance)
-    keepers = stored(classes.groupBy("component").agg(F.min("first").alias("doc")).select("doc"), "keepers")
-    return keyed_rows(docs).dropDuplicates(["doc"]).join(keepers, "doc", "left_semi").select("row.*")
+    keepers = classes.groupBy("component").agg(F.min("first").alias("doc")).select("doc")
+    kept = join_by_document(keyed_rows(docs), keepers, "left_semi")
+    return kept.dropDuplicates(["doc"]).select("row.*")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

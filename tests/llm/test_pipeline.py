@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from helpsift.llm import cli
 from helpsift.llm.pieces import load_codec
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import frame, stored
@@ -46,6 +47,14 @@ def test_a_corpus_of_which_nothing_is_left(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, None)).count() == 0
 
 
+def test_the_command_line_stores_a_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    folder = write_corpus(spark, tmp_path, [(1, "some text"), (2, "Some text!")], None)
+    cli.main(argv=["document-fingerprints", "--data", folder, "--output", f"{folder}/result"])
+    first, second = spark.read.parquet(f"{folder}/result").collect()
+    assert first.fingerprint == second.fingerprint
+
+
 @pytest.mark.slow
 def test_executors_do_not_need_the_package(samples_folder, tmp_path, monkeypatch):
     script = f"""
