@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from helpsift.llm.cli import main
 from helpsift.llm.corpus import read_table, stored
 from helpsift.llm.decontamination import drop_contaminated
 from helpsift.llm.language_id import LanguageIdentifier, learn_profiles
@@ -57,3 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main([run])
