@@ -11,7 +11,7 @@ from helpsift.operators import tfidf
 from helpsift.operators.columns import TEXT_COLUMNS, find_role, find_text_column, require_columns
 from helpsift.operators.feature_sets import with_features
 from helpsift.operators.sentiment import SENTIMENT_SCORES, with_sentiment, with_sentiment_features
-from helpsift.operators.sentiment_rules import with_rule_based_sentiment
+from helpsift.operators.sentiment_rules import ENGLISH, with_rule_based_sentiment
 from helpsift.operators.sizing import spread
 from helpsift.operators.summaries import describe
 from helpsift.operators.text_drift import wording_drift, wording_profile
@@ -39,17 +39,24 @@ def add_sentiment_features(
     mode: WriteMode = "overwrite",
     text_column: str | None = None,
     rules: bool = False,
+    modifiers: str | None = None,
+    emoticons: str | None = None,
 ) -> DataFrame:
     """Store a table with each text's sentiment, its class, and its agreement with the star rating.
 
     Args:
         rules: Heed negation, intensifiers, contrast, capitals, marks and emoticons instead of only adding up words.
+        modifiers: For the rules, a Parquet table of word, kind and strength in place of the built-in English words.
+        emoticons: For the rules, a Parquet table of emoticon and valence in place of the built-in ones.
     """
     rows = spread(spark.read.parquet(reviews))
     text = text_column or find_text_column(rows)
     if text is None:
         raise InputError(f"sentiment scoring needs one of the columns {TEXT_COLUMNS}; the input has {rows.columns}")
-    scored = (with_rule_based_sentiment if rules else with_sentiment)(rows, spark.read.parquet(lexicon), text)
+    words = ENGLISH.with_modifiers(spark.read.parquet(modifiers)) if modifiers else ENGLISH
+    words = words.with_emoticons(spark.read.parquet(emoticons)) if emoticons else words
+    valences = spark.read.parquet(lexicon)
+    scored = with_rule_based_sentiment(rows, valences, text, words) if rules else with_sentiment(rows, valences, text)
     return write_table(with_sentiment_features(scored, find_role(rows, "star_rating")), output, mode)
 
 

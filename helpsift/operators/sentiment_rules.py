@@ -8,7 +8,11 @@ not reach across the end of a clause.
 
 from __future__ import annotations
 
+import json
 import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +24,7 @@ from helpsift.operators.columns import require_columns
 from helpsift.operators.dictionary import Dictionary
 from helpsift.operators.sentiment import SENTIMENT_SCORES, compound_score
 from helpsift.operators.summaries import stacked
-from helpsift.sources.records import as_frame
+from helpsift.sources.records import as_frame, as_records
 
 # Words that modify a sentiment word after them. Any word that ends in n't negates too.
 NEGATIONS = (
@@ -50,11 +54,55 @@ EXCLAMATION_STEP, MAX_EXCLAMATIONS = 0.292, 4
 QUESTION_STEP, MANY_QUESTIONS = 0.18, 0.96
 
 _CLAUSE_ENDS = list(".!?;,")
-_EMOTICON = "|".join(re.escape(face) + (r"(?!\w)" if face.isascii() else "") for face in EMOTICONS)
-TOKEN = rf"\p{{L}}++(?:'\p{{L}}++)?|(?=\S)(?i:{_EMOTICON}|[.!?;,])"
 
 
-def with_rule_based_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "review_text") -> DataFrame:
+@dataclass(frozen=True)
+class ContextWords:
+    """The lower-case words that change the sentiment of others, and the emoticons.
+
+    Attributes:
+        boosters: What each word adds to the size of a later valence; negative if it softens.
+        negations: The words that turn a later valence round.
+        contrasts: The words after which a text says what it really means.
+        emoticons: The valence of each face, which is matched in either case.
+    """
+
+    boosters: Mapping[str, float]
+    negations: Sequence[str]
+    contrasts: Sequence[str]
+    emoticons: Mapping[str, float]
+
+    def with_modifiers(self, modifiers: DataFrame) -> ContextWords:
+        """The words of a table of ``word``, ``kind`` ('booster', 'negation' or 'contrast') and ``strength`` instead."""
+        kinds = defaultdict(dict)
+        for row in as_records(modifiers.select("word", "kind", F.col("strength").cast("double"))):
+            kinds[row["kind"]][row["word"].replace("’", "'")] = row["strength"]
+        return ContextWords(kinds["booster"], list(kinds["negation"]), list(kinds["contrast"]), self.emoticons)
+
+    def with_emoticons(self, emoticons: DataFrame) -> ContextWords:
+        """The faces of a table of ``emoticon`` and ``valence`` instead."""
+        faces = emoticons.groupBy(F.lower("emoticon").alias("face")).agg(F.avg("valence").alias("valence"))
+        return replace(self, emoticons={row["face"]: float(row["valence"]) for row in as_records(faces)})
+
+    @property
+    def token_pattern(self) -> str:
+        """Matches a word, an emoticon or the end of a clause."""
+        longest_first = sorted(self.emoticons, key=len, reverse=True)
+        faces = (re.escape(face) + (r"(?!\w)" if face.isascii() else "") for face in longest_first)
+        return rf"\p{{L}}++(?:'\p{{L}}++)?|(?=\S)(?i:{'|'.join([*faces, '[.!?;,]'])})"
+
+
+ENGLISH = ContextWords(
+    dict.fromkeys(INTENSIFIERS, INTENSIFIER_STEP) | dict.fromkeys(DAMPENERS, -INTENSIFIER_STEP),
+    NEGATIONS,
+    CONTRAST_WORDS,
+    EMOTICONS,
+)
+
+
+def with_rule_based_sentiment(
+    df: DataFrame, lexicon: DataFrame, text: str = "review_text", words: ContextWords = ENGLISH
+) -> DataFrame:
     """Add the four sentiment scores, with each word's valence adjusted to its context.
 
     The three shares weigh a sentiment token by its strength plus one and any other word by one.
@@ -63,20 +111,22 @@ def with_rule_based_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "re
     prose = without(F.replace(or_empty(F.col(text)), F.lit("’"), F.lit("'")), TAG, LINK)
     steps = (
         df.withColumn("_prose", prose)
-        .withColumn("_written", F.regexp_extract_all("_prose", F.lit(TOKEN), 0))
+        .withColumn("_written", F.regexp_extract_all("_prose", F.lit(words.token_pattern), 0))
         .withColumn("_tokens", F.transform("_written", lambda token: F.lower(token)))
     )
     tokens = F.col("_tokens")
+    contrasts = F.transform(tokens, lambda token: token.isin(*words.contrasts))
     context = {
-        "_contrast_at": F.least(*(F.nullifzero(F.array_position(tokens, word)) for word in CONTRAST_WORDS)) - 1,
+        "_contrast_at": F.nullifzero(F.array_position(contrasts, True)) - 1,
         "_mixed_case": F.col("_prose").rlike(r"\p{Ll}"),
         "_words": count_where(tokens, lambda token: ~token.isin(_CLAUSE_ENDS)),
         "_emphasis": _emphasis(F.col("_prose")),
     }
-    steps = Dictionary(_with_emoticons(lexicon)).look_up(steps, "_tokens", "_valences")
+    steps = Dictionary(_with_emoticons(lexicon, words.emoticons)).look_up(steps, "_tokens", "_valences")
     # Passing the context through a generator keeps Spark from recomputing it for every token.
     steps = steps.select("*", stacked([context]))
-    scored = _with_scores(steps.withColumn("_adjusted", F.array_compact(F.transform("_valences", _in_context))))
+    adjusted = F.transform("_valences", lambda valence, index: _in_context(valence, index, words))
+    scored = _with_scores(steps.withColumn("_adjusted", F.array_compact(adjusted)))
     return scored.drop(*(set(scored.columns) - {*df.columns, *SENTIMENT_SCORES}))
 
 
@@ -103,24 +153,24 @@ def _with_scores(steps: DataFrame) -> DataFrame:
     )
 
 
-def _with_emoticons(lexicon: DataFrame) -> DataFrame:
-    faces = [{"word": face, "valence": valence} for face, valence in EMOTICONS.items()]
-    words = lexicon.filter(~F.col("word").isin(list(EMOTICONS))).select("word", F.col("valence").cast("double"))
+def _with_emoticons(lexicon: DataFrame, emoticons: Mapping[str, float]) -> DataFrame:
+    faces = [{"word": face, "valence": valence} for face, valence in emoticons.items()]
+    words = lexicon.filter(~F.col("word").isin(list(emoticons))).select("word", F.col("valence").cast("double"))
     return words.unionByName(as_frame(lexicon.sparkSession, faces, "word string, valence double"))
 
 
-def _in_context(valence: Column, index: Column) -> Column:
+def _in_context(valence: Column, index: Column, words: ContextWords) -> Column:
     """The adjusted valence of the token at an index; null if it carries no sentiment."""
     written = F.get("_written", index)
     shouted = F.col("_mixed_case") & written.rlike(r"^\p{Lu}{2,}$")
     strength = F.abs(valence) + F.when(shouted, CAPITALS_STEP).otherwise(0)
+    boosts = F.from_json(F.lit(json.dumps(words.boosters)), "map<string,double>")
     negated, same_clause = F.lit(False), F.lit(True)
     for distance, reach in enumerate(REACH, start=1):
         earlier = F.coalesce(F.get("_tokens", index - distance), F.lit("."))
-        same_clause &= ~earlier.isin(_CLAUSE_ENDS + CONTRAST_WORDS)
-        direction = F.when(~same_clause, 0).when(earlier.isin(INTENSIFIERS), 1).when(earlier.isin(DAMPENERS), -1)
-        strength += direction.otherwise(0) * (INTENSIFIER_STEP * reach)
-        negated |= same_clause & (earlier.isin(NEGATIONS) | earlier.endswith("n't"))
+        same_clause &= ~earlier.isin(*_CLAUSE_ENDS, *words.contrasts)
+        strength += reach * F.coalesce(F.when(same_clause, F.try_element_at(boosts, earlier)), F.lit(0))
+        negated |= same_clause & (earlier.isin(*words.negations) | earlier.endswith("n't"))
 
     contrast_at = F.col("_contrast_at")
     contrast = F.when(index < contrast_at, BEFORE_CONTRAST).when(index > contrast_at, AFTER_CONTRAST).otherwise(1)

@@ -49,6 +49,21 @@ def test_each_sentiment_rule_by_hand(spark, awkward):
     assert list(scored.loc["good but bad"])[1:] == pytest.approx([mass / sum(masses) for mass in masses])
 
 
+def test_the_rules_can_take_their_words_from_tables(spark, awkward, tmp_path):
+    sums = {"sehr good": GOOD + 0.5, "very good": GOOD, "nie good": -0.74 * GOOD, "aber bad ^_^": 1.5 * (BAD + 1)}
+    modifiers = [("sehr", "booster", 0.5), ("nie", "negation", 0.0), ("aber", "contrast", 0.0)]
+    tables = {
+        "reviews": frame(spark, "text string", zip(sums)),
+        "modifiers": frame(spark, "word string, kind string, strength double", modifiers),
+        "emoticons": frame(spark, "emoticon string, valence double", [("^_^", 1.0)]),
+        "lexicon": awkward.lexicon(),
+    }
+    paths = {name: stored(rows, tmp_path / name) for name, rows in tables.items()}
+    scored = table(jobs.add_sentiment_features(spark, output=str(tmp_path / "out"), rules=True, **paths), "text")
+    expected = {text: total / math.sqrt(total * total + 15) for text, total in sums.items()}
+    assert scored.sentiment_compound.to_dict() == pytest.approx(expected)
+
+
 def test_rule_based_scores_are_complete_and_in_range(spark, awkward):
     scored = table(plans.rule_based_sentiment(spark, awkward.folder), "review_id")
     shares = scored[["sentiment_pos", "sentiment_neg", "sentiment_neu"]]
