@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpsift.errors import InputError
-from helpsift.operators.canonical import canonical_catalog, canonical_reviews
+from helpsift.operators.canonical import LABEL, canonical_catalog, canonical_reviews
 from helpsift.operators.columns import ColumnNames, drop_leaky_columns, require_columns, resolve_export
 from helpsift.operators.joins import lookup_join
 from helpsift.operators.ordered import running_totals
@@ -62,7 +62,9 @@ def read_without_leaks(spark: SparkSession, path: str, columns: ColumnNames = Co
     """Reviews for a model, from any export, with a true row key and less the columns that give the label away."""
     raw = read_raw(spark, path)
     named = columns.applied_to(reviews_from_lines(raw)) if holds_lines(raw) else spread(columns.applied_to(raw))
-    return drop_leaky_columns(resolve_export(canonical_reviews(named)))
+    reviews = drop_leaky_columns(resolve_export(canonical_reviews(named)))
+    # Another label must not quietly take the place of the one that was asked for.
+    return reviews if columns.label_column in (None, LABEL, *named.columns) else reviews.drop(LABEL)
 
 
 def read_catalog(spark: SparkSession, path: str | None) -> DataFrame | None:

@@ -106,6 +106,13 @@ def test_the_whole_run_takes_other_column_names_and_needs_no_test_set(spark, tmp
     assert list(delivered > 0.5) == [helpful for _, helpful, _, _ in rows]
 
 
+def test_the_votes_do_not_stand_in_for_a_misspelt_label(spark, awkward, tmp_path):
+    with pytest.raises(InputError, match="is_helpful"):
+        production.run_production_training(
+            spark, awkward.path("reviews"), str(tmp_path), columns=ColumnNames(label_column="lable")
+        )
+
+
 def test_reviews_with_only_a_product_code_are_each_trained_on_once_with_their_own_label(spark, tmp_path):
     rows = [(f"P{number % 4}", 1.0 + 4 * (number % 3 == 0), f"text {number:03}") for number in range(90)]
     export = stored(frame(spark, "asin string, rating double, text string", rows + rows[:10]), tmp_path / "export")
