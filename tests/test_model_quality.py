@@ -15,7 +15,8 @@ pytestmark = pytest.mark.slow
 @pytest.fixture(scope="module")
 def fits(request, spark, sample):
     """The selected plans, started side by side, because one small fit leaves most cores idle."""
-    names = {item.callspec.params["plan"] for item in request.session.items if item.module is request.module}
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    names = {params["plan"] for params in selected if "plan" in params}
     pool, plans = ThreadPoolExecutor(max_workers=4), all_plans()
     yield {name: pool.submit(plans[name], spark, sample.folder) for name in sorted(names)}
     pool.shutdown(cancel_futures=True)
@@ -41,8 +42,21 @@ def test_unpenalised_regression_fits_the_training_set_with_balanced_classes(rows
     assert train.groupby("is_helpful").probability_helpful.mean().sum() == pytest.approx(1, abs=0.05)
 
 
+@pytest.mark.parametrize("name", ["logreg_baseline_train", "logreg_metadata_train"])
+def test_unpenalised_regression_generalises_from_the_large_sample(spark, samples_folder, name):
+    test = table(all_plans()[name](spark, str(samples_folder / "sf0.1")).filter("side = 'test'"))
+    assert roc_area(test.is_helpful, test.probability_helpful) >= 0.55
+
+
 @pytest.mark.parametrize(
-    "plan", ["boosted_trees_train", "boosted_trees_early_stopping", "feature_table_training", "predict_submission"]
+    "plan",
+    [
+        "boosted_trees_train",
+        "boosted_trees_early_stopping",
+        "feature_table_training",
+        "predict_submission",
+        "raw_text_model_delivery",
+    ],
 )
 def test_every_test_review_is_scored_well(sample, rows):
     labels = table(sample.reviews("test_reviews"), "review_id").is_helpful
@@ -61,6 +75,19 @@ def test_the_winner_of_a_search_beats_a_constant_score(rows, helpful_share, size
     assert winner.mean_auc_pr == rows.mean_auc_pr.max() > helpful_share + lead
 
 
+@pytest.mark.parametrize("plan", ["stacked_ensemble_train"])
+def test_all_models_of_the_stack_do_well_on_both_sides(rows):
+    for _, side in rows.groupby("side"):
+        assert all(roc_area(side.is_helpful, side[name]) >= 0.6 for name in side.filter(like="prob"))
+
+
+@pytest.mark.parametrize("plan", ["unlabelled_export_training"])
+def test_the_stand_in_label_is_learned(sample, rows):
+    validation = rows[rows.split == "validation"]
+    assert sorted(rows.id) == sorted(set(table(sample.read("shop_reviews")).id))
+    assert roc_area(validation.is_helpful, validation.probability_helpful) >= 0.9
+
+
 @pytest.mark.parametrize("plan", ["raw_to_submission_run"])
 def test_the_run_from_raw_lines_scores_its_test_side_well(rows):
     test = rows[rows.split == "test"]
