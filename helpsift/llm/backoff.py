@@ -57,21 +57,19 @@ def score_documents(
         raise InputError("the order must be at least 1, and the discount above 0 and at most 1")
     blocks = _Blocks(docs, block_bytes)
     counted = blocks if training is None else _Blocks(training, block_bytes)
-    leave_out = training is None
+    leave_out, partitions = training is None, max(blocks.count, counted.count)
     # The empty n-gram counts the words. Each pass shuffles about one n-gram per word, whatever the order.
     passes = [range(min(order, 2) + 1), *(range(length, length + 1) for length in range(3, order + 1))]
     answers = [
-        _counts_elsewhere(blocks, counted, lengths).withColumn("pass", F.lit(number))
+        _counts_elsewhere(blocks, counted, lengths, partitions).withColumn("pass", F.lit(number))
         for number, lengths in reversed(list(enumerate(passes)))
     ]
 
     def score_block(block: pa.Table, found: pa.Table) -> pa.Table:
-        words = Words(block["text"].combine_chunks())
-        counts = [
-            of_length
-            for number, lengths in enumerate(passes)
-            for of_length in _model_counts(words, lengths, found.filter(found["pass"].to_numpy() == number), leave_out)
-        ]
+        words, counts = Words(block["text"].combine_chunks()), []
+        for number, lengths in enumerate(passes):
+            of_pass = found.filter(found["pass"].to_numpy() == number)
+            counts += _model_counts(words, lengths, of_pass, partitions, leave_out)
         return pa.table({"doc_id": block["doc_id"], **_document_scores(words, counts, discount)})
 
     returned = reduce(DataFrame.union, answers).repartitionById(blocks.count, "block").groupBy("block")
@@ -93,68 +91,72 @@ class _Blocks:
     def ngrams(self, lengths: Sequence[int], partitions: int) -> DataFrame:
         """Each block's distinct n-grams with their ``occurrences``, partitioned by ``part``, a range of the hash.
 
-        ``first`` plus ``slot`` is an n-gram's place among the block's in ascending order.
+        ``slot`` is an n-gram's place, in ascending order, among those of its block and part.
         """
 
         def pack(block: pa.Table) -> pa.Table:
             hashes = [grams for _, grams in _ngram_hashes(Words(block["text"].combine_chunks()), lengths)]
             grams, occurrences = np.unique(np.concatenate(hashes), return_counts=True)
-            part_of = ((grams >> 32) * partitions >> 32).astype(np.int32)
-            firsts = np.flatnonzero(np.diff(part_of, prepend=-1)).astype(np.int32)
+            parts, firsts = np.unique(_part_of(grams, partitions), return_index=True)
             offsets = np.append(firsts, len(grams))
             return pa.table(
                 {
-                    "part": part_of[firsts],
+                    "part": parts,
                     "block": pa.repeat(block["block"][0], len(firsts)),
-                    "first": firsts,
                     "grams": pa.ListArray.from_arrays(offsets, grams.view(np.int64)),
                     "counts": pa.ListArray.from_arrays(offsets, occurrences.astype(np.int32)),
                 }
             )
 
-        packed = self.grouped.applyInArrow(pack, "part int, block int, first int, grams array<long>, counts array<int>")
+        packed = self.grouped.applyInArrow(pack, "part int, block int, grams array<long>, counts array<int>")
         exploded = packed.repartitionById(partitions, "part").select("*", F.posexplode("grams").alias("slot", "gram"))
         return exploded.withColumn("occurrences", F.get("counts", F.col("slot"))).drop("grams", "counts")
 
 
-def _counts_elsewhere(blocks: _Blocks, counted: _Blocks, lengths: Sequence[int]) -> DataFrame:
-    """For the n-grams of each block that were counted outside it: their ``slots``, and those ``counts``."""
-    partitions = max(blocks.count, counted.count)
+def _counts_elsewhere(blocks: _Blocks, counted: _Blocks, lengths: Sequence[int], partitions: int) -> DataFrame:
+    """Per block and part, the ``slots`` of the n-grams that were counted outside the block, and those ``counts``."""
     ngrams = blocks.ngrams(lengths, partitions)
     if counted is blocks:
+        # Counting reads the very columns that the join does, so Spark serves both from one shuffle.
         totals = ngrams.groupBy("part", "gram").agg(
             F.sum("occurrences").alias("total"), (F.min("block") < F.max("block")).alias("is_shared")
         )
         count_table, elsewhere = totals.filter("is_shared"), F.col("total") - F.col("occurrences")
     else:
-        count_table = counted.ngrams(lengths, partitions).groupBy("part", "gram").agg(F.sum("occurrences").alias("total"))
-        elsewhere = F.col("total")
+        per_gram = counted.ngrams(lengths, partitions).groupBy("part", "gram")
+        count_table, elsewhere = per_gram.agg(F.sum("occurrences").alias("total")), F.col("total")
     joined = ngrams.join(count_table.hint("shuffle_hash"), ["part", "gram"])
-    answers = joined.groupBy("part", "block", "first").agg(
+    answers = joined.groupBy("part", "block").agg(
         F.collect_list("slot").alias("slots"), F.collect_list(elsewhere).alias("counts")
     )
     # Both sides are partitioned by the first join key, which Spark only makes use of with this setting.
     with session_settings(ngrams.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
-        return stored(answers.drop("part"), "ngram-counts")
+        return stored(answers, "ngram-counts")
 
 
 def _ngram_hashes(words: Words, lengths: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each length, the words at which such an n-gram ends, and the n-grams' hashes."""
     hasher, available = RunHasher(words), _words_so_far(words)
-    last_words = (np.flatnonzero(available >= length) for length in lengths)
-    return [(last, hasher.between(last + 1 - length, last + 1)) for last, length in zip(last_words, lengths, strict=True)]
+    last_words = {length: np.flatnonzero(available >= length) for length in lengths}
+    return [(last, hasher.between(last + 1 - length, last + 1)) for length, last in last_words.items()]
 
 
 def _words_so_far(words: Words) -> np.ndarray:
     return np.arange(len(words.ids)) - words.offsets[words.text_of] + 1
 
 
-def _model_counts(words: Words, lengths: Sequence[int], answers: pa.Table, leave_out: bool) -> list[np.ndarray]:
+def _part_of(grams: np.ndarray, partitions: int) -> np.ndarray:
+    return ((grams >> 32) * partitions >> 32).astype(np.int32)
+
+
+def _model_counts(
+    words: Words, lengths: Sequence[int], answers: pa.Table, partitions: int, leave_out: bool
+) -> list[np.ndarray]:
     """For each length, the model's count of the n-gram that ends at each word of a block; 0 where none does."""
     last_words, hashes = zip(*_ngram_hashes(words, lengths), strict=True)
     grams, slot_of, in_block = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
     slots, elsewhere = answers["slots"].combine_chunks(), np.zeros(len(grams), np.int64)
-    firsts = answers["first"].take(slots.value_parent_indices()).to_numpy()
+    firsts = np.searchsorted(_part_of(grams, partitions), answers["part"].to_numpy())[slots.value_parent_indices()]
     elsewhere[firsts + slots.flatten().to_numpy()] = answers["counts"].combine_chunks().flatten().to_numpy()
     counts = elsewhere[slot_of]
     if leave_out:
