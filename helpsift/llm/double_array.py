@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import groupby
 
 import numpy as np
 
@@ -20,17 +21,19 @@ class DoubleArrayTrie:
                 children[key[:depth]].add(byte)
 
         slots, bases = {b"": 0}, {}
-        taken, first_free = bytearray(b"\x01") + bytearray(3 * _BYTE_VALUES), _BYTE_VALUES
-        # Nodes with many children are placed first; those with one then fill the gaps.
-        for prefix in sorted(children, key=lambda prefix: -len(children[prefix])):
-            labels = sorted(children[prefix])
-            slot = first_free = taken.index(0, first_free)
-            while any(taken[slot - labels[0] + label] for label in labels):
-                slot = taken.index(0, slot + 1)
-            bases[prefix] = base = slot - labels[0]
-            for label in labels:
-                slots[prefix + bytes([label])], taken[base + label] = base + label, 1
-            taken.extend(bytes(max(base + 3 * _BYTE_VALUES - len(taken), 0)))
+        taken = bytearray(b"\x01") + bytearray(3 * _BYTE_VALUES)
+        # Nodes with many children are placed first. Each smaller kind then fills the gaps in one sweep.
+        by_size = sorted(children.items(), key=lambda node: -len(node[1]))
+        for _, nodes in groupby(by_size, key=lambda node: len(node[1])):
+            slot = _BYTE_VALUES
+            for prefix, labels in nodes:
+                slot, lowest = taken.index(0, slot), min(labels)
+                while any(taken[slot - lowest + label] for label in labels):
+                    slot = taken.index(0, slot + 1)
+                bases[prefix] = base = slot - lowest
+                for label in labels:
+                    slots[prefix + bytes([label])], taken[base + label] = base + label, 1
+                taken.extend(bytes(max(base + 3 * _BYTE_VALUES - len(taken), 0)))
 
         self._base = np.zeros(len(taken), np.int32)
         self._check, self._value = np.full((2, len(taken)), -1, np.int32)
