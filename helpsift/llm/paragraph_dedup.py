@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from helpsift.errors import InputError
 from helpsift.llm.batches import offsets_of, text_function
 from helpsift.llm.components import connected_components
-from helpsift.llm.corpus import document_key, stored, whole_text
+from helpsift.llm.corpus import document_key, join_by_document, stored, whole_text
 from helpsift.llm.set_join import crowd_links, verified
 from helpsift.llm.spans import cut_spans, excerpts, merged, span
 from helpsift.llm.words import RunHasher, Words, scrambled
@@ -128,7 +128,7 @@ def _shingle_sets(texts: DataFrame, paragraphs: DataFrame, shingle_words: int) -
         return pa.array([np.unique(hashes[first:stop]) for first, stop in bounds], pa.list_(pa.int64()))
 
     wanted = paragraphs.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "id", "is_crowded")).alias("place"))
-    fetched = texts.join(wanted, "doc").select("place", excerpts(F.col("text"), F.col("place")).alias("paragraph"))
+    fetched = join_by_document(texts, wanted, "inner").withColumn("paragraph", excerpts(F.col("text"), F.col("place")))
     each = fetched.select(F.inline(F.arrays_zip("place", "paragraph")))
     hashed = text_function(shingles, "array<long>")(F.col("paragraph")).alias("shingles")
     return stored(each.select("place.id", "place.is_crowded", hashed), "shingle-sets")

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpsift.functions.arrays import let, positions, running
-from helpsift.llm.corpus import keyed_rows, stored, whole_text
-from helpsift.operators.joins import lookup_join
+from helpsift.llm.corpus import join_by_document, keyed_rows, stored, whole_text
 
 SPANS_TYPE = "array<struct<start:int,end:int>>"
 
@@ -85,6 +84,6 @@ def cut_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     Every row is kept with all its columns, and gains ``removed_spans``, which refers to the text as it was.
     """
     cuts = stored(found.filter(F.size("spans") > 0).select("doc", "spans"), "cuts")
-    rewritten = rewritten_rows(lookup_join(keyed_rows(docs), cuts, "doc"), "")
+    rewritten = rewritten_rows(join_by_document(keyed_rows(docs), cuts), "")
     spans = F.coalesce("spans", F.array().cast(SPANS_TYPE))
     return rewritten.select(F.col("row").withField("removed_spans", spans).alias("row")).select("row.*")
