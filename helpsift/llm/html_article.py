@@ -2,58 +2,39 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+import re
+from collections import Counter
+from collections.abc import Sequence
 from itertools import pairwise
 
+from helpsift.llm.html_furniture import contents_of, find_furniture
 from helpsift.llm.html_page import CONTAINERS, HEADINGS, Block, Element, Page
 
-# A container is a menu if more than this share of its text is linked.
-MENU_LINK_SHARE = 0.75
 # What text counts for the parent of its container, the grandparent and so on.
 ANCESTOR_SHARES = (0.5, 0.25, 0.125)
 # Text without a paragraph around it may be a paragraph itself, and so counts more for the parent.
 BARE_TEXT_SHARES = (0.75, 0.375, 0.125)
 HEADLINE_FACTOR = 3.0
-ARTICLE_NAME_FACTOR = 2.0
+ARTICLE_NAME_FACTOR = 1.5
 
-
-@dataclass
-class _Contents:
-    """The characters in an element, those of them in links and in running text, and its first-level headings."""
-
-    size: int = 0
-    linked: int = 0
-    prose: int = 0
-    headlines: int = 0
-
-    def add_block(self, block: Block) -> None:
-        """Count a block. A headline that links to its own page does not make a menu."""
-        self.size += len(block.text)
-        self.linked += 0 if block.tag == "h1" else block.linked
-        self.prose += 0 if block.tag in HEADINGS else len(block.text) - block.linked
-        self.headlines += block.tag == "h1"
-
-    def add(self, inner: _Contents) -> None:
-        """Count what an inner element holds."""
-        for name, amount in vars(inner).items():
-            vars(self)[name] += amount
+_POSITION = re.compile(r"\[\d+\]")
 
 
 class ScoredPage:
-    """A page whose furniture has been told from the text that may be its article."""
+    """A page without its furniture, whose containers compete for being the article."""
 
     def __init__(self, html: str):
-        page = Page(html)
-        self._elements = page.elements
-        self._furniture, headers = self._find_furniture(page.blocks)
+        self._page = Page(html)
+        self._furniture, headers = find_furniture(self._page)
         self._blocks = [
             block
-            for block in page.blocks
+            for block in self._page.blocks
             if block.element not in self._furniture and (block.tag in HEADINGS or block.element not in headers)
         ]
-        self._headlined = self._totals({block.element: 1 for block in self._blocks if block.tag == "h1"})
+        self._held = contents_of(self._page, self._blocks)
+        titled = {element for element, held in self._held.items() if held.headlines and held.prose}
+        # The innermost elements in which a headline stands over running text.
+        self._headlined = titled - {element.parent for element in titled}
 
     def best_path(self) -> str | None:
         """The path of the container that this page alone suggests; None if the page is all furniture."""
@@ -62,52 +43,30 @@ class ScoredPage:
 
     def article(self, winning_paths: Sequence[str] = ()) -> tuple[str, str | None]:
         """The text and the path of the first winning container that the page has, or else of its own best."""
-        by_path = {element.path: element for element in self._elements if element not in self._furniture}
-        container = next((by_path[path] for path in winning_paths if path in by_path), None) or self._best_container()
+        by_path = {element.path: element for element in self._page.elements if element not in self._furniture}
+        winner = next((by_path[path] for path in winning_paths if path in by_path), None)
+        container = self._allowing_for_shift(winner) if winner else self._best_container()
         if not container:
             return "", None
-        inside = self._with_descendants({container})
-        return " ".join(block.text for block in self._blocks if block.element in inside), container.path
-
-    def _totals(self, own: dict[Element, int]) -> Counter[Element]:
-        """Each element's own amount plus that of all elements within it."""
-        totals = Counter(own)
-        for element in reversed(self._elements[1:]):
-            totals[element.parent] += totals[element]
-        return totals
-
-    def _with_descendants(self, elements: Iterable[Element]) -> set[Element]:
-        found = set(elements)
-        for element in self._elements:
-            if element.parent in found:
-                found.add(element)
-        return found
-
-    def _find_furniture(self, blocks: list[Block]) -> tuple[set[Element], set[Element]]:
-        """The elements of which no text is kept, and the article's own headers, of which the headings are.
-
-        Elements are judged from the inside out, each by the text that is left in it. A form or an oddly
-        named element may be wrapped around the article: it is spared if it holds most of the page's prose.
-        """
-        in_article = self._with_descendants(each for each in self._elements if each.traits.looks_like_article)
-        held = defaultdict(_Contents)
-        for block in blocks:
-            held[block.element].add_block(block)
-
-        furniture, doubtful = set(), set()
-        for element in reversed(self._elements[1:]):
-            traits, contents = element.traits, held[element]
-            is_page_header = traits.is_header and element not in in_article
-            if traits.is_furniture or (is_page_header and element.tag == "header"):
-                furniture.add(element)
-            elif traits.looks_like_furniture or is_page_header or contents.linked > MENU_LINK_SHARE * contents.size:
-                (doubtful if contents.headlines or traits.has_article_name else furniture).add(element)
-            if element not in furniture:
-                held[element.parent].add(contents)
-
-        minor = [each for each in self._elements[1:] if 2 * held[each].prose <= held[self._elements[0]].prose]
-        headers = self._with_descendants(each for each in minor if each.traits.is_header)
-        return self._with_descendants(furniture | doubtful.intersection(minor)), headers
+        return " ".join(block.text for block in self._blocks_in(container)), container.path
+
+    def _allowing_for_shift(self, winner: Element) -> Element:
+        """A box more or less above the article shifts the positions in its path; the headline tells where it went."""
+        kind = _POSITION.sub("", winner.path)
+        moved = [element for element in self._headlined if _POSITION.sub("", element.path) == kind]
+        return moved[0] if len(moved) == 1 and moved[0] is not winner and moved[0] is self._best_container() else winner
+
+    def _blocks_in(self, container: Element) -> list[Block]:
+        if not container.parent:
+            # Where the body itself holds the article, the boxes before and after its own text are not part of it.
+            own = [at for at, block in enumerate(self._blocks) if block.element.tag not in ("div", "section")]
+            return self._blocks[own[0] : own[-1] + 1] if len(own) > 1 else self._blocks
+        kind = container.parent, container.traits.step
+        alike = [each for each in self._page.elements if (each.parent, each.traits.step) == kind]
+        # An article may go on in further containers of its class, unless furniture has that class too.
+        goes_on = "." in kind[1] and "#" not in kind[1] and self._furniture.isdisjoint(alike)
+        inside = self._page.with_descendants(alike if goes_on and container.tag != "article" else [container])
+        return [block for block in self._blocks if block.element in inside]
 
     def _best_container(self) -> Element | None:
         scores = Counter()
@@ -117,9 +76,10 @@ class ScoredPage:
             for share in (1.0, *shares[: element.depth]):
                 scores[element] += share * weight
                 element = element.parent
+        with_own_prose = {block.element for block in self._blocks if block.tag not in HEADINGS}
 
         def score(element: Element) -> float:
-            is_headlined = element.parent and self._headlined[element]
+            is_headlined = element in self._headlined and (element.parent or element in with_own_prose)
             by_name = ARTICLE_NAME_FACTOR if element.traits.looks_like_article else 1
             return scores[element] * by_name * (HEADLINE_FACTOR if is_headlined else 1)
 
@@ -127,25 +87,21 @@ class ScoredPage:
 
     def _widened(self, core: Element) -> Element:
         """The whole article of which the container with the most text may be only the body or one section."""
-        ancestors = [core]
+        ancestors, held = [core], self._held
         while ancestors[-1].parent:
             ancestors.append(ancestors[-1].parent)
         if article := next((element for element in ancestors if element.tag == "article" and element.path), None):
             return article
 
-        all_blocks = self._totals(Counter(block.element for block in self._blocks))
-        prose = self._totals(Counter(block.element for block in self._blocks if block.tag not in HEADINGS))
-        alike = Counter()
-        for element in self._elements:
-            alike[element.parent, element.traits.step] += prose[element]
-
-        widest = core
+        alike, widest = Counter(), core
+        for element in self._page.elements:
+            alike[element.parent, element.traits.step] += held[element].prose
         for inner, outer in pairwise(ancestors):
-            sections = prose[inner] if inner.traits.step in ("div", "td") else alike[outer, inner.traits.step]
+            sections = held[inner].prose if inner.traits.step in ("div", "td") else alike[outer, inner.traits.step]
             is_part = not inner.path or (inner is widest and inner.tag in ("ul", "ol"))
-            gains_headline = outer.traits.looks_like_article and self._headlined[outer] and not self._headlined[inner]
-            if not (is_part or gains_headline or (outer.parent and prose[outer] == sections)):
+            gains_headline = outer.traits.looks_like_article and outer in self._headlined
+            if not (is_part or gains_headline or (outer.parent and held[outer].prose == sections)):
                 break
-            if is_part or all_blocks[outer] > all_blocks[inner]:
+            if is_part or held[outer].blocks > held[inner].blocks:
                 widest = outer
         return widest

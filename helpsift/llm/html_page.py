@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html import unescape
 from typing import NamedTuple
 
@@ -52,6 +53,8 @@ _MARKUP = re.compile(
 )
 _UNPARSED_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in UNPARSED}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names that tell a page's state or topic, and numbers that differ from page to page.
 _INCIDENTAL_NAME = re.compile(r"(?:has|with|no|is|tag|category|author)[-_]", re.IGNORECASE)
@@ -127,8 +130,16 @@ class Page:
         self._add_text(html[position:])
         self._end_block()
 
+    def with_descendants(self, elements: Iterable[Element]) -> set[Element]:
+        """These elements and all within them."""
+        found = set(elements)
+        for element in self.elements:
+            if element.parent in found:
+                found.add(element)
+        return found
+
     def _add_text(self, source: str) -> None:
-        text = unescape(source)
+        text = unescape(_LONG_REFERENCE.sub(r"&#\1", source) if "&#" in source else source)
         self._pieces.append(text)
         self._linked += len(text.strip()) if self._in_link else 0
 

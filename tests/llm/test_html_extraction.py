@@ -42,6 +42,10 @@ LAYOUTS = {
     "long menu in the same wrapper": f"<div><ul>{LINKS * 20}</ul><div><h2>Title</h2>{BODY}</div></div>",
     "article with a furniture word": f'<main><h1>Title</h1><div class="entry-content social-on">{BODY}</div></main>'
     f"<footer>{CHATTER * 5}</footer>",
+    "unnamed comments inside": f"<main><h1>Title</h1><div>{BODY}</div>{f'<div><b>Ann</b>{CHATTER}</div>' * 5}</main>",
+    "captioned comments inside": f"<div><h1>Title</h1>{BODY}<div><h3>12 comments</h3>{CHATTER * 5}</div></div>",
+    "in two parts": f"<div class=t><h1>Title</h1><p>{ONE}</div><div class=u>Buy now</div><div class=t><p>{TWO}</div>",
+    "boxes around the body's text": f"<div>We use cookies.</div><h1>Title</h1>{BODY}<div>Imprint</div>",
     "misleading wrapper": f'<div class="layout-sidebar"><div><h1><a href=/>Title</a></h1>{BODY}</div>'
     "<aside>Beside</aside></div>",
 }
@@ -57,6 +61,7 @@ def test_the_article_is_found_in_each_layout(layout):
     ("html", "text"),
     [
         ("<p>a&amp;lt;b &#233;&#x1F600; &copy; &nosuch;</p>", "a&lt;b é😀 © &nosuch;"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="very long references"),
         ("<P>un<B>bro</B>ken\n\t and<BR>broken<p>next", "unbroken and broken next"),
         ('<p title="a > b">1 < 2<!-- <p>not this</p> --></p>', "1 < 2"),
         ("<p>Read <a href=/x>this</a> first, please.<p><a href=/y>This too</a>", "Read this first, please. This too"),
@@ -89,6 +94,11 @@ def test_the_host_outvotes_a_misleading_page(spark, as_if_large):
     assert found[32].text.startswith("A reader") and not found[32].by_consensus
 
 
+def test_a_winning_path_holds_when_a_notice_shifts_the_positions():
+    usual = f"<div><h1>Title</h1>{BODY}</div>"
+    assert ScoredPage(f"<div>We use cookies.</div>{usual}").article([ScoredPage(usual).best_path()])[0] == ARTICLE
+
+
 def test_odd_rows(spark):
     cases = {None: "", "": "", "<nav>Only a menu</nav>": "", "plain": "plain", "<div>" * 20_000 + "deep": "deep"}
     cases["<p>long" * 30_000] = " ".join(["long"] * 30_000)
