@@ -35,6 +35,13 @@ BLOCK_BYTES = 4 << 20
 
 # What a row weighs in a block besides its text.
 _ROW_BYTES = 32
+# Up to this number each block has a task of its own; beyond it, the session's shuffle partitions decide.
+_MANY_TASKS = 20_000
+# These let Spark join tables that are partitioned by the first of two keys, and gather answers without sorting.
+_IN_PLACE = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_MANY_TASKS),
+}
 
 
 def score_documents(
@@ -57,119 +64,133 @@ def score_documents(
         raise InputError("the order must be at least 1, and the discount above 0 and at most 1")
     blocks = _Blocks(docs, block_bytes)
     counted = blocks if training is None else _Blocks(training, block_bytes)
-    leave_out, partitions = training is None, max(blocks.count, counted.count)
-    # The empty n-gram counts the words. Each pass shuffles about one n-gram per word, whatever the order.
-    passes = [range(min(order, 2) + 1), *(range(length, length + 1) for length in range(3, order + 1))]
+    leave_out, partitions = training is None, max(blocks.tasks, counted.tasks)
+    # Each pass shuffles about one n-gram per word, whatever the order. The empty n-gram counts the words.
+    passes = [sorted({0, 1, order}), *([length] for length in range(order - 1, 1, -1))]
     answers = [
         _counts_elsewhere(blocks, counted, lengths, partitions).withColumn("pass", F.lit(number))
-        for number, lengths in reversed(list(enumerate(passes)))
+        for number, lengths in enumerate(passes)
     ]
 
     def score_block(block: pa.Table, found: pa.Table) -> pa.Table:
-        words, counts = Words(block["text"].combine_chunks()), []
+        words, counts = Words(block["text"].combine_chunks()), {}
+        hasher = RunHasher(words)
         for number, lengths in enumerate(passes):
-            of_pass = found.filter(found["pass"].to_numpy() == number)
-            counts += _model_counts(words, lengths, of_pass, partitions, leave_out)
+            ngrams = _BlockNgrams(words, hasher, lengths, partitions)
+            counts |= ngrams.model_counts(found.filter(found["pass"].to_numpy() == number), leave_out)
         return pa.table({"doc_id": block["doc_id"], **_document_scores(words, counts, discount)})
 
-    returned = reduce(DataFrame.union, answers).repartitionById(blocks.count, "block").groupBy("block")
+    returned = reduce(DataFrame.union, answers).repartitionById(blocks.tasks, "block").groupBy("block")
     schema = "doc_id long, n_words long, n_backed_off long, n_unknown long, log_score double"
     scores = blocks.grouped.cogroup(returned).applyInArrow(score_block, schema)
     return scores.withColumn("perplexity", F.exp(F.try_divide(-F.col("log_score"), "n_words")))
 
 
 class _Blocks:
-    """Documents dealt by their content into ``count`` blocks of about equal size, the same way every time."""
+    """Documents dealt by their content into blocks of about equal size, the same way every time."""
 
     def __init__(self, docs: DataFrame, block_bytes: int):
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-        self.count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        numbered = texts.withColumn("block", F.pmod(F.hash("doc_id", "text"), self.count))
-        self.grouped: GroupedData = numbered.repartitionById(self.count, "block").groupBy("block")
+        count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+        self.tasks = min(count, max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MANY_TASKS))
+        numbered = texts.withColumn("block", F.pmod(F.hash("doc_id", "text"), count))
+        self.grouped: GroupedData = numbered.repartitionById(self.tasks, "block").groupBy("block")
 
     def ngrams(self, lengths: Sequence[int], partitions: int) -> DataFrame:
         """Each block's distinct n-grams with their ``occurrences``, partitioned by ``part``, a range of the hash.
 
-        ``slot`` is an n-gram's place, in ascending order, among those of its block and part.
+        ``slot`` is an n-gram's place, in ascending order, among the ``slots`` n-grams of its block and part.
         """
 
         def pack(block: pa.Table) -> pa.Table:
-            hashes = [grams for _, grams in _ngram_hashes(Words(block["text"].combine_chunks()), lengths)]
-            grams, occurrences = np.unique(np.concatenate(hashes), return_counts=True)
-            parts, firsts = np.unique(_part_of(grams, partitions), return_index=True)
-            offsets = np.append(firsts, len(grams))
-            return pa.table(
-                {
-                    "part": parts,
-                    "block": pa.repeat(block["block"][0], len(firsts)),
-                    "grams": pa.ListArray.from_arrays(offsets, grams.view(np.int64)),
-                    "counts": pa.ListArray.from_arrays(offsets, occurrences.astype(np.int32)),
-                }
-            )
-
-        packed = self.grouped.applyInArrow(pack, "part int, block int, grams array<long>, counts array<int>")
+            words = Words(block["text"].combine_chunks())
+            by_part = _BlockNgrams(words, RunHasher(words), lengths, partitions).by_part()
+            return by_part.append_column("block", pa.repeat(block["block"][0], len(by_part)))
+
+        packed = self.grouped.applyInArrow(pack, "part int, grams array<long>, counts array<int>, block int")
         exploded = packed.repartitionById(partitions, "part").select("*", F.posexplode("grams").alias("slot", "gram"))
-        return exploded.withColumn("occurrences", F.get("counts", F.col("slot"))).drop("grams", "counts")
+        unpacked = exploded.withColumns({"occurrences": F.get("counts", F.col("slot")), "slots": F.size("counts")})
+        return unpacked.drop("grams", "counts")
 
 
 def _counts_elsewhere(blocks: _Blocks, counted: _Blocks, lengths: Sequence[int], partitions: int) -> DataFrame:
-    """Per block and part, the ``slots`` of the n-grams that were counted outside the block, and those ``counts``."""
-    ngrams = blocks.ngrams(lengths, partitions)
+    """Per block and part, the ``answers`` for the n-grams that were counted outside the block: count * slots + slot."""
+    ngrams, total = blocks.ngrams(lengths, partitions), F.sum("occurrences").alias("total")
     if counted is blocks:
         # Counting reads the very columns that the join does, so Spark serves both from one shuffle.
-        totals = ngrams.groupBy("part", "gram").agg(
-            F.sum("occurrences").alias("total"), (F.min("block") < F.max("block")).alias("is_shared")
-        )
-        count_table, elsewhere = totals.filter("is_shared"), F.col("total") - F.col("occurrences")
+        totals = ngrams.groupBy("part", "gram").agg(total, F.count("block").alias("blocks"))
+        count_table, elsewhere = totals.filter(F.col("blocks") > 1), F.col("total") - F.col("occurrences")
     else:
-        per_gram = counted.ngrams(lengths, partitions).groupBy("part", "gram")
-        count_table, elsewhere = per_gram.agg(F.sum("occurrences").alias("total")), F.col("total")
+        count_table, elsewhere = counted.ngrams(lengths, partitions).groupBy("part", "gram").agg(total), F.col("total")
     joined = ngrams.join(count_table.hint("shuffle_hash"), ["part", "gram"])
-    answers = joined.groupBy("part", "block").agg(
-        F.collect_list("slot").alias("slots"), F.collect_list(elsewhere).alias("counts")
-    )
-    # Both sides are partitioned by the first join key, which Spark only makes use of with this setting.
-    with session_settings(ngrams.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
-        return stored(answers, "ngram-counts")
+    answer = elsewhere * F.col("slots") + F.col("slot")
+    with session_settings(ngrams.sparkSession, _IN_PLACE):
+        return stored(joined.groupBy("part", "block").agg(F.collect_list(answer).alias("answers")), "ngram-counts")
+
+
+class _BlockNgrams:
+    """The occurrences of the n-grams of some lengths in one block, sorted by hash and then by position."""
+
+    def __init__(self, words: Words, hasher: RunHasher, lengths: Sequence[int], partitions: int):
+        self._words, self._lengths = words, lengths
+        hashes = np.zeros((len(lengths), len(words.ids)), np.uint64)
+        for row, length in zip(hashes, lengths, strict=True):
+            if length:
+                row[length - 1 :] = hasher.windows(length)
+        within_text = np.flatnonzero(_words_so_far(words) >= np.array(lengths)[:, None])
+        self._places, ordered = _sorted_by_hash(within_text, hashes.ravel())
+        self._is_new = np.ones(len(ordered), bool)
+        self._is_new[1:] = ordered[1:] != ordered[:-1]
+        self._grams, self._occurrences = ordered.compress(self._is_new), _run_lengths(self._is_new)
+        part_of = ((self._grams >> 32) * partitions >> 32).astype(np.int32)
+        firsts = np.flatnonzero(np.diff(part_of, prepend=-1))
+        self._parts, self._part_offsets = part_of[firsts], np.append(firsts, len(part_of))
+
+    def by_part(self) -> pa.Table:
+        """One row per part, with its distinct n-grams and how often each occurs."""
+        grams = pa.ListArray.from_arrays(self._part_offsets, self._grams.view(np.int64))
+        counts = pa.ListArray.from_arrays(self._part_offsets, self._occurrences.astype(np.int32))
+        return pa.table({"part": self._parts, "grams": grams, "counts": counts})
+
+    def model_counts(self, found: pa.Table, leave_out: bool) -> dict[int, np.ndarray]:
+        """For each length, the model's count of the n-gram that ends at each word; 0 where none does."""
+        answers, runs = found["answers"].combine_chunks(), np.searchsorted(self._parts, found["part"].to_numpy())
+        runs = np.repeat(runs, answers.value_lengths())
+        counts, slots = np.divmod(answers.flatten().to_numpy(), np.diff(self._part_offsets)[runs])
+        totals = self._occurrences * leave_out
+        totals[self._part_offsets[runs] + slots] += counts
+        per_occurrence = np.repeat(totals, self._occurrences)
+        if leave_out:
+            texts = np.tile(self._words.text_of.astype(np.int32), len(self._lengths))[self._places]
+            in_own_text = _run_lengths(self._is_new | (texts != np.roll(texts, 1)))
+            per_occurrence -= np.repeat(in_own_text, in_own_text)
+        per_word = np.zeros((len(self._lengths), len(self._words.ids)), np.int64)
+        per_word.ravel()[self._places] = per_occurrence
+        return dict(zip(self._lengths, per_word, strict=True))
+
+
+def _sorted_by_hash(places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in the stable order of their hashes, and those hashes.
+
+    Sorting numbers that end in their place is several times faster than ``argsort``, and leaves that little to do.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    places = (np.sort(hashes[places] & ~low_bits | places.view(np.uint64)) & low_bits).view(np.int64)
+    nearly_sorted = hashes[places]
+    order = np.argsort(nearly_sorted, kind="stable")
+    return places[order], nearly_sorted[order]
 
 
-def _ngram_hashes(words: Words, lengths: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the words at which such an n-gram ends, and the n-grams' hashes."""
-    hasher, available = RunHasher(words), _words_so_far(words)
-    last_words = {length: np.flatnonzero(available >= length) for length in lengths}
-    return [(last, hasher.between(last + 1 - length, last + 1)) for length, last in last_words.items()]
+def _run_lengths(opens_run: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(opens_run), append=len(opens_run))
 
 
 def _words_so_far(words: Words) -> np.ndarray:
-    return np.arange(len(words.ids)) - words.offsets[words.text_of] + 1
-
-
-def _part_of(grams: np.ndarray, partitions: int) -> np.ndarray:
-    return ((grams >> 32) * partitions >> 32).astype(np.int32)
-
-
-def _model_counts(
-    words: Words, lengths: Sequence[int], answers: pa.Table, partitions: int, leave_out: bool
-) -> list[np.ndarray]:
-    """For each length, the model's count of the n-gram that ends at each word of a block; 0 where none does."""
-    last_words, hashes = zip(*_ngram_hashes(words, lengths), strict=True)
-    grams, slot_of, in_block = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    slots, elsewhere = answers["slots"].combine_chunks(), np.zeros(len(grams), np.int64)
-    firsts = np.searchsorted(_part_of(grams, partitions), answers["part"].to_numpy())[slots.value_parent_indices()]
-    elsewhere[firsts + slots.flatten().to_numpy()] = answers["counts"].combine_chunks().flatten().to_numpy()
-    counts = elsewhere[slot_of]
-    if leave_out:
-        text_and_gram = words.text_of[np.concatenate(last_words)] << 32 | slot_of
-        _, pair_of, in_text = np.unique(text_and_gram, return_inverse=True, return_counts=True)
-        counts += in_block[slot_of] - in_text[pair_of]
-
-    per_word = np.zeros((len(lengths), len(words.ids)), np.int64)
-    per_word[np.repeat(np.arange(len(lengths)), list(map(len, last_words))), np.concatenate(last_words)] = counts
-    return list(per_word)
+    return np.arange(1, len(words.ids) + 1) - words.offsets[words.text_of]
 
 
-def _document_scores(words: Words, counts: Sequence[np.ndarray], discount: float) -> dict[str, np.ndarray]:
+def _document_scores(words: Words, counts: dict[int, np.ndarray], discount: float) -> dict[str, np.ndarray]:
     """Apply the backoff rule to every word and sum per text. ``counts[n]`` is of the n-gram that ends at each word."""
     longest = np.minimum(_words_so_far(words), len(counts) - 1)
     matched, ratio = np.zeros_like(longest), 1 / np.maximum(counts[0], 1)
