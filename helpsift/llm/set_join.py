@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from helpsift.llm.components import connected_components
 from helpsift.llm.corpus import stored
 from helpsift.operators.joins import lookup_join
 
@@ -26,61 +27,71 @@ def crowd_links(sets: DataFrame, threshold: float) -> DataFrame:
     """Links (``id``, ``other``) that connect any two similar sets, for a crowd too large to compare pair by pair.
 
     With each set's shingles ordered from the rarest, two similar sets must share one of their first few.
-    Among the sets that share such a shingle, each is compared with the most typical one, which joins a
-    crowd of near copies in linear time. Only a set that this leaves outside is compared with the others,
-    and only with those whose size and position still allow enough overlap. No link is lost.
+    Among the sets that share such a shingle, each is compared with the most typical one of every size, which
+    joins a crowd of near copies in linear time. Only a set that this leaves outside the main component is
+    compared with the others, and only where size and position still allow enough overlap. No link is lost.
     """
     prefixes = _prefixes(sets, threshold)
-    groups = stored(
-        prefixes.groupBy("shingle")
-        .agg(
-            F.max(F.struct("typicality", "id", "shape")).alias("hub"),
-            F.collect_set("shape").alias("shapes"),
-            F.count("*").alias("count"),
-        )
-        .filter(F.col("count") > 1),
-        "prefix-groups",
-    )
-    members = lookup_join(prefixes, groups, "shingle", "inner", probe=groups, probe_weight="count")
+    groups = _prefix_groups(prefixes)
+
+    def in_groups(entries: DataFrame, described: DataFrame) -> DataFrame:
+        return lookup_join(entries, described, "shingle", "inner", probe=groups, probe_weight="count")
 
-    near_hub = members.filter((F.col("id") != F.col("hub.id")) & _may_match("shape", "hub.shape", threshold))
-    to_hubs = near_hub.select("id", F.col("hub.id").alias("other"), "hub.typicality")
-    spokes = stored(verified(to_hubs, sets, threshold), "spokes")
+    near_hubs = F.filter("hubs", lambda hub: _may_match(F.col("shape"), hub["shape"], threshold))
+    to_hubs = in_groups(prefixes, groups).select("id", F.explode(near_hubs["id"]).alias("other"))
+    spokes = connected_components(verified(to_hubs.filter(F.col("id") != F.col("other")), sets, threshold))
 
-    # Sets with the same label are connected already.
-    labels = spokes.groupBy("id").agg(F.max(F.struct("typicality", "other"))["other"].alias("label"))
-    labelled = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    is_outside = F.col("label") != F.col("hub.id")
-    open_shapes = F.when(is_outside, F.filter("shapes", lambda shape: _may_match("shape", shape, threshold)))
+    def with_component(rows: DataFrame, member: str, name: str) -> DataFrame:
+        joined = rows.join(spokes, F.col(member) == F.col("node"), "left")
+        return joined.select(*rows.columns, F.coalesce("component", member).alias(name))
+
+    labelled = in_groups(with_component(prefixes, "id", "label"), with_component(groups, "main_hub", "main_label"))
+    is_outside = F.col("label") != F.col("main_label")
+    open_shapes = F.when(is_outside, F.filter("shapes", lambda shape: _may_match(F.col("shape"), shape, threshold)))
     entries = stored(labelled.select("shingle", "id", "shape", "label", open_shapes.alias("open")), "prefix-entries")
 
     probes = entries.select("shingle", "id", "label", F.explode("open").alias("shape"))
     targets = entries.select("shingle", "shape", F.col("id").alias("other"), F.col("label").alias("other_label"))
     undecided = probes.join(targets, ["shingle", "shape"]).filter(F.col("label") != F.col("other_label"))
     pairs = undecided.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other"))
-    return spokes.select("id", "other").union(verified(pairs, sets, threshold))
+    return spokes.toDF("id", "other").union(verified(pairs, sets, threshold))
 
 
 def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     """The shingles that can be the rarest one a set shares with a similar set.
 
-    ``shape`` is the set's size and the number of its shingles from this one on. ``typicality`` grows with
-    the cosine between the set and the sum of all sets.
+    ``shape`` is the set's size and the number of its shingles from this one on. ``typicality`` is the sum
+    of the frequencies of all its shingles.
     """
     elements = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     frequencies = stored(elements.groupBy("shingle").count(), "shingle-counts")
     counted = lookup_join(elements, frequencies, "shingle", probe=frequencies, probe_weight="count")
     in_set = Window.partitionBy("id")
     rest = F.col("size") + 1 - F.row_number().over(in_set.orderBy("count", "shingle"))
-    typicality = F.pow(F.sum("count").over(in_set), 2) / F.col("size")
+    typicality = F.sum("count").over(in_set)
     shape = F.struct("size", rest.alias("rest"))
     ranked = counted.select("id", "shingle", shape.alias("shape"), typicality.alias("typicality"))
     return stored(ranked.filter(F.col("shape.rest") / F.col("shape.size") >= threshold), "prefixes")
 
 
-def _may_match(one: Column | str, other: Column | str, threshold: float) -> Column:
+def _prefix_groups(prefixes: DataFrame) -> DataFrame:
+    """Per shared shingle: its ``count`` and ``shapes``, ``hubs`` by size, and the commonest size's ``main_hub``."""
+    by_size = prefixes.groupBy("shingle", "shape.size").agg(
+        F.max(F.struct("typicality", "id", "shape")).alias("hub"),
+        F.collect_set("shape").alias("shapes"),
+        F.count("*").alias("count"),
+    )
+    groups = by_size.groupBy("shingle").agg(
+        F.sum("count").alias("count"),
+        F.flatten(F.collect_list("shapes")).alias("shapes"),
+        F.collect_list("hub").alias("hubs"),
+        F.max(F.struct("count", "hub.id"))["id"].alias("main_hub"),
+    )
+    return stored(groups.filter(F.col("count") > 1), "prefix-groups")
+
+
+def _may_match(one: Column, other: Column, threshold: float) -> Column:
     """Whether two sets can be similar if the shingle at which they meet is the rarest one they share."""
-    one, other = (F.col(shape) if isinstance(shape, str) else shape for shape in (one, other))
     return _jaccard(F.least(one["rest"], other["rest"]), one["size"] + other["size"]) >= threshold
 
 
