@@ -64,7 +64,7 @@ def test_the_score_is_the_out_of_place_distance(spark, lessons):
     texts = ["THEN the brother", "Über die Wälder", "холодный лес", "x", "東京", "the " * 50_000]
     identifier = LanguageIdentifier(learn_profiles(lessons, 60), text_profile_size=20)
     assert applied(spark, identifier.identify(F.col("value")), texts) == list(map(nearest, texts))
-    letterless = [None, "", "12 ?", "́"]
+    letterless = [None, "", "12 ?", "\u0301"]
     assert applied(spark, identifier.identify(F.col("value")), letterless) == [{"lang": "und", "score": 0}] * 4
 
 
