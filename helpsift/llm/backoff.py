@@ -4,13 +4,13 @@ A word scores count(context + word) / count(context) for the longest context in
 a discount for every step by which the context had to be shortened. A word never seen scores as if seen
 once, with one more discount.
 
-The model is a count table, partitioned by the n-grams' 64-bit hashes, that is joined to the exploded
-n-grams of the documents. Two things keep that join affordable:
+The model is a count table, partitioned by the n-grams' hashes, that is joined to the exploded n-grams
+of the documents. Two things keep that join affordable:
 
 - Documents are dealt into blocks, and a block asks for each of its n-grams once. So the most frequent
   n-gram has one row per block, and no key is hot.
-- A block's n-grams for one partition cross the network as one array and are exploded on arrival,
-  where counting and joining need no further shuffle.
+- A block's n-grams for one partition cross the network as one array. They are exploded on arrival,
+  where the partition's count table is aggregated and joined to them as Arrow columns.
 """
 
 from __future__ import annotations
@@ -21,13 +21,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from helpsift.errors import InputError
+from helpsift.llm.batches import as_bytes, from_bytes
 from helpsift.llm.corpus import stored, whole_text
 from helpsift.llm.words import RunHasher, Words
-from helpsift.session import session_settings
 
 ORDER = 3
 DISCOUNT = 0.4
@@ -37,11 +38,8 @@ BLOCK_BYTES = 4 << 20
 _ROW_BYTES = 32
 # Up to this number each block has a task of its own; beyond it, the session's shuffle partitions decide.
 _MANY_TASKS = 20_000
-# These let Spark join tables that are partitioned by the first of two keys, and gather answers without sorting.
-_IN_PLACE = {
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_MANY_TASKS),
-}
+# The high bits of an n-gram's hash choose its partition, and this many of the low bytes name it there.
+_KEY_BYTES = 6
 
 
 def score_documents(
@@ -64,11 +62,11 @@ def score_documents(
         raise InputError("the order must be at least 1, and the discount above 0 and at most 1")
     blocks = _Blocks(docs, block_bytes)
     counted = blocks if training is None else _Blocks(training, block_bytes)
-    leave_out, partitions = training is None, max(blocks.tasks, counted.tasks)
+    leave_out, partitions = training is None, max(blocks.count, counted.count)
     # Each pass shuffles about one n-gram per word, whatever the order. The empty n-gram counts the words.
-    passes = [sorted({0, 1, order}), *([length] for length in range(order - 1, 1, -1))]
+    passes = [*([length] for length in range(order, 2, -1)), [0, 1, 2][: order + 1]]
     answers = [
-        _counts_elsewhere(blocks, counted, lengths, partitions).withColumn("pass", F.lit(number))
+        _joined_counts(blocks, counted, lengths, partitions).withColumn("pass", F.lit(number))
         for number, lengths in enumerate(passes)
     ]
 
@@ -92,41 +90,47 @@ class _Blocks:
     def __init__(self, docs: DataFrame, block_bytes: int):
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-        count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        self.tasks = min(count, max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MANY_TASKS))
-        numbered = texts.withColumn("block", F.pmod(F.hash("doc_id", "text"), count))
+        spark = docs.sparkSession
+        self.count = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
+        self.tasks = min(self.count, max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MANY_TASKS))
+        numbered = texts.withColumn("block", F.pmod(F.hash("doc_id", "text"), self.count))
         self.grouped: GroupedData = numbered.repartitionById(self.tasks, "block").groupBy("block")
 
     def ngrams(self, lengths: Sequence[int], partitions: int) -> DataFrame:
-        """Each block's distinct n-grams with their ``occurrences``, partitioned by ``part``, a range of the hash.
-
-        ``slot`` is an n-gram's place, in ascending order, among the ``slots`` n-grams of its block and part.
-        """
+        """Per ``block`` and ``part``, a range of the hash: the distinct ``grams`` in order, and their ``counts``."""
 
         def pack(block: pa.Table) -> pa.Table:
             words = Words(block["text"].combine_chunks())
             by_part = _BlockNgrams(words, RunHasher(words), lengths, partitions).by_part()
             return by_part.append_column("block", pa.repeat(block["block"][0], len(by_part)))
 
-        packed = self.grouped.applyInArrow(pack, "part int, grams array<long>, counts array<int>, block int")
-        exploded = packed.repartitionById(partitions, "part").select("*", F.posexplode("grams").alias("slot", "gram"))
-        unpacked = exploded.withColumns({"occurrences": F.get("counts", F.col("slot")), "slots": F.size("counts")})
-        return unpacked.drop("grams", "counts")
+        return self.grouped.applyInArrow(pack, "part int, grams binary, counts binary, block int")
+
+
+def _joined_counts(blocks: _Blocks, counted: _Blocks, lengths: Sequence[int], partitions: int) -> DataFrame:
+    """Per block and part, the ``totals`` that its n-grams have in all counted documents."""
+    ngrams = blocks.ngrams(lengths, partitions).withColumn("is_counted", F.lit(counted is blocks))
+    if counted is not blocks:
+        training = counted.ngrams(lengths, partitions).drop("block").withColumn("is_counted", F.lit(True))
+        ngrams = ngrams.unionByName(training, allowMissingColumns=True)
+    by_part = ngrams.repartitionById(max(blocks.tasks, counted.tasks), "part").groupBy("part")
+    return stored(by_part.applyInArrow(_count_and_join, "part int, block int, totals array<long>"), "ngram-counts")
 
 
-def _counts_elsewhere(blocks: _Blocks, counted: _Blocks, lengths: Sequence[int], partitions: int) -> DataFrame:
-    """Per block and part, the ``answers`` for the n-grams that were counted outside the block: count * slots + slot."""
-    ngrams, total = blocks.ngrams(lengths, partitions), F.sum("occurrences").alias("total")
-    if counted is blocks:
-        # Counting reads the very columns that the join does, so Spark serves both from one shuffle.
-        totals = ngrams.groupBy("part", "gram").agg(total, F.count("block").alias("blocks"))
-        count_table, elsewhere = totals.filter(F.col("blocks") > 1), F.col("total") - F.col("occurrences")
-    else:
-        count_table, elsewhere = counted.ngrams(lengths, partitions).groupBy("part", "gram").agg(total), F.col("total")
-    joined = ngrams.join(count_table.hint("shuffle_hash"), ["part", "gram"])
-    answer = elsewhere * F.col("slots") + F.col("slot")
-    with session_settings(ngrams.sparkSession, _IN_PLACE):
-        return stored(joined.groupBy("part", "block").agg(F.collect_list(answer).alias("answers")), "ngram-counts")
+def _count_and_join(part: pa.Table) -> pa.Table:
+    """Explode one partition's n-grams, aggregate its count table, and join that to the n-grams of each block."""
+    (keys, key_offsets), (counts, _) = (as_bytes(part[name].combine_chunks()) for name in ("grams", "counts"))
+    offsets = key_offsets // _KEY_BYTES
+    exploded = pa.table(
+        {
+            "gram": np.pad(keys.reshape(-1, _KEY_BYTES), ((0, 0), (0, 8 - _KEY_BYTES))).view("<u8").ravel(),
+            "count": counts.view("<i4") * np.repeat(part["is_counted"].to_numpy(), np.diff(offsets)),
+        }
+    )
+    count_table = exploded.group_by("gram", use_threads=False).aggregate([("count", "sum")])
+    totals = count_table["count_sum"].take(pc.index_in(exploded["gram"], value_set=count_table["gram"]))
+    per_block = pa.ListArray.from_arrays(offsets, totals.combine_chunks())
+    return part.select(["part", "block"]).append_column("totals", per_block).drop_null()
 
 
 class _BlockNgrams:
@@ -149,17 +153,14 @@ class _BlockNgrams:
 
     def by_part(self) -> pa.Table:
         """One row per part, with its distinct n-grams and how often each occurs."""
-        grams = pa.ListArray.from_arrays(self._part_offsets, self._grams.view(np.int64))
-        counts = pa.ListArray.from_arrays(self._part_offsets, self._occurrences.astype(np.int32))
-        return pa.table({"part": self._parts, "grams": grams, "counts": counts})
+        keys = self._grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].ravel()
+        grams = from_bytes(keys, self._part_offsets * _KEY_BYTES)
+        counts = from_bytes(self._occurrences.astype("<i4"), self._part_offsets * 4)
+        return pa.table({"part": self._parts, "grams": grams.cast(pa.binary()), "counts": counts.cast(pa.binary())})
 
     def model_counts(self, found: pa.Table, leave_out: bool) -> dict[int, np.ndarray]:
         """For each length, the model's count of the n-gram that ends at each word; 0 where none does."""
-        answers, runs = found["answers"].combine_chunks(), np.searchsorted(self._parts, found["part"].to_numpy())
-        runs = np.repeat(runs, answers.value_lengths())
-        counts, slots = np.divmod(answers.flatten().to_numpy(), np.diff(self._part_offsets)[runs])
-        totals = self._occurrences * leave_out
-        totals[self._part_offsets[runs] + slots] += counts
+        totals = found.sort_by("part")["totals"].combine_chunks().flatten().to_numpy()
         per_occurrence = np.repeat(totals, self._occurrences)
         if leave_out:
             texts = np.tile(self._words.text_of.astype(np.int32), len(self._lengths))[self._places]
