@@ -71,6 +71,16 @@ class PieceCodec:
 
         return F.arrow_udf(on_slices, "string")(ids)
 
+    def encode_verified(self, text: Column) -> Column:
+        """``struct<ids, is_exact>``: the result of ``encode``, and whether decoding it gives back the text."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self._encode(texts)
+            is_exact = pc.equal(self._decode(ids), texts.fill_null(""))
+            return pa.StructArray.from_arrays([ids, is_exact], names=["ids", "is_exact"])
+
+        return text_function(there_and_back, "struct<ids:array<int>,is_exact:boolean>")(text)
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         data, text_starts = as_bytes(texts)
         if self._leading_space:
@@ -99,7 +109,7 @@ class PieceCodec:
         lattice = [*self._trie.matches(data, np.repeat(offsets[1:], lengths)), (spelled, self._byte_ids[data[spelled]])]
         starts, ids = map(np.concatenate, zip(*lattice, strict=True))
         depths = starts - origins[starts]
-        order = np.argsort(depths)
+        order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
         starts, ids = starts[order], ids[order]
         ends, scores = starts + self._lengths[ids], self._scores[ids]
 

@@ -119,14 +119,12 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives back its text."""
-    codec = load_codec()
-    texts = spread(read_table(spark, data_dir, "documents").select("doc_id", whole_text().alias("text")))
-    encoded = texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"), codec.encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return docs.select("doc_id", load_codec().encode_verified(whole_text()).alias("encoded")).select(
         "doc_id",
-        F.col("ids").alias("token_ids"),
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.sha2(codec.decode(F.col("ids")), 256) == F.col("text_sha256")).alias("round_trip_ok"),
+        F.col("encoded.ids").alias("token_ids"),
+        F.size("encoded.ids").cast("long").alias("n_tokens"),
+        F.col("encoded.is_exact").alias("round_trip_ok"),
     )
 
 
