@@ -110,8 +110,9 @@ def drop_near_duplicates(
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns: that with the smallest id."""
     _, classes = _grouped(docs, shingle_words, max_distance)
     keepers = classes.groupBy("component").agg(F.min("first").alias("doc")).select("doc")
-    kept = join_by_document(keyed_rows(docs), keepers, "left_semi")
-    return kept.dropDuplicates(["doc"]).select("row.*")
+    # With the very same key type on both sides, folding repeated rows after the join needs no second shuffle.
+    rows = keyed_rows(docs).withColumn("doc", F.col("doc").cast(keepers.schema["doc"].dataType))
+    return join_by_document(rows, keepers, "inner").dropDuplicates(["doc"]).select("row.*")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

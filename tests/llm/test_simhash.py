@@ -10,7 +10,7 @@ import xxhash
 from helpsift.llm import queries
 from helpsift.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tests.llm.support import documents, odd_rows, prose, smallest_reachable, stored_rows, tuples, windows
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 
 def plain_fingerprint(text):
@@ -59,7 +59,7 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spark, as_if_large
     )
     assert {row.doc_id: row.fingerprint % (1 << 64) for row in found if row.doc_id} == prints
     kept = drop_near_duplicates(docs)
-    assert kept.dtypes == docs.dtypes
+    assert kept.dtypes == docs.dtypes and physical_plan(kept).count("hashpartitioning(doc") == 2
     assert tuples(kept, "doc_id", "doc") == Counter((doc_id, "doc") for doc_id in {*groups.values(), None})
 
 
