@@ -59,11 +59,21 @@ BASE_RULES = (
 )
 # Credentials that their published formats give away.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----"),
+    SecretRule(
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:\s+Proc-Type: 4,ENCRYPTED\s+DEK-Info: [A-Z0-9-]+,)?"
+        r"[A-Za-z0-9+/=\s\\]*-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----",
+    ),
     SecretRule("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("url_password", r"[^\s/@]+(?=@)", lead=r"://[^\s/:@]+:", min_length=3),
+    SecretRule(
+        "authorization",
+        r"[A-Za-z0-9+/_.~=-]+",
+        lead=r"""[Aa]uthorization["']?:\x20*["']?(?:Bearer|Basic)\x20+""",
+        min_length=16,
+    ),
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
