@@ -7,6 +7,7 @@ closed into components. A component's text stays in its first document and is cu
 A passage pasted into the middle of a paragraph need not make that paragraph similar to any other. So a
 one-hash MinHash also slides over every document and picks excerpts (winnowing; Schleimer et al., 2003).
 Two documents that share a long enough passage pick the same excerpts from it, and those collide too.
+The outermost ones are then widened, word by word, to the ends of the passage.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from helpsift.errors import InputError
 from helpsift.llm.batches import offsets_of, text_function
 from helpsift.llm.components import connected_components
 from helpsift.llm.corpus import document_key, join_by_document, stored, whole_text
+from helpsift.llm.passage_ends import outermost, widened
 from helpsift.llm.set_join import crowd_links, verified
 from helpsift.llm.spans import cut_spans, excerpts, merged, span
 from helpsift.llm.words import RunHasher, Words, scrambled
@@ -40,8 +42,8 @@ class DedupSettings:
         recall: The least chance that two paragraphs right at the threshold collide; the bands are tuned to it.
         max_hashes: The longest signature that tuning may choose.
         min_words: Shorter paragraphs and passages are never removed. Excerpts have this length.
-        passage_words: A verbatim passage of this length is always found. At each of its ends, at most
-            ``passage_words - min_words`` words may stay.
+        passage_words: A verbatim passage of this length is always found, and cut as far as it agrees
+            with the copy that stays.
         crowd_size: The paragraphs of a larger bucket are not paired, but linked by ``set_join.crowd_links``.
     """
 
@@ -83,12 +85,26 @@ def find_repeated_text(docs: DataFrame, settings: DedupSettings = DedupSettings(
     units = stored(spread(texts).select("doc", F.inline(cut_into_units(F.col("text")))), "units")
 
     clusters = _clusters(units, connected_components(_paragraph_links(texts, units, settings)))
-    repeats = lookup_join(units.drop("bands"), clusters, "digest", "inner", probe=clusters, probe_weight="count")
+    places = units.withColumn("is_excerpt", F.size("bands") == 0).drop("bands")
+    repeats = lookup_join(places, clusters, "digest", "inner", probe=clusters, probe_weight="count")
     repeats = stored(repeats.drop("digest", "count"), "repeats")
-    keepers = repeats.groupBy("cluster").agg(F.min("doc").alias("keeper"))
+    keepers = repeats.groupBy("cluster").agg(F.min(F.struct("doc", "start", "end")).alias("kept"))
     judged = lookup_join(repeats, keepers, "cluster", probe=clusters, probe_weight="count")
-    removals = judged.filter(F.col("doc") != F.col("keeper"))
-    return removals.groupBy("doc").agg(merged(F.collect_list(span(F.col("start"), F.col("end")))).alias("spans"))
+    removals = judged.filter(F.col("doc") != F.col("kept.doc"))
+    return _whole_spans(texts, removals, settings.passage_words - settings.min_words)
+
+
+def _whole_spans(texts: DataFrame, removals: DataFrame, reach: int) -> DataFrame:
+    """Each document's units to remove as merged ``spans``, its passages taken up to their ends."""
+    excerpt = F.when(F.col("is_excerpt"), F.struct("start", "end", "kept"))
+    per_document = removals.groupBy("doc").agg(
+        merged(F.collect_list(span(F.col("start"), F.col("end")))).alias("spans"),
+        outermost(F.collect_list(excerpt)).alias("outermost"),
+    )
+    found = stored(per_document, "removals")
+    ends = widened(texts, found.select("doc", F.inline("outermost")), reach)
+    spans = ends.union(found.select("doc", F.explode("spans")))
+    return spans.groupBy("doc").agg(merged(F.collect_list("span")).alias("spans"))
 
 
 def _clusters(units: DataFrame, components: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Removal of repeated text against a comparison of all paragraphs and all passages."""
 
 import random
-import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -104,7 +103,20 @@ def test_a_passage_inside_other_paragraphs_and_odd_rows(spark):
     assert untouched == Counter(row for row in rows if row[0] not in changed)
     for number, text in hosts[1:]:
         (cut,) = changed[number].removed_spans
-        assert text[cut.start : cut.end].strip() in passage and len(re.findall(" ", text[cut.start : cut.end])) >= 40
+        assert text[cut.start : cut.end].strip() == passage
+
+
+def test_a_passage_goes_up_to_its_ends_wherever_it_stands(spark, as_if_large):
+    rows, expected = [], Counter()
+    for number in range(90):
+        passage = ", ".join(prose(number % 3, 50 + 9 * (number % 3))) + ". "
+        head = "".join(f"😀{number}x{at} " for at in range(number % 4 * 20))
+        tail = " ".join(f"t{number}x{at}" for at in range(number % 5 * 20))
+        text = head + (passage.replace("w", "W") if number % 2 else passage) + tail
+        for _ in range(2 if number in (0, 40) else 1):
+            rows.append((number, text))
+            expected[number, text if number < 3 else head + tail] += 1
+    assert tuples(remove_repeated_text(documents(spark, rows)), "doc_id", "text") == expected
 
 
 def test_no_documents(spark):
