@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpsift.session import session_settings
 from helpsift.sources.files import child
-from helpsift.sources.scratch import materialize
+from helpsift.sources.scratch import materialize, temporary_table
 
 _LAST_ID = (1 << 63) - 1
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,5 +50,14 @@ def join_by_document(rows: DataFrame, findings: DataFrame, how: str = "left") ->
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a step's result to the shared scratch folder, and let Spark free that step's shuffle files at once."""
-    with session_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(df.sparkSession, _FREE_SHUFFLES):
         return materialize(df, name)
+
+
+@contextmanager
+def stored_briefly(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``stored`` for a large result that is only read within the block, and gives its space back after it."""
+    with ExitStack() as stack:
+        with session_settings(df.sparkSession, _FREE_SHUFFLES):
+            table = stack.enter_context(temporary_table(df, name))
+        yield table

@@ -1,4 +1,4 @@
-"""Removing text that an earlier document already has: near-copied paragraphs and verbatim passages.
+"""Removing text that an earlier document already has: near-copied paragraphs, verbatim passages and whole texts.
 
 Paragraphs, which are lines, get a MinHash signature over their word shingles. It is cut into bands,
 paragraphs that collide in a band are verified by their exact Jaccard similarity, and the links are
@@ -8,6 +8,8 @@ A passage pasted into the middle of a paragraph need not make that paragraph sim
 one-hash MinHash also slides over every document and picks excerpts (winnowing; Schleimer et al., 2003).
 Two documents that share a long enough passage pick the same excerpts from it, and those collide too.
 The outermost ones are then widened, word by word, to the ends of the passage.
+
+Every text also has a digest as a whole, so that a copy is cut however short it or its lines are.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from helpsift.errors import InputError
 from helpsift.llm.batches import offsets_of, text_function
 from helpsift.llm.components import connected_components
-from helpsift.llm.corpus import document_key, join_by_document, stored, whole_text
+from helpsift.llm.corpus import document_key, join_by_document, stored, stored_briefly, whole_text
 from helpsift.llm.passage_ends import outermost, widened
 from helpsift.llm.set_join import crowd_links, verified
 from helpsift.llm.spans import cut_spans, excerpts, merged, span
@@ -37,11 +41,11 @@ class DedupSettings:
     """What counts as repeated text.
 
     Attributes:
-        shingle_words: The length of a shingle.
+        shingle_words: The length of a shingle. Every paragraph that has one is compared.
         threshold: Paragraphs with at least this Jaccard similarity are linked.
         recall: The least chance that two paragraphs right at the threshold collide; the bands are tuned to it.
         max_hashes: The longest signature that tuning may choose.
-        min_words: Shorter paragraphs and passages are never removed. Excerpts have this length.
+        min_words: The length of an excerpt, and so of the shortest passage. Paragraphs and texts may be shorter.
         passage_words: A verbatim passage of this length is always found, and cut as far as it agrees
             with the copy that stays.
         crowd_size: The paragraphs of a larger bucket are not paired, but linked by ``set_join.crowd_links``.
@@ -69,8 +73,9 @@ def remove_repeated_text(docs: DataFrame, settings: DedupSettings = DedupSetting
     """Every row with all its columns, the repeated text cut out and listed in ``removed_spans``.
 
     The document with the smallest id keeps the text; one without an id comes last. Repeats within one
-    document stay, and rows equal in id and text are one document. A null, empty or short text is left as
-    it is, ``n_chars`` is corrected if present, and an empty table gives an empty result.
+    document stay, and rows equal in id and text are one document. A line too short for a shingle goes
+    only with a repeated passage or text. A null or empty text is left as it is, ``n_chars`` is corrected
+    if present, and an empty table gives an empty result.
     """
     return cut_spans(docs, find_repeated_text(docs, settings))
 
@@ -80,14 +85,13 @@ def find_repeated_text(docs: DataFrame, settings: DedupSettings = DedupSettings(
     if not 0 < settings.shingle_words <= settings.min_words <= settings.passage_words:
         raise InputError("a shingle cannot be longer than min_words, nor that longer than passage_words")
     texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
-    unit_type = "array<struct<start:int,end:int,digest:long,bands:array<long>>>"
+    unit_type = "array<struct<start:int,end:int,digest:long,is_excerpt:boolean,bands:array<long>>>"
     cut_into_units = text_function(_Signer(settings, *tune_bands(settings)).units, unit_type)
-    units = stored(spread(texts).select("doc", F.inline(cut_into_units(F.col("text")))), "units")
+    with stored_briefly(spread(texts).select("doc", F.inline(cut_into_units(F.col("text")))), "units") as units:
+        clusters = _clusters(units, connected_components(_paragraph_links(texts, units, settings)))
+        repeats = lookup_join(units.drop("bands"), clusters, "digest", "inner", probe=clusters, probe_weight="count")
+        repeats = stored(repeats.drop("digest", "count"), "repeats")
 
-    clusters = _clusters(units, connected_components(_paragraph_links(texts, units, settings)))
-    places = units.withColumn("is_excerpt", F.size("bands") == 0).drop("bands")
-    repeats = lookup_join(places, clusters, "digest", "inner", probe=clusters, probe_weight="count")
-    repeats = stored(repeats.drop("digest", "count"), "repeats")
     keepers = repeats.groupBy("cluster").agg(F.min(F.struct("doc", "start", "end")).alias("kept"))
     judged = lookup_join(repeats, keepers, "cluster", probe=clusters, probe_weight="count")
     removals = judged.filter(F.col("doc") != F.col("kept.doc"))
@@ -119,14 +123,15 @@ def _paragraph_links(texts: DataFrame, units: DataFrame, settings: DedupSettings
     """Verified links between the digests of distinct paragraphs. Exact copies are folded before banding."""
     signed = units.filter(F.size("bands") > 0).groupBy(F.col("digest").alias("id"))
     first_places = signed.agg(F.min(F.struct("doc", "start", "end", "bands")).alias("first"))
-    paragraphs = stored(first_places.select("id", "first.*"), "paragraphs")
-    entries = paragraphs.select("id", F.explode("bands").alias("bucket"))
-    buckets = stored(entries.groupBy("bucket").count().filter(F.col("count") > 1), "buckets")
-    colliding = lookup_join(entries, buckets, "bucket", "inner", probe=buckets, probe_weight="count")
-    colliding = stored(colliding, "colliding")
-
     is_crowded = F.col("count") > settings.crowd_size
-    candidates = paragraphs.join(colliding.groupBy("id").agg(F.max(is_crowded).alias("is_crowded")), "id")
+    with stored_briefly(first_places.select("id", "first.*"), "paragraphs") as paragraphs:
+        entries = paragraphs.select("id", F.explode("bands").alias("bucket"))
+        buckets = stored(entries.groupBy("bucket").count().filter(F.col("count") > 1), "buckets")
+        colliding = lookup_join(entries, buckets, "bucket", "inner", probe=buckets, probe_weight="count")
+        colliding = stored(colliding, "colliding")
+        crowding = colliding.groupBy("id").agg(F.max(is_crowded).alias("is_crowded"))
+        candidates = stored(paragraphs.drop("bands").join(crowding, "id"), "candidates")
+
     sets = _shingle_sets(texts, candidates, settings.shingle_words)
     few = colliding.filter(~is_crowded).select("bucket", "id")
     pairs = few.join(few.toDF("bucket", "other"), "bucket").filter(F.col("id") < F.col("other")).drop("bucket")
@@ -151,7 +156,7 @@ def _shingle_sets(texts: DataFrame, paragraphs: DataFrame, shingle_words: int) -
 
 
 class _Signer:
-    """Finds the units of texts, paragraphs and excerpts, inside a task."""
+    """Finds the units of texts inside a task: their paragraphs, their excerpts, and each as a whole."""
 
     def __init__(self, settings: DedupSettings, bands: int, rows: int):
         self._settings = settings
@@ -162,22 +167,35 @@ class _Signer:
         """Each text's units: their span, the digest of their words, and for a paragraph its bucket in each band."""
         words = Words(texts)
         hasher, lines = RunHasher(words), words.line_offsets()
-        is_long = np.diff(lines) >= self._settings.min_words
-        line_firsts, line_stops, picked = lines[:-1][is_long], lines[1:][is_long], self._excerpts(words, hasher)
+        has_shingle = np.diff(lines) >= self._settings.shingle_words
+        line_firsts, line_stops, picked = lines[:-1][has_shingle], lines[1:][has_shingle], self._excerpts(words, hasher)
         buckets = self._buckets(hasher, line_firsts, line_stops)
 
         firsts = np.concatenate([line_firsts, picked])
-        order = np.argsort(firsts, kind="stable")
-        firsts, stops = firsts[order], np.concatenate([line_stops, picked + self._settings.min_words])[order]
-        starts, ends = words.spans(firsts, stops)
+        stops = np.concatenate([line_stops, picked + self._settings.min_words])
+        runs = words.text_of[firsts], *words.spans(firsts, stops), hasher.between(firsts, stops)
+        owners, starts, ends, digests = map(np.concatenate, zip(runs, self._wholes(texts, words, hasher), strict=True))
+        order = np.argsort(owners, kind="stable")
         fields = {
-            "start": starts.astype(np.int32),
-            "end": ends.astype(np.int32),
-            "digest": hasher.between(firsts, stops).view(np.int64),
+            "start": starts[order].astype(np.int32),
+            "end": ends[order].astype(np.int32),
+            "digest": digests[order].view(np.int64),
+            "is_excerpt": (order >= len(line_firsts)) & (order < len(firsts)),
             "bands": pa.ListArray.from_arrays(offsets_of(order < len(line_firsts)) * buckets.shape[1], buckets.ravel()),
         }
         units = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
-        return pa.ListArray.from_arrays(np.searchsorted(firsts, words.offsets), units)
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(texts))), units)
+
+    def _wholes(self, texts: pa.Array, words: Words, hasher: RunHasher) -> tuple[np.ndarray, ...]:
+        """The number, start, end and digest of every text that is not empty."""
+        # Scrambled once more, so that a text of one paragraph does not count as a repeat of that paragraph.
+        digests = scrambled(hasher.between(words.offsets[:-1], words.offsets[1:]))
+        # A few words, or none, say too little about a text: there the marks and capitals must agree too.
+        terse = np.flatnonzero(np.diff(words.offsets) < self._settings.shingle_words)
+        digests[terse] = [xxhash.xxh3_64_intdigest(text.encode()) for text in texts.take(terse).to_pylist()]
+        lengths = pc.utf8_length(texts).to_numpy()
+        filled = np.flatnonzero(lengths)
+        return filled, np.zeros_like(filled), lengths[filled], digests[filled]
 
     def _buckets(self, hasher: RunHasher, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         shingles = np.append(hasher.windows(self._settings.shingle_words), np.uint64(0))

@@ -29,6 +29,29 @@ def similar_pairs(sets):
     return [(one, other) for (one, left), (other, right) in pairs if len(left & right) / len(left | right) >= 0.8]
 
 
+def repeated_paragraphs(rows):
+    """Per document, the numbers of the words in paragraphs that are linked to one of an earlier document."""
+    places, sharing = defaultdict(list), defaultdict(dict)
+    for doc_id, text in rows:
+        first = 0
+        for line in map(words, text.split("\n")):
+            if shingles := frozenset(windows(line, 5)):
+                places[shingles].append((doc_id, range(first, first + len(line))))
+            first += len(line)
+    nodes = {(found[0][0], number): shingles for number, (shingles, found) in enumerate(places.items())}
+    for node, shingles in nodes.items():
+        for shingle in shingles:
+            sharing[shingle][node] = shingles
+    groups = {tuple(group): group for group in sharing.values()}
+    links = [pair for group in groups.values() for pair in similar_pairs(group)]
+    repeated = defaultdict(set)
+    for node, (keeper, _) in smallest_reachable(nodes, links).items():
+        for doc_id, numbers in places[nodes[node]]:
+            if doc_id != keeper:
+                repeated[doc_id].update(numbers)
+    return repeated
+
+
 def edited(tokens, draw, edits):
     tokens = list(tokens)
     for _ in range(edits):
@@ -68,7 +91,7 @@ def test_a_crowd_without_its_original_loses_no_link(spark):
 def test_the_sample_loses_its_repeated_passages_and_nothing_of_its_own(spark, sample):
     rows = sorted(stored_rows(sample.folder, "documents", "doc_id", "text"))
     found = {row.doc_id: row for row in queries.repeated_text_removal(spark, sample.folder).collect()}
-    first_with, outcomes = defaultdict(dict), Counter()
+    first_with, outcomes, in_paragraphs = defaultdict(dict), Counter(), repeated_paragraphs(rows)
     for doc_id, text in rows:
         result, tokens, starts = found[doc_id], words(text), [match.start() for match in WORD.finditer(fold_case(text))]
         repeats = {
@@ -81,7 +104,11 @@ def test_the_sample_loses_its_repeated_passages_and_nothing_of_its_own(spark, sa
         }
         gone = {at for cut in result.removed_spans for at in range(cut.start, cut.end)}
         assert all(starts[at + 10] in gone and starts[at + 39] in gone for at in repeats[50])
-        assert repeats[12] or not gone
+        edges = [*starts, len(text)]
+        due = {at for word in in_paragraphs[doc_id] for at in range(edges[word], edges[word + 1])}
+        if first_with["whole"].setdefault(tuple(tokens) if len(tokens) >= 5 else text, doc_id) != doc_id:
+            due = set(range(len(text)))
+        assert gone >= due if repeats[12] else gone == due
         assert result.text == "".join(char for at, char in enumerate(text) if at not in gone)
         assert result.n_removed_chars == len(gone)
         outcomes[bool(gone)] += 1
@@ -119,5 +146,25 @@ def test_a_passage_goes_up_to_its_ends_wherever_it_stands(spark, as_if_large):
     assert tuples(remove_repeated_text(documents(spark, rows)), "doc_id", "text") == expected
 
 
+def test_short_paragraphs_go_as_exact_and_as_near_copies(spark):
+    rows, expected = [], Counter()
+    for length in (5, 8, 20, 39):
+        paragraph = " ".join(prose(length, length))
+        for number, line in enumerate([paragraph, paragraph, f"{paragraph} more"], 10 * length):
+            text = f"Head {number}\n{line}.\nTail"
+            stays = number == 10 * length or (line != paragraph and (length - 4) / (length - 3) < 0.8)
+            rows.append((number, text))
+            expected[number, text if stays else f"Head {number}\nTail"] += 1
+    assert tuples(remove_repeated_text(documents(spark, rows)), "doc_id", "text") == expected
+
+
+def test_a_copied_text_goes_whole_however_short(spark):
+    short_lines = "\n".join(f"- {word}" for word in prose(1, 45))
+    texts = ["?!", "...", "C++", "C#", "東京 😀", f"# {' '.join(prose(2, 29))}\nTail", short_lines]
+    originals, copies, blanks = list(enumerate(texts)), list(enumerate(texts, 100)), [(50, ""), (51, ""), (52, None)]
+    cleaned = remove_repeated_text(documents(spark, [*copies, *blanks, *originals]))
+    assert tuples(cleaned, "doc_id", "text") == Counter([*originals, *blanks, *((number, "") for number, _ in copies)])
+
+
 def test_no_documents(spark):
     assert remove_repeated_text(documents(spark, [])).count() == 0
