@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from helpsift.llm.cli import main
 from helpsift.llm.corpus import read_table, stored
 from helpsift.llm.decontamination import drop_contaminated
-from helpsift.llm.language_id import LanguageIdentifier, learn_profiles
+from helpsift.llm.language_id import LanguageIdentifier, learn_min_scores, learn_profiles
 from helpsift.llm.pieces import encode_documents, load_codec
 from helpsift.llm.secret_scan import mask_secrets
 from helpsift.llm.simhash import drop_near_duplicates
@@ -20,7 +20,7 @@ from helpsift.operators.sizing import spread
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or fit none of the languages that the corpus is labelled with."""
-    return LanguageIdentifier(learn_profiles(docs)).keep_identified(spread(docs))
+    return LanguageIdentifier(learn_profiles(docs)).keep_identified(spread(docs), by_language=learn_min_scores(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

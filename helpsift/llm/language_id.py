@@ -6,7 +6,7 @@ by rank. A text belongs to the language in whose profile its own n-grams are lea
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,10 @@ UNDETERMINED = "und"
 LANGUAGE_PROFILE_SIZE = 2000
 TEXT_PROFILE_SIZE = 300
 MAX_PROFILE_ROWS = 500_000
-# Text in a learned language scores far above this, and text in a script that no profile knows scores 0.
+# Enough to reject a script that no profile knows, which scores 0. Anything closer takes ``learn_min_scores``.
 MIN_SCORE = 0.1
+# Junk and other languages in its script reach about half of a language's usual score, its noisiest texts two thirds.
+SHARE_OF_USUAL_SCORE = 0.6
 
 _CODE_POINT_BITS = 21
 _GUESS = pa.struct([("lang", pa.string()), ("score", pa.float64())])
@@ -48,6 +50,23 @@ def learn_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> DataFr
         return stored(ranked.select("lang", "gram", (F.col("place") - 1).alias("rank")), "profiles")
 
 
+def learn_min_scores(docs: DataFrame) -> dict[str, float]:
+    """The score that a text needs to count as each ``lang``: a share of the median that unseen texts of it reach.
+
+    A quarter of the texts, copies together, is scored by the profiles of the rest. Unlike a low quantile, the
+    median neither follows mislabelled junk nor condemns a fixed part of a clean corpus. A language of which
+    no held-out text is recognised gets no entry.
+    """
+    labelled = docs.select(F.col("lang").cast("string"), "text").filter(F.col("lang").isNotNull())
+    is_held_out = F.pmod(F.xxhash64(whole_text()), 4) == 0
+    identifier = LanguageIdentifier(learn_profiles(labelled.filter(~is_held_out)))
+    guessed = spread(labelled.filter(is_held_out)).select("lang", identifier.identify(whole_text()).alias("guess"))
+    # Rounding leaves the exact median at most 1,001 distinct values to count.
+    score = F.when(F.col("guess.lang") == F.col("lang"), F.round("guess.score", 3))
+    usual = guessed.groupBy("lang").agg(F.median(score)).collect()
+    return {lang: SHARE_OF_USUAL_SCORE * median for lang, median in usual if median is not None}
+
+
 class LanguageIdentifier:
     """Learned profiles, ready to be applied to any text column without a shuffle.
 
@@ -70,13 +89,19 @@ class LanguageIdentifier:
         """
         return text_function(self._table.identify, "struct<lang:string,score:double>")(_letters(text))
 
-    def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    def keep_identified(
+        self, docs: DataFrame, min_score: float = MIN_SCORE, by_language: Mapping[str, float] | None = None
+    ) -> DataFrame:
         """The rows, with all their columns, whose text fits some learned language.
 
+        A text needs ``min_score``, and what ``by_language``, from ``learn_min_scores``, asks for its nearest language.
         If no language was learned there is nothing to compare with, and only texts without a letter go.
         """
         with_letters = docs.filter(_has_letter(whole_text()))
-        fits = self.identify(whole_text())["score"] >= min_score
+        guess = self.identify(whole_text())
+        needed = F.create_map(*(F.lit(part) for entry in (by_language or {}).items() for part in entry))
+        own_minimum = F.try_element_at(needed.cast("map<string,double>"), guess["lang"])
+        fits = guess["score"] >= F.greatest(own_minimum, F.lit(min_score))
         return with_letters.filter(fits) if self._table.languages else with_letters
 
 

@@ -1,5 +1,7 @@
 """The corpus pipeline from documents to tokens."""
 
+import random
+import string
 import subprocess
 import sys
 from pathlib import Path
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from helpsift.llm import cli
 from helpsift.llm.pieces import load_codec
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import prose, stored_rows, with_clashing_columns
 from tests.support import frame, stored
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -42,6 +44,24 @@ def test_each_stage_makes_its_own_decision(spark, tmp_path):
     assert dict(decoded.collect()) == {1: clean, 5: "w é password = [SECRET]", 9: other[:90]}
 
 
+def test_junk_and_unlearned_languages_go_while_short_clean_texts_stay(spark, sample):
+    draw = random.Random(1)
+    # The random letters, the hex dump and the Finnish and Polish sentences are made up for the test.
+    unknown = [
+        " ".join("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(200)),
+        draw.randbytes(800).hex(" ", 4),
+        "Eilen illalla kävelimme järven rannalla ja katselimme, kuinka aurinko laski hitaasti metsän taakse.",
+        "Wczoraj wieczorem spacerowaliśmy nad jeziorem i patrzyliśmy, jak słońce powoli zachodzi za lasem.",
+    ]
+    short = ["The weather was rather cold.", "Die Kinder gehen nicht.", "Les enfants", "one"]
+    known = stored_rows(sample.folder, "documents", "doc_id", "text", "lang")
+    known += [(number, text, None) for number, text in enumerate(short, -100)]
+    junk = [(number, text, "en" if number % 2 else None) for number, text in enumerate(unknown, -200)]
+    docs = frame(spark, "doc_id bigint, text string, lang string", known + junk)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sample.folder)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(doc_id for doc_id, _, _ in known)
+
+
 @pytest.mark.parametrize("texts", [[], [(1, None)]])
 def test_a_corpus_of_which_nothing_is_left(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, None)).count() == 0
