@@ -31,7 +31,7 @@ class SecretRule:
     Attributes:
         kind: The name under which findings are reported.
         secret: The Java regular expression of the secret itself, which must not match empty text.
-        lead: What must stand right before it. It belongs to the match but not to the reported span.
+        lead: What must stand right before it. It belongs to the match but not to the secret, so it is not masked.
         min_length: A match whose secret is shorter is dropped, and its text is not searched again.
     """
 
@@ -91,8 +91,9 @@ def trigram_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> D
 def find_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """``doc_id`` and ``spans`` for every row: ``struct<start, end, kind>`` by start, then in the order of the rules.
+    """``doc_id`` and ``spans`` for every row: ``struct<start, end, kind, match_start>`` by start, then by rule.
 
+    ``start`` is where the secret itself begins, and ``match_start`` where its rule's lead does.
     ``index`` is a stored ``trigram_index`` of the documents; by default just the needed postings are built.
     A null or empty text has no spans. Repeated rows and rows without an id are scanned like any other,
     other columns are ignored, and an empty table gives an empty result.
@@ -136,7 +137,7 @@ def _candidates(docs: DataFrame, queries: dict[int, TrigramQuery], index: DataFr
 
 
 def _matches(text: Column, rule: SecretRule, number: int) -> Column:
-    """A rule's findings as ``struct<start, rule, end, kind>``.
+    """A rule's findings as ``struct<start, rule, end, kind, match_start>``.
 
     Spark tells no match positions, so they are summed up from the lengths of the matches and of the gaps.
     """
@@ -147,15 +148,21 @@ def _matches(text: Column, rule: SecretRule, number: int) -> Column:
     def group_lengths(group: int) -> Column:
         return lengths(F.regexp_extract_all(text, F.lit(rule.pattern), group))
 
-    def finding(end: Column, length: Column) -> Column:
+    def extent(end: Column, length: Column) -> Column:
+        return F.struct((end - length).alias("start"), end.alias("end"))
+
+    def finding(match: Column, lead: Column) -> Column:
         return F.struct(
-            (end - length).alias("start"), F.lit(number).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind")
+            (match["start"] + lead).alias("start"),
+            F.lit(number).alias("rule"),
+            match["end"].alias("end"),
+            F.lit(rule.kind).alias("kind"),
+            match["start"].alias("match_start"),
         )
 
     def located(wholes: Column) -> Column:
         steps = F.zip_with(lengths(F.split(text, rule.pattern)), wholes, lambda gap, whole: gap + whole)
-        secrets = F.zip_with(wholes, group_lengths(1), lambda whole, lead: whole - lead)
-        return F.zip_with(running(steps, operator.add), secrets, finding)
+        return F.zip_with(F.zip_with(running(steps, operator.add), wholes, extent), group_lengths(1), finding)
 
     return F.filter(let(group_lengths(0), located), lambda match: match["end"] - match["start"] >= rule.min_length)
 
