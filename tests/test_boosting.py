@@ -8,10 +8,12 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
 
 from helpsift.errors import InputError
+from helpsift.jobs.training import train_trees
 from helpsift.models import boosting, stopping
 from helpsift.models.learners import Boosting
 from helpsift.models.training import fit_trees
 
+STUMPS = Boosting(num_leaves=2, rounds=2, min_leaf_rows=5, feature_share=1.0)
 FEW_TREES = Boosting(num_leaves=8, learning_rate=0.3, rounds=4, min_leaf_rows=25)
 PATIENT_TREES = replace(FEW_TREES, rounds=6, validation_share=0.3, early_stopping=True, patience=1)
 
@@ -81,3 +83,8 @@ def test_features_must_be_finite(spark, value):
     rows = spark.createDataFrame([(1, 1.0, Vectors.dense(1, value))], ["is_helpful", "weight", "features"])
     with pytest.raises(InputError, match="NaN or infinite"):
         fit_trees(rows, [FEW_TREES])
+
+
+def test_trees_on_text_take_one_sparse_pass_per_level(spark, awkward, tmp_path, passes):
+    scored = train_trees(spark, *awkward.paths("reviews", "test_reviews"), str(tmp_path), learner=STUMPS)
+    assert scored.count() == 150 and passes == [1, 1]
