@@ -10,10 +10,12 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import RegexTokenizer, SQLTransformer, StopWordsRemover, VectorAssembler
 from pyspark.sql import DataFrame
 
+from helpsift.functions.names import present_in
 from helpsift.functions.text import ADDRESS, LINK, TAG
 from helpsift.models.assembly import FEATURES, with_stated_length
-from helpsift.models.learners import Learner
+from helpsift.models.learners import Boosting, Learner
 from helpsift.models.recipes import TOKENS
+from helpsift.models.training import fit_trees
 from helpsift.operators.canonical import LABEL
 from helpsift.operators.columns import require_columns
 from helpsift.operators.tfidf import TFIDF, fit_hashed_tfidf
@@ -29,14 +31,16 @@ def fit_text_pipeline(
 ) -> PipelineModel:
     """Fit null filling, cleaning, tokens, stop words, term weights and a class-weighted classifier as one model."""
     require_columns(reviews, ["text", "rating", LABEL], "training on raw text")
-    preparation = _text_stages(stop_words)
-    tokenised = PipelineModel(preparation).transform(reviews.select("text", "rating", LABEL).dropna(subset=[LABEL]))
-    with temporary_table(tokenised.select(LABEL, *_NUMBERS, TOKENS), "tokenised") as rows:
+    preparation, kept = _text_stages(stop_words), present_in(reviews, ["review_id", LABEL])
+    tokenised = PipelineModel(preparation).transform(reviews.select("text", "rating", *kept).dropna(subset=[LABEL]))
+    with temporary_table(tokenised.select(*kept, *_NUMBERS, TOKENS), "tokenised") as rows:
         weight = class_weight(count_classes(rows).helpful_weight("balanced"))
         assembler = VectorAssembler(inputCols=[*_NUMBERS, TFIDF], outputCol=FEATURES)
         encoding = [*fit_hashed_tfidf(rows, TOKENS, buckets, min_doc_freq).stages, assembler]
-        encoded = PipelineModel(encoding).transform(rows).select(LABEL, weight.alias(WEIGHT), FEATURES)
-        classifier = learner.estimator().fit(with_stated_length(encoded, FEATURES, len(_NUMBERS) + buckets))
+        encoded = PipelineModel(encoding).transform(rows).select(*kept, weight.alias(WEIGHT), FEATURES)
+        with temporary_table(with_stated_length(encoded, FEATURES, len(_NUMBERS) + buckets), "encoded") as vectors:
+            is_boosted = isinstance(learner, Boosting)
+            classifier = fit_trees(vectors, [learner])[0] if is_boosted else learner.estimator().fit(vectors)
     return PipelineModel([*preparation, *encoding, classifier])
 
 

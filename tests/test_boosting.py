@@ -11,6 +11,7 @@ from helpsift.errors import InputError
 from helpsift.jobs.training import train_trees
 from helpsift.models import boosting, stopping
 from helpsift.models.learners import Boosting
+from helpsift.models.text_pipeline import fit_text_pipeline
 from helpsift.models.training import fit_trees
 
 STUMPS = Boosting(num_leaves=2, rounds=2, min_leaf_rows=5, feature_share=1.0)
@@ -88,3 +89,10 @@ def test_features_must_be_finite(spark, value):
 def test_trees_on_text_take_one_sparse_pass_per_level(spark, awkward, tmp_path, passes):
     scored = train_trees(spark, *awkward.paths("reviews", "test_reviews"), str(tmp_path), learner=STUMPS)
     assert scored.count() == 150 and passes == [1, 1]
+
+
+def test_a_raw_text_pipeline_is_fitted_sparsely_and_holds_only_stages_of_spark_ml(awkward, passes):
+    reviews = awkward.read("reviews").selectExpr("text", "rating", "int(helpful_vote > 0) AS is_helpful")
+    pipeline = fit_text_pipeline(reviews, awkward.read("stop_words"), STUMPS, 20_000, 2)
+    assert passes == [1, 1] and pipeline.stages[-1].numFeatures == 20_002
+    assert all(type(stage).__module__.startswith("pyspark.ml") for stage in pipeline.stages)
