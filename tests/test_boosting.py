@@ -96,3 +96,9 @@ def test_a_raw_text_pipeline_is_fitted_sparsely_and_holds_only_stages_of_spark_m
     pipeline = fit_text_pipeline(reviews, awkward.read("stop_words"), STUMPS, 20_000, 2)
     assert passes == [1, 1] and pipeline.stages[-1].numFeatures == 20_002
     assert all(type(stage).__module__.startswith("pyspark.ml") for stage in pipeline.stages)
+
+
+def test_sparsely_fitted_trees_reload_with_the_same_scores(vectors, tmp_path, passes):
+    (model,) = fit_trees(vectors, [STUMPS])
+    model.save(str(tmp_path / "model"))
+    assert scores(type(model).load(str(tmp_path / "model")), vectors) == scores(model, vectors)
