@@ -102,3 +102,9 @@ def test_sparsely_fitted_trees_reload_with_the_same_scores(vectors, tmp_path, pa
     (model,) = fit_trees(vectors, [STUMPS])
     model.save(str(tmp_path / "model"))
     assert scores(type(model).load(str(tmp_path / "model")), vectors) == scores(model, vectors)
+
+
+def test_all_gain_goes_to_the_one_telling_bucket_of_a_wide_vector(spark, passes):
+    rows = [(int(at < 30), 1.0, Vectors.sparse(50_000, {49_000 if at < 30 else at: 1.0})) for at in range(300)]
+    (model,) = fit_trees(spark.createDataFrame(rows, ["is_helpful", "weight", "features"]), [STUMPS])
+    assert model.featureImportances[49_000] == 1
