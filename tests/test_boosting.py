@@ -9,8 +9,9 @@ from pyspark.ml.linalg import Vectors
 
 from helpsift.errors import InputError
 from helpsift.jobs.training import train_trees
-from helpsift.models import boosting, stopping
+from helpsift.models import boosting, stopping, tuning
 from helpsift.models.learners import Boosting
+from helpsift.models.recipes import Lookups, Recipe, prepare
 from helpsift.models.text_pipeline import fit_text_pipeline
 from helpsift.models.training import fit_trees
 
@@ -108,3 +109,15 @@ def test_all_gain_goes_to_the_one_telling_bucket_of_a_wide_vector(spark, passes)
     rows = [(int(at < 30), 1.0, Vectors.sparse(50_000, {49_000 if at < 30 else at: 1.0})) for at in range(300)]
     (model,) = fit_trees(spark.createDataFrame(rows, ["is_helpful", "weight", "features"]), [STUMPS])
     assert model.featureImportances[49_000] == 1
+
+
+def tuned(awkward, learner, rates):
+    recipe = Recipe(("star_rating", "review_length"))
+    candidates = tuning.candidates_of({"learning_rate": rates}, recipe, learner)
+    return tuning.cross_validate(prepare(awkward.reviews(), recipe, Lookups()), candidates, folds=2)
+
+
+def test_the_settings_of_a_grid_share_their_passes_and_keep_their_own_areas(awkward, passes):
+    together = tuned(awkward, STUMPS, (0.1, 0.9))
+    assert passes == [2] * 4
+    assert tuned(awkward, STUMPS, (0.9,))[0] in together
