@@ -121,3 +121,10 @@ def test_the_settings_of_a_grid_share_their_passes_and_keep_their_own_areas(awkw
     together = tuned(awkward, STUMPS, (0.1, 0.9))
     assert passes == [2] * 4
     assert tuned(awkward, STUMPS, (0.9,))[0] in together
+
+
+def test_a_wide_vector_is_held_at_the_size_of_its_values(spark):
+    rows = [(at % 2, 1.0, Vectors.sparse(5_000, {at % 50: 1.0, 4_999: 1.0 + at})) for at in range(200)]
+    with boosting.boosting(spark.createDataFrame(rows, ["is_helpful", "weight", "features"]), [STUMPS]) as booster:
+        (block,) = booster._blocks.collect()
+    assert list(block.dense) == [4_999] and len(block.members) == 200
