@@ -128,3 +128,12 @@ def test_a_wide_vector_is_held_at_the_size_of_its_values(spark):
     with boosting.boosting(spark.createDataFrame(rows, ["is_helpful", "weight", "features"]), [STUMPS]) as booster:
         (block,) = booster._blocks.collect()
     assert list(block.dense) == [4_999] and len(block.members) == 200
+
+
+def test_pseudo_labelled_rows_without_an_id_are_drawn_one_by_one(vectors):
+    rows = vectors.selectExpr("bigint(null) AS review_id", "is_helpful", "0.3 AS weight", "features")
+    with boosting.boosting(rows, [FEW_TREES]) as booster:
+        booster.grow(booster.fits, 1)
+    ((_, nodes),) = booster.fits[0].trees
+    count, weight = nodes[0, 1:3]
+    assert count == pytest.approx(0.8 * 1500, rel=0.06) and weight == pytest.approx(0.3 * count)
