@@ -137,3 +137,10 @@ def test_pseudo_labelled_rows_without_an_id_are_drawn_one_by_one(vectors):
     ((_, nodes),) = booster.fits[0].trees
     count, weight = nodes[0, 1:3]
     assert count == pytest.approx(0.8 * 1500, rel=0.06) and weight == pytest.approx(0.3 * count)
+
+
+def test_a_setting_that_has_stopped_leaves_the_shared_passes(vectors, passes, monkeypatch):
+    curves = [[0.5, 0.4], [0.1, 0.2, 0.3, 0.2]]
+    monkeypatch.setattr(stopping, "areas_by_round", lambda fit, _: curves[fit.number][: fit.getNumTrees])
+    models = fit_trees(vectors, [replace(PATIENT_TREES, num_leaves=2)] * 2, vectors)
+    assert [model.getNumTrees for model in models] == [1, 3] and passes == [2, 2, 2, 1, 1]
