@@ -144,3 +144,11 @@ def test_a_setting_that_has_stopped_leaves_the_shared_passes(vectors, passes, mo
     monkeypatch.setattr(stopping, "areas_by_round", lambda fit, _: curves[fit.number][: fit.getNumTrees])
     models = fit_trees(vectors, [replace(PATIENT_TREES, num_leaves=2)] * 2, vectors)
     assert [model.getNumTrees for model in models] == [1, 3] and passes == [2, 2, 2, 1, 1]
+
+
+def test_simultaneous_fits_spread_their_rows_evenly_over_their_share_of_the_cores(spark, vectors, monkeypatch):
+    monkeypatch.setattr(boosting, "TASK_VALUES", 100)
+    with boosting.boosting(vectors.coalesce(1), [STUMPS], core_share=0.5) as booster:
+        sizes = booster._blocks.map(lambda block: len(block.key)).collect()
+    tasks = spark.sparkContext.defaultParallelism // 2
+    assert sizes == pytest.approx([1500 / tasks] * tasks, rel=0.1)
