@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 from helpsift.errors import InputError
 from helpsift.jobs.training import train_trees
 from helpsift.models import boosting, stopping, tuning
-from helpsift.models.learners import Boosting
+from helpsift.models.learners import Boosting, Logistic
 from helpsift.models.recipes import Lookups, Recipe, prepare
 from helpsift.models.text_pipeline import fit_text_pipeline
 from helpsift.models.training import fit_trees
@@ -152,3 +152,15 @@ def test_simultaneous_fits_spread_their_rows_evenly_over_their_share_of_the_core
         sizes = booster._blocks.map(lambda block: len(block.key)).collect()
     tasks = spark.sparkContext.defaultParallelism // 2
     assert sizes == pytest.approx([1500 / tasks] * tasks, rel=0.1)
+
+
+def test_minimum_frequencies_share_a_fit_only_if_they_keep_the_same_buckets(spark, monkeypatch):
+    fitted, estimator = [], Logistic.estimator
+    monkeypatch.setattr(Logistic, "estimator", lambda learner: fitted.append(learner) or estimator(learner))
+    rows = [(at, at % 2, ["good" if at % 2 else "bad"]) for at in range(40)]
+    prepared = spark.createDataFrame(rows, ["review_id", "is_helpful", "tokens"])
+    recipe = Recipe(tokenizer="spaced", buckets=64)
+    candidates = tuning.candidates_of({"min_doc_freq": (5, 10, 11)}, recipe, Logistic(iterations=3))
+    trials = tuning.cross_validate(prepared, candidates, folds=2)
+    areas = {trial.candidate.recipe.min_doc_freq: trial.areas for trial in trials}
+    assert areas == {5: [1, 1], 10: [1, 1], 11: [0.5, 0.5]} and len(fitted) == 4
