@@ -20,6 +20,11 @@ FEW_TREES = Boosting(num_leaves=8, learning_rate=0.3, rounds=4, min_leaf_rows=25
 PATIENT_TREES = replace(FEW_TREES, rounds=6, validation_share=0.3, early_stopping=True, patience=1)
 
 
+@pytest.fixture(autouse=True)
+def as_if_many_rows(monkeypatch):
+    monkeypatch.setattr("helpsift.models.training.FEW_ROWS", 0)
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     """Dense and sparse vectors of continuous, few-valued, mostly zero and constant features."""
