@@ -169,3 +169,12 @@ def test_minimum_frequencies_share_a_fit_only_if_they_keep_the_same_buckets(spar
     trials = tuning.cross_validate(prepared, candidates, folds=2)
     areas = {trial.candidate.recipe.min_doc_freq: trial.areas for trial in trials}
     assert areas == {5: [1, 1], 10: [1, 1], 11: [0.5, 0.5]} and len(fitted) == 4
+
+
+def test_no_tree_is_grown_after_the_patience_has_run_out(vectors, monkeypatch):
+    curves = [[0.5, *[0.4] * 11], [0.1, 0.2, 0.3, *[0.4] * 9]]
+    monkeypatch.setattr(stopping, "areas_by_round", lambda fit, _: curves[fit.number][: fit.getNumTrees])
+    learner = replace(PATIENT_TREES, num_leaves=2, rounds=12, patience=3)
+    with boosting.boosting(vectors, [learner] * 2, vectors) as booster:
+        assert stopping.grow_until_done(booster, vectors) == [1, 4]
+    assert [fit.getNumTrees for fit in booster.fits] == [4, 7]
