@@ -9,7 +9,7 @@ from pyspark.ml.linalg import Vectors
 
 from helpsift.errors import InputError
 from helpsift.jobs.training import train_trees
-from helpsift.models import boosting, stopping, tuning
+from helpsift.models import boosting, histograms, stopping, tuning
 from helpsift.models.learners import Boosting, Logistic
 from helpsift.models.recipes import Lookups, Recipe, prepare
 from helpsift.models.text_pipeline import fit_text_pipeline
@@ -178,3 +178,14 @@ def test_no_tree_is_grown_after_the_patience_has_run_out(vectors, monkeypatch):
     with boosting.boosting(vectors, [learner] * 2, vectors) as booster:
         assert stopping.grow_until_done(booster, vectors) == [1, 4]
     assert [fit.getNumTrees for fit in booster.fits] == [4, 7]
+
+
+def test_a_split_on_a_rare_feature_needs_no_whole_column(vectors, monkeypatch):
+    with boosting.boosting(vectors, [STUMPS]) as booster:
+        (block,), bins = booster._blocks.collect(), booster._bins
+    column = histograms._column(block.members, block.starts, bins, 2, 1500)
+    monkeypatch.setattr(histograms, "_column", lambda *_: pytest.fail("a rare feature was made dense"))
+    assert bins.first[2] < bins.zero[2] < bins.first[3] - 1
+    for last_left in range(column.max()):
+        nodes = histograms._descend(block, bins, [[(1, 0, 15)], [(3, 2, last_left)]])
+        assert list(nodes) == list(np.where(block.dense[0] > 15, 6 + (column > last_left), 4))
