@@ -189,3 +189,20 @@ def test_a_split_on_a_rare_feature_needs_no_whole_column(vectors, monkeypatch):
     for last_left in range(column.max()):
         nodes = histograms._descend(block, bins, [[(1, 0, 15)], [(3, 2, last_left)]])
         assert list(nodes) == list(np.where(block.dense[0] > 15, 6 + (column > last_left), 4))
+
+
+def test_sums_are_exact_for_any_weights_and_read_only_the_requested_rows(vectors):
+    rows = vectors.selectExpr("review_id", "is_helpful", "1 + review_id % 7 / 4 AS weight", "features")
+    with boosting.boosting(rows, [STUMPS]) as booster:
+        (block,), bins = booster._blocks.collect(), booster._bins
+    wanted = block.dense[0] > 25
+    # The other rows' strips are spoiled for the test: reading one would fail.
+    spoiled = block._replace(strips=np.where(wanted[block.owners, None], block.strips, np.int32(1 << 30)))
+    request = histograms.Request([[(1, 0, 25)]], [3], factor=1, offset=0, limit=0xFFFFFFFF)
+    found = histograms.summarise([spoiled], bins, {0: request}, [])["sums", 0][:, 0]
+
+    amounts = np.array([np.ones(1500), block.weight, block.weight * block.sign]) * wanted
+    assert list(found[:, -1]) == list(amounts.sum(axis=1))
+    for number in range(bins.first[2], bins.first[8]):
+        members = block.members[block.starts[number] : block.starts[number + 1]]
+        assert list(found[:, number]) == list(amounts[:, members].sum(axis=1))
