@@ -1,9 +1,11 @@
 """Boosting against Spark ML's own estimator, and how much work it takes, on made-up vectors and reviews."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
 
@@ -206,3 +208,17 @@ def test_sums_are_exact_for_any_weights_and_read_only_the_requested_rows(vectors
     for number in range(bins.first[2], bins.first[8]):
         members = block.members[block.starts[number] : block.starts[number + 1]]
         assert list(found[:, number]) == list(amounts[:, members].sum(axis=1))
+
+
+def test_rows_in_a_mounted_folder_are_not_sent_with_every_pass(vectors, monkeypatch):
+    def grown():
+        with boosting.boosting(vectors, [FEW_TREES]) as booster:
+            booster.grow(booster.fits, 2)
+            ((size, file),) = booster._blocks.map(lambda block: (len(cloudpickle.dumps(block)), block.file)).collect()
+        return size, file, [nodes.tolist() for _, nodes in booster.fits[0].trees]
+
+    mapped_size, (path, *_), mapped_trees = grown()
+    monkeypatch.setattr(boosting, "mounted_folder", lambda *_: None)
+    whole_size, no_file, whole_trees = grown()
+    assert mapped_size < whole_size / 2 and mapped_trees == whole_trees
+    assert no_file is None and not Path(path).parent.exists()
