@@ -12,13 +12,14 @@ from helpsift.jobs.features import build_feature_table
 from helpsift.models.importance import ranked_coefficients, ranked_split_gains
 from helpsift.models.learners import Boosting, Logistic
 from helpsift.models.model import HelpfulnessModel
-from helpsift.models.recipes import TEXT_RECIPE, TREE_BUCKETS, Lookups
+from helpsift.models.recipes import TEXT_RECIPE, TREE_BUCKETS, Lookups, prepare
 from helpsift.operators.canonical import LABEL
 from helpsift.operators.scores import PROBABILITY
 from helpsift.plans.tables import Tables
 from helpsift.session import run_concurrently
 from helpsift.sources.files import child
 from helpsift.sources.records import as_frame, read_record
+from helpsift.sources.scratch import temporary_table
 
 
 def _paths(tables: Tables, *lookups: str) -> dict[str, str]:
@@ -133,12 +134,14 @@ def raw_text_model_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test set as scored by a saved linear model, a saved boosted model and their weighted vote."""
     tables, tree_recipe = Tables(spark, data_dir), replace(TEXT_RECIPE, buckets=TREE_BUCKETS)
-    linear, boosted = tables.output("logreg"), tables.output("boosted")
-    run_concurrently(
-        spark,
-        lambda: HelpfulnessModel.fit(tables.texts(), TEXT_RECIPE, _lookups(tables), Logistic()).save(spark, linear),
-        lambda: HelpfulnessModel.fit(tables.texts(), tree_recipe, _lookups(tables), Boosting()).save(spark, boosted),
-    )
+    linear, boosted, lookups = tables.output("logreg"), tables.output("boosted"), _lookups(tables)
+    # The recipes differ only in their buckets, which play no part before the encoding.
+    with temporary_table(prepare(tables.texts(), TEXT_RECIPE, lookups), "prepared") as prepared:
+        run_concurrently(
+            spark,
+            lambda: HelpfulnessModel.fit_prepared(prepared, TEXT_RECIPE, lookups, Logistic()).save(spark, linear),
+            lambda: HelpfulnessModel.fit_prepared(prepared, tree_recipe, lookups, Boosting()).save(spark, boosted),
+        )
     test, catalog = tables.paths("test_reviews", "products")
     return ensembles.blend_saved_models(spark, test, linear, boosted, tables.output("ensemble"), catalog)
 

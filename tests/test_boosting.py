@@ -11,11 +11,12 @@ from pyspark.ml.linalg import Vectors
 
 from helpsift.errors import InputError
 from helpsift.jobs.training import train_trees
-from helpsift.models import boosting, histograms, stopping, tuning
+from helpsift.models import boosting, histograms, recipes, stopping, tuning
 from helpsift.models.learners import Boosting, Logistic
 from helpsift.models.recipes import Lookups, Recipe, prepare
 from helpsift.models.text_pipeline import fit_text_pipeline
 from helpsift.models.training import fit_trees
+from helpsift.plans.training import saved_model_ensemble
 
 STUMPS = Boosting(num_leaves=2, rounds=2, min_leaf_rows=5, feature_share=1.0)
 FEW_TREES = Boosting(num_leaves=8, learning_rate=0.3, rounds=4, min_leaf_rows=25)
@@ -222,3 +223,17 @@ def test_rows_in_a_mounted_folder_are_not_sent_with_every_pass(vectors, monkeypa
     whole_size, no_file, whole_trees = grown()
     assert mapped_size < whole_size / 2 and mapped_trees == whole_trees
     assert no_file is None and not Path(path).parent.exists()
+
+
+def test_both_models_of_a_blend_learn_from_one_preparation(spark, awkward, monkeypatch):
+    sizes, with_features = [], recipes.with_features
+
+    def counted(reviews, *more):
+        sizes.append(reviews.count())
+        return with_features(reviews, *more)
+
+    monkeypatch.setattr(recipes, "with_features", counted)
+    monkeypatch.setattr("helpsift.plans.training.Boosting", lambda: STUMPS)
+    monkeypatch.setattr("helpsift.plans.training.Logistic", lambda: Logistic(iterations=2))
+    assert saved_model_ensemble(spark, awkward.folder).count() == 150
+    assert sizes.count(awkward.reviews().count()) == 1
