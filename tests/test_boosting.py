@@ -237,3 +237,14 @@ def test_both_models_of_a_blend_learn_from_one_preparation(spark, awkward, monke
     monkeypatch.setattr("helpsift.plans.training.Logistic", lambda: Logistic(iterations=2))
     assert saved_model_ensemble(spark, awkward.folder).count() == 150
     assert sizes.count(awkward.reviews().count()) == 1
+
+
+def test_a_task_with_many_rows_applies_each_tree_once(vectors, monkeypatch):
+    def grown():
+        with boosting.boosting(vectors, [FEW_TREES]) as booster:
+            cached = [booster.grow(booster.fits, 1) or booster._blocks.is_cached for _ in range(3)]
+        return cached, [nodes.tolist() for _, nodes in booster.fits[0].trees]
+
+    cached, trees = grown()
+    monkeypatch.setattr(boosting, "REPLAYED_ROWS", 1500)
+    assert cached == [False] * 3 and grown() == ([True] * 3, trees)
